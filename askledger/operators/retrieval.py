@@ -1,28 +1,24 @@
-"""The exact top entries for each query by the weight of the tokens that they share.
+"""The exact top entries for each query, by the weight of the tokens that they share.
 
-Joining queries to entries on every token would pair each query with a fixed share of all entries.
-Instead, the search narrows *buckets*. A bucket is a sequence of tokens, heaviest first, and holds
-the queries and entries that have them all. It starts with single tokens, and in each step:
-
-1. Queries are scored against the first few entries of their buckets.
-2. A query leaves a bucket once no later entry there could displace its best so far.
-3. If few pairs remain they are all scored. Otherwise each bucket is split by one more token.
-
-Nothing is lost: an entry that ranks among a query's best is among the first few in the bucket of
-all the tokens that the two share, since any entry before it there ranks higher still.
+Joining on every token would pair each query with a fixed share of all entries. Instead, tokens are
+ordered from rare to common, and in a token's bucket a row is represented by its *tail*: that token
+and its later ones. A pair gets its full weight in the bucket of its rarest shared token. Entries
+with the same tail tie there, so only the first k of them need to take part, and the buckets of
+common tokens, whose tails are short and much alike, all but vanish.
 """
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askledger.functions.rates import whole_division
-from askledger.operators.buckets import bucket_join
+from askledger.operators.buckets import Limits, pack_buckets, tiles_of
 from askledger.operators.dedup import top_k
-from askledger.operators.joins import known_rows_only, lookup, stack
-from askledger.workspace import materialize, run_together
-
-# Splitting buckets costs about as much as scoring this many pairs per row in them.
-PAIRS_PER_ROW = 48
+from askledger.operators.joins import lookup, stack
+from askledger.workspace import materialize
 
 # A token is coded as one number: its weight in the high bits, above a unique id.
 _ID_BITS = 56
@@ -34,115 +30,84 @@ def rarity_weight(total: int, holders: Column) -> Column:
 
 
 def top_entries(
-    queries: DataFrame, entries: DataFrame, k: int, pairs_per_row: int = PAIRS_PER_ROW
+    queries: DataFrame, entries: DataFrame, k: int, limits: Limits = Limits()
 ) -> DataFrame:
     """For each (`query`, `tokens`), the `k` best (`entry`, `tokens`) that share any weight with it.
 
     A token's weight is its `rarity_weight` among the entries. Returns `query`, `entry`,
-    `match_rank`, `shared_weight` and `entry_weight`, the weight of all the entry's tokens. Ties go
-    to the least `entry`. Both ids must be unique, and the tokens of a row distinct.
+    `entry_weight` (that of all its tokens), `shared_weight` and `match_rank`. Ties go to the least
+    `entry`. Both ids must be unique and never null, and the tokens of a row distinct.
     """
-    spark = queries.sparkSession
-    entries = materialize(entries)
-    codes = _token_codes(entries)
-    first_copies = top_k(entries, ["tokens"], ["entry"], k, "copy")
-    numbered = _coded(queries, "query", codes).withColumn("id", F.monotonically_increasing_id())
-    queries, entries = run_together(
-        spark,
-        lambda: materialize(numbered),
-        lambda: materialize(_coded(first_copies, "entry", codes).withColumnRenamed("entry", "id")),
-    )
-
-    def improved(best: DataFrame | None, pairs: DataFrame) -> DataFrame:
-        pairs = pairs if best is None else stack(pairs, best.select("id", "entry"))
-        scored = _score(pairs.distinct(), queries, entries)
-        return top_k(scored, ["id"], [F.desc("shared_weight"), "entry"], k, "match_rank")
-
-    start = {"bucket": F.array().cast("array<long>"), "place": F.lit(0)}
-    asking, holding = _split(queries.withColumns(start)), _split(entries.withColumns(start))
-    best = None
-    while True:
-        heads = materialize(top_k(holding, ["bucket"], ["id"], k + 1, "no").select("bucket", "id", "no"))
-        heads = heads.withColumnRenamed("id", "entry")
-        best = materialize(improved(best, asking.join(heads, "bucket").select("id", "entry")))
-
-        unfinished = heads.where(F.col("no") > k).select("bucket", F.col("entry").alias("reached"))
-        asking = materialize(_still_hopeful(asking, unfinished, best, k))
-        holding = materialize(known_rows_only(holding, asking, ["bucket"]))
-        if _pairs_per_row(asking, holding) <= pairs_per_row:
-            break
-        asking = _split(lookup(asking, queries, ["id"], "inner"))
-        holding = _split(lookup(holding, entries, ["id"], "inner"))
-
-    rest = bucket_join(asking, holding, F.lit(True)).select("left.id", F.col("right.id").alias("entry"))
-    return (
-        improved(best, rest)
-        .join(queries.select("id", "query"), "id")
-        .select("query", "entry", "match_rank", "shared_weight", "entry_weight")
+    coded = materialize(_coded(stack(queries, entries), entries.count()))
+    tails = coded.select("*", F.posexplode("codes").alias("place", "bucket")).select(
+        "query",
+        "entry",
+        "entry_weight",
+        "bucket",
+        F.slice("codes", F.col("place") + 1, F.size("codes")).alias("tail"),
+        F.isnull("entry").alias("is_left"),
+        F.xxhash64("query", "entry").alias("id"),
     )
+    contenders = top_k(tails.where(~F.col("is_left")), ["bucket", "tail"], ["entry"], k, "place")
+    packs = pack_buckets(stack(tails.where("is_left"), materialize(contenders)), limits)
 
-
-def _token_codes(entries: DataFrame) -> DataFrame:
-    holders = entries.select(F.explode("tokens").alias("token")).groupBy("token").count()
-    weighed = holders.withColumn("weight", rarity_weight(entries.count(), F.col("count")))
-    code = F.shiftleft("weight", _ID_BITS) + F.monotonically_increasing_id()
-    return materialize(weighed.where(F.col("weight") > 0).select("token", code.alias("code")))
-
-
-def _coded(rows: DataFrame, identity: str, codes: DataFrame) -> DataFrame:
-    """Each row's weighty tokens as `codes`, the heaviest first."""
-    tokens = rows.select(identity, F.explode("tokens").alias("token"))
-    return (
-        lookup(tokens, codes, ["token"], "inner")
-        .groupBy(identity)
-        .agg(F.sort_array(F.collect_list("code"), asc=False).alias("codes"))
+    found = tails.select("query", "entry", "entry_weight", F.col("bucket").alias("shared_weight"))
+    per_bucket = packs.apply(partial(_best_per_tile, k), found.schema)
+    pairs = per_bucket.groupBy("query", "entry", "entry_weight").agg(
+        F.max("shared_weight").alias("shared_weight")
     )
-
-
-def _weight(codes: Column | str) -> Column:
-    return F.aggregate(
-        codes, F.lit(0).cast("long"), lambda total, code: total + F.shiftright(code, _ID_BITS)
+    return top_k(pairs, ["query"], [F.desc("shared_weight"), "entry"], k, "match_rank")
+
+
+def _coded(rows: DataFrame, entry_count: int) -> DataFrame:
+    """Each row's `codes`, the heaviest first, for the weighty tokens that occur on both sides."""
+    held = materialize(rows).select("query", "entry", F.explode("tokens").alias("token"))
+    counts = held.groupBy("token").agg(F.count("entry").alias("n"), F.count("query").alias("asked"))
+    weight = rarity_weight(entry_count, F.col("n"))
+    code = F.shiftleft(weight, _ID_BITS) + F.monotonically_increasing_id()
+    vocabulary = materialize(
+        counts.where(F.col("n").between(1, entry_count // 2)).select(
+            "token", weight.alias("weight"), F.when(F.col("asked") > 0, code).alias("code")
+        )
     )
-
-
-def _split(members: DataFrame) -> DataFrame:
-    """Move each member into one narrower bucket per token that follows its `place`.
-
-    `reach` is the weight of that bucket's tokens and of all the member's later ones.
-    """
-    later = F.slice("codes", F.col("place") + 1, F.size("codes"))
     return (
-        members.select("id", "bucket", "place", "codes", F.posexplode(later).alias("step", "code"))
-        .withColumns(
-            {"bucket": F.array_append("bucket", F.col("code")), "place": F.col("place") + F.col("step") + 1}
+        lookup(held, vocabulary, ["token"], "inner")
+        .groupBy("query", "entry")
+        .agg(
+            F.sum("weight").alias("entry_weight"),
+            F.sort_array(F.collect_list("code"), asc=False).alias("codes"),
         )
-        .select("id", "bucket", "place", _weight(F.concat("bucket", later)).alias("reach"))
-    )
-
-
-def _score(pairs: DataFrame, queries: DataFrame, entries: DataFrame) -> DataFrame:
-    pairs = lookup(pairs, entries.toDF("entry", "entry_codes"), ["entry"], "inner")
-    return lookup(pairs, queries.select("id", "codes"), ["id"], "inner").select(
-        "id",
-        "entry",
-        _weight(F.array_intersect("codes", "entry_codes")).alias("shared_weight"),
-        _weight("entry_codes").alias("entry_weight"),
     )
 
 
-def _still_hopeful(asking: DataFrame, unfinished: DataFrame, best: DataFrame, k: int) -> DataFrame:
-    """The queries' buckets in which an entry after those scored could still make the top k."""
-    last_place = best.where(F.col("match_rank") == k).select("id", "entry", "shared_weight")
-    lead = F.col("reach") - F.zeroifnull("shared_weight")
+def _best_per_tile(k: int, pack: pa.Table) -> pa.Table:
+    """In each tile, each query's `k` entries with the most weight in common with its tail."""
+    pack = pack.sort_by("entry")
+    tails = pack["tail"].to_numpy()
+    found = [np.empty((3, 0), np.int64)]
+    for left, right in tiles_of(pack):
+        codes = np.intersect1d(np.concatenate(tails[left]), np.concatenate(tails[right]))
+        weights = (codes >> _ID_BITS).astype(np.float32)
+        shared = (_incidence(tails[left], codes) * weights) @ _incidence(tails[right], codes).T
+        for _ in range(min(k, len(right))):
+            best = np.arange(len(left)), shared.argmax(axis=1)
+            found.append(np.array([left, right[best[1]], shared[best]], np.int64))
+            shared[best] = -1
+    queries, entries, shared_weights = np.concatenate(found, axis=1)
     return (
-        lookup(lookup(asking, unfinished, ["bucket"], "inner"), last_place, ["id"])
-        .where((lead > 0) | ((lead == 0) & (F.col("reached") < F.col("entry"))))
-        .select(*asking.columns)
+        pack.select(["entry", "entry_weight"])
+        .take(entries)
+        .add_column(0, "query", pack["query"].take(queries))
+        .append_column("shared_weight", pa.array(shared_weights))
     )
 
 
-def _pairs_per_row(asking: DataFrame, holding: DataFrame) -> float:
-    queries, entries = (side.groupBy("bucket").count() for side in (asking, holding))
-    sizes = queries.toDF("bucket", "queries").join(entries.toDF("bucket", "entries"), "bucket")
-    pairs = F.sum(F.col("queries").cast("double") * F.col("entries"))
-    return sizes.agg(pairs / F.sum(F.col("queries") + F.col("entries"))).first()[0] or 0
+def _incidence(tails: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """A matrix of which tail holds which of the sorted `codes`."""
+    held = np.concatenate(tails)
+    rows = np.repeat(np.arange(len(tails)), [len(tail) for tail in tails])
+    columns = np.minimum(np.searchsorted(codes, held), len(codes) - 1)
+    present = codes[columns] == held
+    matrix = np.zeros((len(tails), len(codes)), np.float32)
+    matrix[rows[present], columns[present]] = 1
+    return matrix

@@ -5,53 +5,72 @@ from pyspark.sql import functions as F
 
 from askledger.domain import REVIEW_THRESHOLD
 from askledger.functions.rates import safe_percent
-from askledger.functions.similarity import shown_score, with_score, wording_of
-from askledger.functions.text import stem_set
+from askledger.functions.similarity import shown_score, similarity
+from askledger.functions.text import normalize_strict, stem_set
 from askledger.operators.corpus import corpus_entry, unknown_candidates
-from askledger.operators.joins import lookup
+from askledger.operators.dedup import keep_first
+from askledger.operators.joins import lookup, stack
 from askledger.operators.retrieval import top_entries
+from askledger.operators.similarity.matching import with_matched_question
 from askledger.sources.inputs import Data, read_corpus, read_table
 from askledger.workspace import materialize
 
+# An answer that more corpus rows than this have is a stock reply, and says nothing about meaning.
+MAX_ROWS_PER_ANSWER = 3
+
 
 def semantic_duplicate_search(
-    spark: SparkSession, data: Data, min_subject_overlap: int = 50
+    spark: SparkSession, data: Data, min_strength: int = 40
 ) -> DataFrame:
-    """Nominate proposals that share their subject with a known question, but not its phrasing.
+    """Nominate proposals that mean a known question, though its wording scores too low to show it.
 
-    The subject of an entry lies in the rare word stems of its question and its answer, whereas
-    phrasing lies in common ones. Each proposal is paired with the entry that shares the most
-    weight of stems. The pair is nominated if that weight is at least `min_subject_overlap` percent
-    of the entry's, and the two questions score too low for the review sheet to pair them.
+    The `evidence` is same_answer if the two have the same specific answer. It is same_subject if
+    the proposal holds at least `min_strength` percent of the known question's word stems, weighed
+    by rarity: rare words carry a question's subject, and common ones its phrasing.
     """
-    corpus = read_corpus(spark, data).withColumn("entry", corpus_entry())
-    proposals = materialize(
-        unknown_candidates(read_table(spark, data, "qa_candidates"), corpus).select(
-            F.col("row_ord").alias("query"),
-            "qa_id",
-            "question_raw",
-            stem_set(F.concat_ws(" ", "question_raw", "answer_raw", "answer_clean")).alias("tokens"),
-        )
+    corpus = read_corpus(spark, data)
+    proposals = materialize(unknown_candidates(read_table(spark, data, "qa_candidates"), corpus))
+    leads = stack(_same_answer(proposals, corpus), _same_subject(proposals, corpus))
+    strong = leads.where(F.col("strength") >= min_strength)
+    best = keep_first(strong, ["row_ord"], [-F.col("strength"), "entry", "evidence"])
+
+    pairs = with_matched_question(best.join(proposals, "row_ord").select("*", "entry.*"), corpus)
+    scored = pairs.withColumn("score", similarity("question_raw", "matched_question"))
+    return scored.where(F.col("score") < REVIEW_THRESHOLD).select(
+        "row_ord",
+        "qa_id",
+        F.col("question_raw").alias("new_question"),
+        "matched_question",
+        "source_db",
+        "corpus_row_ord",
+        "evidence",
+        "strength",
+        shown_score("score").alias("wording_similarity"),
+    )
+
+
+def _same_answer(proposals: DataFrame, corpus: DataFrame) -> DataFrame:
+    specific = (
+        corpus.groupBy(normalize_strict("answer").alias("answer"))
+        .agg(F.min(corpus_entry()).alias("entry"), F.count("*").alias("rows"))
+        .where((F.col("answer") != "") & (F.col("rows") <= MAX_ROWS_PER_ANSWER))
+    )
+    versions = F.array_distinct(F.array(*map(normalize_strict, ("answer_raw", "answer_clean"))))
+    answers = proposals.select("row_ord", F.explode(versions).alias("answer"))
+    return lookup(answers, specific, ["answer"], "inner").select(
+        "row_ord", "entry", F.lit("same_answer").alias("evidence"), F.lit(100.0).alias("strength")
     )
-    entries = corpus.select("entry", stem_set(F.concat_ws(" ", "question", "answer")).alias("tokens"))
-    overlap = safe_percent(F.col("shared_weight"), F.col("entry_weight"))
-    nearest = top_entries(proposals, entries, k=1).where(overlap >= min_subject_overlap)
-
-    pairs = (
-        lookup(nearest.join(proposals, "query"), corpus.select("entry", "question"), ["entry"])
-        .withColumns({"proposed": wording_of("question_raw"), "known": wording_of("question")})
-        .where((F.col("proposed") != "") & (F.col("known") != ""))
+
+
+def _same_subject(proposals: DataFrame, corpus: DataFrame) -> DataFrame:
+    nearest = top_entries(
+        proposals.select(F.col("row_ord").alias("query"), stem_set("question_raw").alias("tokens")),
+        corpus.select(corpus_entry().alias("entry"), stem_set("question").alias("tokens")),
+        k=1,
     )
-    return (
-        with_score(pairs, "proposed", "known")
-        .where(F.col("score") < REVIEW_THRESHOLD)
-        .select(
-            F.col("query").alias("row_ord"),
-            "qa_id",
-            F.col("question_raw").alias("new_question"),
-            F.col("question").alias("matched_question"),
-            "entry.*",
-            overlap.alias("subject_overlap"),
-            shown_score("score").alias("wording_similarity"),
-        )
+    return nearest.select(
+        F.col("query").alias("row_ord"),
+        "entry",
+        F.lit("same_subject").alias("evidence"),
+        safe_percent(F.col("shared_weight"), F.col("entry_weight")).alias("strength"),
     )
