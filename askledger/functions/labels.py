@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 def is_one_of(column: str, *values: str) -> Column:
     """Whether a column holds exactly one of `values`. Never null, so it can be negated."""
-    return F.col(column).isNotNull() & F.col(column).isin(*values)
+    if len(values) == 1:
+        return F.col(column).eqNullSafe(*values)
+    return F.isnotnull(column) & F.col(column).isin(*values)
 
 
 def first_label(otherwise: str | None = None, **conditions: Column) -> Column:

@@ -22,6 +22,7 @@ from askledger.workspace import materialize
 
 # A token is coded as one number: its weight in the high bits, above a unique id.
 _ID_BITS = 56
+_ORDINARY_TAIL = 16
 
 
 def rarity_weight(total: int, holders: Column) -> Column:
@@ -40,13 +41,14 @@ def top_entries(
     """
     coded = materialize(_coded(stack(queries, entries), entries.count()))
     tails = coded.select("*", F.posexplode("codes").alias("place", "bucket")).select(
+        "id",
         "query",
         "entry",
         "entry_weight",
         "bucket",
         F.slice("codes", F.col("place") + 1, F.size("codes")).alias("tail"),
         F.isnull("entry").alias("is_left"),
-        F.xxhash64("query", "entry").alias("id"),
+        F.ceil((F.size("codes") - F.col("place")) / _ORDINARY_TAIL).alias("size"),
     )
     contenders = top_k(tails.where(~F.col("is_left")), ["bucket", "tail"], ["entry"], k, "place")
     packs = pack_buckets(stack(tails.where("is_left"), materialize(contenders)), limits)
@@ -61,7 +63,8 @@ def top_entries(
 
 def _coded(rows: DataFrame, entry_count: int) -> DataFrame:
     """Each row's `codes`, the heaviest first, for the weighty tokens that occur on both sides."""
-    held = materialize(rows).select("query", "entry", F.explode("tokens").alias("token"))
+    numbered = materialize(rows.withColumn("id", F.monotonically_increasing_id()))
+    held = numbered.select("id", "query", "entry", F.explode("tokens").alias("token"))
     counts = held.groupBy("token").agg(F.count("entry").alias("n"), F.count("query").alias("asked"))
     weight = rarity_weight(entry_count, F.col("n"))
     code = F.shiftleft(weight, _ID_BITS) + F.monotonically_increasing_id()
@@ -72,11 +75,12 @@ def _coded(rows: DataFrame, entry_count: int) -> DataFrame:
     )
     return (
         lookup(held, vocabulary, ["token"], "inner")
-        .groupBy("query", "entry")
+        .groupBy("id")
         .agg(
             F.sum("weight").alias("entry_weight"),
             F.sort_array(F.collect_list("code"), asc=False).alias("codes"),
         )
+        .join(numbered.drop("tokens"), "id")
     )
 
 

@@ -5,11 +5,16 @@ from pyspark.sql import functions as F
 
 from askledger.functions.outcomes import collected
 from askledger.functions.rates import safe_percent
+from askledger.operators.joins import stack
 from askledger.operators.kpi import accuracy, kpi_summary, tallies, with_rates
 from askledger.sources.inputs import Data, read_table
 
-# The groupings of a cube over batch and category, in the order of their grouping ids.
-_GRAINS = ["batch_category", "batch", "category", "all"]
+# The groupings below the grand total, in the order of their grouping ids.
+_GRAINS = {
+    "batch_category": ["batch_id", "category"],
+    "batch": ["batch_id"],
+    "category": ["category"],
+}
 
 
 def outcome_matrix(spark: SparkSession, data: Data) -> DataFrame:
@@ -27,9 +32,11 @@ def kpi_by_category(spark: SparkSession, data: Data) -> DataFrame:
     """Break the rates down by batch and category, with subtotals that come from the counts."""
     keys = "batch_id", "category"
     cells = read_table(spark, data, "test_results").groupBy(*keys).agg(*tallies())
-    totals = cells.cube(*keys).agg(
-        F.get(F.lit(_GRAINS), F.grouping_id().cast("int")).alias("grain"),
-        *(F.sum(name).alias(name) for name in cells.columns if name not in keys),
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in cells.columns if name not in keys]
+    grain = F.get(F.lit(list(_GRAINS)), F.grouping_id().cast("int"))
+    totals = stack(
+        cells.groupingSets(list(_GRAINS.values()), *keys).agg(grain.alias("grain"), *sums),
+        cells.agg(F.lit("all").alias("grain"), *sums),
     )
     return with_rates(totals).select(
         "grain",

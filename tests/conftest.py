@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from askledger.session import build_session
+from tests.awkward import awkward_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -28,3 +30,13 @@ def small_tables() -> Path:
 @pytest.fixture(scope="session")
 def medium_tables() -> Path:
     return Path(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_tables(tmp_path_factory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("odd"), **awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("empty"))
