@@ -1,45 +1,27 @@
 """The command line: `python -m askledger JOB --input FOLDER --output FOLDER`."""
 
 import argparse
-import importlib
 import inspect
 import json
 import logging
-import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-
-from askledger import plans, streaming
+from askledger import streaming
+from askledger.plans import collection, intake, knowledge, loading, prediction, quality, review
 from askledger.session import build_session
 from askledger.sources.outputs import Outputs
 
-Job = Callable[..., DataFrame]
-
-
-def find_jobs() -> dict[str, Job]:
-    """Every public function of the job packages that takes `(spark, data)` and needs no more."""
-    jobs = {}
-    for package in (plans, streaming):
-        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(found.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                parameters = inspect.signature(function).parameters.values()
-                required = [p.name for p in parameters if p.default is p.empty]
-                is_own = function.__module__ == found.name and not name.startswith("_")
-                if is_own and required == ["spark", "data"]:
-                    jobs[name] = function
-    return jobs
+AREAS = (intake, review, loading, quality, collection, knowledge, prediction, streaming)
+JOBS = {name: getattr(area, name) for area in AREAS for name in area.__all__}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job. Its result is shown, and with --output also saved under reports/JOB."""
-    jobs = find_jobs()
-    arguments = _parser(jobs).parse_args(argv)
+    arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("askledger").setLevel(logging.INFO)
 
-    job = jobs[arguments.job]
+    job = JOBS[arguments.job]
     options = {name: _option_value(text) for name, text in arguments.option}
     if "output_dir" in inspect.signature(job).parameters:
         options["output_dir"] = arguments.output
@@ -53,10 +35,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     result.show(arguments.show)
 
 
-def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="askledger")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs.items():
+    for name, job in JOBS.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         inputs = command.add_mutually_exclusive_group(required=True)

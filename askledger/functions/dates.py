@@ -17,13 +17,16 @@ _ANY_FORM = rf"\A(?!0000)(?:{'|'.join(BATCH_DATE_FORMS.values())})\z"
 
 def parse_batch_date(text: Column | str) -> Column:
     """The time that `text` names in exactly one of `BATCH_DATE_FORMS`, else null."""
-    iso = F.regexp_replace(text, r"\A(\d{4})[/.]?(\d\d)[/.]?(\d\d)\z", "$1-$2-$3")
+    dashed = F.replace(F.replace(text, F.lit("/"), F.lit("-")), F.lit("."), F.lit("-"))
+    fields = F.substring(text, 1, 4), F.substring(text, 5, 2), F.substring(text, 7, 2)
+    iso = F.when(F.length(text) == 8, F.concat_ws("-", *fields)).otherwise(dashed)
     return F.when(F.regexp_like(text, F.lit(_ANY_FORM)), iso.try_cast("timestamp_ntz"))
 
 
 def batch_label(time: Column | str) -> Column:
     """The label of a time's monthly batch, such as B202607."""
-    return F.date_format(F.to_date(time), "'B'yyyyMM")
+    year_and_month = (F.year(time) * 100 + F.month(time)).cast("string")
+    return F.concat(F.lit("B"), F.lpad(year_and_month, 6, "0"))
 
 
 def month_of(time: Column | str) -> Column:

@@ -1 +1,18 @@
 """Collecting the bot's replies to planned tests."""
+
+from askledger.plans.collection.monitoring import (
+    failed_collections,
+    plan_to_verdict_funnel,
+    response_time_quantiles,
+    true_collection_rate,
+)
+from askledger.plans.collection.recording import record_collected_answers, skip_collected
+
+__all__ = [
+    "failed_collections",
+    "plan_to_verdict_funnel",
+    "record_collected_answers",
+    "response_time_quantiles",
+    "skip_collected",
+    "true_collection_rate",
+]

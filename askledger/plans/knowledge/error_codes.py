@@ -46,12 +46,12 @@ def error_code_evidence(
         "question",
         "answer",
     )
-    passages = materialize(
-        keep_first(known_rows_only(cited, weak, ["error_code"]), ["error_code", "answer"], ["entry"])
-    )
+    on_weak_codes = known_rows_only(cited, weak, ["error_code"])
+    passages = materialize(keep_first(on_weak_codes, ["error_code", "answer"], ["entry"]))
 
     weighed = passages.join(_relevance(passages, results), ["error_code", "entry"], "left")
-    weighed = lookup(weighed, _disputes(results), ["answer"]).fillna({"relevance": 0, "disputed": False})
+    weighed = lookup(weighed, _disputes(results), ["answer"])
+    weighed = weighed.fillna({"relevance": 0, "disputed": False})
     order = ["disputed", F.desc("relevance"), "entry"]
     evidence = top_k(weighed, ["error_code"], order, per_code, "evidence_rank")
     return weak.join(evidence, "error_code", "left").select(
@@ -71,7 +71,10 @@ def _per_code(rows: DataFrame) -> DataFrame:
 
 def _code_quality(results: DataFrame) -> DataFrame:
     return kpi_summary(_per_code(results.where(collected())), ["error_code"]).select(
-        "error_code", F.col("total_count").alias("test_count"), "db_coverage_rate", "answer_accuracy"
+        "error_code",
+        F.col("total_count").alias("test_count"),
+        "db_coverage_rate",
+        "answer_accuracy",
     )
 
 

@@ -94,8 +94,8 @@ weights AS (
     SELECT token, length(bin((SELECT count(*) FROM corpus) // count(*))) - 1 AS weight
     FROM held GROUP BY token)
 SELECT question,
-    (row_number() OVER (
-        PARTITION BY question ORDER BY sum(weight) DESC, source_db, row_ord))::INTEGER AS match_rank,
+    CAST(row_number() OVER (PARTITION BY question ORDER BY sum(weight) DESC, source_db, row_ord)
+        AS INTEGER) AS match_rank,
     source_db, row_ord AS corpus_row_ord, sum(weight)::BIGINT AS shared_weight
 FROM (SELECT question, unnest(tokens) AS token FROM gaps)
 JOIN held USING (token) JOIN weights USING (token) WHERE weight > 0

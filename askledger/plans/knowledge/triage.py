@@ -30,7 +30,9 @@ def unanswered_questions(results: DataFrame) -> DataFrame:
     )
 
 
-def no_match_triage(spark: SparkSession, data: Data, threshold: int = REVIEW_THRESHOLD) -> DataFrame:
+def no_match_triage(
+    spark: SparkSession, data: Data, threshold: int = REVIEW_THRESHOLD
+) -> DataFrame:
     """Say whether the corpus has each unanswered question, has a similar one, or has a gap."""
     corpus = read_corpus(spark, data)
     questions = unanswered_questions(read_table(spark, data, "test_results")).drop("first_test_id")

@@ -1,4 +1,4 @@
-"""Drills that prove, on real input, that a repeated or interrupted load loses and doubles nothing."""
+"""Drills that show on real input that a repeated or stopped load loses and doubles nothing."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -22,7 +22,7 @@ from askledger.sources.inputs import Data, read_table
 from askledger.sources.outputs import Folder, Outputs
 from askledger.sources.tables import Table
 from askledger.sources.workbooks import decode_workbooks
-from askledger.workspace import materialize
+from askledger.workspace import materialize, run_together
 
 
 def load_results(spark: SparkSession, data: Data, output_dir: Folder = None) -> DataFrame:
@@ -35,9 +35,12 @@ def load_results(spark: SparkSession, data: Data, output_dir: Folder = None) ->
     outputs = Outputs(spark, output_dir)
     table = store.continue_results_table(outputs, data)
     sheet = store.read_labelled_sheet(spark, data)
-    stored_pairs, stored_ids = store.read_loaded_keys(table, sheet)
+    (stored_pairs, stored_ids), malformed = run_together(
+        spark,
+        lambda: store.read_loaded_keys(table, sheet),
+        lambda: materialize(checks.refusals(sheet, "export_id", identity_rules(), "test_id")),
+    )
 
-    malformed = materialize(checks.refusals(sheet, "export_id", identity_rules(), "test_id"))
     sound = new_rows_only(sheet, malformed, ["export_id"])
     first = keep_first_flagged(sound, stored_pairs, LOAD_KEY, "pair_stored")
     unstored = materialize(first.where(~F.col("pair_stored")))

@@ -37,9 +37,10 @@ def profile_test_sheet(spark: SparkSession, data: Data) -> DataFrame:
         "removed": F.col("removed_count"),
     }
     frequencies = value_counts(sheet, ["evaluation", "category", "raw_batch", "batch"])
+    unlabelled = (F.col("column_name") == "batch") & F.isnull("value")
     return stack(
         _items(totals, cell_counts),
-        frequencies.where("column_name != 'batch' or value is not null").toDF("section", "item", "n"),
+        frequencies.where(~unlabelled).toDF("section", "item", "n"),
         _items(
             dedup_summary(sheet, ["test_id"]),
             {"checks": {"surplus_test_id": F.col("removed_count")}},
@@ -129,5 +130,5 @@ def check_against_stored(spark: SparkSession, data: Data) -> DataFrame:
 def duplicate_tests_report(spark: SparkSession, data: Data) -> DataFrame:
     """List the sheet rows whose question recurs within its month, marking the one a load keeps."""
     tests = read_labelled_sheet(spark, data).select("row_ord", "test_id", *LOAD_KEY, "evaluation")
-    kept = F.col("row_ord") == F.col("first_row_ord")
-    return duplicate_report(tests, LOAD_KEY).select(*tests.columns, "group_size", kept.alias("kept"))
+    kept = (F.col("row_ord") == F.col("first_row_ord")).alias("kept")
+    return duplicate_report(tests, LOAD_KEY).select(*tests.columns, "group_size", kept)

@@ -54,10 +54,13 @@ def read_loaded_keys(table: Table, labelled: DataFrame) -> tuple[DataFrame, Data
     Pairs are read from the incoming batches only, and ids only from the row groups within the
     range of the incoming ones, so a small load does not read a large table.
     """
+    stored = table.read()
+    if not table.exists():
+        return stored.select(*LOAD_KEY), stored.select("test_id")
     batches, lowest, highest = labelled.agg(
         F.collect_set(F.expr(table.layout.partition)), F.min("test_id"), F.max("test_id")
     ).first()
-    ids = table.read().select("test_id").where(F.col("test_id").between(lowest, highest))
+    ids = stored.select("test_id").where(F.col("test_id").between(lowest, highest))
     return table.read(batches).select(*LOAD_KEY), ids
 
 

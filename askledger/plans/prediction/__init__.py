@@ -1 +1,12 @@
 """Models that order and pre-fill people's work. None of them changes a verdict."""
+
+from askledger.plans.prediction.answers import predict_answer_failure, predict_failure_type
+from askledger.plans.prediction.categories import predict_category
+from askledger.plans.prediction.verdicts import predict_duplicate_verdict
+
+__all__ = [
+    "predict_answer_failure",
+    "predict_category",
+    "predict_duplicate_verdict",
+    "predict_failure_type",
+]

@@ -1,6 +1,6 @@
 """Learning from judged answers which ones are wrong, and why."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askledger.domain import FAIL, FAILURE_TYPES, PASS
@@ -42,17 +42,18 @@ def predict_failure_type(spark: SparkSession, data: Data, output_dir: Folder = N
     )
 
     right = F.count_if(F.col("predicted_failure_type") == F.col("failure_type"))
+    recall = safe_percent(right, F.count("*"))
     quality = (
         predicted.where(is_one_of("failure_type", *FAILURE_TYPES))
         .groupBy("failure_type")
-        .agg(F.count("*").alias("labelled_count"), safe_percent(right, F.count("*")).alias("recall"))
+        .agg(F.count("*").alias("labelled_count"), recall.alias("recall"))
     )
     Outputs(spark, output_dir).write_reports(failure_type_quality=quality)
     return predicted
 
 
 def _with_features(tests: DataFrame, *attributes: str) -> DataFrame:
-    """Describe whether an answer fits its question, what else it says, and whether it breaks off."""
+    """Describe how an answer fits its question, what else it says, and how it ends."""
     answer = F.coalesce("answer_raw", F.lit(""))
     stems = spread(tests).withColumns({"asked": stem_set("question"), "said": stem_set(answer)})
     echoed = F.size(F.array_intersect("asked", "said"))

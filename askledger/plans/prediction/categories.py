@@ -29,9 +29,8 @@ def predict_category(spark: SparkSession, data: Data, output_dir: Folder = None)
     predictions = vote_by_tokens(examples).select(
         "question", F.col("prediction").alias("predicted_category")
     )
-    predicted = materialize(
-        lookup(results, predictions, ["question"]).select("test_id", "category", "predicted_category")
-    )
+    tests = results.select("test_id", "category", "question")
+    predicted = materialize(lookup(tests, predictions, ["question"]).drop("question"))
 
     right = F.count_if(F.col("predicted_category") == F.col("category"))
     quality = predicted.agg(

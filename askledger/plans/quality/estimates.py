@@ -1,4 +1,4 @@
-"""Estimates from sketches of fixed size, which shuffle no question text."""
+"""Estimates from sketches of fixed size, so that no row has to be shuffled."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,9 +12,9 @@ DISTINCT_SKETCH_BITS = 14
 # A question is frequent from one row in this many.
 FREQUENT_ONE_IN = 1000
 
-# With ten times as many counters, the sketch overcounts by less than a quarter of that share.
-_COUNTERS = 10 * FREQUENT_ONE_IN
-_MERGE_TASKS = 256
+# With twenty times as many counters, a count is off by less than a quarter of that share.
+_COUNTERS = 20 * FREQUENT_ONE_IN
+_MERGE_GROUPS = 1024
 
 
 def distinct_questions_approx(spark: SparkSession, data: Data) -> DataFrame:
@@ -36,22 +36,17 @@ def distinct_questions_approx(spark: SparkSession, data: Data) -> DataFrame:
 def frequent_questions_approx(spark: SparkSession, data: Data) -> DataFrame:
     """Find the questions on at least a thousandth of the sheet rows, with approximate counts.
 
-    Counts are never too low, so no such question is missed. The tasks' sketches are merged in two
-    steps, so that no task has to take them all.
+    The cut-off allows for the sketches' error, so none of them is missed and some slightly rarer
+    ones appear too. The tasks' sketches are merged in groups, so that no task takes them all.
     """
-    merged = (
-        with_key(read_table(spark, data, "test_sheet"))
-        .groupBy(F.spark_partition_id() % _MERGE_TASKS)
-        .agg(
-            F.count("*").alias("rows"),
-            F.expr(f"approx_top_k_accumulate(question_norm, {_COUNTERS})").alias("sketch"),
-        )
-        .agg(
-            F.sum("rows").alias("rows"),
-            F.expr(f"approx_top_k_combine(sketch, {_COUNTERS})").alias("sketch"),
-        )
-    )
-    counted = merged.select("rows", F.inline(F.expr(f"approx_top_k_estimate(sketch, {_COUNTERS})")))
-    return counted.where(F.col("count") * FREQUENT_ONE_IN >= F.col("rows")).select(
-        F.col("item").alias("question_norm"), F.col("count").alias("estimated_count")
+    sheet = read_table(spark, data, "test_sheet")
+    cut_off = 0.75 * sheet.count() / FREQUENT_ONE_IN
+    return (
+        with_key(sheet)
+        .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+        .agg(F.expr(f"approx_top_k(question_norm, {_COUNTERS}, {_COUNTERS})").alias("frequent"))
+        .select(F.inline("frequent"))
+        .groupBy(F.col("item").alias("question_norm"))
+        .agg(F.sum("count").alias("estimated_count"))
+        .where(F.col("estimated_count") >= cut_off)
     )

@@ -29,7 +29,7 @@ def followup_queue(spark: SparkSession, data: Data, output_dir: Folder = None) -
 
 
 def answers_to_revise(spark: SparkSession, data: Data) -> DataFrame:
-    """Find the answers behind failed tests and their corpus entries, so one fix mends many tests."""
+    """Find the answers behind failed tests, and their corpus entries, so one fix mends many."""
     tests = read_table(spark, data, "test_results").where(
         answered() & finally_judged() & (F.col("answer_raw") != "")
     )
@@ -83,7 +83,9 @@ def evaluation_backlog(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
-def evaluation_sample(spark: SparkSession, data: Data, one_in: int = 10, seed: int = 0) -> DataFrame:
+def evaluation_sample(
+    spark: SparkSession, data: Data, one_in: int = 10, seed: int = 0
+) -> DataFrame:
     """Draw a fair share, rounded up, of the unjudged answers of each batch and category.
 
     The draw depends only on the test ids and `seed`, not on how the rows are stored.

@@ -88,8 +88,8 @@ def retest_chains(spark: SparkSession, data: Data) -> DataFrame:
         F.lit(0).alias("depth"),
         F.lit(1).alias("family_size"),
     )
-    traced = results.join(members, "test_id", "left").withColumn("chain", F.coalesce("chain", alone))
-    return traced.select(
+    traced = results.join(members, "test_id", "left")
+    return traced.withColumn("chain", F.coalesce("chain", alone)).select(
         "test_id",
         F.col("chain.root").alias("root_test_id"),
         F.col("chain.evaluation").alias("root_evaluation"),

@@ -1 +1,21 @@
 """Similar questions, nominated for people to judge."""
+
+from askledger.plans.review.clusters import corpus_duplicate_clusters
+from askledger.plans.review.nominations import (
+    fuzzy_threshold_sweep,
+    match_fuzzy_approx,
+    open_reviews,
+    review_sheet,
+    similar_earlier_candidates,
+)
+from askledger.plans.review.paraphrases import semantic_duplicate_search
+
+__all__ = [
+    "corpus_duplicate_clusters",
+    "fuzzy_threshold_sweep",
+    "match_fuzzy_approx",
+    "open_reviews",
+    "review_sheet",
+    "semantic_duplicate_search",
+    "similar_earlier_candidates",
+]

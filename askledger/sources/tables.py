@@ -9,7 +9,7 @@ import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -63,7 +63,7 @@ class Table:
         folders = self._folders(partitions)
         if not folders:
             return empty_frame(self.spark, self.layout.schema)
-        return self.spark.read.schema(self.layout.schema).parquet(*folders)
+        return self._reader().schema(self.layout.schema).parquet(*folders)
 
     def count(self) -> int:
         """The number of rows as of now."""
@@ -72,7 +72,7 @@ class Table:
     def stored_columns(self) -> list[str]:
         """The column names found in the files, whatever the layout declares."""
         folders = self._folders(None)
-        return self.spark.read.parquet(folders[0]).columns if folders else self.layout.schema.names
+        return self._reader().parquet(folders[0]).columns if folders else self.layout.schema.names
 
     def partitions_of(self, rows: DataFrame) -> list[str] | None:
         """The partitions in which `rows` belong; None if the table has no partitions."""
@@ -110,6 +110,9 @@ class Table:
             both = stack(self.read(touched), incoming)
             self.replace_partitions(keep_last(both, keys, ["_incoming"]), tag)
 
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.option("recursiveFileLookup", True)
+
     def _writes(self) -> list[re.Match]:
         """All writes, complete or not, the newest first."""
         names = reversed(files.children(self.spark, self.path))
@@ -119,19 +122,20 @@ class Table:
         return files.is_complete(self.spark, f"{self.path}/{write[0]}")
 
     def _folders(self, partitions: Collection[str] | None) -> list[str]:
+        """Where the current rows lie, going back no further than the last overwrite."""
         folders, replaced = [], set()
         for write in filter(self._is_complete, self._writes()):
             folder = f"{self.path}/{write[0]}"
-            if self.layout.partition is None:
+            names = files.children(self.spark, folder) if self.layout.partition else []
+            held = {name.removeprefix("part=") for name in names if name.startswith("part=")}
+            wanted = (held if partitions is None else held.intersection(partitions)) - replaced
+            if wanted == held:
                 folders.append(folder)
             else:
-                names = files.children(self.spark, folder)
-                held = {name.removeprefix("part=") for name in names if name.startswith("part=")}
-                wanted = held if partitions is None else held.intersection(partitions)
-                folders += [f"{folder}/part={name}" for name in sorted(wanted - replaced)]
-                if write["mode"] == "update":
-                    replaced |= held
-            if write["mode"] == "overwrite":
+                folders += [f"{folder}/part={name}" for name in sorted(wanted)]
+            if write["mode"] == "update":
+                replaced |= held
+            elif write["mode"] == "overwrite":
                 break
         return folders
 

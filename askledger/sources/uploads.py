@@ -58,10 +58,10 @@ class Decoded:
 
     def refusals(self, required: Sequence[str]) -> DataFrame:
         """`file_id` and `reason` of the files that are unreadable or lack a required column."""
-        missing = F.array_except(F.lit(list(required)), "header")
+        missing = F.array_join(F.array_except(F.lit(list(required)), "header"), ", ")
         reason = F.coalesce(
             F.concat(F.lit("unreadable: "), "error"),
-            F.when(F.size(missing) > 0, F.printf(F.lit("missing(%s)"), F.array_join(missing, ", "))),
+            F.when(missing != "", F.format_string("missing(%s)", missing)),
         )
         return self.files.select("file_id", reason.alias("reason")).dropna()
 

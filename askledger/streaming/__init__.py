@@ -4,3 +4,26 @@ Each has a `*_writer`, which turns any stream with the declared schema into a wr
 to start, and a `stream_*` job, which replays a table through that writer. No job has a watermark:
 a row counts however late it comes.
 """
+
+from askledger.streaming.collection import (
+    stream_collection_health,
+    stream_collection_runs,
+    stream_verdict_delay,
+)
+from askledger.streaming.intake import stream_review_nominations, stream_screen_candidates
+from askledger.streaming.results import (
+    stream_evaluation_upsert,
+    stream_kpi_summary,
+    stream_load_results,
+)
+
+__all__ = [
+    "stream_collection_health",
+    "stream_collection_runs",
+    "stream_evaluation_upsert",
+    "stream_kpi_summary",
+    "stream_load_results",
+    "stream_review_nominations",
+    "stream_screen_candidates",
+    "stream_verdict_delay",
+]

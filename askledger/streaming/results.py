@@ -27,7 +27,7 @@ IGNORED_EDITS = Layout(schema_of(*EDITS.names, "reason"))
 
 
 def load_writer(sheet_rows: DataFrame, outputs: Outputs) -> DataStreamWriter:
-    """Append sheet rows, which arrive in their order, to `test_results`; quarantine the bad ones."""
+    """Append sheet rows, which arrive in order, to `test_results`; quarantine the bad ones."""
     table = store.results_table(outputs)
 
     def load(batch: DataFrame, tag: str) -> None:

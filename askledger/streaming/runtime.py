@@ -1,4 +1,4 @@
-"""Reading deliveries as a stream, writing each micro-batch once, and replaying a table's history."""
+"""Reading deliveries as a stream, writing each micro-batch once, and replaying whole tables."""
 
 from collections.abc import Callable, Mapping
 

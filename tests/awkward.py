@@ -7,7 +7,11 @@ import random
 from datetime import datetime, timedelta
 
 WORDS = "reset password passwords pasword my the 비밀번호 변경 방법 방법은 Été größe a 7 𠀀𠀁".split()
-ODD_TEXTS = [None, "", " ", "\t\r\n", "???", "NA", "null", "　x ", "é​", "🙂"]
+ODD_TEXTS = [
+    *(None, "", " ", "\t\r\n", "???", "NA", "null", "🙂"),
+    "\N{IDEOGRAPHIC SPACE}x\N{NO-BREAK SPACE}",
+    "e\N{COMBINING ACUTE ACCENT}\N{ZERO WIDTH SPACE}",
+]
 CODED_TEXTS = ["BLD-005 bld-005", "_fnt-001_ 오류BLD-005가", "XBLD-005 BLD-0055", "abc-123-def-456"]
 QUOTED_TEXTS = ['say "hi", then\\', "two\nlines\r\nand\ra return", " padded ", "007"]
 
@@ -111,7 +115,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         }
 
     def known(_: int) -> dict:
-        return {"category": pick(CATEGORIES), "question": text(), "answer": pick([*stock[:4], None])}
+        answer = pick([*stock[:4], None])
+        return {"category": pick(CATEGORIES), "question": text(), "answer": answer}
 
     def verdict(_: int) -> dict:
         results = ["DUPLICATE", "DUPLICATE", "KEEP", "duplicate", "DUPLICATE ", "", None]
@@ -133,7 +138,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             "batch_id": pick(BATCHES),
             "tested_at": pick([None, START, datetime(2026, 3, 8, 2, 30, 0, 123456)]),
             "collection_status": pick(STATUSES),
-            "retest_of_test_id": pick([None, f"T{number - 1}", test_id(), rarely([""], test_id(9))]),
+            "retest_of_test_id": pick([None, f"T{number - 1}", test_id(), test_id(9), ""]),
         }
 
     def planned(_: int) -> dict:
