@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from askledger.functions.dates import seconds_between
@@ -52,12 +52,11 @@ def write_batches(
     return writer.option("checkpointLocation", outputs.path(f"checkpoints/{name}"))
 
 
-def drain(spark: SparkSession, writer: DataStreamWriter) -> None:
-    """Start a writer, let it process all that has arrived, and let it stop."""
+def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a writer with its state on disk, unless the session has chosen a state store."""
     unset = {key: value for key, value in _STATE_ON_DISK.items() if not spark.conf.get(key, None)}
     with temporary_settings(spark, unset):
-        query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+        return writer.start()
 
 
 def log_order() -> Column:
@@ -92,7 +91,7 @@ def replay(
         if writer is None:
             streams = (read_inbox(spark, inboxes[name], tables[name].schema) for name in arrival)
             writer = make_writer(*streams, outputs)
-        drain(spark, writer)
+        start(spark, writer.trigger(availableNow=True)).awaitTermination()
 
 
 def _cut(rows: DataFrame, order: Column, count: int) -> list[DataFrame]:

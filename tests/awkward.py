@@ -42,7 +42,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         words = rng.sample(WORDS, rng.randint(2, 5))
         return pick([" ", " ", "  ", ", ", ""]).join(words) + pick(["", "?", " !"])
 
-    stock = [phrase() for _ in range(25)] + CODED_TEXTS
+    stock = [phrase() for _ in range(25)] + 4 * CODED_TEXTS
 
     def text() -> str | None:
         return rarely(ODD_TEXTS + QUOTED_TEXTS, pick([pick(stock), phrase()]), 6)

@@ -32,6 +32,11 @@ def medium_tables() -> Path:
     return Path(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_tables() -> Path:
+    return Path(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_tables(tmp_path_factory) -> Path:
     return write_tables(tmp_path_factory.mktemp("odd"), **awkward_tables(seed=1))

@@ -24,7 +24,8 @@ def test_first_and_last_rows_do_not_depend_on_partitioning(spark):
         [(3, "a", "x"), (1, "a", None), (2, None, "y"), (5, None, None), (4, "", "z")],
     )
     for spread in (rows, rows.repartition(5)):
-        assert set(tuples(keep_first(spread, ["key"]))) == {(1, "a", None), (2, None, "y"), (4, "", "z")}
+        first = set(tuples(keep_first(spread, ["key"])))
+        assert first == {(1, "a", None), (2, None, "y"), (4, "", "z")}
         assert set(tuples(keep_last(spread, ["key"]), "row_ord")) == {(3,), (5,), (4,)}
 
 
@@ -34,7 +35,8 @@ def test_null_keys_match_each_other_but_not_the_empty_string(spark):
     assert set(tuples(new_rows_only(rows, others, ["key"]))) == {(2, ""), (3, "a")}
     flags = sorted(tuples(flag_present(rows, others, ["key"], "seen"), "row_ord", "seen"))
     assert flags == [(1, True), (2, False), (3, False), (4, True)]
-    assert sorted(tuples(keep_first_flagged(rows, others, ["key"], "seen"), "row_ord", "seen")) == flags[:3]
+    first = keep_first_flagged(rows, others, ["key"], "seen")
+    assert sorted(tuples(first, "row_ord", "seen")) == flags[:3]
 
 
 @pytest.mark.parametrize("keys", [["key"], []])

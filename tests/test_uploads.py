@@ -56,8 +56,8 @@ def test_workbook_cells_of_every_kind(spark, tmp_path):
         "<si><r><t>two </t></r><r><t>runs_x000D_</t></r><rPh><t>guide</t></rPh></si>",
         '<workbookPr date1904="1"/>',
     )
-    data = write_tables(tmp_path, upload_files=uploads(("a.xlsx", plain), ("b.xlsx", without_addresses)))
-    found = loading.read_workbooks(spark, data)
+    files = uploads(("a.xlsx", plain), ("b.xlsx", without_addresses))
+    found = loading.read_workbooks(spark, write_tables(tmp_path, upload_files=files))
     assert sorted(tuples(found, "file_id", "sheet_row", "question", "batch_id", "note")) == [
         (1, 2, "NA", "2026-07-01 13:00:00", "1.5"),
         (1, 4, "beyond the calendar", "#20260701", "7"),
@@ -145,9 +145,10 @@ def test_every_supplied_upload_is_read_or_listed(spark, small_tables, tmp_path):
 
 def test_candidate_lists_give_back_what_was_written(spark, tmp_path):
     rows = [*awkward_tables(seed=4)["qa_candidates"], {"answer_raw": "긴 답변\n" * 50_000}]
+    reordered = ["other", *MANAGED_COLUMNS[::-1]]
     files = uploads(
         ("marked.csv", candidate_list(*rows)),
-        ("plain.csv", candidate_list(*rows, header=["x", *MANAGED_COLUMNS[::-1]], encoding="utf-8")),
+        ("plain.csv", candidate_list(*rows, header=reordered, encoding="utf-8")),
     )
     found = intake.read_candidate_csv(spark, write_tables(tmp_path, upload_files=files))
     assert set(tuples(found)) == {
@@ -167,7 +168,8 @@ def test_a_damaged_list_gives_no_rows_at_all(spark, tmp_path):
     )
     data = write_tables(tmp_path / "in", upload_files=files)
     found = intake.read_candidate_csv(spark, data, tmp_path)
-    assert sorted(tuples(found, "record_no", "qa_id", "note")) == [(1, "007", None), (2, None, "a\\")]
+    records = sorted(tuples(found, "record_no", "qa_id", "note"))
+    assert records == [(1, "007", None), (2, None, "a\\")]
     assert {row["file_id"] for row in report(tmp_path, "unreadable_lists")} == {2, 3, 4}
 
 
@@ -186,7 +188,8 @@ def test_finalizing_splits_the_accepted_lists_and_reports_the_rest(spark, tmp_pa
     for _ in range(2):
         found = intake.finalize_candidates(spark, data, tmp_path)
 
-    assert sorted(tuples(found, "file_id", "record_no", "question_raw", "answer_clean", "status")) == [
+    records = tuples(found, "file_id", "record_no", "question_raw", "answer_clean", "status")
+    assert sorted(records) == [
         (1, 1, "first", "done", "ready"),
         (1, 2, "second", "", "pending"),
         (1, 3, "???", "done", "ready"),

@@ -17,11 +17,12 @@ def workbook(rows: Sequence[Sequence[str | float | None]], shared: bool = True)
         cells = []
         for column, value in enumerate(row):
             address = f"{' ABC'[column // 26].strip()}{chr(ord('A') + column % 26)}{number}"
-            if isinstance(value, str):
-                text = f"<t>{escape(value, {chr(13): '&#13;'})}</t>"
+            text = f"<t>{escape(str(value), {chr(13): '&#13;'})}</t>"
+            if isinstance(value, str) and shared:
+                cells.append(f'<c r="{address}" t="s"><v>{len(strings)}</v></c>')
                 strings.append(f"<si>{text}</si>")
-                body = f't="s"><v>{len(strings) - 1}</v>' if shared else f't="inlineStr"><is>{text}</is>'
-                cells.append(f'<c r="{address}" {body}</c>')
+            elif isinstance(value, str):
+                cells.append(f'<c r="{address}" t="inlineStr"><is>{text}</is></c>')
             elif value is not None:
                 cells.append(f'<c r="{address}"><v>{value}</v></c>')
         lines.append(f'<row r="{number}">{"".join(cells)}</row>')
