@@ -15,14 +15,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askledger.functions.rates import whole_division
-from askledger.operators.buckets import Limits, pack_buckets, tiles_of
+from askledger.operators.buckets import Limits, owners_of, pack_buckets, tiles_of
 from askledger.operators.dedup import top_k
 from askledger.operators.joins import lookup, stack
-from askledger.workspace import materialize
+from askledger.workspace import materialize, run_together
 
 # A token is coded as one number: its weight in the high bits, above a unique id.
 _ID_BITS = 56
+
+# Longer tails are not worth comparing for equality, and count for several rows in a tile.
 _ORDINARY_TAIL = 16
+_LARGEST_MEMBER = 16
 
 
 def rarity_weight(total: int, holders: Column) -> Column:
@@ -39,22 +42,14 @@ def top_entries(
     `entry_weight` (that of all its tokens), `shared_weight` and `match_rank`. Ties go to the least
     `entry`. Both ids must be unique and never null, and the tokens of a row distinct.
     """
-    coded = materialize(_coded(stack(queries, entries), entries.count()))
-    tails = coded.select("*", F.posexplode("codes").alias("place", "bucket")).select(
-        "id",
-        "query",
-        "entry",
-        "entry_weight",
-        "bucket",
-        F.slice("codes", F.col("place") + 1, F.size("codes")).alias("tail"),
-        F.isnull("entry").alias("is_left"),
-        F.ceil((F.size("codes") - F.col("place")) / _ORDINARY_TAIL).alias("size"),
+    numbered = stack(queries, entries).withColumn("id", F.monotonically_increasing_id())
+    coded = materialize(
+        _coded(*run_together(queries.sparkSession, partial(materialize, numbered), entries.count))
+    )
+    found = coded.select("query", "entry", "entry_weight", F.col("id").alias("shared_weight"))
+    per_bucket = pack_buckets(_members(coded, k), limits).search(
+        coded, partial(_best_per_tile, k), found.schema
     )
-    contenders = top_k(tails.where(~F.col("is_left")), ["bucket", "tail"], ["entry"], k, "place")
-    packs = pack_buckets(stack(tails.where("is_left"), materialize(contenders)), limits)
-
-    found = tails.select("query", "entry", "entry_weight", F.col("bucket").alias("shared_weight"))
-    per_bucket = packs.apply(partial(_best_per_tile, k), found.schema)
     pairs = per_bucket.groupBy("query", "entry", "entry_weight").agg(
         F.max("shared_weight").alias("shared_weight")
     )
@@ -63,14 +58,18 @@ def top_entries(
 
 def _coded(rows: DataFrame, entry_count: int) -> DataFrame:
     """Each row's `codes`, the heaviest first, for the weighty tokens that occur on both sides."""
-    numbered = materialize(rows.withColumn("id", F.monotonically_increasing_id()))
-    held = numbered.select("id", "query", "entry", F.explode("tokens").alias("token"))
-    counts = held.groupBy("token").agg(F.count("entry").alias("n"), F.count("query").alias("asked"))
-    weight = rarity_weight(entry_count, F.col("n"))
+    is_entry = F.col("is_entry")
+    held = rows.select(
+        "id", F.isnotnull("entry").alias("is_entry"), F.explode("tokens").alias("token")
+    )
+    counts = held.groupBy("token").agg(
+        F.count_if(is_entry).alias("holders"), F.bool_or(~is_entry).alias("is_asked")
+    )
+    weight = rarity_weight(entry_count, F.col("holders"))
     code = F.shiftleft(weight, _ID_BITS) + F.monotonically_increasing_id()
     vocabulary = materialize(
-        counts.where(F.col("n").between(1, entry_count // 2)).select(
-            "token", weight.alias("weight"), F.when(F.col("asked") > 0, code).alias("code")
+        counts.where(F.col("holders").between(1, entry_count // 2)).select(
+            "token", weight.alias("weight"), F.when(F.col("is_asked"), code).alias("code")
         )
     )
     return (
@@ -80,33 +79,57 @@ def _coded(rows: DataFrame, entry_count: int) -> DataFrame:
             F.sum("weight").alias("entry_weight"),
             F.sort_array(F.collect_list("code"), asc=False).alias("codes"),
         )
-        .join(numbered.drop("tokens"), "id")
+        .join(rows.drop("tokens"), "id")
     )
 
 
-def _best_per_tile(k: int, pack: pa.Table) -> pa.Table:
+def _members(coded: DataFrame, k: int) -> DataFrame:
+    """One row per tail, which starts at `place`; of entries with equal tails only the first k."""
+    tail_length = F.size("codes") - F.col("place")
+    tail = F.when(tail_length <= _ORDINARY_TAIL, F.slice("codes", F.col("place") + 1, tail_length))
+    tails = coded.select("*", F.posexplode("codes").alias("place", "bucket")).withColumns(
+        {
+            "is_left": F.isnull("entry"),
+            "size": F.least(F.ceil(tail_length / _ORDINARY_TAIL), F.lit(_LARGEST_MEMBER)),
+            "tail": F.coalesce(tail, F.array("id")),
+        }
+    )
+    member = "bucket", "is_left", "id", "size", "place"
+    contenders = top_k(tails.where(~F.col("is_left")), ["bucket", "tail"], ["entry"], k, "copy")
+    return stack(tails.where("is_left").select(*member), materialize(contenders.select(*member)))
+
+
+def _best_per_tile(k: int, members: pa.Table, coded: pa.Table) -> pa.Table:
     """In each tile, each query's `k` entries with the most weight in common with its tail."""
-    pack = pack.sort_by("entry")
-    tails = pack["tail"].to_numpy()
+    coded = coded.sort_by("entry")
+    owner, place = owners_of(members, coded), members["place"].to_numpy()
+    codes = coded["codes"].to_numpy()
+
     found = [np.empty((3, 0), np.int64)]
-    for left, right in tiles_of(pack):
-        codes = np.intersect1d(np.concatenate(tails[left]), np.concatenate(tails[right]))
-        weights = (codes >> _ID_BITS).astype(np.float32)
-        shared = (_incidence(tails[left], codes) * weights) @ _incidence(tails[right], codes).T
+    for left, right in tiles_of(members):
+        right = right[np.argsort(owner[right])]
+        asked, held = ([c[p:] for c, p in zip(codes[owner[s]], place[s])] for s in (left, right))
+        common = np.intersect1d(np.concatenate(asked), np.concatenate(held))
+        weights = (common >> _ID_BITS).astype(np.float32)
+        shared = (_incidence(asked, common) * weights) @ _incidence(held, common).T
         for _ in range(min(k, len(right))):
             best = np.arange(len(left)), shared.argmax(axis=1)
-            found.append(np.array([left, right[best[1]], shared[best]], np.int64))
+            found.append(np.array([owner[left], owner[right[best[1]]], shared[best]], np.int64))
             shared[best] = -1
-    queries, entries, shared_weights = np.concatenate(found, axis=1)
+
+    found = np.concatenate(found, axis=1)
+    found = found[:, np.argsort(-found[2])]
+    _, heaviest = np.unique(found[0] * len(coded) + found[1], return_index=True)
+    queries, entries, shared_weights = found[:, heaviest]
     return (
-        pack.select(["entry", "entry_weight"])
+        coded.select(["entry", "entry_weight"])
         .take(entries)
-        .add_column(0, "query", pack["query"].take(queries))
+        .add_column(0, "query", coded["query"].take(queries))
         .append_column("shared_weight", pa.array(shared_weights))
     )
 
 
-def _incidence(tails: np.ndarray, codes: np.ndarray) -> np.ndarray:
+def _incidence(tails: list[np.ndarray], codes: np.ndarray) -> np.ndarray:
     """A matrix of which tail holds which of the sorted `codes`."""
     held = np.concatenate(tails)
     rows = np.repeat(np.arange(len(tails)), [len(tail) for tail in tails])
