@@ -1,14 +1,16 @@
 """The command line: `python -m askledger JOB --input FOLDER --output FOLDER`."""
 
 import argparse
+import getpass
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from askledger import streaming
 from askledger.plans import collection, intake, knowledge, loading, prediction, quality, review
 from askledger.session import build_session
+from askledger.sources.database import Connection
 from askledger.sources.outputs import Outputs
 
 AREAS = (intake, review, loading, quality, collection, knowledge, prediction, streaming)
@@ -23,8 +25,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     job = JOBS[arguments.job]
     options = {name: _option_value(text) for name, text in arguments.option}
-    if "output_dir" in inspect.signature(job).parameters:
+    if _takes(job, "output_dir"):
         options["output_dir"] = arguments.output
+    if _takes(job, "connection") and arguments.jdbc_url:
+        options["connection"] = _connection(arguments.jdbc_url, arguments.jdbc_user)
 
     spark = build_session(arguments.master)
     result = job(spark, arguments.input or dict(arguments.table), **options)
@@ -57,9 +61,21 @@ def _parser() -> argparse.ArgumentParser:
         )
         command.add_argument("--master", help="Spark master, such as local[8]")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print")
+        if _takes(job, "connection"):
+            command.add_argument("--jdbc-url", help="the database to load into")
+            command.add_argument("--jdbc-user", help="its user, whose password is then asked for")
     return parser
 
 
+def _takes(job: Callable, parameter: str) -> bool:
+    return parameter in inspect.signature(job).parameters
+
+
+def _connection(url: str, user: str | None) -> Connection:
+    login = {"user": user, "password": getpass.getpass(f"Password for {user}: ")} if user else {}
+    return Connection(url, login)
+
+
 def _pair(text: str) -> tuple[str, str]:
     name, separator, value = text.partition("=")
     if not separator:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askledger.functions.rates import whole_division
-from askledger.operators.buckets import Limits, owners_of, pack_buckets, tiles_of
+from askledger.operators.buckets import Limits, Tiles, owners_of, pack_buckets
 from askledger.operators.dedup import top_k
 from askledger.operators.joins import lookup, stack
 from askledger.workspace import materialize, run_together
@@ -106,7 +106,7 @@ def _best_per_tile(k: int, members: pa.Table, coded: pa.Table) -> pa.Table:
     codes = coded["codes"].to_numpy()
 
     found = [np.empty((3, 0), np.int64)]
-    for left, right in tiles_of(members):
+    for left, right in Tiles(members).sides():
         right = right[np.argsort(owner[right])]
         asked, held = ([c[p:] for c, p in zip(codes[owner[s]], place[s])] for s in (left, right))
         common = np.intersect1d(np.concatenate(asked), np.concatenate(held))

@@ -25,5 +25,5 @@ def export_candidates_csv(spark: SparkSession, data: Data, output_dir: Folder =
     outputs = Outputs(spark, output_dir)
     candidates = read_table(spark, data, "qa_candidates")
     for _ in range(2):
-        outputs.write_csv_files(candidates=candidates)
+        outputs.write({"candidates": candidates})
     return read_csv(spark, outputs.path("candidates"), CANDIDATES)

@@ -96,10 +96,8 @@ def _status() -> Column:
 
 def _deliver(cleaned: DataFrame, outputs: Outputs, **reports: DataFrame) -> None:
     listing = cleaned.select("row_ord", "qa_id", "source_id", "question_raw", "answer_clean")
-    outputs.write_reports(
-        repeated_ids=duplicate_report(listing.drop("answer_clean"), ["qa_id"]),
-        answered_without_id=answered_without_id(listing),
-        **reports,
-    )
+    reports["repeated_ids"] = duplicate_report(listing.drop("answer_clean"), ["qa_id"])
+    reports["answered_without_id"] = answered_without_id(listing)
     managed = select_managed(cleaned)
-    outputs.write_csv_files(all=managed, ready=ready_rows(managed), pending=pending_rows(managed))
+    files = {"all": managed, "ready": ready_rows(managed), "pending": pending_rows(managed)}
+    outputs.write(files, reports)

@@ -37,19 +37,19 @@ def run_screening(spark: SparkSession, data: Data, outputs: Outputs) -> DataFram
 
     keyed = flagged.select(*_QUESTION, "question_norm")
     known = F.col("existing_duplicate")
-    outputs.write_reports(
-        internal_duplicates=duplicate_rows(keyed, ["question_norm"]),
-        empty_questions=empty_questions(keyed).select(*_QUESTION),
-        corpus_matches=flagged.where(known).select(*_QUESTION, "matched_question", "source_db"),
-        verdicts_without_id=verdicts.where(F.isnull("qa_id")),
-        screening_counts=flagged.agg(
+    reports = {
+        "internal_duplicates": duplicate_rows(keyed, ["question_norm"]),
+        "empty_questions": empty_questions(keyed).select(*_QUESTION),
+        "corpus_matches": flagged.where(known).select(*_QUESTION, "matched_question", "source_db"),
+        "verdicts_without_id": verdicts.where(F.isnull("qa_id")),
+        "screening_counts": flagged.agg(
             F.count("*").alias("candidate_count"),
             F.count_if(known).alias("removed_as_known"),
             F.count_if(~known & F.col("reviewed_duplicate")).alias("removed_by_verdict"),
             F.count_if(survives()).alias("survivor_count"),
         ),
-    )
-    outputs.write_csv_files(survivors=survivors_of(flagged))
+    }
+    outputs.write({"survivors": survivors_of(flagged)}, reports)
     return flagged
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from askledger.errors import ValidationError
 from askledger.operators import checks
 from askledger.operators.dedup import keep_first_flagged
 from askledger.operators.joins import flag_present, new_rows_only, stack
@@ -25,12 +26,15 @@ from askledger.sources.workbooks import decode_workbooks
 from askledger.workspace import materialize, run_together
 
 
-def load_results(spark: SparkSession, data: Data, output_dir: Folder = None) -> DataFrame:
+def load_results(
+    spark: SparkSession, data: Data, output_dir: Folder = None, strict: bool = False
+) -> DataFrame:
     """Append the new tests of the exported sheets, each export all or nothing; return the table.
 
     An export is refused outright for a bad date, a null question, or a null or repeated id. Of
     the other exports, the first row per batch and question counts, unless that pair is stored.
     An export is then refused if such a row reuses an id or has a value that the table forbids.
+    Refused exports are reported; with `strict`, any refusal also stops the whole load.
     """
     outputs = Outputs(spark, output_dir)
     table = store.continue_results_table(outputs, data)
@@ -50,7 +54,10 @@ def load_results(spark: SparkSession, data: Data, output_dir: Folder = None) ->
     table_rules = [checks.Rule("primary_key", "test_id", F.col("id_taken")), *content_rules()]
     unfit = materialize(checks.refusals(claims, "export_id", table_rules))
 
-    outputs.write_reports(refused_exports=stack(malformed, unfit))
+    refused = stack(malformed, unfit)
+    outputs.write_reports(refused_exports=refused)
+    if strict and (refusal := refused.first()):
+        raise ValidationError(f"Export {refusal.export_id} breaks {refusal.reason}")
     store.append_reconciled(table, conform_results(new_rows_only(unstored, unfit, ["export_id"])))
     return table.read()
 

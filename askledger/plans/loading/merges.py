@@ -1,5 +1,7 @@
 """Keeping stored verdicts current. A merge rewrites only the batches that it changes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,8 @@ def upsert_sheet_evaluations(
     latest_export_first = [F.bitwise_not("export_id"), "row_ord"]
     admission = admit(sheet, *store.read_loaded_keys(table, sheet), latest_export_first)
 
-    updated = _rejudged(table.read(), admission.offered.where("pair_stored"), LOAD_KEY)
+    exported_again = admission.offered.where("pair_stored")
+    updated = _rejudged(table.read(table.partitions_of(exported_again)), exported_again, LOAD_KEY)
     changes = materialize(
         stack(
             updated.withColumn("change_type", F.lit("updated")),
@@ -73,7 +76,7 @@ def evaluation_history(spark: SparkSession, data: Data, output_dir: Folder = Non
     return Outputs(spark, output_dir).publish("evaluation_history", history)
 
 
-def _rejudged(stored: DataFrame, newer: DataFrame, keys: tuple[str, ...] | list[str]) -> DataFrame:
+def _rejudged(stored: DataFrame, newer: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows whose judgement differs from that of `newer`, with the newer judgement."""
     judgement = F.struct(*JUDGEMENT_COLUMNS)
     paired = lookup(stored, newer.select(*keys, judgement.alias("newer")), keys, "inner")

@@ -11,7 +11,7 @@ from askledger.operators.joins import new_rows_only
 from askledger.operators.loading import label_batches
 from askledger.schemas import LOAD_KEY, SHEET, schema_of
 from askledger.sources.database import DatabaseTable
-from askledger.sources.inputs import Data, read_table
+from askledger.sources.inputs import Data, has_table, read_table
 from askledger.sources.outputs import Outputs
 from askledger.sources.tables import RESULTS_LAYOUT, Layout, Table
 from askledger.workspace import materialize, run_together
@@ -41,9 +41,9 @@ def results_table(outputs: Outputs) -> Table:
 
 
 def continue_results_table(outputs: Outputs, data: Data) -> Table:
-    """Like `results_table`, but on first use it starts as a copy of the input's `test_results`."""
+    """Like `results_table`, but it starts as a copy of the input's `test_results`, if any."""
     table = results_table(outputs)
-    if not table.exists():
+    if not table.exists() and has_table(outputs.spark, data, "test_results"):
         table.append(read_table(outputs.spark, data, "test_results"))
     return table
 

@@ -19,9 +19,7 @@ from askledger.workspace import materialize
 MAX_ROWS_PER_ANSWER = 3
 
 
-def semantic_duplicate_search(
-    spark: SparkSession, data: Data, min_strength: int = 40
-) -> DataFrame:
+def semantic_duplicate_search(spark: SparkSession, data: Data, min_strength: int = 55) -> DataFrame:
     """Nominate proposals that mean a known question, though its wording scores too low to show it.
 
     The `evidence` is same_answer if the two have the same specific answer. It is same_subject if

@@ -36,6 +36,11 @@ _OPTIONAL_COLUMNS = {
 }
 
 
+def has_table(spark: SparkSession, data: Data, name: str) -> bool:
+    """Whether there is an input table `name`."""
+    return _find(spark, data, name) is not None
+
+
 def locate(spark: SparkSession, data: Data, name: str) -> str:
     """The location of the input table `name`."""
     location = _find(spark, data, name)
@@ -60,11 +65,16 @@ def read_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(location)
 
 
+def read_optional_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
+    """Like `read_table`, but a table that does not exist yet is empty."""
+    if has_table(spark, data, name):
+        return read_table(spark, data, name)
+    return empty_frame(spark, schemas.TABLES[name])
+
+
 def read_verdicts(spark: SparkSession, data: Data) -> DataFrame:
     """People's verdicts on proposed questions; before the first review there are none."""
-    if _find(spark, data, "review_verdicts") is None:
-        return empty_frame(spark, schemas.VERDICTS)
-    return read_table(spark, data, "review_verdicts")
+    return read_optional_table(spark, data, "review_verdicts")
 
 
 def corpus_years(spark: SparkSession, data: Data) -> list[int]:

@@ -1,6 +1,7 @@
 """Where a job leaves its tables, CSV files and reports."""
 
 import os
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,16 +35,21 @@ class Outputs:
         table.overwrite(rows)
         return table.read()
 
-    def write_csv_files(self, **outputs: DataFrame) -> None:
-        """Write each frame as CSV under its name, in place of the last run's."""
-        writes = (partial(write_csv, rows, self.path(name)) for name, rows in outputs.items())
+    def write(
+        self, csv_files: Mapping[str, DataFrame], reports: Mapping[str, DataFrame] | None = None
+    ) -> None:
+        """Write CSV outputs by name, and reports under reports/, in place of the last run's."""
+        writes = [partial(write_csv, rows, self.path(name)) for name, rows in csv_files.items()]
+        for name, rows in (reports or {}).items():
+            writes.append(partial(write_parquet, rows, self.path(f"reports/{name}")))
         run_together(self.spark, *writes)
 
     def write_reports(self, **reports: DataFrame) -> None:
-        """Write each frame as plain Parquet under reports/, in place of the last run's."""
-        run_together(self.spark, *(partial(self._write_report, *item) for item in reports.items()))
+        """Write only reports."""
+        self.write({}, reports)
 
-    def _write_report(self, name: str, rows: DataFrame) -> None:
-        folder = self.path(f"reports/{name}")
-        files.require_replaceable(self.spark, folder)
-        rows.write.mode("overwrite").parquet(folder)
+
+def write_parquet(rows: DataFrame, folder: str) -> None:
+    """Write plain Parquet, in place of an earlier output in `folder` but of nothing else."""
+    files.require_replaceable(rows.sparkSession, folder)
+    rows.write.mode("overwrite").parquet(folder)

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from askledger import schemas
-from askledger.operators.dedup import keep_last
-from askledger.operators.joins import stack
+from askledger.operators.joins import new_rows_only, stack
 from askledger.sources import files
 
 _WRITE = re.compile(r"(?P<number>\d{8})-(?P<mode>append|update|overwrite)(-(?P<tag>.+))?")
@@ -92,23 +91,15 @@ class Table:
         """Make `rows` the whole content of their partitions; the others stay as they are."""
         self._write(rows, "update" if self.layout.partition else "overwrite", tag)
 
-    def upsert(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        tag: str | None = None,
-        partitions: Collection[str] | None = None,
-    ) -> None:
+    def upsert(self, rows: DataFrame, keys: Sequence[str], tag: str | None = None) -> None:
         """Add `rows` in place of stored rows with the same keys, which lie in the same partitions.
 
-        Only those partitions are read and rewritten. A caller that knows them can save a pass over
-        `rows` by naming them.
+        Only those partitions are read and rewritten. `rows` should be materialized.
         """
-        touched = self.partitions_of(rows) if partitions is None else partitions
+        touched = self.partitions_of(rows)
         if touched is None or touched:
-            incoming = rows.select(*self.layout.schema.names, F.lit(True).alias("_incoming"))
-            both = stack(self.read(touched), incoming)
-            self.replace_partitions(keep_last(both, keys, ["_incoming"]), tag)
+            others = new_rows_only(self.read(touched), rows, keys)
+            self.replace_partitions(stack(others, rows), tag)
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.option("recursiveFileLookup", True)

@@ -113,8 +113,9 @@ inserted AS (
 def scores(left: str, right: str, threshold: int = 85) -> str:
     """`scores`: the token lists `a` of one query and `b` of another that reach a threshold.
 
-    Every pair is tried. The Levenshtein distance is a lower bound on the insertions and deletions,
-    which spares most pairs the table of common subsequence lengths.
+    Every pair is tried. Most are spared the table of common subsequence lengths by a lower bound
+    on their insertions and deletions: the Levenshtein distance, which DuckDB counts in bytes, for
+    ASCII, and otherwise the characters that one side lacks altogether.
     """
     return f"""parts AS (
     SELECT a, b, length(array_to_string(a, ' ')) AS a_length,
@@ -130,11 +131,9 @@ hopeful AS MATERIALIZED (
     FROM parts
     WHERE overlap_term >= {threshold} OR CASE
         WHEN 200 * least(a_length, b_length) >= {threshold} * (a_length + b_length)
-        THEN 100 * levenshtein(x, y) <= 4 * {100 - threshold} * (a_length + b_length)
-            AND 100 * len(list_filter(string_split(x, ''), lambda c: NOT contains(y, c)))
-                <= {100 - threshold} * (a_length + b_length)
-            AND (strlen(x || y) > length(x || y)
-                OR 100 * levenshtein(x, y) <= {100 - threshold} * (a_length + b_length)) END),
+        THEN {100 - threshold} * (a_length + b_length) >= 100 * CASE
+            WHEN strlen(x || y) = length(x || y) THEN levenshtein(x, y)
+            ELSE len(list_filter(string_split(x, ''), lambda c: NOT contains(y, c))) END END),
 scores AS (
     SELECT a, b, CASE WHEN overlap_term = 100 THEN 100 ELSE greatest(overlap_term,
         200 * (a_length - length(x) + list_max(list_reduce(

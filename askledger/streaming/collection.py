@@ -18,7 +18,7 @@ from askledger.sources.inputs import Data
 from askledger.sources.outputs import Folder, Outputs
 from askledger.sources.tables import BY_TEST_ID, Layout
 from askledger.streaming.runtime import DELIVERIES, log_order, replay, write_batches
-from askledger.workspace import run_together
+from askledger.workspace import materialize, run_together
 
 HOURLY_HEALTH = Layout(
     schema_of(
@@ -129,7 +129,7 @@ def delay_writer(attempts: DataFrame, edits: DataFrame, outputs: Outputs) -> Dat
         events = stack(batch, known_rows_only(stored, batch, ["test_id"]))
         run_together(
             outputs.spark,
-            lambda: delays.upsert(verdict_delays(events), ["attempt_id"], tag, touched),
+            lambda: delays.upsert(materialize(verdict_delays(events)), ["attempt_id"], tag),
             lambda: times.append(batch.where(F.isnotnull("edited_at")), tag),
         )
 

@@ -11,7 +11,7 @@ from askledger.operators.loading import admit, conform_results, label_batches
 from askledger.operators.logs import edit_fault, latest_edits, usable_edits
 from askledger.plans.loading import store
 from askledger.schemas import EDITS, JUDGEMENT_COLUMNS, LOAD_KEY, SHEET_COLUMNS, schema_of
-from askledger.sources.inputs import Data, read_table
+from askledger.sources.inputs import Data, read_optional_table
 from askledger.sources.outputs import Folder, Outputs
 from askledger.sources.tables import BY_TEST_ID, Layout
 from askledger.streaming.runtime import DELIVERIES, log_order, replay, write_batches
@@ -50,7 +50,7 @@ def stream_load_results(
 ) -> DataFrame:
     """Load the exported sheets as a stream, each test exactly once, and list the tests added."""
     outputs = Outputs(spark, output_dir)
-    earlier = read_table(spark, data, "test_results")
+    earlier = read_optional_table(spark, data, "test_results")
     table = store.continue_results_table(outputs, data)
     replay(outputs, data, {"test_sheet": F.col("row_ord")}, load_writer, deliveries)
     added = table.read().join(earlier, "test_id", "left_anti")

@@ -11,8 +11,8 @@ from askledger.functions.dates import seconds_between
 from askledger.session import temporary_settings
 from askledger.sources import files
 from askledger.sources.inputs import Data, read_table
-from askledger.sources.outputs import Outputs
-from askledger.workspace import fresh_folder
+from askledger.sources.outputs import Outputs, write_parquet
+from askledger.workspace import fresh_folder, parallelism
 
 DELIVERIES = 3
 
@@ -53,8 +53,9 @@ def write_batches(
 
 
 def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start a writer with its state on disk, unless the session has chosen a state store."""
-    unset = {key: value for key, value in _STATE_ON_DISK.items() if not spark.conf.get(key, None)}
+    """Start a writer with one store on disk per task, unless the session has chosen otherwise."""
+    defaults = _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(parallelism(spark))}
+    unset = {key: value for key, value in defaults.items() if not spark.conf.get(key, None)}
     with temporary_settings(spark, unset):
         return writer.start()
 
@@ -87,7 +88,7 @@ def replay(
         for name, inbox in inboxes.items():
             delivery = f"{inbox}/delivery-{number + 1}-of-{deliveries}"
             if not files.is_complete(spark, delivery):
-                parts[name][number].write.mode("overwrite").parquet(delivery)
+                write_parquet(parts[name][number], delivery)
         if writer is None:
             streams = (read_inbox(spark, inboxes[name], tables[name].schema) for name in arrival)
             writer = make_writer(*streams, outputs)

@@ -45,9 +45,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def parallelism(spark: SparkSession) -> int:
-    """How many tasks keep the cluster busy."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    """How many tasks keep the machine busy, or the cluster once it has all its executors."""
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(scan: DataFrame) -> DataFrame:

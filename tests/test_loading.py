@@ -1,12 +1,14 @@
 """What the loads and merges write, refuse and leave alone."""
 
+from dataclasses import replace
+
 import pytest
 
 from askledger.errors import ReconciliationError, ValidationError
 from askledger.plans import collection, loading, quality
 from askledger.plans.loading import store
 from askledger.schemas import MASTER, RESULT_COLUMNS, RESULTS, schema_of
-from askledger.sources.database import Connection
+from askledger.sources.database import Connection, DatabaseTable, embedded_database
 from askledger.sources.outputs import Outputs
 from askledger.sources.tables import Layout, Table
 from tests.awkward import START
@@ -59,6 +61,14 @@ def test_an_export_is_refused_whole_with_its_reasons(spark, tmp_path):
     }
 
 
+def test_a_strict_first_load_stops_before_it_writes(spark, tmp_path):
+    sheet = [exported(1, "A", "fine"), exported(2, "B", None)]
+    data = {"test_sheet": write_tables(tmp_path / "in", test_sheet=sheet) / "test_sheet.parquet"}
+    with pytest.raises(ValidationError, match=r"Export 2 breaks not_null\(question\)"):
+        loading.load_results(spark, data, tmp_path, strict=True)
+    assert not (tmp_path / "test_results").exists()
+
+
 def test_a_load_fails_if_the_table_does_not_grow_by_its_rows(spark, tmp_path):
     class LosesRows(Table):
         def append(self, rows, tag=None):
@@ -123,6 +133,18 @@ def test_a_database_gets_only_the_questions_that_it_lacks(spark, tmp_path):
     assert sorted(tuples(held, "test_id")) == [("A",), ("B",), ("D",), ("E",)]
 
 
+def test_a_new_database_table_refuses_a_second_row_with_an_id(spark, tmp_path):
+    connection = replace(embedded_database(spark, f"{tmp_path}/db"), declare_primary_key=True)
+    table = DatabaseTable(spark, connection, "tests", schema_of("test_id"), key="test_id")
+    rows = frame(spark, "test_id string", [("A",)])
+    for _ in range(2):
+        table.create_if_absent()
+    table.append(rows)
+    with pytest.raises(Exception, match="duplicate key"):
+        table.append(rows)
+    assert table.count() == 1
+
+
 def test_a_connection_does_not_print_its_password():
     # The password is made up for the test.
     assert "sesame" not in repr(Connection("jdbc:postgresql://db/qa", {"password": "sesame"}))
