@@ -5,9 +5,9 @@ consecutive rows. The window runs per span, and one total per span carries the r
 cuts. The result is exactly that of the plain window.
 """
 
-import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +20,11 @@ MAX_CUTS = 1 << 15
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate over the rows before a row or, if `backwards`, after it."""
+    """An aggregate over the rows before a row or, if `backwards`, after it.
+
+    `term` gives what a row contributes, from its place in the order. `combine` makes the result
+    from the aggregate within the row's span and the one carried over from the other spans.
+    """
 
     term: Callable[[Column], Column]
     aggregate: Callable[[Column], Column]
@@ -36,24 +40,28 @@ class Running:
 def position() -> Running:
     """The row's number in its group, from 1."""
     return Running(
-        lambda place: F.lit(1),
-        F.sum,
-        lambda *counts: operator.add(*map(F.zeroifnull, counts)) + 1,
+        term=lambda place: F.lit(1),
+        aggregate=F.sum,
+        combine=lambda within, carried: F.zeroifnull(within) + F.zeroifnull(carried) + 1,
     )
 
 
-def _placed(value: Column) -> Callable[[Column], Column]:
-    return lambda place: F.when(value.isNotNull(), F.struct(place, value.alias("value")))
-
-
 def previous(value: Column) -> Running:
     """The nearest non-null `value` among the earlier rows of the group."""
-    return Running(_placed(value), F.max, lambda *found: F.coalesce(*found)["value"])
+    return Running(partial(_placed, value), F.max, _nearest)
 
 
 def following(value: Column) -> Running:
     """The nearest non-null `value` among the later rows of the group."""
-    return Running(_placed(value), F.min, lambda *found: F.coalesce(*found)["value"], True)
+    return Running(partial(_placed, value), F.min, _nearest, backwards=True)
+
+
+def _placed(value: Column, place: Column) -> Column:
+    return F.when(value.isNotNull(), F.struct(place, value.alias("value")))
+
+
+def _nearest(within: Column, carried: Column) -> Column:
+    return F.coalesce(within, carried)["value"]
 
 
 def running(

@@ -8,8 +8,8 @@ from askledger.operators.checks import require_columns
 from askledger.operators.dedup import keep_first
 from askledger.operators.joins import new_rows_only, stack
 from askledger.operators.logs import ATTEMPT_ORDER, never_collected, planned_tests
-from askledger.plans.loading.store import append_reconciled
 from askledger.schemas import JUDGEMENT_COLUMNS, MASTER, MASTER_COLUMNS
+from askledger.sources.appends import append_reconciled
 from askledger.sources.inputs import Data, read_table
 from askledger.sources.outputs import Folder, Outputs
 from askledger.sources.tables import Layout

@@ -8,9 +8,11 @@ from askledger.operators.dedup import keep_first_flagged
 from askledger.operators.ordered import position, running
 from askledger.operators.screening import clean_candidates, flag_reviewed, ready_rows, survives
 from askledger.schemas import schema_of
+from askledger.sources.appends import append_reconciled
 from askledger.sources.inputs import Data, corpus_years, read_corpus, read_table, read_verdicts
 from askledger.sources.outputs import Folder, Outputs
 from askledger.sources.tables import Layout
+from askledger.workspace import materialize
 
 PUBLISHED = Layout(
     schema_of("question_norm", "row_ord", "qa_id", "question", "answer", "source_db")
@@ -69,5 +71,5 @@ def promote_ready_candidates(
         F.lit(source_label(year)).alias("source_db"),
     )
     first = keep_first_flagged(entries, published.read(), ["question_norm"], "is_published")
-    published.append(first.where(~F.col("is_published")))
+    append_reconciled(published, materialize(first.where(~F.col("is_published"))))
     return published.read()

@@ -11,12 +11,7 @@ from askledger.operators.corpus import corpus_entry, with_key
 from askledger.operators.joins import lookup, stack
 from askledger.operators.retrieval import top_entries
 from askledger.operators.similarity.index import distinct_wordings
-from askledger.operators.similarity.matching import (
-    cluster_wordings,
-    index_corpus,
-    match_fuzzy,
-    with_wording,
-)
+from askledger.operators.similarity.matching import cluster_wordings, match_fuzzy, with_wording
 from askledger.sources.inputs import Data, read_corpus, read_table
 from askledger.workspace import materialize
 
@@ -46,7 +41,7 @@ def no_match_triage(
     finding = first_label(similar=F.isnotnull("score"), otherwise="gap")
     return stack(
         known.select(*questions.columns, F.lit("known").alias("finding"), "entry.*"),
-        match_fuzzy(unknown, "question", index_corpus(corpus, threshold)).select(
+        match_fuzzy(unknown, "question", corpus, threshold).select(
             *questions.columns, finding.alias("finding"), "source_db", "corpus_row_ord"
         ),
     )

@@ -19,6 +19,7 @@ from askledger.operators.loading import (
 )
 from askledger.plans.loading import store
 from askledger.schemas import LOAD_KEY, SHEET_COLUMNS
+from askledger.sources.appends import append_reconciled
 from askledger.sources.inputs import Data, read_table
 from askledger.sources.outputs import Folder, Outputs
 from askledger.sources.tables import Table
@@ -58,7 +59,7 @@ def load_results(
     outputs.write_reports(refused_exports=refused)
     if strict and (refusal := refused.first()):
         raise ValidationError(f"Export {refusal.export_id} breaks {refusal.reason}")
-    store.append_reconciled(table, conform_results(new_rows_only(unstored, unfit, ["export_id"])))
+    append_reconciled(table, conform_results(new_rows_only(unstored, unfit, ["export_id"])))
     return table.read()
 
 
@@ -103,5 +104,5 @@ def sheet_to_kpis(spark: SparkSession, data: Data, output_dir: Folder = None) ->
 def load_rows(table: Table, labelled: DataFrame) -> Admission:
     """Append the valid rows whose question and id are both new, judging each row on its own."""
     admission = admit(labelled, *store.read_loaded_keys(table, labelled))
-    store.append_reconciled(table, conform_results(admission.inserted))
+    append_reconciled(table, conform_results(admission.inserted))
     return admission

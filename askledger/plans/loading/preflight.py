@@ -46,7 +46,7 @@ def profile_test_sheet(spark: SparkSession, data: Data) -> DataFrame:
             {"checks": {"surplus_test_id": F.col("removed_count")}},
         ),
         _items(dedup_summary(sheet, ["batch", "question"]), {"checks": dry_run}),
-    )
+    ).orderBy("section", F.desc("n"), F.asc_nulls_last("item"))
 
 
 def _items(summary: DataFrame, sections: dict[str, dict[str, Column]]) -> DataFrame:

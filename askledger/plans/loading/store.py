@@ -1,35 +1,19 @@
-"""The steps that all loads share: opening the target, reading its keys, appending, proving it."""
-
-import logging
-from dataclasses import dataclass
+"""The steps that all loads share: opening the target, reading its keys, setting rows aside."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askledger.errors import ReconciliationError
 from askledger.operators.joins import new_rows_only
 from askledger.operators.loading import label_batches
 from askledger.schemas import LOAD_KEY, SHEET, schema_of
-from askledger.sources.database import DatabaseTable
 from askledger.sources.inputs import Data, has_table, read_table
 from askledger.sources.outputs import Outputs
 from askledger.sources.tables import RESULTS_LAYOUT, Layout, Table
-from askledger.workspace import materialize, run_together
-
-log = logging.getLogger(__name__)
+from askledger.workspace import materialize
 
 QUARANTINE = Layout(schema_of(*SHEET.names, "raw_batch", "outcome", "reason"))
 
 
-@dataclass(frozen=True)
-class LoadCounts:
-    """The rows in a table around an append."""
-
-    before: int
-    inserted: int
-    after: int
-
-
 def read_labelled_sheet(spark: SparkSession, data: Data) -> DataFrame:
     """The exported sheets, with month labels in place of their batch dates."""
     return label_batches(read_table(spark, data, "test_sheet"))
@@ -64,18 +48,6 @@ def read_loaded_keys(table: Table, labelled: DataFrame) -> tuple[DataFrame, Data
     return table.read(batches).select(*LOAD_KEY), ids
 
 
-def append_reconciled(table: Table | DatabaseTable, rows: DataFrame) -> LoadCounts:
-    """Append materialized `rows`, if there are any, and fail unless the table grew by as many."""
-    before, inserted = run_together(rows.sparkSession, table.count, rows.count)
-    if inserted:
-        table.append(rows)
-    counts = LoadCounts(before, inserted, table.count())
-    if counts.after != counts.before + counts.inserted:
-        raise ReconciliationError(f"The row counts do not add up: {counts}")
-    log.info("Reconciled %s", counts)
-    return counts
-
-
 def quarantine_table(outputs: Outputs) -> Table:
     """The table of sheet rows that were set aside, with their reasons."""
     return outputs.table("quarantine", QUARANTINE)

@@ -71,14 +71,15 @@ def monthly_statements(results: DataFrame, edits: DataFrame) -> DataFrame:
     moves = monthly.join(results, "test_id").select(
         "batch_id",
         "logged_month",
-        answered().alias("counts"),
+        answered().alias("is_answer"),
         F.nvl2(earlier, earlier["evaluation"], F.col("evaluation")).alias("before"),
         F.max("edit").over(test_months)["evaluation"].alias("after"),
     )
 
     def gain(verdict: str) -> Column:
-        held = (F.count_if(F.col("counts") & (F.col(c) == verdict)) for c in ("after", "before"))
-        return F.sum(next(held) - next(held)).over(batch_months)
+        after = F.count_if(F.col("is_answer") & (F.col("after") == verdict))
+        before = F.count_if(F.col("is_answer") & (F.col("before") == verdict))
+        return F.sum(after - before).over(batch_months)
 
     gains = moves.groupBy("batch_id", "logged_month").agg(
         F.count("*").alias("edited_tests"), gain(PASS).alias("passes"), gain(FAIL).alias("fails")

@@ -43,11 +43,27 @@ MANAGED_COLUMNS = (
 VERDICT_COLUMNS = ("evaluation", "failure_type", "action_required")
 JUDGEMENT_COLUMNS = (*VERDICT_COLUMNS, "note")
 
-# A test as exported, as kept on the master sheet, and as stored.
-_TEST_BODY = ("source_type", "category", "question", "answer_raw", "chatbot_result")
-SHEET_COLUMNS = ("test_id", "batch_id", *_TEST_BODY, *JUDGEMENT_COLUMNS)
-MASTER_COLUMNS = ("test_id", "batch_id", "tested_at", *_TEST_BODY, *JUDGEMENT_COLUMNS)
-RESULT_COLUMNS = (*MASTER_COLUMNS, "collection_status", "retest_of_test_id")
+# A test as it is stored.
+RESULT_COLUMNS = (
+    "test_id",
+    "batch_id",
+    "tested_at",
+    "source_type",
+    "category",
+    "question",
+    "answer_raw",
+    "chatbot_result",
+    "evaluation",
+    "failure_type",
+    "action_required",
+    "note",
+    "collection_status",
+    "retest_of_test_id",
+)
+
+# The master sheet lacks the last two of those, and its exports lack the time as well.
+MASTER_COLUMNS = RESULT_COLUMNS[:-2]
+SHEET_COLUMNS = tuple(name for name in MASTER_COLUMNS if name != "tested_at")
 
 # A question is stored once per monthly batch.
 LOAD_KEY = ("batch_id", "question")

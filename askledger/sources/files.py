@@ -1,7 +1,12 @@
-"""Looking at folders on whatever file system Spark is configured for."""
+"""Folders, on whatever file system Spark is configured for."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from askledger.workspace import fresh_folder
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -32,3 +37,15 @@ def require_replaceable(spark: SparkSession, folder: str) -> None:
     is_output = is_complete(spark, folder) or exists(spark, f"{folder}/_temporary")
     if not is_output and children(spark, folder):
         raise FileExistsError(f"{folder} holds something other than an earlier output")
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A folder of the block's own in the shared space, which is made here and removed after it."""
+    folder = fresh_folder(spark)
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)

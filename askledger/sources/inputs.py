@@ -52,7 +52,7 @@ def locate(spark: SparkSession, data: Data, name: str) -> str:
 def read_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
     """Read the input table `name`."""
     location = locate(spark, data, name)
-    schema = schemas.TABLES.get(name, schemas.CORPUS) if _is_corpus(name) else schemas.TABLES[name]
+    schema = _schema(name)
 
     if location.endswith((".xlsx", ".csv")) and name != "upload_files":
         return _read_spreadsheets(spark, location, name, schema)
@@ -96,6 +96,11 @@ def _is_corpus(name: str) -> bool:
     return _CORPUS.fullmatch(name) is not None
 
 
+def _schema(name: str) -> StructType:
+    """A corpus of a year that has no declared schema is read like the latest that has one."""
+    return schemas.TABLES.get(name, schemas.CORPUS) if _is_corpus(name) else schemas.TABLES[name]
+
+
 def _find(spark: SparkSession, data: Data, name: str) -> str | None:
     if isinstance(data, Mapping):
         return os.fspath(data[name]).rstrip("/") if name in data else None

@@ -11,6 +11,7 @@ from askledger.operators.loading import admit, conform_results, label_batches
 from askledger.operators.logs import edit_fault, latest_edits, usable_edits
 from askledger.plans.loading import store
 from askledger.schemas import EDITS, JUDGEMENT_COLUMNS, LOAD_KEY, SHEET_COLUMNS, schema_of
+from askledger.sources.appends import append_reconciled
 from askledger.sources.inputs import Data, read_optional_table
 from askledger.sources.outputs import Folder, Outputs
 from askledger.sources.tables import BY_TEST_ID, Layout
@@ -38,7 +39,7 @@ def load_writer(sheet_rows: DataFrame, outputs: Outputs) -> DataStreamWriter:
         admission = admit(labelled, stack(stored_pairs, conflicts.select(*LOAD_KEY)), stored_ids)
         run_together(
             outputs.spark,
-            lambda: store.append_reconciled(table, conform_results(admission.inserted)),
+            lambda: append_reconciled(table, conform_results(admission.inserted)),
             lambda: store.set_aside(outputs, admission.rejected()),
         )
 

@@ -12,7 +12,7 @@ from askledger.session import temporary_settings
 from askledger.sources import files
 from askledger.sources.inputs import Data, read_table
 from askledger.sources.outputs import Outputs, write_parquet
-from askledger.workspace import fresh_folder, parallelism
+from askledger.workspace import parallelism
 
 DELIVERIES = 3
 
@@ -44,9 +44,9 @@ def write_batches(
     spark = outputs.spark
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        staged = fresh_folder(spark)
-        batch.write.parquet(staged)
-        sink(spark.read.schema(batch.schema).parquet(staged), f"{name}-{batch_id}")
+        with files.scratch_folder(spark) as folder:
+            batch.write.parquet(f"{folder}/rows")
+            sink(spark.read.schema(batch.schema).parquet(f"{folder}/rows"), f"{name}-{batch_id}")
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
     return writer.option("checkpointLocation", outputs.path(f"checkpoints/{name}"))

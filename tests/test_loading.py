@@ -6,8 +6,9 @@ import pytest
 
 from askledger.errors import ReconciliationError, ValidationError
 from askledger.plans import collection, loading, quality
-from askledger.plans.loading import store
+from askledger.plans.loading.store import quarantine_table
 from askledger.schemas import MASTER, RESULT_COLUMNS, RESULTS, schema_of
+from askledger.sources.appends import append_reconciled
 from askledger.sources.database import Connection, DatabaseTable, embedded_database
 from askledger.sources.outputs import Outputs
 from askledger.sources.tables import Layout, Table
@@ -76,7 +77,7 @@ def test_a_load_fails_if_the_table_does_not_grow_by_its_rows(spark, tmp_path):
 
     table = LosesRows(spark, str(tmp_path), Layout(schema_of("test_id")))
     with pytest.raises(ReconciliationError, match="before=0, inserted=2, after=1"):
-        store.append_reconciled(table, frame(spark, "test_id string", [("A",), ("B",)]))
+        append_reconciled(table, frame(spark, "test_id string", [("A",), ("B",)]))
 
 
 @pytest.mark.parametrize(
@@ -89,7 +90,7 @@ def test_a_rerun_changes_neither_table_nor_quarantine(spark, odd_tables, tmp_pat
 
     assert (writes(tmp_path / "test_results"), writes(tmp_path / "quarantine")) == before
     assert not {("inserted",), ("updated",)} & set(tuples(rerun, rerun.columns[-1]))
-    quarantine = store.quarantine_table(Outputs(spark, tmp_path)).read()
+    quarantine = quarantine_table(Outputs(spark, tmp_path)).read()
     assert set(tuples(quarantine, "outcome")) == {("invalid",), ("id_conflict",)}
     assert quarantine.where("reason = ''").isEmpty()
 
