@@ -11,64 +11,60 @@ from askledger import streaming
 from askledger.plans import collection, intake, knowledge, loading, prediction, quality, review
 from askledger.session import build_session
 from askledger.sources.database import Connection
-from askledger.sources.outputs import Outputs
+from askledger.sources.outputs import write_parquet
 
 AREAS = (intake, review, loading, quality, collection, knowledge, prediction, streaming)
 JOBS = {name: getattr(area, name) for area in AREAS for name in area.__all__}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job. Its result is shown, and with --output also saved under reports/JOB."""
+    """Run one job and show its first rows."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("askledger").setLevel(logging.INFO)
 
-    job = JOBS[arguments.job]
     options = {name: _option_value(text) for name, text in arguments.option}
-    if _takes(job, "output_dir"):
+    if arguments.output:
         options["output_dir"] = arguments.output
-    if _takes(job, "connection") and arguments.jdbc_url:
+    if arguments.jdbc_url:
         options["connection"] = _connection(arguments.jdbc_url, arguments.jdbc_user)
 
-    spark = build_session(arguments.master)
-    result = job(spark, arguments.input or dict(arguments.table), **options)
-    if arguments.output:
-        outputs = Outputs(spark, arguments.output)
-        outputs.write_reports(**{arguments.job: result})
-        result = spark.read.parquet(outputs.path(f"reports/{arguments.job}"))
+    spark = build_session(arguments.master, dict(arguments.conf))
+    result = JOBS[arguments.job](spark, arguments.input or dict(arguments.table), **options)
+    if arguments.save:
+        write_parquet(result, arguments.save, overwrite=False)
+        result = spark.read.parquet(arguments.save)
     result.show(arguments.show)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="askledger")
+    parser.set_defaults(output=None, jdbc_url=None)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         about = inspect.getdoc(job)
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        inputs = command.add_mutually_exclusive_group(required=True)
-        inputs.add_argument("--input", metavar="FOLDER", help="folder that holds the input tables")
-        inputs.add_argument(
-            "--table", metavar="NAME=PATH", action="append", type=_pair, help="one input table"
-        )
-        command.add_argument("--output", metavar="FOLDER", help="folder for tables and reports")
-        command.add_argument(
-            "--option",
-            metavar="NAME=VALUE",
-            action="append",
-            type=_pair,
-            default=[],
-            help="a further parameter of the job, such as threshold=90",
-        )
-        command.add_argument("--master", help="Spark master, such as local[8]")
-        command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print")
-        if _takes(job, "connection"):
-            command.add_argument("--jdbc-url", help="the database to load into")
-            command.add_argument("--jdbc-user", help="its user, whose password is then asked for")
+        _add_arguments(commands.add_parser(name, help=about.split("\n")[0], description=about), job)
     return parser
 
 
-def _takes(job: Callable, parameter: str) -> bool:
-    return parameter in inspect.signature(job).parameters
+def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
+    pairs = {"action": "append", "type": _pair, "default": []}
+    inputs = command.add_mutually_exclusive_group(required=True)
+    inputs.add_argument("--input", metavar="FOLDER", help="folder that holds the input tables")
+    inputs.add_argument("--table", metavar="NAME=PATH", help="one input table", **pairs)
+
+    parameters = inspect.signature(job).parameters
+    if "output_dir" in parameters:
+        command.add_argument("--output", metavar="FOLDER", help="folder for tables and reports")
+    if "connection" in parameters:
+        command.add_argument("--jdbc-url", help="the database to load into")
+        command.add_argument("--jdbc-user", help="its user, whose password is then asked for")
+
+    command.add_argument("--option", metavar="NAME=VALUE", help="a parameter of the job", **pairs)
+    command.add_argument("--save", metavar="FOLDER", help="new folder for the result, as Parquet")
+    command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print")
+    command.add_argument("--master", help="Spark master, such as local[8]")
+    command.add_argument("--conf", metavar="KEY=VALUE", help="a Spark setting", **pairs)
 
 
 def _connection(url: str, user: str | None) -> Connection:
@@ -85,6 +81,6 @@ def _pair(text: str) -> tuple[str, str]:
 
 def _option_value(text: str) -> object:
     try:
-        return json.loads(text)
+        return json.loads(text.lower())
     except json.JSONDecodeError:
         return text

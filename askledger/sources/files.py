@@ -27,6 +27,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def has_suffix(spark: SparkSession, path: str, suffix: str) -> bool:
+    """Whether `path` ends in `suffix`, or is a folder with a file that does."""
+    file_system, pattern = _locate(spark, f"{path}/*{suffix}")
+    return path.endswith(suffix) or bool(file_system.globStatus(pattern))
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to `folder` ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")

@@ -1,7 +1,7 @@
 """Finding a job's input tables and reading them with their declared schemas.
 
 `data` is a folder, or a mapping from table names to locations. In a folder, the table NAME is
-the first of NAME.parquet, NAME, NAME.xlsx and NAME.csv; each may be a file or a folder of files.
+the first of NAME, NAME.parquet, NAME.xlsx and NAME.csv; each may be a file or a folder of files.
 """
 
 import os
@@ -23,7 +23,7 @@ from askledger.sources.workbooks import decode_workbooks
 
 Data = str | os.PathLike | Mapping[str, str]
 
-_SUFFIXES = (".parquet", "", ".xlsx", ".csv")
+_SUFFIXES = ("", ".parquet", ".xlsx", ".csv")
 _CORPUS = re.compile(r"corpus_(\d{4})(\.parquet|\.xlsx|\.csv)?")
 _FROM_FILE = ("row_ord", "export_id", "exported_at")
 
@@ -51,18 +51,16 @@ def locate(spark: SparkSession, data: Data, name: str) -> str:
 
 def read_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
     """Read the input table `name`."""
-    location = locate(spark, data, name)
-    schema = _schema(name)
-
-    if location.endswith((".xlsx", ".csv")) and name != "upload_files":
-        return _read_spreadsheets(spark, location, name, schema)
-    if not location.endswith(".parquet"):
-        if name == "upload_files":
-            return read_uploads(spark, location)
-        table = Table(spark, location, RESULTS_LAYOUT if name == "test_results" else Layout(schema))
-        if table.exists():
-            return table.read()
-    return spark.read.schema(schema).parquet(location)
+    location, schema = locate(spark, data, name), _schema(name)
+    if files.has_suffix(spark, location, ".parquet"):
+        return spark.read.schema(schema).parquet(location)
+    if name == "upload_files":
+        return read_uploads(spark, location)
+    for suffix in (".xlsx", ".csv"):
+        if files.has_suffix(spark, location, suffix):
+            return _read_spreadsheets(read_uploads(spark, location), suffix, name)
+    table = Table(spark, location, RESULTS_LAYOUT if name == "test_results" else Layout(schema))
+    return table.read() if table.exists() else spark.read.schema(schema).parquet(location)
 
 
 def read_optional_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
@@ -108,16 +106,14 @@ def _find(spark: SparkSession, data: Data, name: str) -> str | None:
     return next((place for place in places if files.exists(spark, place)), None)
 
 
-def _read_spreadsheets(
-    spark: SparkSession, location: str, name: str, schema: StructType
-) -> DataFrame:
+def _read_spreadsheets(uploads: DataFrame, suffix: str, name: str) -> DataFrame:
     """Rows are ordered by file name and position, and each file is one export.
 
     A damaged file stops the job, since screening against half a corpus would pass duplicates.
     """
+    schema = _schema(name)
     columns = [column for column in schema.names if column not in _FROM_FILE]
-    uploads = read_uploads(spark, location)
-    if location.endswith(".csv"):
+    if suffix == ".csv":
         decoded = decode_csv_files(uploads, columns).materialized()
     else:
         times = [field.name for field in schema if field.dataType == TimestampNTZType()]

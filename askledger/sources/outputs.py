@@ -49,7 +49,7 @@ class Outputs:
         self.write({}, reports)
 
 
-def write_parquet(rows: DataFrame, folder: str) -> None:
-    """Write plain Parquet, in place of an earlier output in `folder` but of nothing else."""
+def write_parquet(rows: DataFrame, folder: str, overwrite: bool = True) -> None:
+    """Write plain Parquet. With `overwrite` it replaces an earlier output, but nothing else."""
     files.require_replaceable(rows.sparkSession, folder)
-    rows.write.mode("overwrite").parquet(folder)
+    rows.write.mode("overwrite" if overwrite else "errorifexists").parquet(folder)

@@ -17,6 +17,12 @@ from askledger.workspace import materialize, spread
 
 ROWS_PER_BATCH = 4096
 
+# People fill in sheets that Spark wrote, which on a local disk leaves their checksum files stale.
+_WITHOUT_LOCAL_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 Header = list[str | None]
 Record = tuple[int, list[str | None]]
 
@@ -68,7 +74,7 @@ class Decoded:
 
 def read_uploads(spark: SparkSession, path: str) -> DataFrame:
     """A file, or the files of a folder, as an uploads table; `file_id` rises with the path."""
-    found = spark.read.format("binaryFile").load(path)
+    found = spark.read.format("binaryFile").options(**_WITHOUT_LOCAL_CHECKSUMS).load(path)
     numbered = running(found.select("path"), [], ["path"], file_id=position())
     return found.join(numbered, "path").select(
         "file_id",

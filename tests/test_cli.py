@@ -5,6 +5,7 @@ import inspect
 import pytest
 
 from askledger.cli import JOBS, main
+from askledger.sources.database import embedded_database
 from tests.support import csv_records, report
 
 
@@ -24,11 +25,19 @@ def test_help_lists_the_jobs(capsys):
 
 def test_a_job_writes_to_the_output_folder(spark, small_tables, tmp_path):
     main(["screen_candidates", "--input", str(small_tables), "--output", str(tmp_path)])
-    assert len(csv_records(tmp_path / "survivors")) == len(report(tmp_path, "screen_candidates"))
+    [counts] = report(tmp_path, "screening_counts")
+    assert len(csv_records(tmp_path / "survivors")) == counts["survivor_count"]
 
 
-def test_tables_and_options_can_be_named(spark, small_tables, tmp_path):
+def test_tables_and_options_can_be_named_and_the_result_saved(spark, small_tables, tmp_path):
     table = f"test_sheet={small_tables}/test_sheet.parquet"
-    option = "rows_per_export=1"
-    main(["preview_exports", "--table", table, "--option", option, "--output", str(tmp_path)])
-    assert {row["row_no"] for row in report(tmp_path, "preview_exports")} == {1}
+    saved = str(tmp_path / "previews")
+    main(["preview_exports", "--table", table, "--option", "rows_per_export=1", "--save", saved])
+    assert {row.row_no for row in spark.read.parquet(saved).collect()} == {1}
+
+
+def test_a_database_can_be_named(spark, small_tables, tmp_path):
+    url = embedded_database(spark, f"{tmp_path}/db").url
+    main(["load_into_database", "--input", str(small_tables), "--jdbc-url", url])
+    stored = spark.read.parquet(f"{small_tables}/test_results.parquet")
+    assert spark.read.jdbc(url, "test_results").count() == stored.count()

@@ -6,9 +6,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from askledger import streaming
+from askledger.schemas import ATTEMPTS
+from askledger.sources.inputs import read_table
 from askledger.sources.outputs import Outputs
 from askledger.sources.tables import Table
+from askledger.streaming.collection import HOURLY_HEALTH, health_writer
 from askledger.streaming.results import IGNORED_EDITS
+from askledger.streaming.runtime import read_inbox, start
 from tests.awkward import START
 from tests.stated import STATED_JOBS
 from tests.support import assert_matches_sql, tuples, write_tables
@@ -32,6 +36,20 @@ def test_a_crash_between_a_write_and_its_commit_doubles_nothing(
     assert_matches_sql(job(spark, odd_tables, tmp_path, deliveries=2), odd_tables, STATED_JOBS[job])
 
 
+def test_a_running_writer_picks_up_new_files(spark, odd_tables, tmp_path):
+    inbox, outputs = tmp_path / "inbox", Outputs(spark, tmp_path)
+    inbox.mkdir()
+    query = start(spark, health_writer(read_inbox(spark, str(inbox), ATTEMPTS), outputs))
+    try:
+        for _ in range(2):
+            read_table(spark, odd_tables, "collection_attempts").write.parquet(str(inbox), "append")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    statement = STATED_JOBS[streaming.stream_collection_health]
+    assert_matches_sql(outputs.table("hourly_health", HOURLY_HEALTH).read(), odd_tables, statement)
+
+
 def test_a_late_attempt_joins_two_runs(spark, tmp_path):
     def attempt(number, minute, days_late):
         started_at = START + timedelta(minutes=minute)
