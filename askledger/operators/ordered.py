@@ -20,48 +20,56 @@ MAX_CUTS = 1 << 15
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate over the rows before a row or, if `backwards`, after it.
+    """What the rows before a row or, if `backwards`, after it add up to."""
 
-    `term` gives what a row contributes, from its place in the order. `combine` makes the result
-    from the aggregate within the row's span and the one carried over from the other spans.
-    """
+    value: Column
+    """What one row contributes."""
+
+    fold: Callable[[Column], Column]
+    """The aggregate of contributions that are met in order."""
+
+    total: Callable[[Column], Column]
+    """The same for a whole span, whose rows come unordered but with their place."""
 
-    term: Callable[[Column], Column]
-    aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
+    """The result, from the aggregate within the row's span and the one from the other spans."""
+
     backwards: bool = False
 
-    def over(self, column: Column, groups: Sequence[str], order: str) -> Column:
+    def over(self, value: Column, groups: Sequence[str], order: str) -> Column:
         direction = F.desc(order) if self.backwards else F.asc(order)
         window = Window.partitionBy(*groups).orderBy(direction)
-        return self.aggregate(column).over(window.rowsBetween(Window.unboundedPreceding, -1))
+        return self.fold(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
 
 def position() -> Running:
     """The row's number in its group, from 1."""
     return Running(
-        term=lambda place: F.lit(1),
-        aggregate=F.sum,
+        F.lit(1),
+        fold=F.sum,
+        total=F.count,
         combine=lambda within, carried: F.zeroifnull(within) + F.zeroifnull(carried) + 1,
     )
 
 
 def previous(value: Column) -> Running:
     """The nearest non-null `value` among the earlier rows of the group."""
-    return Running(partial(_placed, value), F.max, _nearest)
+    return _nearest(value, F.max_by, backwards=False)
 
 
 def following(value: Column) -> Running:
     """The nearest non-null `value` among the later rows of the group."""
-    return Running(partial(_placed, value), F.min, _nearest, backwards=True)
+    return _nearest(value, F.min_by, backwards=True)
 
 
-def _placed(value: Column, place: Column) -> Column:
-    return F.when(value.isNotNull(), F.struct(place, value.alias("value")))
-
-
-def _nearest(within: Column, carried: Column) -> Column:
-    return F.coalesce(within, carried)["value"]
+def _nearest(value: Column, pick: Callable[[Column, Column], Column], backwards: bool) -> Running:
+    return Running(
+        value,
+        fold=partial(F.last, ignorenulls=True),
+        total=lambda place: pick(value, F.when(value.isNotNull(), place)),
+        combine=F.coalesce,
+        backwards=backwards,
+    )
 
 
 def running(
@@ -73,35 +81,19 @@ def running(
     """
     placed = rows.withColumns({"_group": F.struct(*keys), "_place": F.struct(*order)})
     spans = _with_spans(placed)
-    terms = {name: column.term(F.col("_place")) for name, column in columns.items()}
 
-    totals = (
-        spans.where("_is_cut")
-        .groupBy("_group", "_span")
-        .agg(*(column.aggregate(terms[name]).alias(name) for name, column in columns.items()))
-    )
-    carried = totals.select(
-        "_group",
-        "_span",
-        *(
-            column.over(F.col(name), ["_group"], "_span").alias(f"_carried_{name}")
-            for name, column in columns.items()
-        ),
-    )
-    within = spans.withColumns(
-        {
-            name: column.over(terms[name], ["_group", "_span"], "_place")
-            for name, column in columns.items()
-        }
-    )
-    # At most two rows per cut are carried, so MAX_CUTS bounds this broadcast.
-    return within.join(F.broadcast(carried), ["_group", "_span"], "left").select(
-        *rows.columns,
-        *(
-            column.combine(F.col(name), F.col(f"_carried_{name}")).alias(name)
-            for name, column in columns.items()
-        ),
-    )
+    totals, carried, within, results = [], [], {}, []
+    for name, column in columns.items():
+        totals.append(column.total(F.col("_place")).alias(name))
+        carried.append(column.over(F.col(name), ["_group"], "_span").alias(f"_carried_{name}"))
+        within[name] = column.over(column.value, [*keys, "_span"], "_place")
+        results.append(column.combine(F.col(name), F.col(f"_carried_{name}")).alias(name))
+
+    span = ["_group", "_span"]
+    per_span = spans.where("_is_cut").groupBy(*span).agg(*totals).select(*span, *carried)
+    # There are at most two spans per cut, so MAX_CUTS bounds this broadcast.
+    joined = spans.withColumns(within).join(F.broadcast(per_span), span, "left")
+    return joined.select(*rows.columns, *results)
 
 
 def _with_spans(placed: DataFrame) -> DataFrame:
@@ -125,4 +117,7 @@ def _with_spans(placed: DataFrame) -> DataFrame:
         further = F.col("_span") + (1 << power)
         reached = F.get("_cuts", further - 1) <= F.col("_place")
         spans = spans.withColumn("_span", F.when(reached, further).otherwise(F.col("_span")))
-    return spans.withColumn("_is_cut", F.isnotnull("_cuts")).drop("_cuts")
+    # The optimizer traces a join key back through projections by substituting them, which for
+    # these steps would take exponential time. It does not look behind a generator.
+    found = spans.withColumn("_is_cut", F.isnotnull("_cuts")).drop("_cuts")
+    return found.withColumn("_span", F.explode(F.array("_span")))

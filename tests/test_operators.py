@@ -39,8 +39,9 @@ def test_null_keys_match_each_other_but_not_the_empty_string(spark):
     assert sorted(tuples(first, "row_ord", "seen")) == flags[:3]
 
 
-@pytest.mark.parametrize("keys", [["key"], []])
-def test_running_columns_equal_a_plain_window(spark, keys):
+@pytest.mark.parametrize("keys, cores", [(["key"], 8), ([], 8), (["key"], 10_000)])
+def test_running_columns_equal_a_plain_window(spark, monkeypatch, keys, cores):
+    monkeypatch.setattr("askledger.operators.ordered.parallelism", lambda session: cores)
     rng = random.Random(0)
     rows = frame(
         spark,
