@@ -45,7 +45,8 @@ def finalize_candidates(spark: SparkSession, data: Data, output_dir: Folder = No
         lists.refusals(MANAGED_COLUMNS),
         checks.refusals(lists.rows, "file_id", checks.non_blank("question_raw")),
     )
-    cleaned = materialize(clean_candidates(new_rows_only(lists.rows, refused, ["file_id"])))
+    accepted = new_rows_only(lists.rows, refused, ["file_id"]).orderBy("row_ord")
+    cleaned = materialize(clean_candidates(accepted))
     _deliver(
         cleaned,
         outputs,
@@ -59,7 +60,8 @@ def finalize_candidates(spark: SparkSession, data: Data, output_dir: Folder = No
 
 def finalize_survivors(spark: SparkSession, data: Data, output_dir: Folder = None) -> DataFrame:
     """Finalize the `survivors` that a screening saved, setting blank questions aside."""
-    survivors = materialize(read_csv(spark, locate(spark, data, "survivors"), SURVIVORS))
+    saved = read_csv(spark, locate(spark, data, "survivors"), SURVIVORS)
+    survivors = materialize(saved.orderBy("row_ord"))
     cleaned = clean_candidates(survivors.select(*CANDIDATES.names))
     usable = cleaned.where(~is_blank("question_raw"))
     _deliver(
@@ -95,6 +97,7 @@ def _status() -> Column:
 
 
 def _deliver(cleaned: DataFrame, outputs: Outputs, **reports: DataFrame) -> None:
+    """The files have no row_ord, so `cleaned` must come in its input order."""
     listing = cleaned.select("row_ord", "qa_id", "source_id", "question_raw", "answer_clean")
     reports["repeated_ids"] = duplicate_report(listing.drop("answer_clean"), ["qa_id"])
     reports["answered_without_id"] = answered_without_id(listing)

@@ -49,7 +49,7 @@ def run_screening(spark: SparkSession, data: Data, outputs: Outputs) -> DataFram
             F.count_if(survives()).alias("survivor_count"),
         ),
     }
-    outputs.write({"survivors": survivors_of(flagged)}, reports)
+    outputs.write({"survivors": survivors_of(flagged).orderBy("row_ord")}, reports)
     return flagged
 
 

@@ -38,7 +38,8 @@ def write_csv(rows: DataFrame, folder: str, overwrite: bool = True) -> None:
     """
     files.require_replaceable(rows.sparkSession, folder)
     first, *rest = rows.columns
-    writer = rows.toDF(BYTE_ORDER_MARK + first, *rest).write.options(emptyValue="", **_DIALECT)
+    headed = rows.toDF(BYTE_ORDER_MARK + first, *rest)
+    writer = files.marking_writer(headed).options(emptyValue="", **_DIALECT)
     writer.mode("overwrite" if overwrite else "errorifexists").csv(folder)
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from askledger.workspace import fresh_folder
 
@@ -33,8 +33,13 @@ def has_suffix(spark: SparkSession, path: str, suffix: str) -> bool:
     return path.endswith(suffix) or bool(file_system.globStatus(pattern))
 
 
+def marking_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that marks its folder when it is done, even on a cluster set up not to."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to `folder` ran to its end."""
+    """Whether a `marking_writer` ran to its end in `folder`."""
     return exists(spark, f"{folder}/_SUCCESS")
 
 

@@ -52,4 +52,4 @@ class Outputs:
 def write_parquet(rows: DataFrame, folder: str, overwrite: bool = True) -> None:
     """Write plain Parquet. With `overwrite` it replaces an earlier output, but nothing else."""
     files.require_replaceable(rows.sparkSession, folder)
-    rows.write.mode("overwrite" if overwrite else "errorifexists").parquet(folder)
+    files.marking_writer(rows).mode("overwrite" if overwrite else "errorifexists").parquet(folder)

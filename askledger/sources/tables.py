@@ -135,14 +135,14 @@ class Table:
         folder = f"{self.path}/{number:08}-{mode}" + (f"-{tag}" if tag else "")
         rows = rows.select(*self.layout.schema.names)
         if self.layout.partition is None:
-            rows.write.parquet(folder)
+            files.marking_writer(rows).parquet(folder)
         else:
             # Rebalancing gathers a small partition into one file and splits a hot one into many.
             placed = rows.withColumn("part", F.expr(self.layout.partition))
             ordered = placed.hint("rebalance", "part").sortWithinPartitions(
                 "part", *self.layout.sort_by
             )
-            ordered.write.partitionBy("part").parquet(folder)
+            files.marking_writer(ordered).partitionBy("part").parquet(folder)
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:

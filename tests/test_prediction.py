@@ -75,6 +75,20 @@ def test_a_question_is_predicted_without_its_own_labels(spark, tmp_path, job, la
     assert [after.get(test) for test in own] == pytest.approx([before.get(test) for test in own])
 
 
+def test_a_proposal_is_scored_without_the_verdicts_on_its_id(spark, tmp_path):
+    tables = awkward_tables(seed=3)
+    others = [row for row in tables.pop("review_verdicts") if row["qa_id"] != "TBD"]
+
+    def scores(verdict):
+        verdicts = [*others, {"qa_id": "TBD", "review_result": verdict}]
+        data = write_tables(tmp_path / verdict, **tables, review_verdicts=verdicts)
+        scored = prediction.predict_duplicate_verdict(spark, data).where("qa_id = 'TBD'")
+        return dict(tuples(scored, "row_ord", "duplicate_probability"))
+
+    kept = scores("KEEP")
+    assert kept and scores("DUPLICATE") == pytest.approx(kept)
+
+
 def test_with_nothing_to_learn_from_the_models_stay_neutral(spark, tmp_path):
     lone = {"test_id": "T1", "question": "q", "category": "c", "evaluation": "FAIL"}
     data = write_tables(

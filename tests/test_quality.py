@@ -66,6 +66,23 @@ def test_refreshing_as_the_log_grows_equals_refreshing_once(spark, tmp_path):
     assert len(at_once[1]) == len({row["batch_id"] for row in tables["test_results"]})
 
 
+def test_a_refresh_leaves_batches_without_new_edits_alone(spark, tmp_path):
+    def refresh(name, evaluation, months):
+        tests = results((1, "B1", "ANSWERED", evaluation), (1, "B2", "ANSWERED", evaluation))
+        times = [datetime(2026, month, 1) for month in months]
+        edits = [
+            dict(edit_id=n, test_id="T00000", edited_at=time, logged_at=time, evaluation=evaluation)
+            for n, time in enumerate(times)
+        ]
+        data = write_tables(tmp_path / name, test_results=tests, evaluation_edits=edits)
+        quality.refresh_kpis(spark, data, tmp_path)
+
+    refresh("first", "PASS", [7])
+    refresh("second", "FAIL", [7, 8])
+    latest = Outputs(spark, tmp_path).table("batch_kpis", STATEMENTS).read()
+    assert dict(tuples(latest, "batch_id", "answer_accuracy")) == {"B1": 0.0, "B2": 100.0}
+
+
 @both_table_sets
 def test_distinct_questions_are_estimated_within_five_percent(spark, request, tables):
     data = request.getfixturevalue(tables)

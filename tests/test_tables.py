@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from askledger.schemas import schema_of
+from askledger.session import temporary_settings
 from askledger.sources.csv_files import write_csv
 from askledger.sources.outputs import Outputs
 from askledger.sources.tables import BY_BATCH, Layout, Table
@@ -67,6 +68,12 @@ def test_files_of_an_unfinished_write_do_not_count(spark, table, tmp_path):
     assert tuples(table.read().where("test_id = 'T9'"), "note") == [("whole",)]
 
 
+def test_writes_count_on_a_cluster_that_turns_success_markers_off(spark, table):
+    with temporary_settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        table.append(notes(spark, ROWS))
+    assert table.count() == 2 * len(ROWS)
+
+
 def test_an_output_never_replaces_files_of_another_origin(spark, tmp_path):
     (tmp_path / "precious.txt").write_text("keep me")
     with pytest.raises(FileExistsError):
