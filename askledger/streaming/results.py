@@ -11,7 +11,6 @@ from askledger.operators.loading import admit, conform_results, label_batches
 from askledger.operators.logs import edit_fault, latest_edits, usable_edits
 from askledger.plans.loading import store
 from askledger.schemas import EDITS, JUDGEMENT_COLUMNS, LOAD_KEY, SHEET_COLUMNS, schema_of
-from askledger.sources.appends import append_reconciled
 from askledger.sources.inputs import Data, read_optional_table
 from askledger.sources.outputs import Folder, Outputs
 from askledger.sources.tables import BY_TEST_ID, Layout
@@ -28,7 +27,10 @@ IGNORED_EDITS = Layout(schema_of(*EDITS.names, "reason"))
 
 
 def load_writer(sheet_rows: DataFrame, outputs: Outputs) -> DataStreamWriter:
-    """Append sheet rows, which arrive in order, to `test_results`; quarantine the bad ones."""
+    """Append sheet rows, which arrive in order, to `test_results`; quarantine the bad ones.
+
+    A micro-batch that is run again finds its rows stored or quarantined, and adds nothing.
+    """
     table = store.results_table(outputs)
 
     def load(batch: DataFrame, tag: str) -> None:
@@ -39,7 +41,7 @@ def load_writer(sheet_rows: DataFrame, outputs: Outputs) -> DataStreamWriter:
         admission = admit(labelled, stack(stored_pairs, conflicts.select(*LOAD_KEY)), stored_ids)
         run_together(
             outputs.spark,
-            lambda: append_reconciled(table, conform_results(admission.inserted)),
+            lambda: table.append(conform_results(admission.inserted), tag),
             lambda: store.set_aside(outputs, admission.rejected()),
         )
 
