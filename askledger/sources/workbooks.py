@@ -115,6 +115,8 @@ def _rows(archive: zipfile.ZipFile, tab: str) -> Iterator[tuple[int, dict[int, E
     number = 0
     for row in _elements(archive, tab, "row"):
         number, index, cells = int(row.get("r", number + 1)), -1, {}
+        if not 0 < number < 2**31:
+            raise ValueError(f"bad row number {number}")
         for cell in row:
             index = _column_index(cell.get("r")) if cell.get("r") else index + 1
             cells[index] = cell

@@ -23,14 +23,12 @@ def shared_root(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not root:
-        if not is_local(spark):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        root = tempfile.mkdtemp(prefix="askledger-")
+    named = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(root)
-    return root.rstrip("/")
+        if not named and not is_local(spark):
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="askledger-"))
+    return (named or context.getCheckpointDir()).rstrip("/")
 
 
 def fresh_folder(spark: SparkSession) -> str:

@@ -73,11 +73,12 @@ def test_a_damaged_workbook_is_listed_and_stops_no_other(spark, tmp_path):
         ("cut.xlsx", good[:-40]),
         ("empty.xlsx", b""),
         ("broken.xlsx", archive('<row r="1"><c r="A1" t="s"><v>5</v></c></row>')),
+        ("endless.xlsx", archive(f'<row r="{10**30}"/>')),
         ("upper.XLSX", good),
     )
     data = write_tables(tmp_path / "in", upload_files=files)
     assert tuples(loading.read_workbooks(spark, data, tmp_path), "file_id") == [(1,)]
-    assert {row["file_id"] for row in report(tmp_path, "unreadable_workbooks")} == {2, 3, 4}
+    assert {row["file_id"] for row in report(tmp_path, "unreadable_workbooks")} == {2, 3, 4, 5}
 
 
 def test_headers_are_checked_by_exact_name(spark, tmp_path):
