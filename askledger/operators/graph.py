@@ -59,14 +59,15 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     edges = materialize(_simple(edges))
     while edge_count := edges.count():
         draw = F.lit(len(merges))
-        shares = edges.repartition(math.ceil(edge_count / edges_per_task), "a", "b")
+        tasks = math.ceil(edge_count / edges_per_task)
+        shares = edges.repartition(tasks, "a", "b") if tasks > 1 else edges.coalesce(1)
         local = shares.select(F.xxhash64(draw, "a"), "a", F.xxhash64(draw, "b"), "b").mapInArrow(
             _merge_nodes, f"node {node_type}, component {node_type}"
         )
         winner = F.min_by("component", F.xxhash64(draw, "component"))
         merge = materialize(local.groupBy("node").agg(winner.alias("component")))
         merges.append(merge)
-        if edge_count <= edges_per_task:
+        if tasks == 1:
             break
         edges = materialize(_simple(_rename(_rename(edges, "a", merge), "b", merge)))
 
