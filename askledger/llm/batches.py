@@ -47,9 +47,11 @@ def chunks_of(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     return runs_within(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_chunks(
+    batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The batches, cut by the size of their column `text`."""
-    return (batch[rows] for batch in batches for rows in chunks_of(batch["text"]))
+    return (batch[rows] for batch in batches for rows in chunks_of(batch["text"], limit))
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
@@ -107,7 +109,9 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def span_hashes(units: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def span_hashes(
+    units: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice
+) -> np.ndarray:
     """A 64-bit hash of each units[start:end], at a cost that does not depend on the lengths."""
     sums = np.zeros(len(units) + 1, np.uint64)
     np.cumsum(units * np.cumprod(np.full(len(units), _BASE, np.uint64)), out=sums[1:])
@@ -115,6 +119,11 @@ def span_hashes(units: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return scramble((sums[ends] - sums[starts]) * back_to_origin[starts])
 
 
+def rolling_hashes(units: np.ndarray, length: int) -> np.ndarray:
+    """The `span_hashes` of all runs of `length` units."""
+    return span_hashes(units, slice(None, -length), slice(length, None))
+
+
 def bits_of(values: np.ndarray) -> np.ndarray:
     """One row of 64 zeros and ones for each 64-bit value, the lowest bit first."""
     return np.unpackbits(values.view(np.uint8), bitorder="little").reshape(-1, 64)

@@ -3,8 +3,21 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askledger.llm import credentials, decontamination, language, personal_data, simhash, spans
+from askledger.llm import (
+    credentials,
+    decontamination,
+    embeddings,
+    language,
+    lattice,
+    personal_data,
+    quality,
+    simhash,
+    spans,
+    substrings,
+    suffixes,
+)
 from askledger.llm.inputs import Folder, held_out, read, read_documents
+from askledger.llm.pieces import PieceModel
 
 
 def simhash_near_duplicates(spark: SparkSession, folder: Folder) -> DataFrame:
@@ -19,6 +32,11 @@ def benchmark_contamination(spark: SparkSession, folder: Folder) -> DataFrame:
     return decontamination.flag_contaminated(docs, benchmark)
 
 
+def embedding_near_duplicates(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Each vector's number of near-duplicates, the smallest id of its class, and whether it stays."""
+    return embeddings.embedding_classes(read(spark, folder, "embeddings"))
+
+
 def personal_data_spans(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each document's personal data by kind, and the places of all that is to be masked."""
     found = personal_data.find_personal_data(read_documents(spark, folder))
@@ -33,6 +51,33 @@ def document_languages(spark: SparkSession, folder: Folder) -> DataFrame:
     return predicted.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
+def repeated_passages(spark: SparkSession, folder: Folder) -> DataFrame:
+    """How many words each document loses to passages of earlier ones, and a digest of the rest."""
+    removed = substrings.remove_repeated_passages(read_documents(spark, folder))
+    return removed.select("doc_id", "n_words", "n_removed", _kept_digest())
+
+
+def repeated_bytes(spark: SparkSession, folder: Folder) -> DataFrame:
+    """How many bytes each document loses to repeats, in how many runs, and a digest of the rest."""
+    removed = suffixes.remove_repeated_bytes(read_documents(spark, folder))
+    n_spans = F.size("spans").cast("long").alias("n_spans")
+    return removed.select("doc_id", "n_bytes", "n_removed", n_spans, _kept_digest())
+
+
+def document_quality(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Each document's quality, by a ranking that has not seen the labels of held-out documents."""
+    labels = read(spark, folder, "labels").where(~held_out())
+    scored = quality.score_by_labels(read_documents(spark, folder), labels)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def document_tokens(
+    spark: SparkSession, folder: Folder, model_path: Folder | None = None
+) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    return lattice.encode(read_documents(spark, folder), PieceModel.load(model_path))
+
+
 def secret_spans(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each document's secrets by kind, and the places of all parts of its credentials."""
     found = credentials.find_secrets(read_documents(spark, folder))
@@ -40,6 +85,10 @@ def secret_spans(spark: SparkSession, folder: Folder) -> DataFrame:
     return found.select("doc_id", *report)
 
 
+def _kept_digest() -> Column:
+    return F.sha2("kept", 256).alias("kept_sha256")
+
+
 def _span_report(base: tuple[str, ...], kinds: tuple[str, ...], by_start: bool) -> list[Column]:
     """Counts and a digest of the spans that patterns alone find, and a listing of all spans."""
     found = F.col("spans")
