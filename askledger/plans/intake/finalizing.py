@@ -41,10 +41,8 @@ def finalize_candidates(spark: SparkSession, data: Data, output_dir: Folder = No
     outputs = Outputs(spark, output_dir)
     uploads = read_table(spark, data, "upload_files")
     lists = decode_csv_files(uploads, MANAGED_COLUMNS).materialized()
-    refused = stack(
-        lists.refusals(MANAGED_COLUMNS),
-        checks.refusals(lists.rows, "file_id", checks.non_blank("question_raw")),
-    )
+    with_blanks = checks.refusals(lists.rows, "file_id", checks.non_blank("question_raw"))
+    refused = materialize(stack(lists.refusals(MANAGED_COLUMNS), with_blanks))
     accepted = new_rows_only(lists.rows, refused, ["file_id"]).orderBy("row_ord")
     cleaned = materialize(clean_candidates(accepted))
     _deliver(

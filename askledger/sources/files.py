@@ -1,7 +1,7 @@
 """Folders, on whatever file system Spark is configured for."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -27,12 +27,27 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The name of the file `path`, or those in the folder that are neither hidden nor markers."""
+    return [name for name in children(spark, path) if not name.startswith(("_", "."))]
+
+
 def has_suffix(spark: SparkSession, path: str, suffix: str) -> bool:
     """Whether `path` ends in `suffix`, or is a folder with a file that does."""
     file_system, pattern = _locate(spark, f"{path}/*{suffix}")
     return path.endswith(suffix) or bool(file_system.globStatus(pattern))
 
 
+def parquet_columns(spark: SparkSession, uri: str) -> set[str]:
+    """The column names in one Parquet file's footer, in lower case. No job is run for it."""
+    parquet, settings = spark._jvm.org.apache.parquet.hadoop, spark._jsc.hadoopConfiguration()
+    location = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+    source = parquet.util.HadoopInputFile.fromPath(location, settings)
+    with closing(parquet.ParquetFileReader.open(source)) as reader:
+        fields = reader.getFileMetaData().getSchema()
+        return {fields.getFieldName(i).lower() for i in range(fields.getFieldCount())}
+
+
 def marking_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that marks its folder when it is done, even on a cluster set up not to."""
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)

@@ -15,19 +15,24 @@ from pyspark.sql.types import StructType, TimestampNTZType
 from askledger import schemas
 from askledger.errors import ValidationError
 from askledger.operators.corpus import stack_corpora
+from askledger.operators.joins import stack
 from askledger.sources import files
 from askledger.sources.csv_files import decode_csv_files
 from askledger.sources.tables import RESULTS_LAYOUT, Layout, Table, empty_frame
-from askledger.sources.uploads import read_uploads
+from askledger.sources.uploads import Decoded, read_uploads
 from askledger.sources.workbooks import decode_workbooks
 
 Data = str | os.PathLike | Mapping[str, str]
 
-_SUFFIXES = ("", ".parquet", ".xlsx", ".csv")
+_SPREADSHEETS = (".xlsx", ".csv")
+_SUFFIXES = ("", ".parquet", *_SPREADSHEETS)
 _CORPUS = re.compile(r"corpus_(\d{4})(\.parquet|\.xlsx|\.csv)?")
 _FROM_FILE = ("row_ord", "export_id", "exported_at")
 
-# The columns that a spreadsheet may leave out; they then read as null.
+# Of a Parquet table with more files than this, evenly spaced ones stand for the rest.
+_FOOTERS_CHECKED = 256
+
+# The columns that an input may leave out; they then read as null.
 _OPTIONAL_COLUMNS = {
     "qa_candidates": set(schemas.MANAGED_COLUMNS) - {"qa_id", "question_raw"},
     "corpus": {"category", "answer"},
@@ -50,17 +55,19 @@ def locate(spark: SparkSession, data: Data, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
-    """Read the input table `name`."""
+    """Read the whole input table `name`, or raise if a file or a required column would be lost."""
     location, schema = locate(spark, data, name), _schema(name)
+    has_spreadsheets = any(files.has_suffix(spark, location, suffix) for suffix in _SPREADSHEETS)
     if files.has_suffix(spark, location, ".parquet"):
-        return spark.read.schema(schema).parquet(location)
+        if has_spreadsheets:
+            raise ValidationError(f"{location} mixes Parquet and spreadsheets, which have no order")
+        return _read_parquet(spark, location, name)
     if name == "upload_files":
         return read_uploads(spark, location)
-    for suffix in (".xlsx", ".csv"):
-        if files.has_suffix(spark, location, suffix):
-            return _read_spreadsheets(read_uploads(spark, location), suffix, name)
+    if has_spreadsheets:
+        return _read_spreadsheets(spark, location, name)
     table = Table(spark, location, RESULTS_LAYOUT if name == "test_results" else Layout(schema))
-    return table.read() if table.exists() else spark.read.schema(schema).parquet(location)
+    return _checked(table.read(), name) if table.exists() else _read_parquet(spark, location, name)
 
 
 def read_optional_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
@@ -106,21 +113,51 @@ def _find(spark: SparkSession, data: Data, name: str) -> str | None:
     return next((place for place in places if files.exists(spark, place)), None)
 
 
-def _read_spreadsheets(uploads: DataFrame, suffix: str, name: str) -> DataFrame:
-    """Rows are ordered by file name and position, and each file is one export.
+def _required(name: str) -> list[str]:
+    optional = _OPTIONAL_COLUMNS.get("corpus" if _is_corpus(name) else name, ())
+    return [column for column in _schema(name).names if column not in optional]
+
+
+def _read_parquet(spark: SparkSession, location: str, name: str) -> DataFrame:
+    return _checked(spark.read.schema(_schema(name)).parquet(location), name)
 
-    A damaged file stops the job, since screening against half a corpus would pass duplicates.
+
+def _checked(scan: DataFrame, name: str) -> DataFrame:
+    """Raise if the files lack a required column, which a declared schema would read as nulls.
+
+    A column may also come from the folder names of a partitioned table.
     """
-    schema = _schema(name)
-    columns = [column for column in schema.names if column not in _FROM_FILE]
-    if suffix == ".csv":
-        decoded = decode_csv_files(uploads, columns).materialized()
-    else:
-        times = [field.name for field in schema if field.dataType == TimestampNTZType()]
-        decoded = decode_workbooks(uploads, columns, ["batch_id", *times]).materialized()
+    uris = sorted(scan.inputFiles())
+    for uri in uris[:: len(uris) // _FOOTERS_CHECKED + 1]:
+        present = files.parquet_columns(scan.sparkSession, uri)
+        if missing := [c for c in _required(name) if c not in present and f"/{c}=" not in uri]:
+            raise ValidationError(f"{uri} cannot be read as {name}: missing({', '.join(missing)})")
+    return scan
 
-    optional = _OPTIONAL_COLUMNS.get("corpus" if _is_corpus(name) else name, ())
-    refusals = decoded.refusals([column for column in columns if column not in optional])
+
+def _read_spreadsheets(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """Rows are ordered by file name and position, and each workbook or CSV file is one export.
+
+    A damaged or foreign file stops the job, since screening against half a corpus would pass
+    duplicates.
+    """
+    names = files.data_files(spark, location)
+    if strays := [found for found in names if not found.endswith(_SPREADSHEETS)]:
+        raise ValidationError(f"{strays[0]} cannot be read as {name}: not a workbook or CSV file")
+
+    schema, uploads = _schema(name), read_uploads(spark, location)
+    columns = [column for column in schema.names if column not in _FROM_FILE]
+    times = [field.name for field in schema if field.dataType == TimestampNTZType()]
+    formats = {
+        ".xlsx": decode_workbooks(uploads, columns, ["batch_id", *times]),
+        ".csv": decode_csv_files(uploads, columns),
+    }
+    suffixes = sorted({os.path.splitext(found)[1] for found in names})
+    decoded = Decoded(
+        stack(*(formats[suffix].lines for suffix in suffixes or formats))
+    ).materialized()
+
+    refusals = decoded.refusals([column for column in _required(name) if column in columns])
     if refused := refusals.join(decoded.files, "file_id").first():
         raise ValidationError(f"{refused.file_name} cannot be read as {name}: {refused.reason}")
 

@@ -3,6 +3,8 @@
 import csv
 import io
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from askledger.errors import ValidationError
@@ -227,3 +229,31 @@ def test_each_workbook_of_a_folder_is_one_export(spark, tmp_path):
     (folder / "c.xlsx").write_bytes(sheet(header=SHEET_COLUMNS[1:]))
     with pytest.raises(ValidationError, match=r"c\.xlsx .* missing\(test_id\)"):
         read_table(spark, tmp_path, "test_sheet")
+
+
+def test_a_folder_of_mixed_formats_is_read_whole_or_refused(spark, tmp_path):
+    folder = tmp_path / "corpus_2025"
+    folder.mkdir()
+    (folder / "a.xlsx").write_bytes(workbook([["question"], ["from a workbook"]]))
+    (folder / "b.csv").write_bytes(b"question\nfrom a list\n")
+    rows = read_table(spark, tmp_path, "corpus_2025").orderBy("row_ord")
+    assert tuples(rows, "question") == [("from a workbook",), ("from a list",)]
+
+    (folder / "c.xls").write_bytes(b"")
+    with pytest.raises(ValidationError, match=r"c\.xls .* not a workbook or CSV"):
+        read_table(spark, tmp_path, "corpus_2025")
+    pq.write_table(pa.table({"row_ord": [1], "question": ["q"]}), folder / "d.parquet")
+    with pytest.raises(ValidationError, match="mixes Parquet and spreadsheets"):
+        read_table(spark, tmp_path, "corpus_2025")
+
+
+@pytest.mark.parametrize("name, column", [("corpus_2025", "question"), ("test_sheet", "row_ord")])
+def test_a_parquet_file_without_a_required_column_is_refused(
+    spark, small_tables, tmp_path, name, column
+):
+    rows, folder = pq.read_table(small_tables / f"{name}.parquet"), tmp_path / "a folder" / name
+    folder.mkdir(parents=True)
+    pq.write_table(rows, folder / "1.parquet")
+    pq.write_table(rows.drop_columns(column), folder / "2.parquet")
+    with pytest.raises(ValidationError, match=rf"2\.parquet .* missing\({column}\)"):
+        read_table(spark, folder.parent, name)
