@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from askledger.workspace import parallelism
+from askledger.workspace import materialize, parallelism
 
 CUTS_PER_TASK = 8
 MAX_CUTS = 1 << 15
@@ -52,6 +52,16 @@ def position() -> Running:
     )
 
 
+def sum_before(value: Column) -> Running:
+    """The sum of `value` over the earlier rows of the group; 0 for the first."""
+    return Running(
+        value,
+        fold=F.sum,
+        total=lambda place: F.sum(value),
+        combine=lambda within, carried: F.zeroifnull(within) + F.zeroifnull(carried),
+    )
+
+
 def previous(value: Column) -> Running:
     """The nearest non-null `value` among the earlier rows of the group."""
     return _nearest(value, F.max_by, backwards=False)
@@ -96,6 +106,13 @@ def running(
     return joined.select(*rows.columns, *results)
 
 
+def numbered_after(earlier: DataFrame, rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Materialized `rows` with a `row_ord` that counts on along `order` from that of `earlier`."""
+    last = earlier.agg(F.max("row_ord")).first()[0] or 0
+    numbered = running(rows, [], order, row_ord=position())
+    return materialize(numbered.withColumn("row_ord", F.col("row_ord") + last))
+
+
 def _with_spans(placed: DataFrame) -> DataFrame:
     """Add `_span`, the number of cuts of the row's group that lie at or before it.
 

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from askledger.operators.corpus import CORPUS_ORDER, flag_existing, source_label, with_key
 from askledger.operators.dedup import keep_first_flagged
-from askledger.operators.ordered import position, running
+from askledger.operators.ordered import numbered_after, position, running
 from askledger.operators.screening import clean_candidates, flag_reviewed, ready_rows, survives
 from askledger.schemas import schema_of
 from askledger.sources.appends import append_reconciled
@@ -15,7 +16,15 @@ from askledger.sources.tables import Layout
 from askledger.workspace import materialize
 
 PUBLISHED = Layout(
-    schema_of("question_norm", "row_ord", "qa_id", "question", "answer", "source_db")
+    schema_of(
+        "question_norm",
+        "row_ord",
+        "qa_id",
+        "question",
+        "answer",
+        "source_db",
+        candidate_row_ord=T.LongType(),
+    )
 )
 
 
@@ -54,6 +63,8 @@ def promote_ready_candidates(
     """Publish the surviving, finished proposals as the table corpus_YEAR, each question once.
 
     `year` defaults to the one after the latest corpus. A rerun adds only questions that are new.
+    Every list of proposals numbers its rows anew, so the table's `row_ord` is a position of its own
+    that continues from the last publication. The result shows the proposal's number instead.
     """
     year = year or corpus_years(spark, data)[-1] + 1
     published = Outputs(spark, output_dir).table(f"corpus_{year}", PUBLISHED)
@@ -71,5 +82,8 @@ def promote_ready_candidates(
         F.lit(source_label(year)).alias("source_db"),
     )
     first = keep_first_flagged(entries, published.read(), ["question_norm"], "is_published")
-    append_reconciled(published, materialize(first.where(~F.col("is_published"))))
-    return published.read()
+    new = materialize(first.where(~F.col("is_published")))
+    new = new.withColumnRenamed("row_ord", "candidate_row_ord")
+    append_reconciled(published, numbered_after(published.read(), new, ["candidate_row_ord"]))
+    shown = published.read().withColumn("row_ord", F.col("candidate_row_ord"))
+    return shown.drop("candidate_row_ord")
