@@ -1,6 +1,6 @@
 """From sheet rows to the rows that a load may add to the results table."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from askledger.functions.dates import batch_label, parse_batch_date
 from askledger.operators import checks
 from askledger.operators.checks import Rule
 from askledger.operators.dedup import INPUT_ORDER, Order, keep_first_flagged
-from askledger.operators.joins import stack
+from askledger.operators.joins import flag_present, new_rows_only, stack
 from askledger.schemas import LOAD_KEY, RESULT_COLUMNS, SHEET_COLUMNS
 from askledger.workspace import materialize
 
@@ -109,3 +109,53 @@ def admit(
     claims = keep_first_flagged(new_pairs, stored_ids, ["test_id"], "id_stored")
     inserted = materialize(claims.where(~F.col("id_stored")).drop("id_stored"))
     return Admission(labelled, offered, inserted)
+
+
+@dataclass(frozen=True)
+class ExportVerdicts:
+    """What becomes of labelled sheet rows when each export is taken or refused as a whole."""
+
+    invalid: DataFrame
+    """`export_id` and `reason` of the exports that cannot be compared with others."""
+
+    offered: DataFrame
+    """Each batch and question of each other export."""
+
+    remaining: DataFrame
+    """`export_id` and `row_ord` of the first row of each offered pair that is not stored."""
+
+    rejected: DataFrame
+    """`export_id` and `reason` of the exports with a remaining row that the table forbids."""
+
+    inserted: DataFrame
+    """The remaining rows of all other exports, as results."""
+
+
+def judge_exports(
+    labelled: DataFrame, stored_pairs: DataFrame, stored_ids: DataFrame
+) -> ExportVerdicts:
+    """Judge exports against the stored keys.
+
+    Only keys and the outcomes of the rules pass through the shuffles that decide. The other
+    columns are fetched afterwards, once, for the rows to insert.
+    """
+    invalid = materialize(checks.refusals(labelled, "export_id", identity_rules(), "test_id"))
+    rules = {f"_breaks_{number}": rule for number, rule in enumerate(content_rules())}
+    outcomes = (rule.broken.alias(name) for name, rule in rules.items())
+    keys = labelled.select("row_ord", "export_id", "test_id", *LOAD_KEY, *outcomes)
+    sound = new_rows_only(keys, invalid, ["export_id"])
+    first = keep_first_flagged(sound, stored_pairs, LOAD_KEY, "pair_stored")
+    remaining = materialize(first.where(~F.col("pair_stored")).drop(*LOAD_KEY))
+
+    uses = stack(remaining.select("test_id"), stored_ids).groupBy("test_id").count()
+    claims = flag_present(remaining, uses.where(F.col("count") > 1), ["test_id"], "id_taken")
+    table_rules = [
+        Rule("primary_key", "test_id", F.col("id_taken")),
+        *(replace(rule, broken=F.col(name)) for name, rule in rules.items()),
+    ]
+    rejected = materialize(checks.refusals(claims, "export_id", table_rules))
+
+    accepted = new_rows_only(remaining, rejected, ["export_id"]).select("row_ord")
+    inserted = materialize(conform_results(labelled.join(accepted, "row_ord", "left_semi")))
+    offered = sound.select("export_id", *LOAD_KEY).distinct()
+    return ExportVerdicts(invalid, offered, remaining, rejected, inserted)

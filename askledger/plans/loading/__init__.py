@@ -3,6 +3,7 @@
 from askledger.plans.loading.drills import load_reconciliation, load_restart
 from askledger.plans.loading.loads import (
     load_results,
+    load_summary,
     load_with_quarantine,
     load_workbooks,
     sheet_to_kpis,
@@ -21,7 +22,11 @@ from askledger.plans.loading.preflight import (
     validate_exports,
     validate_sheet_rows,
 )
-from askledger.plans.loading.targets import create_results_table, load_into_database
+from askledger.plans.loading.targets import (
+    create_results_table,
+    load_into_database,
+    sheet_to_database,
+)
 from askledger.plans.loading.workbooks import check_workbook_headers, read_workbooks
 
 __all__ = [
@@ -35,12 +40,14 @@ __all__ = [
     "load_reconciliation",
     "load_restart",
     "load_results",
+    "load_summary",
     "load_with_quarantine",
     "load_workbooks",
     "parse_batch_dates",
     "preview_exports",
     "profile_test_sheet",
     "read_workbooks",
+    "sheet_to_database",
     "sheet_to_kpis",
     "upsert_sheet_evaluations",
     "validate_exports",

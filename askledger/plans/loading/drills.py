@@ -15,12 +15,13 @@ from askledger.workspace import materialize
 
 def load_reconciliation(spark: SparkSession, data: Data, output_dir: Folder = None) -> DataFrame:
     """Load the same sheets twice, and count each batch's rows around both runs."""
-    table = store.continue_results_table(Outputs(spark, output_dir), data)
+    outputs = Outputs(spark, output_dir)
+    table = store.continue_results_table(outputs, data)
     sheet = store.read_labelled_sheet(spark, data)
     ledgers = []
     for run_no in (1, 2):
         before = table.read()
-        admission = load_rows(table, sheet)
+        admission = load_rows(outputs, table, sheet)
         ledger = reconcile_batches(before, admission.offered, admission.inserted, table.read())
         ledgers.append(ledger.select(F.lit(run_no).alias("run_no"), "*"))
     return stack(*ledgers)
@@ -56,7 +57,8 @@ def load_restart(
 
     The restart is an ordinary load. It knows nothing of the first run but what the table holds.
     """
-    table = store.continue_results_table(Outputs(spark, output_dir), data)
+    outputs = Outputs(spark, output_dir)
+    table = store.continue_results_table(outputs, data)
     sheet = store.read_labelled_sheet(spark, data)
     earlier = table.read()
 
@@ -64,6 +66,6 @@ def load_restart(
     last_stored = due.agg(F.percentile_approx("row_ord", stop_at)).first()[0]
     table.append(conform_results(due.where(F.col("row_ord") <= F.lit(last_stored))))
 
-    load_rows(table, sheet)
+    load_rows(outputs, table, sheet)
     added = table.read().join(earlier, "test_id", "left_anti")
     return added.select("test_id", "batch_id", "question", "evaluation")

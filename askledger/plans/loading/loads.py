@@ -1,30 +1,32 @@
-"""Appending exported tests to the results table. Every load is safe to rerun."""
+"""Appending exported tests to the results table. Every load is safe to rerun.
+
+Each leaves the report `load_totals`: the rows before, offered, skipped, inserted and after.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askledger.errors import ValidationError
+from askledger.errors import ReconciliationError
+from askledger.functions.labels import first_label
 from askledger.operators import checks
-from askledger.operators.dedup import keep_first_flagged
-from askledger.operators.joins import flag_present, new_rows_only, stack
+from askledger.operators.joins import new_rows_only, stack
 from askledger.operators.kpi import RATES, kpi_summary
 from askledger.operators.loading import (
     Admission,
     admit,
     conform_results,
-    content_rules,
-    identity_rules,
+    judge_exports,
     label_batches,
     sheet_rules,
 )
+from askledger.operators.ordered import running, sum_before
 from askledger.plans.loading import store
-from askledger.schemas import LOAD_KEY, SHEET_COLUMNS
-from askledger.sources.appends import append_reconciled
+from askledger.schemas import SHEET_COLUMNS
 from askledger.sources.inputs import Data, read_table
 from askledger.sources.outputs import Folder, Outputs
 from askledger.sources.tables import Table
 from askledger.sources.workbooks import decode_workbooks
-from askledger.workspace import materialize, run_together
+from askledger.workspace import materialize
 
 
 def load_results(
@@ -40,34 +42,65 @@ def load_results(
     outputs = Outputs(spark, output_dir)
     table = store.continue_results_table(outputs, data)
     sheet = store.read_labelled_sheet(spark, data)
-    (stored_pairs, stored_ids), malformed = run_together(
-        spark,
-        lambda: store.read_loaded_keys(table, sheet),
-        lambda: materialize(checks.refusals(sheet, "export_id", identity_rules(), "test_id")),
-    )
+    verdicts = judge_exports(sheet, *store.read_loaded_keys(table, sheet))
+    store.load_exports(outputs, table, verdicts, strict)
+    return table.read()
 
-    sound = new_rows_only(sheet, malformed, ["export_id"])
-    first = keep_first_flagged(sound, stored_pairs, LOAD_KEY, "pair_stored")
-    unstored = materialize(first.where(~F.col("pair_stored")))
 
-    uses = stack(unstored.select("test_id"), stored_ids).groupBy("test_id").count()
-    claims = flag_present(unstored, uses.where(F.col("count") > 1), ["test_id"], "id_taken")
-    table_rules = [checks.Rule("primary_key", "test_id", F.col("id_taken")), *content_rules()]
-    unfit = materialize(checks.refusals(claims, "export_id", table_rules))
+def load_summary(spark: SparkSession, data: Data, output_dir: Folder = None) -> DataFrame:
+    """Load as `load_results` does, and account for the rows of every export in the order of its id.
 
-    refused = stack(malformed, unfit)
-    outputs.write_reports(refused_exports=refused)
-    if strict and (refusal := refused.first()):
-        raise ValidationError(f"Export {refusal.export_id} breaks {refusal.reason}")
-    append_reconciled(table, conform_results(new_rows_only(unstored, unfit, ["export_id"])))
-    return table.read()
+    An export is `invalid` and offers nothing, is `rejected` for a row that the table forbids, or is
+    `loaded`. Its skipped rows are those whose pair is stored, or was offered on an earlier row.
+    """
+    outputs = Outputs(spark, output_dir)
+    table = store.continue_results_table(outputs, data)
+    sheet = store.read_labelled_sheet(spark, data)
+    verdicts = judge_exports(sheet, *store.read_loaded_keys(table, sheet))
+    totals = store.load_exports(outputs, table, verdicts)
+
+    stages = {
+        "read": sheet,
+        "invalid": verdicts.invalid,
+        "offered": verdicts.offered,
+        "remaining": verdicts.remaining,
+        "rejected": verdicts.rejected,
+    }
+    rows = stack(
+        *(own.select("export_id", F.lit(name).alias("stage")) for name, own in stages.items())
+    )
+    count = {name: F.count_if(F.col("stage") == name) for name in stages}
+    status = first_label(
+        invalid=count["invalid"] > 0, rejected=count["rejected"] > 0, otherwise="loaded"
+    )
+    exports = rows.groupBy("export_id").agg(
+        status.alias("status"),
+        count["offered"].alias("offered_count"),
+        (count["offered"] - count["remaining"]).alias("skipped_count"),
+        F.when(status == "loaded", count["remaining"]).otherwise(0).alias("inserted_count"),
+    )
+    inserted, before = F.col("inserted_count"), F.col("earlier") + totals.before
+    summary = running(materialize(exports), [], ["export_id"], earlier=sum_before(inserted)).select(
+        "export_id",
+        "status",
+        before.alias("before_count"),
+        "offered_count",
+        "skipped_count",
+        "inserted_count",
+        (before + inserted).alias("after_count"),
+    )
+    summary = materialize(summary)
+    if summary.agg(F.max("after_count")).first()[0] not in (None, totals.after):
+        raise ReconciliationError(f"The exports do not add up to the table's counts: {totals}")
+    outputs.write_reports(load_summary=summary)
+    return summary
 
 
 def load_with_quarantine(spark: SparkSession, data: Data, output_dir: Folder = None) -> DataFrame:
     """Append the good rows of all exports, quarantine the bad ones, and account for every row."""
     outputs = Outputs(spark, output_dir)
     table = store.continue_results_table(outputs, data)
-    admission = load_rows(table, store.read_labelled_sheet(spark, data))
+    admission = load_rows(outputs, table, store.read_labelled_sheet(spark, data))
     store.set_aside(outputs, admission.rejected())
     return admission.outcomes().select("row_ord", "test_id", "batch_id", "outcome")
 
@@ -84,7 +117,7 @@ def load_workbooks(spark: SparkSession, data: Data, output_dir: Folder = None) -
     outputs.write_reports(refused_workbooks=refused)
 
     table = store.results_table(outputs)
-    load_rows(table, new_rows_only(sheet, refused, ["file_id"]))
+    load_rows(outputs, table, new_rows_only(sheet, refused, ["file_id"]))
     return table.read().select(*SHEET_COLUMNS, "collection_status")
 
 
@@ -96,13 +129,13 @@ def sheet_to_kpis(spark: SparkSession, data: Data, output_dir: Folder = None) ->
     outputs.write_reports(refused_exports=refused)
 
     table = store.results_table(outputs)
-    load_rows(table, new_rows_only(sheet, refused, ["export_id"]))
+    load_rows(outputs, table, new_rows_only(sheet, refused, ["export_id"]))
     rates = kpi_summary(table.read()).select("batch_id", "total_count", *RATES)
     return rates.orderBy(F.asc_nulls_last("batch_id"))
 
 
-def load_rows(table: Table, labelled: DataFrame) -> Admission:
+def load_rows(outputs: Outputs, table: Table, labelled: DataFrame) -> Admission:
     """Append the valid rows whose question and id are both new, judging each row on its own."""
     admission = admit(labelled, *store.read_loaded_keys(table, labelled))
-    append_reconciled(table, conform_results(admission.inserted))
+    store.append_and_report(outputs, table, conform_results(admission.inserted), admission.offered)
     return admission

@@ -29,23 +29,50 @@ def _judgement(newer: str, has_newer: str) -> str:
     return ", ".join(f"if({has_newer}, {newer}.{c}, r.{c}) AS {c}" for c in JUDGEMENT_COLUMNS)
 
 
-LOADED_RESULTS = f"""
-WITH {SHEET},
-sound AS (
+_REMAINING = f"""{SHEET},
+valid AS (
     FROM sheet WHERE export_id IN (
         SELECT export_id FROM sheet GROUP BY export_id
-        HAVING NOT bool_or(bad_identity) AND count(*) = count(DISTINCT test_id))
-    QUALIFY row_number() OVER (PARTITION BY batch_id, question ORDER BY row_ord) = 1),
+        HAVING NOT bool_or(bad_identity) AND count(*) = count(DISTINCT test_id))),
+sound AS (
+    FROM valid QUALIFY row_number() OVER (PARTITION BY batch_id, question ORDER BY row_ord) = 1),
 remaining AS (
     SELECT *, count(*) OVER (PARTITION BY test_id) > 1
         OR test_id IN (SELECT test_id FROM test_results) AS id_taken
-    FROM sound WHERE NOT {is_stored("sound")})
+    FROM sound WHERE NOT {is_stored("sound")})"""
+
+LOADED_RESULTS = f"""
+WITH {_REMAINING}
 FROM test_results
 UNION ALL (
     SELECT {", ".join(MASTER_COLUMNS)}, 'SUCCESS', NULL FROM remaining
     QUALIFY NOT bool_or(id_taken OR bad_content) OVER (PARTITION BY export_id))
 """
 
+EXPORT_LEDGER = f"""
+WITH {_REMAINING},
+offers AS (
+    SELECT export_id, count(DISTINCT (batch_id, question)) AS offered FROM valid GROUP BY ALL),
+rests AS (
+    SELECT export_id, count(*) AS rest, bool_or(id_taken OR bad_content) AS unfit
+    FROM remaining GROUP BY ALL),
+exports AS (
+    SELECT export_id,
+        CASE WHEN offered IS NULL THEN 'invalid' WHEN unfit THEN 'rejected' ELSE 'loaded' END
+            AS status,
+        coalesce(offered, 0) AS offered_count, offered_count - coalesce(rest, 0) AS skipped_count,
+        if(status = 'loaded', coalesce(rest, 0), 0) AS inserted_count
+    FROM (SELECT DISTINCT export_id FROM sheet)
+        LEFT JOIN offers USING (export_id) LEFT JOIN rests USING (export_id)),
+added AS (
+    SELECT *, (SELECT count(*) FROM test_results)
+        + (sum(inserted_count) OVER (ORDER BY export_id))::BIGINT AS after_count
+    FROM exports)
+SELECT export_id, status, after_count - inserted_count AS before_count, offered_count,
+    skipped_count, inserted_count, after_count
+FROM added
+"""
+
 SHEET_RATES = f"""
 WITH {SHEET},
 sound AS (

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askledger.operators.joins import new_rows_only
-from askledger.operators.loading import label_batches
+from askledger.errors import ValidationError
+from askledger.operators.joins import new_rows_only, stack
+from askledger.operators.loading import ExportVerdicts, label_batches
 from askledger.schemas import LOAD_KEY, SHEET, schema_of
+from askledger.sources.appends import LoadCounts, Target, append_reconciled
 from askledger.sources.inputs import Data, has_table, read_table
 from askledger.sources.outputs import Outputs
 from askledger.sources.tables import RESULTS_LAYOUT, Layout, Table
@@ -48,6 +50,26 @@ def read_loaded_keys(table: Table, labelled: DataFrame) -> tuple[DataFrame, Data
     return table.read(batches).select(*LOAD_KEY), ids
 
 
+def append_and_report(
+    outputs: Outputs, target: Target, rows: DataFrame, offered: DataFrame
+) -> LoadCounts:
+    """Append materialized `rows`, chosen from `offered`, and leave the report `load_totals`."""
+    counts = append_reconciled(target, rows, offered)
+    outputs.write_reports(load_totals=counts.report(outputs.spark))
+    return counts
+
+
+def load_exports(
+    outputs: Outputs, target: Target, verdicts: ExportVerdicts, strict: bool = False
+) -> LoadCounts:
+    """Report the refused exports and append the others; with `strict`, only if none is refused."""
+    refused = stack(verdicts.invalid, verdicts.rejected)
+    outputs.write_reports(refused_exports=refused)
+    if strict and (refusal := refused.first()):
+        raise ValidationError(f"Export {refusal.export_id} breaks {refusal.reason}")
+    return append_and_report(outputs, target, verdicts.inserted, verdicts.offered)
+
+
 def quarantine_table(outputs: Outputs) -> Table:
     """The table of sheet rows that were set aside, with their reasons."""
     return outputs.table("quarantine", QUARANTINE)

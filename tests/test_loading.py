@@ -164,3 +164,60 @@ def test_a_master_sheet_with_other_columns_is_left_alone(spark, odd_tables, tmp_
     with pytest.raises(ValidationError, match="missing"):
         collection.record_collected_answers(spark, odd_tables, tmp_path)
     assert len(writes(tmp_path / "master_sheet")) == 1
+
+
+def totals(output) -> tuple:
+    [row] = report(output, "load_totals")
+    assert list(row) == [
+        f"{n}_count"
+        for n in ("before", "offered", "skipped", "inserted", "after")
+    ]
+    return tuple(row.values())
+
+
+def test_977_rows_reach_the_database_as_976_and_then_as_none(spark, tmp_path):
+    sheet = [exported(1, f"TEST_{n:04}", f"question {min(n, 976)}") for n in range(1, 978)]
+    data = {"test_sheet": write_tables(tmp_path / "in", test_sheet=sheet) / "test_sheet.parquet"}
+    assert loading.sheet_to_database(spark, data, tmp_path).count() == 976
+    assert totals(tmp_path) == (0, 976, 0, 976, 976)
+    assert loading.sheet_to_database(spark, data, tmp_path).count() == 976
+    assert totals(tmp_path) == (976, 976, 976, 0, 976)
+
+    # Only the database knows that this id is taken.
+    later = [
+        exported(2, "NEW", "fine"),
+        exported(2, "TEST_0007", "other"),
+        exported(3, "OK", "good"),
+    ]
+    data = write_tables(tmp_path / "later", test_sheet=later)
+    with pytest.raises(ValidationError, match=r"Export 2 breaks primary_key\(test_id\)"):
+        loading.sheet_to_database(spark, data, tmp_path, strict=True)
+    held = loading.sheet_to_database(spark, data, tmp_path).where("test_id not like 'TEST%'")
+    assert tuples(held, "test_id") == [("OK",)] and totals(tmp_path) == (976, 3, 2, 1, 977)
+
+
+def test_the_summary_accounts_for_each_export_and_for_a_rerun(spark, tmp_path):
+    sheet = [
+        *(exported(1, "A", "new"), exported(1, "B", "new"), exported(1, "C", "stored")),
+        *(exported(2, "D", "fine"), exported(2, "D", "the id again")),
+        *(exported(3, "E", "new"), exported(3, "F", "unfit", evaluation="pass")),
+        *(exported(4, "G", "unfit"), exported(4, "H", "fine")),
+    ]
+    stored = [{"test_id": "OLD", "batch_id": "B202607", "question": "stored"}]
+    data = write_tables(tmp_path / "in", test_sheet=sheet, test_results=stored)
+    assert sorted(tuples(loading.load_summary(spark, data, tmp_path))) == [
+        (1, "loaded", 1, 2, 1, 1, 2),
+        (2, "invalid", 2, 0, 0, 0, 2),
+        (3, "rejected", 2, 2, 1, 0, 2),
+        (4, "loaded", 2, 2, 1, 1, 3),
+    ]
+    loading.load_summary(spark, data, tmp_path)
+    assert {row["inserted_count"] for row in report(tmp_path, "load_summary")} == {0}
+    assert totals(tmp_path) == (3, 6, 6, 0, 3)
+
+
+@pytest.mark.parametrize("name", ["load_results", "load_with_quarantine", "sheet_to_kpis"])
+def test_every_load_reports_its_five_counts(spark, tmp_path, name):
+    sheet = [exported(1, "A", "one"), exported(1, "B", "one"), exported(1, "C", "two")]
+    getattr(loading, name)(spark, write_tables(tmp_path / "in", test_sheet=sheet), tmp_path)
+    assert totals(tmp_path) == (0, 2, 0, 2, 2)
