@@ -10,14 +10,15 @@ from askledger.functions.dates import floor_minutes
 from askledger.functions.labels import is_one_of
 from askledger.functions.outcomes import answered, collected, finally_judged, unanswered
 from askledger.functions.rates import safe_percent
-from askledger.operators.joins import known_rows_only, stack
+from askledger.operators.joins import known_rows_only, new_rows_only, stack
 from askledger.operators.logs import verdict_delays
-from askledger.operators.runs import merge_runs, run_pieces
+from askledger.operators.runs import MAX_PAUSE_MINUTES, merge_runs, run_pieces
 from askledger.schemas import schema_of
 from askledger.sources.inputs import Data
 from askledger.sources.outputs import Folder, Outputs
 from askledger.sources.tables import BY_TEST_ID, Layout
-from askledger.streaming.runtime import DELIVERIES, log_order, replay, write_batches
+from askledger.streaming.changes import KeyedTable
+from askledger.streaming.runtime import DELIVERIES, log_order, replay, tag_of, write_batches
 from askledger.workspace import materialize, run_together
 
 HOURLY_HEALTH = Layout(
@@ -41,10 +42,13 @@ COLLECTOR_RUNS = Layout(
         attempt_count=T.LongType(),
         failure_count=T.LongType(),
         busy_ms=T.LongType(),
+        first_day=T.DateType(),
+        last_day=T.DateType(),
     ),
-    "string(pmod(xxhash64(collector_id), 8))",
+    "string(year(first_day))",
+    ("first_day",),
 )
-VERDICT_TIMES = Layout(schema_of("test_id", "edited_at"), BY_TEST_ID)
+VERDICT_TIMES = Layout(schema_of("test_id", "edited_at"), BY_TEST_ID, ("test_id",))
 VERDICT_DELAYS = Layout(
     schema_of(
         "attempt_id",
@@ -54,6 +58,7 @@ VERDICT_DELAYS = Layout(
         delay_seconds=T.LongType(),
     ),
     BY_TEST_ID,
+    ("test_id",),
 )
 
 
@@ -74,8 +79,8 @@ def health_writer(attempts: DataFrame, outputs: Outputs) -> DataStreamWriter:
         .withColumn("success_rate", safe_percent(F.col("success_count"), F.col("attempt_count")))
     )
 
-    def restate(batch: DataFrame, tag: str) -> None:
-        table.upsert(batch, ["window_start"], tag)
+    def restate(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(batch, ["window_start"], tag_of(batch_id))
 
     return write_batches(hours, outputs, "health", restate, "update")
 
@@ -89,14 +94,33 @@ def stream_collection_health(
     return outputs.table("hourly_health", HOURLY_HEALTH).read()
 
 
+def collector_runs(outputs: Outputs) -> KeyedTable:
+    """The table that `runs_writer` keeps. A run's days let readers skip the files of other days."""
+    return KeyedTable(outputs, "collector_runs", COLLECTOR_RUNS, ["collector_id", "run_start"])
+
+
 def runs_writer(attempts: DataFrame, outputs: Outputs) -> DataStreamWriter:
-    """Keep each collector's runs in `collector_runs`; a late attempt may extend one or join two."""
-    table = outputs.table("collector_runs", COLLECTOR_RUNS)
+    """Keep each collector's runs in `collector_runs`; a late attempt may extend one or join two.
 
-    def extend(batch: DataFrame, tag: str) -> None:
-        if not table.has_write(tag):
-            earlier = table.read(table.partitions_of(batch))
-            table.replace_partitions(merge_runs(stack(run_pieces(batch), earlier)), tag)
+    A micro-batch reads the runs of the days that it spans, and writes those that it changes.
+    """
+    table = collector_runs(outputs)
+    start, end = F.col("run_start"), F.col("run_end")
+    pause = F.expr(f"interval {MAX_PAUSE_MINUTES} minutes")
+
+    def extend(batch: DataFrame, batch_id: int) -> None:
+        if table.has_batch(batch_id):
+            return
+        reach = F.to_date(F.min("started_at") - pause), F.to_date(F.max("started_at") + pause)
+        since, until = batch.agg(*reach).first()
+        nearby = table.read((F.col("last_day") >= since) & (F.col("first_day") <= until))
+        nearby = materialize(known_rows_only(nearby, batch, ["collector_id"]))
+        runs = merge_runs(stack(run_pieces(batch), nearby))
+        runs = materialize(
+            runs.withColumns({"first_day": F.to_date(start), "last_day": F.to_date(end)})
+        )
+        grown = new_rows_only(runs, nearby, [*table.keys, "attempt_count"])
+        table.record(batch_id, grown, removed=new_rows_only(nearby, runs, table.keys))
 
     return write_batches(_each_once(attempts), outputs, "runs", extend)
 
@@ -107,31 +131,46 @@ def stream_collection_runs(
     """Rebuild each collector's runs from the live attempt log, with the failures in each."""
     outputs = Outputs(spark, output_dir)
     replay(outputs, data, {"collection_attempts": log_order()}, runs_writer, deliveries)
-    return outputs.table("collector_runs", COLLECTOR_RUNS).read()
+    return collector_runs(outputs).compacted().drop("first_day", "last_day")
+
+
+def answer_delays(outputs: Outputs) -> KeyedTable:
+    """The table that `delay_writer` keeps."""
+    return KeyedTable(outputs, "verdict_delays", VERDICT_DELAYS, ["test_id", "attempt_id"])
 
 
 def delay_writer(attempts: DataFrame, edits: DataFrame, outputs: Outputs) -> DataStreamWriter:
     """Keep in `verdict_delays` how long each collected answer waited for a final verdict.
 
-    Spark's own outer join of two streams needs a watermark, which would drop late rows. So both
-    sides are kept in tables, and each micro-batch restates the tests that it mentions.
+    Spark's own outer join of two streams needs a watermark, which would drop late rows, and state
+    per test would put all answers of a much-repeated test in one value. So both sides lie in tables
+    sorted by test. A micro-batch reads the ranges of ids that it mentions, and writes the answers
+    that are new or have got an earlier verdict.
     """
-    times = outputs.table("verdict_times", VERDICT_TIMES)
-    delays = outputs.table("verdict_delays", VERDICT_DELAYS)
+    times, delays = outputs.table("verdict_times", VERDICT_TIMES), answer_delays(outputs)
     arrivals = stack(
         attempts.where(answered()).select("test_id", "attempt_id", "started_at"),
         edits.where(finally_judged()).select("test_id", "edited_at"),
     )
 
-    def restate(batch: DataFrame, tag: str) -> None:
-        touched = delays.partitions_of(batch)
-        stored = stack(delays.read(touched), times.read(touched)).select(*batch.columns)
-        events = stack(batch, known_rows_only(stored, batch, ["test_id"]))
-        run_together(
-            outputs.spark,
-            lambda: delays.upsert(materialize(verdict_delays(events)), ["attempt_id"], tag),
-            lambda: times.append(batch.where(F.isnotnull("edited_at")), tag),
-        )
+    def restate(batch: DataFrame, batch_id: int) -> None:
+        extent = F.collect_set(F.expr(BY_TEST_ID)), F.min("test_id"), F.max("test_id")
+        touched, lowest, highest = batch.agg(*extent).first()
+        in_range = F.col("test_id").between(lowest, highest)
+        stored = stack(delays.read(in_range, touched), times.read(touched).where(in_range))
+        stored = materialize(known_rows_only(stored, batch, ["test_id"]))
+
+        def record_delays() -> None:
+            restated = verdict_delays(stack(batch, stored.select(*batch.columns)))
+            delays.record(batch_id, new_rows_only(restated, stored, ["attempt_id", "judged_at"]))
+
+        def record_times() -> None:
+            verdicts = batch.where(F.isnotnull("edited_at"))
+            times.append(
+                new_rows_only(verdicts, stored, ["test_id", "edited_at"]), tag_of(batch_id)
+            )
+
+        run_together(outputs.spark, record_delays, record_times)
 
     return write_batches(arrivals.where(F.isnotnull("test_id")), outputs, "delays", restate)
 
@@ -143,7 +182,7 @@ def stream_verdict_delay(
     outputs = Outputs(spark, output_dir)
     logs = {"collection_attempts": log_order(), "evaluation_edits": log_order()}
     replay(outputs, data, logs, delay_writer, deliveries)
-    return outputs.table("verdict_delays", VERDICT_DELAYS).read()
+    return answer_delays(outputs).compacted()
 
 
 def _each_once(attempts: DataFrame) -> DataFrame:

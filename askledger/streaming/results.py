@@ -8,21 +8,20 @@ from pyspark.sql.streaming import DataStreamWriter
 from askledger.operators.joins import stack
 from askledger.operators.kpi import RATES, kpi_summary
 from askledger.operators.loading import admit, conform_results, label_batches
-from askledger.operators.logs import edit_fault, latest_edits, usable_edits
+from askledger.operators.logs import edit_fault, latest_edits
 from askledger.plans.loading import store
 from askledger.schemas import EDITS, JUDGEMENT_COLUMNS, LOAD_KEY, SHEET_COLUMNS, schema_of
 from askledger.sources.inputs import Data, read_optional_table
 from askledger.sources.outputs import Folder, Outputs
-from askledger.sources.tables import BY_TEST_ID, Layout
-from askledger.streaming.runtime import DELIVERIES, log_order, replay, write_batches
+from askledger.sources.tables import Layout
+from askledger.streaming.changes import KeyedTable
+from askledger.streaming.runtime import DELIVERIES, log_order, replay, tag_of, write_batches
 from askledger.workspace import run_together
 
 LIVE_KPIS = Layout(
     schema_of("batch_id", total_count=T.LongType(), **dict.fromkeys(RATES, T.DoubleType()))
 )
-CURRENT_VERDICTS = Layout(
-    schema_of("test_id", "edit_id", "edited_at", *JUDGEMENT_COLUMNS), BY_TEST_ID
-)
+CURRENT_VERDICTS = Layout(schema_of("test_id", "edit_id", "edited_at", *JUDGEMENT_COLUMNS))
 IGNORED_EDITS = Layout(schema_of(*EDITS.names, "reason"))
 
 
@@ -33,7 +32,7 @@ def load_writer(sheet_rows: DataFrame, outputs: Outputs) -> DataStreamWriter:
     """
     table = store.results_table(outputs)
 
-    def load(batch: DataFrame, tag: str) -> None:
+    def load(batch: DataFrame, batch_id: int) -> None:
         labelled = label_batches(batch)
         stored_pairs, stored_ids = store.read_loaded_keys(table, labelled)
         # Only a question's first row counts, even if that row lost its id to another test.
@@ -41,7 +40,7 @@ def load_writer(sheet_rows: DataFrame, outputs: Outputs) -> DataStreamWriter:
         admission = admit(labelled, stack(stored_pairs, conflicts.select(*LOAD_KEY)), stored_ids)
         run_together(
             outputs.spark,
-            lambda: table.append(conform_results(admission.inserted), tag),
+            lambda: table.append(conform_results(admission.inserted), tag_of(batch_id)),
             lambda: store.set_aside(outputs, admission.rejected()),
         )
 
@@ -55,7 +54,7 @@ def stream_load_results(
     outputs = Outputs(spark, output_dir)
     earlier = read_optional_table(spark, data, "test_results")
     table = store.continue_results_table(outputs, data)
-    replay(outputs, data, {"test_sheet": F.col("row_ord")}, load_writer, deliveries)
+    replay(outputs, data, {"test_sheet": F.col("row_ord")}, load_writer, deliveries, in_order=True)
     added = table.read().join(earlier, "test_id", "left_anti")
     return added.select(*SHEET_COLUMNS, "collection_status")
 
@@ -64,7 +63,11 @@ def kpi_writer(results: DataFrame, outputs: Outputs) -> DataStreamWriter:
     """Keep each batch's latest rates in `live_kpis`. The state is a few counts per batch."""
     table = outputs.table("live_kpis", LIVE_KPIS)
     rates = kpi_summary(results).select(*LIVE_KPIS.schema.names)
-    return write_batches(rates, outputs, "kpis", table.overwrite, "complete")
+
+    def restate(batch: DataFrame, batch_id: int) -> None:
+        table.overwrite(batch, tag_of(batch_id))
+
+    return write_batches(rates, outputs, "kpis", restate, "complete")
 
 
 def stream_kpi_summary(
@@ -76,18 +79,25 @@ def stream_kpi_summary(
     return outputs.table("live_kpis", LIVE_KPIS).read()
 
 
+def current_verdicts(outputs: Outputs) -> KeyedTable:
+    """The table that `verdict_writer` keeps."""
+    return KeyedTable(outputs, "current_verdicts", CURRENT_VERDICTS, ["test_id"])
+
+
 def verdict_writer(edits: DataFrame, outputs: Outputs) -> DataStreamWriter:
-    """Keep each test's latest edit in `current_verdicts`, and unusable edits in `ignored_edits`."""
-    verdicts = outputs.table("current_verdicts", CURRENT_VERDICTS)
-    ignored = outputs.table("ignored_edits", IGNORED_EDITS)
+    """Keep each test's latest edit in `current_verdicts`, and unusable edits in `ignored_edits`.
+
+    The latest edits are Spark's state, so a micro-batch reads no table and writes its own tests.
+    """
+    verdicts, ignored = current_verdicts(outputs), outputs.table("ignored_edits", IGNORED_EDITS)
+    unusable = edits.withColumn("reason", edit_fault()).dropna(subset="reason")
 
-    def merge(batch: DataFrame, tag: str) -> None:
-        if not ignored.has_write(tag):
-            ignored.append(batch.withColumn("reason", edit_fault()).dropna(subset="reason"), tag)
-        if touched := verdicts.partitions_of(usable_edits(batch)):
-            verdicts.replace_partitions(latest_edits(stack(batch, verdicts.read(touched))), tag)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        if not ignored.has_write(tag_of(batch_id)):
+            ignored.append(batch.where(F.isnotnull("reason")), tag_of(batch_id))
+        verdicts.record(batch_id, batch.where(F.isnull("reason")))
 
-    return write_batches(edits, outputs, "verdicts", merge)
+    return write_batches(stack(latest_edits(edits), unusable), outputs, "verdicts", merge, "update")
 
 
 def stream_evaluation_upsert(
@@ -96,4 +106,4 @@ def stream_evaluation_upsert(
     """Keep each test's current verdict from edits that come late, twice and out of order."""
     outputs = Outputs(spark, output_dir)
     replay(outputs, data, {"evaluation_edits": log_order()}, verdict_writer, deliveries)
-    return outputs.table("current_verdicts", CURRENT_VERDICTS).read()
+    return current_verdicts(outputs).compacted()

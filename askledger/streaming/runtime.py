@@ -1,23 +1,26 @@
 """Reading deliveries as a stream, writing each micro-batch once, and replaying whole tables."""
 
 from collections.abc import Callable, Mapping
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from askledger.errors import ValidationError
 from askledger.functions.dates import seconds_between
+from askledger.operators.joins import new_rows_only
 from askledger.session import temporary_settings
 from askledger.sources import files
 from askledger.sources.inputs import Data, read_table
 from askledger.sources.outputs import Outputs, write_parquet
-from askledger.workspace import parallelism
+from askledger.workspace import materialize, parallelism
 
 DELIVERIES = 3
 
-# Takes a micro-batch and a tag that is the same whenever that micro-batch is run again.
-Sink = Callable[[DataFrame, str], None]
+# Takes a micro-batch and its number, which is the same whenever that micro-batch is run again.
+Sink = Callable[[DataFrame, int], None]
 
 # Without a watermark state only grows, so it is kept on disk and not on the heap.
 _STATE_ON_DISK = {
@@ -28,6 +31,11 @@ _STATE_ON_DISK = {
 }
 
 
+def tag_of(batch_id: int) -> str:
+    """The tag of a micro-batch's write to a table."""
+    return f"batch-{batch_id}"
+
+
 def read_inbox(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The Parquet files that arrive anywhere below `folder`, as a stream."""
     return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
@@ -46,7 +54,7 @@ def write_batches(
     def handle(batch: DataFrame, batch_id: int) -> None:
         with files.scratch_folder(spark) as folder:
             batch.write.parquet(f"{folder}/rows")
-            sink(spark.read.schema(batch.schema).parquet(f"{folder}/rows"), f"{name}-{batch_id}")
+            sink(spark.read.schema(batch.schema).parquet(f"{folder}/rows"), batch_id)
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
     return writer.option("checkpointLocation", outputs.path(f"checkpoints/{name}"))
@@ -71,32 +79,65 @@ def replay(
     arrival: Mapping[str, Column],
     make_writer: Callable[..., DataStreamWriter],
     deliveries: int = DELIVERIES,
+    in_order: bool = False,
 ) -> None:
     """Send whole tables through a writer in several deliveries, stopping the query after each.
 
     `arrival` names the tables, each with the never-null number by which its rows arrive.
-    `make_writer` gets one stream per table, then `outputs`. Deliveries that an earlier call made
-    are not made again, so a replay that was cut short resumes.
+    `make_writer` gets one stream per table, then `outputs`.
+
+    A later call delivers exactly the rows that the inbox lacks, so it resumes after a crash and
+    takes up rows added since. It raises if a delivered row has changed or gone, or if the writer
+    needs its rows `in_order` and a new one belongs before a delivered one.
     """
     spark = outputs.spark
     tables = {name: read_table(spark, data, name) for name in arrival}
-    parts = {name: _cut(tables[name], order, deliveries) for name, order in arrival.items()}
     inboxes = {name: outputs.path(f"inbox/{name}") for name in arrival}
+    parts = [_due(tables[n], inboxes[n], arrival[n], deliveries, in_order) for n in arrival]
 
     writer = None
-    for number in range(deliveries):
-        for name, inbox in inboxes.items():
-            delivery = f"{inbox}/delivery-{number + 1}-of-{deliveries}"
-            if not files.is_complete(spark, delivery):
-                write_parquet(parts[name][number], delivery)
+    for delivery in list(zip_longest(*parts)) or [()]:
+        for inbox, rows in zip(inboxes.values(), delivery):
+            if rows is not None:
+                number = len(files.data_files(spark, inbox)) + 1
+                write_parquet(rows, f"{inbox}/delivery-{number:06}", overwrite=False)
         if writer is None:
             streams = (read_inbox(spark, inboxes[name], tables[name].schema) for name in arrival)
             writer = make_writer(*streams, outputs)
         start(spark, writer.trigger(availableNow=True)).awaitTermination()
 
 
+def _due(rows: DataFrame, inbox: str, order: Column, count: int, in_order: bool) -> list[DataFrame]:
+    """The rows that the inbox lacks, by their first column, in `count` deliveries at most."""
+    spark, key = rows.sparkSession, rows.columns[0]
+    folders = [f"{inbox}/{name}" for name in files.data_files(spark, inbox)]
+    if not folders:
+        return _cut(rows, order, count)
+
+    reader = spark.read.schema(rows.schema)
+    delivered = reader.parquet(*folders)
+    # A spreadsheet's export time is that of its file, and moves whenever rows are added.
+    content = F.xxhash64(F.to_json(F.struct(*rows.drop("exported_at").columns))).alias("content")
+    then, now = (version.select(key, content) for version in (delivered, rows))
+    if changed := new_rows_only(then, now, [key, "content"]).first():
+        raise ValidationError(f"{key} {changed[key]} has changed or gone since it reached {inbox}")
+
+    due = materialize(new_rows_only(rows, delivered, [key]))
+    earliest = due.agg(F.min(order)).first()[0]
+    if earliest is None:
+        return []
+    was_cut_short = not files.is_complete(spark, folders[-1])
+    if in_order and (finished := folders[: len(folders) - was_cut_short]):
+        if not reader.parquet(*finished).where(order > earliest).isEmpty():
+            raise ValidationError(
+                f"The new row {earliest} belongs before rows that {inbox} has had"
+            )
+    # The files of an unfinished delivery count, so the rows between theirs must come with them.
+    return _cut(due, order, 1 if was_cut_short else count)
+
+
 def _cut(rows: DataFrame, order: Column, count: int) -> list[DataFrame]:
-    """Cut rows into equal ranges of `order`. The cuts are exact, so every call finds the same."""
+    """Cut rows into `count` equal ranges of `order`, or fewer if it has fewer values."""
     first, last = (bound or 0 for bound in rows.agg(F.min(order), F.max(order)).first())
-    starts = [first + (last - first + 1) * number // count for number in range(count + 1)]
+    starts = sorted({first + (last - first + 1) * number // count for number in range(count + 1)})
     return [rows.where(order.between(start, end - 1)) for start, end in zip(starts, starts[1:])]

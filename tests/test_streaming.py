@@ -1,11 +1,15 @@
 """Where a stream is cut, and where it crashes, makes no difference to what it leaves."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from askledger import streaming
+from askledger.errors import ValidationError
 from askledger.schemas import ATTEMPTS
 from askledger.sources.inputs import read_table
 from askledger.sources.outputs import Outputs
@@ -13,27 +17,139 @@ from askledger.sources.tables import Table
 from askledger.streaming.collection import HOURLY_HEALTH, health_writer
 from askledger.streaming.results import IGNORED_EDITS
 from askledger.streaming.runtime import read_inbox, start
-from tests.awkward import START
+from tests.awkward import START, awkward_tables
 from tests.stated import STATED_JOBS
 from tests.support import assert_matches_sql, tuples, write_tables
 
+HISTORIES = ["crash", "growth", "crash and growth"]
 
-@pytest.mark.parametrize("name", streaming.__all__)
-def test_a_crash_between_a_write_and_its_commit_doubles_nothing(
-    spark, odd_tables, tmp_path, monkeypatch, name
-):
-    job, write = getattr(streaming, name), Table._write
+
+def earlier_state(name: str) -> dict[str, list[dict]]:
+    """The odd tables when the job's streams had delivered only half their rows."""
+    tables = awkward_tables(seed=1)
+    streamed = ["qa_candidates", "test_sheet", "collection_attempts", "evaluation_edits"]
+    for table in ["test_results"] if name == "stream_kpi_summary" else streamed:
+        rows = sorted(tables[table], key=lambda row: row.get("row_ord", 0))
+        tables[table] = rows[: len(rows) // 2]
+    return tables
+
+
+@pytest.fixture(scope="module")
+def resumed(request, spark, odd_tables, tmp_path_factory):
+    """Each selected job after each history, a few at a time. A crash follows a table's write."""
+    write, doomed = Table._write, set()
 
     def write_then_crash(table, rows, mode, tag):
         write(table, rows, mode, tag)
-        if any(tmp_path.glob("inbox/*/delivery-2-*")):
+        output = Path(table.path).parent
+        if output in doomed and any(output.glob("inbox/*/delivery-*2")):
             raise ConnectionError("made-up crash")
 
-    with monkeypatch.context() as patch:
+    def resume(name: str, history: str, output: Path) -> None:
+        job, session = getattr(streaming, name), spark.newSession()
+        first = (
+            write_tables(output / "in", **earlier_state(name))
+            if "growth" in history
+            else odd_tables
+        )
+        if "crash" in history:
+            doomed.add(output)
+            with pytest.raises(StreamingQueryException, match="made-up crash"):
+                job(session, first, output, deliveries=2 + ("growth" in history))
+            doomed.remove(output)
+        else:
+            job(session, first, output, deliveries=1)
+        assert_matches_sql(
+            job(session, odd_tables, output, deliveries=1), odd_tables, STATED_JOBS[job]
+        )
+
+    selected = [
+        item.callspec.params
+        for item in request.session.items
+        if "resumed" in item.fixturenames
+    ]
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=4) as pool:
         patch.setattr(Table, "_write", write_then_crash)
-        with pytest.raises(StreamingQueryException, match="made-up crash"):
-            job(spark, odd_tables, tmp_path, deliveries=2)
-    assert_matches_sql(job(spark, odd_tables, tmp_path, deliveries=2), odd_tables, STATED_JOBS[job])
+        cases = [(case["name"], case["history"]) for case in selected]
+        return {
+            case: pool.submit(resume, *case, tmp_path_factory.mktemp("stream"))
+            for case in cases
+        }
+
+
+@pytest.mark.parametrize("history", HISTORIES)
+@pytest.mark.parametrize("name", streaming.__all__)
+def test_a_resumed_stream_equals_one_run_over_the_final_input(resumed, name, history):
+    resumed[name, history].result()
+
+
+@pytest.mark.parametrize(
+    "later, complaint",
+    [
+        ([(2, "one"), (4, "reworded")], "row_ord 4 has changed"),
+        ([(4, "two")], "row_ord 2 has changed or gone"),
+        ([(2, "one"), (3, "squeezed in"), (4, "two")], "row 3 belongs before"),
+    ],
+)
+def test_a_change_to_what_was_delivered_is_refused(spark, tmp_path, later, complaint):
+    def tables(folder, rows):
+        return write_tables(
+            folder, qa_candidates=[{"row_ord": n, "question_raw": q} for n, q in rows]
+        )
+
+    delivered = read_table(
+        spark, tables(tmp_path / "then", [(2, "one"), (4, "two")]), "qa_candidates"
+    )
+    delivered.write.parquet(f"{tmp_path}/inbox/qa_candidates/delivery-000001")
+    with pytest.raises(ValidationError, match=complaint):
+        streaming.stream_screen_candidates(spark, tables(tmp_path / "now", later), tmp_path)
+
+
+def test_a_half_written_delivery_is_completed(spark, odd_tables, tmp_path):
+    job = streaming.stream_screen_candidates
+    delivery = tmp_path / "inbox/qa_candidates/delivery-000001"
+    read_table(
+        spark, odd_tables, "qa_candidates"
+    ).where("row_ord % 2 = 0").write.parquet(str(delivery))
+    (delivery / "_SUCCESS").unlink()
+    assert_matches_sql(job(spark, odd_tables, tmp_path), odd_tables, STATED_JOBS[job])
+
+
+@pytest.mark.parametrize(
+    "name, table",
+    [
+        ("stream_evaluation_upsert", "current_verdicts"),
+        ("stream_collection_runs", "collector_runs"),
+        ("stream_verdict_delay", "verdict_delays"),
+        ("stream_screen_candidates", "screened_candidates"),
+    ],
+)
+def test_a_small_late_delivery_writes_few_rows_into_a_large_table(spark, tmp_path, name, table):
+    def event(number: int, hour: int, minutes_early: int = 0) -> dict:
+        time = START + timedelta(hours=hour, minutes=-minutes_early)
+        return {
+            **dict.fromkeys(("attempt_id", "edit_id"), number),
+            **dict.fromkeys(("test_id", "question_raw"), f"T{hour:05}"),
+            **dict.fromkeys(("started_at", "edited_at"), time),
+            "logged_at": START + timedelta(hours=number),
+            "collector_id": 1,
+            "collection_status": "SUCCESS",
+            "chatbot_result": "ANSWERED",
+            "evaluation": "PASS",
+        }
+
+    def rows_written(events: list[dict]) -> int:
+        logs = dict.fromkeys(("collection_attempts", "evaluation_edits", "qa_candidates"), events)
+        getattr(streaming, name)(
+            spark, write_tables(tmp_path / "in", **logs), tmp_path, deliveries=1
+        )
+        return sum(
+            pq.read_metadata(part).num_rows for part in (tmp_path / table).rglob("*.parquet")
+        )
+
+    events = [event(number, number) for number in range(3000)]
+    large = rows_written(events)
+    assert large >= 3000 and 0 < rows_written([*events, event(3000, 17, 5)]) - large <= 2
 
 
 def test_a_running_writer_picks_up_new_files(spark, odd_tables, tmp_path):
