@@ -29,6 +29,12 @@ def batch_label(time: Column | str) -> Column:
     return F.concat(F.lit("B"), F.lpad(year_and_month, 6, "0"))
 
 
+def batch_month(label: Column | str) -> Column:
+    """The start of the month that a label such as B202607 names; null for any other text."""
+    digits = F.regexp_extract(label, r"\AB(\d{6})\z", 1)
+    return parse_batch_date(F.concat(digits, F.lit("01")))
+
+
 def month_of(time: Column | str) -> Column:
     """A time's calendar month, such as 2026-07."""
     return F.date_format(F.to_date(time), "yyyy-MM")

@@ -13,7 +13,9 @@ _ERROR_CODE = r"(?<![A-Za-z0-9])[A-Za-z]{3}-[0-9]{3}(?![A-Za-z0-9])"
 
 # The commonest Korean particles, which attach to the end of a noun.
 KOREAN_PARTICLES = ("에서는", "에서", "으로", "의", "은", "는", "을", "를")
-_PARTICLE = rf"(?<=[가-힣]{{2}})(?:{'|'.join(KOREAN_PARTICLES)})(?![{WORD}])"
+# The commonest endings that make a verb of a noun.
+KOREAN_VERB_ENDINGS = ("하나요", "하세요", "하려면", "하면", "할")
+_ENDING = rf"(?<=[가-힣]{{2}})(?:{'|'.join(KOREAN_PARTICLES + KOREAN_VERB_ENDINGS)})(?![{WORD}])"
 
 
 def _lowercase(text: Column | str) -> Column:
@@ -31,15 +33,23 @@ def normalize_soft(text: Column | str) -> Column:
     return F.trim(F.regexp_replace(_lowercase(text), f"[^{WORD}]+", " "))
 
 
+def _distinct_words(text: Column | str) -> Column:
+    return F.array_distinct(F.regexp_extract_all(_lowercase(text), F.lit(f"[{WORD}]+"), 0))
+
+
 def token_set(text: Column | str) -> Column:
     """The distinct lowercase words of a text, sorted by code point. Null has none."""
-    words = F.regexp_extract_all(_lowercase(text), F.lit(f"[{WORD}]+"), 0)
-    return F.sort_array(F.array_distinct(words))
+    return F.sort_array(_distinct_words(text))
+
+
+def stem_list(text: Column | str) -> Column:
+    """The distinct lowercase words as they first occur, and Korean nouns without their endings."""
+    return _distinct_words(F.regexp_replace(text, _ENDING, ""))
 
 
 def stem_set(text: Column | str) -> Column:
-    """Like `token_set`, but a Korean noun is the same word with and without its particle."""
-    return token_set(F.regexp_replace(text, _PARTICLE, ""))
+    """The `stem_list`, sorted by code point."""
+    return F.sort_array(stem_list(text))
 
 
 def clean_text(text: Column | str, fill: str | None = None) -> Column:

@@ -7,9 +7,11 @@ from askledger.plans.collection.monitoring import (
     true_collection_rate,
 )
 from askledger.plans.collection.recording import record_collected_answers, skip_collected
+from askledger.plans.collection.retests import plan_retests
 
 __all__ = [
     "failed_collections",
+    "plan_retests",
     "plan_to_verdict_funnel",
     "record_collected_answers",
     "response_time_quantiles",

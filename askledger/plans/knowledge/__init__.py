@@ -1,6 +1,11 @@
 """What the bot does not know, and where an answer may already exist."""
 
-from askledger.plans.knowledge.error_codes import error_code_evidence, error_code_quality
+from askledger.plans.knowledge.drafts import draft_candidates_from_failures
+from askledger.plans.knowledge.error_codes import (
+    error_code_documentation,
+    error_code_evidence,
+    error_code_quality,
+)
 from askledger.plans.knowledge.gaps import (
     corpus_test_coverage,
     gaps_met_by_candidates,
@@ -15,6 +20,8 @@ from askledger.plans.knowledge.triage import (
 
 __all__ = [
     "corpus_test_coverage",
+    "draft_candidates_from_failures",
+    "error_code_documentation",
     "error_code_evidence",
     "error_code_quality",
     "gap_question_clusters",

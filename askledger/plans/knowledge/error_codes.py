@@ -1,4 +1,4 @@
-"""How well the bot handles each error code, and what the corpus already says about it."""
+"""How well the bot handles each error code, and what is already written about it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,9 +37,7 @@ def error_code_evidence(
     without any passage keeps one row, since it needs a source from outside the corpus.
     """
     results, corpus = read_table(spark, data, "test_results"), read_corpus(spark, data)
-    weak = materialize(
-        _code_quality(results).where(F.least("db_coverage_rate", "answer_accuracy") < target_rate)
-    )
+    weak = _weak_codes(results, target_rate)
     cited = corpus.where(~is_blank("answer")).select(
         F.explode(error_codes(F.concat_ws(" ", "question", "answer"))).alias("error_code"),
         corpus_entry().alias("entry"),
@@ -65,6 +63,52 @@ def error_code_evidence(
     )
 
 
+def error_code_documentation(
+    spark: SparkSession, data: Data, target_rate: int = 80, per_code: int = 3
+) -> DataFrame:
+    """Find the passages of the official documentation that explain each poorly served error code.
+
+    Only the latest revision of a page counts, and a passage that several pages repeat counts once.
+    A passage that has the code in its heading ranks first. Then come those that cite the fewest
+    codes, since a mere list explains none. A code that is not documented keeps one row.
+    """
+    weak = _weak_codes(read_table(spark, data, "test_results"), target_rate)
+    passages = read_table(spark, data, "doc_passages")
+    latest = passages.groupBy("page_id").agg(F.max("revision").alias("revision"))
+    codes = error_codes(F.concat_ws(" ", "heading", "body"))
+    citing = passages.where(~is_blank("body")).withColumn("codes", codes).where(F.size("codes") > 0)
+    current = known_rows_only(citing, latest, latest.columns)
+    distinct = materialize(keep_first(current, ["heading", "body"], ["passage_id"]))
+
+    citations = distinct.withColumn("error_code", F.explode("codes")).select(
+        "passage_id",
+        "error_code",
+        F.array_contains(
+            error_codes("heading"), F.col("error_code")
+        ).eqNullSafe(True).alias("in_heading"),
+        F.size("codes").alias("codes_cited"),
+    )
+    order = [F.desc("in_heading"), "codes_cited", "passage_id"]
+    best = top_k(
+        citations, ["error_code"], order, per_code, "evidence_rank"
+    ).join(distinct, "passage_id")
+    return weak.join(best, "error_code", "left").select(
+        *weak.columns,
+        "evidence_rank",
+        "passage_id",
+        "page_id",
+        "heading",
+        "body",
+        "in_heading",
+        "codes_cited",
+    )
+
+
+def _weak_codes(results: DataFrame, target_rate: int) -> DataFrame:
+    lowest_rate = F.least("db_coverage_rate", "answer_accuracy")
+    return materialize(_code_quality(results).where(lowest_rate < target_rate))
+
+
 def _per_code(rows: DataFrame) -> DataFrame:
     return rows.withColumn("error_code", F.explode(error_codes("question")))
 

@@ -1,84 +1,174 @@
 """The themes of unanswered questions, to plan which knowledge to write next.
 
-Questions are short and mostly phrasing, so a topic model would group them by how they ask. What
-they ask about shows elsewhere: a word of phrasing occurs evenly in all categories, whereas a
-*subject word* gathers in one.
+Words that keep occurring together form a group, and a question belongs to the most telling group
+among its words. Questions are short and mostly phrasing, so a group is suspect if its words only
+come inside a fixed formula or are in nearly every question. Categories are not needed. Where there
+are any, a group that gathers in one of them is preferred to one that is spread over all.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askledger.functions.text import stem_set
+from askledger.functions.text import stem_list
 from askledger.operators.dedup import keep_first, top_k
-from askledger.operators.joins import lookup
+from askledger.operators.graph import connected_components
+from askledger.operators.joins import flag_present, known_rows_only, lookup
 from askledger.plans.knowledge.triage import unanswered_questions
 from askledger.sources.inputs import Data, read_table
-from askledger.workspace import materialize
+from askledger.workspace import materialize, parallelism
 
-MIN_QUESTIONS_PER_SUBJECT = 3
+MIN_QUESTIONS_PER_WORD = 3
 RELATED_TERMS = 5
 
 # How far a word's share in one category must lie from that category's share of all questions (0)
 # towards occurring nowhere else (1).
 MIN_CONCENTRATION = 0.5
 
+# A word is tied to this many partners at most: those most correlated with it, within its reach.
+PARTNERS_PER_WORD = 2
+MIN_CORRELATION = 0.2
+REACH_IN_WORDS = 8
 
-def gap_topics(spark: SparkSession, data: Data) -> DataFrame:
-    """Group the unanswered questions by subject word, the most often missed subject first.
+# A word is part of a formula if it correlates this much with a function word.
+FORMULA_CORRELATION = 0.8
+NEARLY_EVERYWHERE = 0.8
 
-    A question joins whichever of its subject words covers the most unanswered questions. Each
-    topic is described by its category, related terms and most-tested question. Questions without
-    any subject word share a row whose topic is null, so the counts cover them all.
+# English and Korean words that name no subject.
+FUNCTION_WORDS = """
+    a about an and any are as at be but by can could did do does for from has have how i if in is it
+    me my no not of on or our please s should t that the there this to was we what when where which
+    who why will with won would you your
+    그 때 무엇 뭐 수 어디 어디서 어떻게 언제 왜 이 있나요 좀 중 하나요
+""".split()
+
+
+def gap_topics(spark: SparkSession, data: Data, min_share: float = 0.02) -> DataFrame:
+    """Group the unanswered questions into themes, the most often missed theme first.
+
+    A theme is named after its commonest word, and described by its category, related terms and
+    most-tested question. Groups with less than `min_share` of the questions are too fine to plan
+    from, so those that gather in the same category are one theme. Questions without any subject
+    word share a row whose topic is null, so the counts cover them all.
     """
     results = read_table(spark, data, "test_results")
     gaps = materialize(unanswered_questions(results))
-    stems = gaps.select("first_test_id", F.explode(stem_set("question")).alias("stem"))
-    mentions = materialize(lookup(stems, subject_words(results), ["stem"], "inner"))
-
-    reach = mentions.groupBy("stem").agg(F.count("*").alias("reach"))
-    topics = materialize(
-        keep_first(
-            lookup(mentions, reach, ["stem"]), ["first_test_id"], [-F.col("reach"), "stem"]
-        ).select("first_test_id", F.col("stem").alias("topic"), "category")
+    stems = gaps.select("first_test_id", F.explode(stem_list("question")).alias("stem"))
+    mentions = materialize(lookup(stems, word_groups(results), ["stem"], "inner"))
+
+    reach = mentions.groupBy("group").agg(F.count_distinct("first_test_id").alias("reach"))
+    most_telling = [F.isnull("category"), "is_suspect", -F.col("reach"), "stem"]
+    chosen = keep_first(lookup(mentions, reach, ["group"]), ["first_test_id"], most_telling)
+    chosen = materialize(chosen.select("first_test_id", "group", "category"))
+    stands_alone = (F.col("count") >= min_share * gaps.count()) | F.isnull("category")
+    themed = lookup(chosen, chosen.groupBy("group").count(), ["group"]).select(
+        "first_test_id", "group", "category", F.when(stands_alone, F.col("group")).alias("theme")
     )
+
+    theme = ["theme", "category"]
     sizes = (
-        gaps.join(topics, "first_test_id", "left")
-        .groupBy("topic", "category")
+        gaps.join(themed, "first_test_id", "left")
+        .groupBy(theme)
         .agg(
             F.count("*").alias("question_count"),
             F.sum("test_count").alias("test_count"),
             F.min_by("question", F.struct(-F.col("test_count"), "question")).alias("top_question"),
         )
     )
-    described = sizes.join(_related_terms(mentions, topics), "topic", "left")
-    return described.orderBy(F.isnull("topic"), F.desc("test_count"), "topic")
+    terms = themed.join(mentions.drop("category"), ["first_test_id", "group"])
+    described = lookup(sizes, _descriptions(terms, theme), theme)
+    ordered = described.orderBy(F.isnull("topic"), F.desc("test_count"), "topic")
+    return ordered.select("topic", *sizes.drop("theme").columns, "related_terms")
+
 
+def word_groups(results: DataFrame) -> DataFrame:
+    """The `group`, home `category` and `is_suspect` of each `stem` of the tested questions."""
+    questions = results.groupBy("question").agg(F.min("category").alias("category"))
+    questions = questions.repartition(parallelism(results.sparkSession), F.xxhash64("question"))
+    questions = materialize(questions.select("category", stem_list("question").alias("stems")))
+    total = max(questions.count(), 1)
+    words = materialize(_words(questions))
+    ties = materialize(_correlations(questions, words, total))
 
-def subject_words(results: DataFrame) -> DataFrame:
-    """Each `stem` that gathers in one `category`, over the distinct categorized questions."""
-    questions = materialize(
-        results.where(F.isnotnull("category")).select("category", "question").distinct()
+    is_function_word = F.col("partner").isin(FUNCTION_WORDS)
+    in_formulas = ties.where(is_function_word & (F.col("correlation") >= FORMULA_CORRELATION))
+    words = flag_present(
+        words.where(~F.col("stem").isin(FUNCTION_WORDS)), in_formulas, ["stem"], "in_formula"
     )
-    shares = questions.groupBy("category").agg(
-        (F.count("*") / max(questions.count(), 1)).alias("usual_share")
+    is_everywhere = F.col("holders") / total > NEARLY_EVERYWHERE
+    kinds = materialize(
+        words.select("stem", "category", (F.col("in_formula") | is_everywhere).alias("is_suspect"))
+    )
+
+    partners = kinds.withColumnRenamed("stem", "partner")
+    of_a_kind = known_rows_only(lookup(ties, kinds, ["stem"], "inner"), partners, partners.columns)
+    closest = top_k(
+        of_a_kind, ["stem"], [F.desc("correlation"), "partner"], PARTNERS_PER_WORD, "rank"
+    )
+    groups = connected_components(closest.select("stem", "partner").toDF("a", "b"))
+    grouped = lookup(kinds, groups.toDF("stem", "group"), ["stem"])
+    return grouped.withColumn("group", F.coalesce("group", "stem"))
+
+
+def _words(questions: DataFrame) -> DataFrame:
+    """Each `stem` with enough `holders`, and the `category` in which it gathers, if any."""
+    categorized = questions.where(F.isnotnull("category"))
+    shares = categorized.groupBy("category").agg(
+        (F.count("*") / max(categorized.count(), 1)).alias("usual_share")
     )
+    if_categorized = F.when(F.isnotnull("category"), F.col("count"))
     homes = (
-        questions.select("category", F.explode(stem_set("question")).alias("stem"))
+        questions.select("category", F.explode("stems").alias("stem"))
         .groupBy("stem", "category")
         .count()
         .groupBy("stem")
-        .agg(F.max(F.struct("count", "category")).alias("home"), F.sum("count").alias("total"))
-        .select("stem", "home.*", "total")
-        .where(F.col("count") >= MIN_QUESTIONS_PER_SUBJECT)
+        .agg(
+            F.sum("count").alias("holders"),
+            F.sum(if_categorized).alias("categorized"),
+            F.max(F.struct(if_categorized.alias("at_home"), "category")).alias("home"),
+        )
+        .select("*", "home.*")
+        .where((F.col("holders") >= MIN_QUESTIONS_PER_WORD) & F.col("stem").rlike(r"\p{L}"))
+    )
+    excess = F.col("at_home") / F.col("categorized") - F.col("usual_share")
+    gathers = (excess > MIN_CONCENTRATION * (1 - F.col("usual_share"))) & (
+        F.col("at_home") >= MIN_QUESTIONS_PER_WORD
+    )
+    home = F.when(gathers, F.col("category")).alias("category")
+    return lookup(homes, shares, ["category"]).select("stem", "holders", home)
+
+
+def _correlations(questions: DataFrame, words: DataFrame, total: int) -> DataFrame:
+    """The phi coefficient of each `stem` and `partner` that are tied at all."""
+    place = F.col("place")
+    first = F.greatest(place - REACH_IN_WORDS, F.lit(0))
+    pairs = (
+        questions.select("stems", F.posexplode("stems").alias("place", "stem"))
+        .select(
+            "stem",
+            F.explode(
+                F.slice("stems", first + 1, place - first + REACH_IN_WORDS + 1)
+            ).alias("partner"),
+        )
+        .where("stem != partner")
+        .groupBy("stem", "partner")
+        .count()
+        .where(F.col("count") >= MIN_QUESTIONS_PER_WORD)
+    )
+    shares = words.select("stem", F.col("holders") / total)
+    for side in "stem", "partner":
+        pairs = lookup(pairs, shares.toDF(side, f"{side}_share"), [side], "inner")
+    a, b = F.col("stem_share"), F.col("partner_share")
+    correlation = F.try_divide(F.col("count") / total - a * b, F.sqrt(a * (1 - a) * b * (1 - b)))
+    return pairs.where(correlation >= MIN_CORRELATION).select(
+        "stem", "partner", correlation.alias("correlation")
     )
-    excess = F.col("count") / F.col("total") - F.col("usual_share")
-    concentrated = excess > MIN_CONCENTRATION * (1 - F.col("usual_share"))
-    return lookup(homes, shares, ["category"]).where(concentrated).select("stem", "category")
 
 
-def _related_terms(mentions: DataFrame, topics: DataFrame) -> DataFrame:
-    together = mentions.drop("category").join(topics, "first_test_id").where("stem != topic")
-    counts = together.groupBy("topic", "stem").count()
-    ranked = top_k(counts, ["topic"], [F.desc("count"), "stem"], RELATED_TERMS, "rank")
+def _descriptions(terms: DataFrame, theme: list[str]) -> DataFrame:
+    counts = terms.groupBy(*theme, "stem").count()
+    ranked = top_k(counts, theme, [F.desc("count"), "stem"], RELATED_TERMS + 1, "rank")
     in_order = F.sort_array(F.collect_list(F.struct("rank", "stem")))["stem"]
-    return ranked.groupBy("topic").agg(F.array_join(in_order, ", ").alias("related_terms"))
+    related = F.array_join(F.slice(in_order, 2, RELATED_TERMS), ", ")
+    return ranked.groupBy(theme).agg(
+        in_order[0].alias("topic"), F.nullif(related, F.lit("")).alias("related_terms")
+    )

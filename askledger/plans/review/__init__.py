@@ -8,13 +8,14 @@ from askledger.plans.review.nominations import (
     review_sheet,
     similar_earlier_candidates,
 )
-from askledger.plans.review.paraphrases import semantic_duplicate_search
+from askledger.plans.review.paraphrases import paraphrase_strength_sweep, semantic_duplicate_search
 
 __all__ = [
     "corpus_duplicate_clusters",
     "fuzzy_threshold_sweep",
     "match_fuzzy_approx",
     "open_reviews",
+    "paraphrase_strength_sweep",
     "review_sheet",
     "semantic_duplicate_search",
     "similar_earlier_candidates",

@@ -3,72 +3,113 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askledger.domain import REVIEW_THRESHOLD
+from askledger.domain import DUPLICATE, KEEP, REVIEW_THRESHOLD
+from askledger.functions.labels import first_label, is_one_of
 from askledger.functions.rates import safe_percent
 from askledger.functions.similarity import shown_score, similarity
-from askledger.functions.text import normalize_strict, stem_set
-from askledger.operators.corpus import corpus_entry, unknown_candidates
-from askledger.operators.dedup import keep_first
-from askledger.operators.joins import lookup, stack
-from askledger.operators.retrieval import top_entries
+from askledger.functions.text import is_blank
+from askledger.operators.corpus import corpus_entry, source_label, unknown_candidates
+from askledger.operators.joins import lookup
 from askledger.operators.similarity.matching import with_matched_question
+from askledger.operators.subjects import best_by_subject
 from askledger.sources.inputs import Data, read_corpus, read_table
 from askledger.workspace import materialize
 
-# An answer that more corpus rows than this have is a stock reply, and says nothing about meaning.
-MAX_ROWS_PER_ANSWER = 3
+MIN_STRENGTH = 55
+SWEPT_STRENGTHS = (45, 55, 65, 75, 85)
 
 
-def semantic_duplicate_search(spark: SparkSession, data: Data, min_strength: int = 55) -> DataFrame:
+def semantic_duplicate_search(
+    spark: SparkSession, data: Data, min_strength: int = MIN_STRENGTH
+) -> DataFrame:
     """Nominate proposals that mean a known question, though its wording scores too low to show it.
 
-    The `evidence` is same_answer if the two have the same specific answer. It is same_subject if
-    the proposal holds at least `min_strength` percent of the known question's word stems, weighed
-    by rarity: rare words carry a question's subject, and common ones its phrasing.
+    `strength`, up to 100, is how much of their subjects the two have in common. The `evidence` is
+    same_answer if an equal answer adds to that; it is never enough alone.
     """
-    corpus = read_corpus(spark, data)
-    proposals = materialize(unknown_candidates(read_table(spark, data, "qa_candidates"), corpus))
-    leads = stack(_same_answer(proposals, corpus), _same_subject(proposals, corpus))
-    strong = leads.where(F.col("strength") >= min_strength)
-    best = keep_first(strong, ["row_ord"], [-F.col("strength"), "entry", "evidence"])
-
-    pairs = with_matched_question(best.join(proposals, "row_ord").select("*", "entry.*"), corpus)
-    scored = pairs.withColumn("score", similarity("question_raw", "matched_question"))
-    return scored.where(F.col("score") < REVIEW_THRESHOLD).select(
+    pairs = _closest_pairs(spark, data, min_strength)
+    return pairs.where(F.col("score") < REVIEW_THRESHOLD).select(
         "row_ord",
         "qa_id",
         F.col("question_raw").alias("new_question"),
         "matched_question",
         "source_db",
         "corpus_row_ord",
-        "evidence",
-        "strength",
+        first_label(same_answer=F.col("same_answer"), otherwise="same_subject").alias("evidence"),
+        shown_score("strength").alias("strength"),
         shown_score("score").alias("wording_similarity"),
     )
 
 
-def _same_answer(proposals: DataFrame, corpus: DataFrame) -> DataFrame:
-    specific = (
-        corpus.groupBy(normalize_strict("answer").alias("answer"))
-        .agg(F.min(corpus_entry()).alias("entry"), F.count("*").alias("rows"))
-        .where((F.col("answer") != "") & (F.col("rows") <= MAX_ROWS_PER_ANSWER))
+def paraphrase_strength_sweep(spark: SparkSession, data: Data) -> DataFrame:
+    """Hold the paraphrase search against pairs that people compared, to choose its `min_strength`.
+
+    Only pairs count whose verdicts agree and whose wording is too unlike for the review sheet.
+    """
+    pairs = read_table(spark, data, "paraphrase_pairs").where(
+        is_one_of("review_result", DUPLICATE, KEEP)
     )
-    versions = F.array_distinct(F.array(*map(normalize_strict, ("answer_raw", "answer_clean"))))
-    answers = proposals.select("row_ord", F.explode(versions).alias("answer"))
-    return lookup(answers, specific, ["answer"], "inner").select(
-        "row_ord", "entry", F.lit("same_answer").alias("evidence"), F.lit(100.0).alias("strength")
+    partners = (
+        F.struct(
+            F.lit(source_label(int(name.split("_")[1]))).alias("source_db"),
+            F.col(name).alias("corpus_row_ord"),
+        )
+        for name in pairs.columns
+        if name.startswith("corpus_")
     )
+    pair, is_duplicate = [
+        "row_ord",
+        "source_db",
+        "corpus_row_ord",
+    ], F.col("review_result") == DUPLICATE
+    verdicts = (
+        pairs.select(
+            F.col("candidate_row_ord").alias("row_ord"),
+            F.inline(F.array(*partners)),
+            "review_result",
+        )
+        .groupBy(pair)
+        .agg(F.bool_and(is_duplicate).alias("same"), F.bool_or(is_duplicate).alias("ever"))
+        .where("same = ever")
+    )
+    compared = _scored(verdicts, read_table(spark, data, "qa_candidates"), read_corpus(spark, data))
+    compared = compared.where(F.isnotnull("matched_question") & (F.col("score") < REVIEW_THRESHOLD))
+    found = _closest_pairs(spark, data, min(SWEPT_STRENGTHS)).select(*pair, "strength")
 
-
-def _same_subject(proposals: DataFrame, corpus: DataFrame) -> DataFrame:
-    nearest = top_entries(
-        proposals.select(F.col("row_ord").alias("query"), stem_set("question_raw").alias("tokens")),
-        corpus.select(corpus_entry().alias("entry"), stem_set("question").alias("tokens")),
-        k=1,
+    same, nominated = F.col("same"), F.col("strength") >= F.col("min_strength")
+    caught = F.count_if(same & nominated)
+    return (
+        lookup(compared, found, pair)
+        .withColumn("min_strength", F.explode(F.lit(list(SWEPT_STRENGTHS))))
+        .groupBy("min_strength")
+        .agg(
+            F.count_if(same).alias("duplicate_pairs"),
+            F.count_if(nominated).alias("nominated_pairs"),
+            safe_percent(caught, F.count_if(same)).alias("recall"),
+            safe_percent(caught, F.count_if(nominated)).alias("precision"),
+        )
+        .orderBy("min_strength")
     )
-    return nearest.select(
-        F.col("query").alias("row_ord"),
-        "entry",
-        F.lit("same_subject").alias("evidence"),
-        safe_percent(F.col("shared_weight"), F.col("entry_weight")).alias("strength"),
+
+
+def _closest_pairs(spark: SparkSession, data: Data, min_strength: int) -> DataFrame:
+    corpus = read_corpus(spark, data)
+    answer = F.when(is_blank("answer_clean"), F.col("answer_raw")).otherwise(F.col("answer_clean"))
+    proposals = read_table(spark, data, "qa_candidates")
+    proposals = proposals.select("row_ord", "qa_id", "question_raw", answer.alias("answer"))
+    proposals = materialize(unknown_candidates(proposals, corpus))
+    best = best_by_subject(
+        proposals.select(
+            F.col("row_ord").alias("query"), F.col("question_raw").alias("question"), "answer"
+        ),
+        corpus.select(corpus_entry().alias("entry"), "question", "answer"),
+        min_strength / 100,
     )
+    strength = (100 * F.col("closeness")).alias("strength")
+    pairs = best.select(F.col("query").alias("row_ord"), "entry.*", "same_answer", strength)
+    return _scored(pairs, proposals, corpus)
+
+
+def _scored(pairs: DataFrame, proposals: DataFrame, corpus: DataFrame) -> DataFrame:
+    worded = with_matched_question(pairs.join(proposals, "row_ord"), corpus)
+    return worded.withColumn("score", similarity("question_raw", "matched_question"))

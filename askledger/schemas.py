@@ -4,8 +4,11 @@ from pyspark.sql import types as T
 
 _TYPES = {
     "attempt_id": T.LongType(),
+    "candidate_row_ord": T.LongType(),
     "collector_id": T.LongType(),
     "content": T.BinaryType(),
+    "corpus_2024_row_ord": T.LongType(),
+    "corpus_2025_row_ord": T.LongType(),
     "duration_ms": T.IntegerType(),
     "edit_id": T.LongType(),
     "edited_at": T.TimestampNTZType(),
@@ -13,6 +16,10 @@ _TYPES = {
     "exported_at": T.TimestampNTZType(),
     "file_id": T.LongType(),
     "logged_at": T.TimestampNTZType(),
+    "page_id": T.LongType(),
+    "pair_id": T.LongType(),
+    "passage_id": T.LongType(),
+    "revision": T.IntegerType(),
     "row_ord": T.LongType(),
     "started_at": T.TimestampNTZType(),
     "tested_at": T.TimestampNTZType(),
@@ -92,6 +99,10 @@ ATTEMPTS = schema_of(
 EDITS = schema_of("edit_id", "test_id", "edited_at", "logged_at", *JUDGEMENT_COLUMNS)
 UPLOADS = schema_of("file_id", "file_name", "uploaded_at", "content")
 ROUTES = schema_of("failure_type", "follow_up")
+PARAPHRASE_PAIRS = schema_of(
+    "pair_id", "candidate_row_ord", "corpus_2024_row_ord", "corpus_2025_row_ord", "review_result"
+)
+PASSAGES = schema_of("passage_id", "page_id", "revision", "heading", "body")
 
 TABLES = {
     "qa_candidates": CANDIDATES,
@@ -105,4 +116,6 @@ TABLES = {
     "evaluation_edits": EDITS,
     "upload_files": UPLOADS,
     "failure_routes": ROUTES,
+    "paraphrase_pairs": PARAPHRASE_PAIRS,
+    "doc_passages": PASSAGES,
 }

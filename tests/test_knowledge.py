@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from askledger.plans import knowledge, review
 from tests.support import run_sql, tuples, write_tables
 
@@ -30,6 +32,53 @@ def test_topics_follow_subjects_and_not_phrasing(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("category", ["General", None])
+def test_topics_are_found_without_help_from_categories(spark, tmp_path, category):
+    rng = random.Random(1)
+    phrasings = ["How do I change the {}", "Why can't I see my {}", "Where is the {}"]
+    themes = [
+        {"invoice", "refund", "receipt", "tax"},
+        {"font", "italic", "serif", "bold"},
+        {"login"},
+    ]
+    subjects = (" ".join(rng.sample(sorted(words), min(len(words), 3))) for words in themes * 30)
+    tests = [
+        {"category": category, "question": f"{rng.choice(phrasings).format(subject)}, case {n}"}
+        for n, subject in enumerate(subjects)
+    ]
+    topics = knowledge.gap_topics(
+        spark, write_tables(tmp_path, test_results=stored(tests))
+    ).collect()
+    found = [{row.topic, *(row.related_terms or row.topic).split(", ")} for row in topics]
+    assert sorted(map(sorted, found)) == sorted(map(sorted, themes))
+    assert [row.question_count for row in topics] == [30, 30, 30]
+
+
+def test_documentation_is_current_and_explanations_come_before_lists(spark, tmp_path):
+    passages = [
+        (1, 1, "BLD-005", "Withdrawn advice."),
+        (1, 3, "All codes", "BLD-004, BLD-005 and BLD-006."),
+        (2, 1, None, "This may also cause bld-005."),
+        (3, 1, "BLD-005: fonts", "Embed them. See PIC-001."),
+        (4, 1, "BLD-005: fonts", "Embed them. See PIC-001."),
+        (5, 1, "BLD-005", " "),
+        (6, 1, "XBLD-005", "Not that code."),
+    ]
+    names = "passage_id", "page_id", "revision", "heading", "body"
+    data = write_tables(
+        tmp_path,
+        doc_passages=[dict(zip(names, (n, *passage))) for n, passage in enumerate(passages)],
+        test_results=stored([{"question": "BLD-005 or LNK-009?"}]),
+    )
+    found = knowledge.error_code_documentation(spark, data, per_code=9)
+    assert sorted(tuples(found, "error_code", "evidence_rank", "passage_id")) == [
+        ("BLD-005", 1, 3),
+        ("BLD-005", 2, 2),
+        ("BLD-005", 3, 1),
+        ("LNK-009", None, None),
+    ]
+
+
 def test_topics_account_for_every_unanswered_test(spark, medium_tables):
     topics = dict(tuples(knowledge.gap_topics(spark, medium_tables), "topic", "test_count"))
     statement = """SELECT count(*) FROM test_results
