@@ -72,8 +72,8 @@ class Contexts:
     """The contexts of all recurring anchors.
 
     `texts` has the `digest`, `text_id` and smallest document id `first_id` of each distinct text.
-    `places` has one row for each context. `variants` has one row for each distinct context, with its
-    `content`, its number of `copies` and its first place, by `first_id` and then `start`.
+    `places` has one row for each context. `variants` has one row for each distinct context, with
+    its `content`, its number of `copies` and its first place, by `first_id` and then `start`.
     """
 
     texts: DataFrame
@@ -108,7 +108,7 @@ class Contexts:
 def gather_contexts(
     docs: DataFrame, anchoring: Anchoring, scratch: str, bucket_limit: int = BUCKET_LIMIT
 ) -> Contexts:
-    """The contexts of `docs`, in tables in `scratch` and at most `bucket_limit` variants a bucket."""
+    """The contexts of `docs`, kept in `scratch`, with at most `bucket_limit` variants a bucket."""
     with scratch_folder(docs.sparkSession) as bulky:
         copies = docs.select(text_digest(), whole_text().alias("text"), _rank().alias("first_id"))
         texts = copies.groupBy("digest").agg(
@@ -125,7 +125,9 @@ def gather_contexts(
         sizes = distinct.groupBy("bucket").count()
         crowded = stage(sizes.where(F.col("count") > bucket_limit), scratch)
         if reach == 1 or crowded.isEmpty():
-            return Contexts(texts, stack(*places, contexts).drop("content"), stack(*variants, distinct))
+            return Contexts(
+                texts, stack(*places, contexts).drop("content"), stack(*variants, distinct)
+            )
         places.append(new_rows_only(contexts, crowded, ["bucket"]))
         variants.append(new_rows_only(distinct, crowded, ["bucket"]))
         reach = math.ceil(reach / _SPLIT_FACTOR)
@@ -140,11 +142,13 @@ def spans_by_text(spans: DataFrame, contexts: Contexts) -> DataFrame:
 
 
 def remove_spans(docs: DataFrame, cuts: DataFrame, anchoring: Anchoring) -> DataFrame:
-    """`doc_id`, `n_units`, `n_removed`, the maximal removed `spans` and the bytes `kept` of each row.
+    """`doc_id`, `n_units`, `n_removed`, the maximal removed `spans` and the bytes `kept`.
 
     A later copy of a text loses everything, if it is as long as a window.
     """
-    rows = lookup(docs.select("doc_id", text_digest(), whole_text().alias("text")), cuts, ["digest"])
+    rows = lookup(
+        docs.select("doc_id", text_digest(), whole_text().alias("text")), cuts, ["digest"]
+    )
     rows = rows.select(
         F.col("doc_id").cast("long"),
         "text",
@@ -178,7 +182,9 @@ def remove_spans(docs: DataFrame, cuts: DataFrame, anchoring: Anchoring) -> Data
             )
 
     counts = "doc_id long, n_units long, n_removed long"
-    return rows.mapInArrow(remove, f"{counts}, spans array<struct<start:long,end:long>>, kept binary")
+    return rows.mapInArrow(
+        remove, f"{counts}, spans array<struct<start:long,end:long>>, kept binary"
+    )
 
 
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -209,11 +215,17 @@ def _recurring_anchors(texts: DataFrame, anchoring: Anchoring, scratch: str) ->
             )
 
     with scratch_folder(texts.sparkSession) as bulky:
-        picked = texts.select("text_id", "text").mapInArrow(pick, "anchor long, text_id long, mark long")
+        picked = texts.select("text_id", "text").mapInArrow(
+            pick, "anchor long, text_id long, mark long"
+        )
         anchors = stage(picked, bulky)
         recurring = stage(anchors.groupBy("anchor").count().where("count > 1").drop("count"), bulky)
-        marks = anchors.join(recurring.hint("shuffle_hash"), "anchor", "left_semi").groupBy("text_id")
-        return stage(marks.agg(F.flatten(F.collect_list(F.array("anchor", "mark"))).alias("marks")), scratch)
+        marks = anchors.join(
+            recurring.hint("shuffle_hash"), "anchor", "left_semi"
+        ).groupBy("text_id")
+        return stage(
+            marks.agg(F.flatten(F.collect_list(F.array("anchor", "mark"))).alias("marks")), scratch
+        )
 
 
 def _cut(rows: Iterator[pa.RecordBatch], anchoring: Anchoring) -> Iterator[pa.RecordBatch]:
@@ -268,6 +280,8 @@ def _as_batches(contexts: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
 def _variants(contexts: DataFrame) -> DataFrame:
     place = F.struct("first_id", "start", "text_id")
     alike = contexts.groupBy("variant", "bucket", "lead", "n_windows").agg(
-        F.min(place).alias("first"), F.count("*").alias("copies"), F.first("content").alias("content")
+        F.min(place).alias("first"),
+        F.count("*").alias("copies"),
+        F.first("content").alias("content"),
     )
     return alike.select("*", "first.*").drop("first")

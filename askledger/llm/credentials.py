@@ -104,7 +104,9 @@ def _nearest_partners(parts: DataFrame, reach: int) -> DataFrame:
             for place in (F.col("start") - margin, F.col("end") + margin)
         )
         part = F.struct("kind", "role", "start", "end").alias(name)
-        return parts.select("digest", "scope", F.explode(F.sequence(first, last)).alias("cell"), part)
+        return parts.select(
+            "digest", "scope", F.explode(F.sequence(first, last)).alias("cell"), part
+        )
 
     def is_secret(part: Column) -> Column:
         return part["role"] == "secret"
@@ -115,4 +117,6 @@ def _nearest_partners(parts: DataFrame, reach: int) -> DataFrame:
     # Overlapping parts are two readings of the same characters, and no evidence for each other.
     linked = met.where((is_secret(own) != is_secret(other)) & gap.between(0, reach))
     nearest = F.min_by(other["start"], F.struct(gap, other["start"])).alias("partner_start")
-    return linked.groupBy("digest", own["kind"].alias("kind"), own["start"].alias("start")).agg(nearest)
+    return linked.groupBy(
+        "digest", own["kind"].alias("kind"), own["start"].alias("start")
+    ).agg(nearest)

@@ -39,10 +39,11 @@ def embedding_classes(
 ) -> DataFrame:
     """`vec_id`, `n_links`, `component_id` and `kept` for every row of `vec_id` and `embedding`.
 
-    Two rows are linked if their cosine, in double precision, is `min_cosine` or more. Pairs right at
-    that cosine are found with probability `recall`, closer ones more surely and equal ones always.
-    `n_links` counts a row's links, `component_id` is the smallest id that it reaches over links, and
-    that row is `kept`. Codes are learned from at most `sample_size` vectors; all are indexed.
+    Two rows are linked if their cosine, in double precision, is `min_cosine` or more. Pairs right
+    at that cosine are found with probability `recall`, closer ones more surely and equal ones
+    always. `n_links` counts a row's links, `component_id` is the smallest id that it reaches over
+    links, and that row is `kept`. Codes are learned from at most `sample_size` vectors; all are
+    indexed.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing;
     nor do vectors of different lengths. A repeated row is another vector. A null id takes part, but
@@ -105,7 +106,9 @@ def _search(nodes: DataFrame, quantiser: Quantiser, min_cosine: float, scratch:
         for batch in rows:
             for first in range(0, len(batch), _VECTORS_AT_ONCE):
                 some = batch.slice(first, _VECTORS_AT_ONCE)
-                bits = quantiser.encode(unit_rows(_matrix(some["embedding"], len(quantiser.centre))))
+                bits = quantiser.encode(
+                    unit_rows(_matrix(some["embedding"], len(quantiser.centre)))
+                )
                 yield pa.record_batch(
                     {
                         "node": some["node"],
@@ -182,7 +185,9 @@ def _candidates(tile: pa.RecordBatch, quantiser: Quantiser) -> tuple[np.ndarray,
     return _without_loners(left, right, close)
 
 
-def _without_loners(left: np.ndarray, right: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, ...]:
+def _without_loners(
+    left: np.ndarray, right: np.ndarray, pairs: np.ndarray
+) -> tuple[np.ndarray, ...]:
     rows, columns = pairs.any(axis=1), pairs.any(axis=0)
     return left[rows], right[columns], pairs[rows][:, columns]
 

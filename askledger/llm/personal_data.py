@@ -24,7 +24,9 @@ from askledger.sources.files import scratch_folder
 # matcher from recursing, or from starting anew at every character of a long run.
 _MAILBOX = "[A-Za-z0-9._%+-]"
 ENTITIES = (
-    Pattern("email", rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@"),
+    Pattern(
+        "email", rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@"
+    ),
     Pattern("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}"),
     Pattern("card", r"[0-9](?:[ -]?[0-9]){15,}+"),
     Pattern("phone", r"\+[0-9][ ().0-9-]+[0-9]", "+"),
@@ -170,7 +172,9 @@ def _one_entity_per_company(mentions: DataFrame, suspects: DataFrame, min_texts:
 
 def _spans(suspects: DataFrame, entities: DataFrame, telling: DataFrame) -> DataFrame:
     """Entities and telling words, each with the byte up to which earlier spans have `covered`."""
-    also_telling = telling.select("digest", F.col("term").alias("broader"), F.lit(True).alias("too"))
+    also_telling = telling.select(
+        "digest", F.col("term").alias("broader"), F.lit(True).alias("too")
+    )
     hopeless = F.isnotnull("too") | F.isnull("broader")
     remedies = lookup(telling, also_telling, ["digest", "broader"]).select(
         "digest",
@@ -179,7 +183,9 @@ def _spans(suspects: DataFrame, entities: DataFrame, telling: DataFrame) -> Data
         F.when(hopeless, REMOVED).otherwise(F.col("broader")).alias("replacement"),
     )
     words = locate(known_rows_only(suspects, telling, ["digest"]), [_WORDS])
-    words = words.withColumn("term", F.lower("value")).drop("kind").join(remedies, ["digest", "term"])
+    words = words.withColumn("term", F.lower("value")).drop("kind").join(
+        remedies, ["digest", "term"]
+    )
     masks = entities.withColumn("replacement", F.format_string("[%s]", F.upper("kind")))
 
     in_order = Window.partitionBy("digest").orderBy(
@@ -196,7 +202,9 @@ def _rewrite(suspects: DataFrame, spans: DataFrame) -> DataFrame:
         F.col("byte_start") >= F.col("covered"), F.struct("covered", "byte_start", "replacement")
     )
     per_text = spans.groupBy("digest").agg(
-        F.sort_array(F.collect_list(F.struct("start", "end", "kind", "replacement"))).alias("spans"),
+        F.sort_array(
+            F.collect_list(F.struct("start", "end", "kind", "replacement"))
+        ).alias("spans"),
         F.sort_array(F.collect_list(edit)).alias("edits"),
         F.max("byte_end").alias("rest"),
     )

@@ -169,10 +169,14 @@ def _probe(
         for number, (part, threshold) in enumerate(zip(parts, thresholds)):
             for away in range(threshold.max(initial=-1) + 1):
                 askers, flips = fingerprints[threshold >= away], _flips(part.bits, away)
-                for some in np.array_split(askers, len(askers) * len(flips) // _PROBES_PER_BATCH + 1):
+                for some in np.array_split(
+                    askers, len(askers) * len(flips) // _PROBES_PER_BATCH + 1
+                ):
                     keys = ((some & part.mask)[:, None] ^ flips).ravel()
                     numbers = np.full(len(keys), number, np.int32)
-                    yield pa.record_batch({"a": some.repeat(len(flips)), "part": numbers, "key": keys})
+                    yield pa.record_batch(
+                        {"a": some.repeat(len(flips)), "part": numbers, "key": keys}
+                    )
 
 
 def _sum_over(

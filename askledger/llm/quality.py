@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askledger.llm import batches
@@ -44,7 +44,9 @@ def text_features(texts: list[str]) -> np.ndarray:
     points, bounds = batches.code_points([f"{text}\n" for text in texts])
     classes, sizes = batches.translate(points, _character_class, np.uint8), np.diff(bounds)
     steps = np.roll(classes, 1) * len(_CLASSES) + classes
-    transitions = _shares(np.repeat(np.arange(len(texts)), sizes), steps, len(texts), len(_CLASSES) ** 2)
+    transitions = _shares(
+        np.repeat(np.arange(len(texts)), sizes), steps, len(texts), len(_CLASSES) ** 2
+    )
     characters = transitions.reshape(len(texts), len(_CLASSES), -1).sum(axis=1)
 
     def pieces(inside: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -67,7 +69,9 @@ def text_features(texts: list[str]) -> np.ndarray:
             *(np.exp(-n_words / few) for few in (5, 20, 80)),
             np.log1p(n_words / np.maximum(n_lines, 1)),
             _repeated_share(owners, words, len(texts)),
-            _repeated_share(owners[phrases], batches.span_hashes(words, phrases, phrases + 3), len(texts)),
+            _repeated_share(
+                owners[phrases], batches.span_hashes(words, phrases, phrases + 3), len(texts)
+            ),
             _repeated_share(line_owners, lines, len(texts)),
         )
     )
@@ -95,7 +99,9 @@ def learn_from_preferences(
     """
     sides = "preferred_id", "other_id"
     pairs = stage(_draw(preferences.select(*sides).dropna(), max_examples))
-    features = _features_of(docs, pairs.select(F.explode(F.array(*sides)).alias("doc_id")).distinct())
+    features = _features_of(
+        docs, pairs.select(F.explode(F.array(*sides)).alias("doc_id")).distinct()
+    )
     for side in sides:
         pairs = pairs.join(features.toDF(side, f"{side}_features"), side)
     table = pairs.toArrow().sort_by([(side, "ascending") for side in sides])
@@ -105,17 +111,19 @@ def learn_from_preferences(
 def score_by_quantile(docs: DataFrame, ranker: Ranker, reject_share: float) -> DataFrame:
     """`doc_id`, `merit`, `score` and `predicted` for every row, repeated or not.
 
-    The line is the `reject_share` quantile of all merits. `score` is the chance that the document is
-    preferred to one on the line, and `predicted` is 1 from a score of 0.5. Equal merits are never
-    parted, so the share rejected is the nearest that can be had. A null text is scored as an empty
-    one, ids may be null, and other columns are ignored.
+    The line is the `reject_share` quantile of all merits. `score` is the chance that the document
+    is preferred to one on the line, and `predicted` is 1 from a score of 0.5. Equal merits are
+    never parted, so the share rejected is the nearest that can be had. A null text is scored as an
+    empty one, ids may be null, and other columns are ignored.
     """
     merits = _merits(docs, ranker)
     return _scored(merits, _quantile(*_histogram(merits), reject_share))
 
 
-def score_by_labels(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> DataFrame:
-    """`score_by_quantile`, learned from at most `max_examples` documents with a `quality` of 0 or 1.
+def score_by_labels(
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
+) -> DataFrame:
+    """`score_by_quantile`, learned from at most `max_examples` labels of `quality` 0 or 1.
 
     Each good example is preferred to bad ones drawn at random. The share to reject is the share of
     bad documents that the examples let one expect among all documents, given their merits.
@@ -123,12 +131,16 @@ def score_by_labels(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_
     Labels that are null, contradict each other or belong to no document are skipped. Without a bad
     example nothing is rejected, and with only bad ones everything is.
     """
-    marks = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("good"))
+    marks = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(
+        F.avg("quality").alias("good")
+    )
     marks = marks.where(F.col("good").isin(0, 1)).join(docs.select("doc_id"), "doc_id", "left_semi")
     examples = _features_of(docs, _draw(stage(marks), max_examples)).toArrow().sort_by("doc_id")
     features, good = _as_matrix(examples["features"]), examples["good"].to_numpy() == 1
     if good.all() or not good.any():
-        return score_by_quantile(docs, fit_bradley_terry(features[:0], features[:0]), 1 - good.all())
+        return score_by_quantile(
+            docs, fit_bradley_terry(features[:0], features[:0]), 1 - good.all()
+        )
 
     random = np.random.default_rng(0)
     ranker = fit_bradley_terry(*(random.choice(features[side], _PAIRS) for side in (good, ~good)))

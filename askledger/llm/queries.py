@@ -33,7 +33,7 @@ def benchmark_contamination(spark: SparkSession, folder: Folder) -> DataFrame:
 
 
 def embedding_near_duplicates(spark: SparkSession, folder: Folder) -> DataFrame:
-    """Each vector's number of near-duplicates, the smallest id of its class, and whether it stays."""
+    """Each vector's number of near-duplicates, the first id of its class, and if it stays."""
     return embeddings.embedding_classes(read(spark, folder, "embeddings"))
 
 
@@ -94,6 +94,8 @@ def _span_report(base: tuple[str, ...], kinds: tuple[str, ...], by_start: bool)
     found = F.col("spans")
     return [
         *(F.size(spans.of_kinds(found, [kind])).cast("long").alias(f"n_{kind}") for kind in base),
-        F.sha2(spans.listing(spans.of_kinds(found, base), kinds, by_start), 256).alias("base_sha256"),
+        F.sha2(
+            spans.listing(spans.of_kinds(found, base), kinds, by_start), 256
+        ).alias("base_sha256"),
         spans.listing(found, kinds, by_start).alias("spans"),
     ]

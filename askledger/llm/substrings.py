@@ -63,7 +63,9 @@ class CoverAnchors(anchors.Anchoring):
         owners, position = owners[fits], position[fits]
 
         begins = first_words[owners] + position
-        hashes = batches.span_hashes(batches.span_hashes(data, starts, ends), begins, begins + length)
+        hashes = batches.span_hashes(
+            batches.span_hashes(data, starts, ends), begins, begins + length
+        )
         first = np.maximum(position - period + 1, 0)
         last = np.minimum(position, n_words[owners] - self.window)
         return owners, hashes, first, position - first, last - first + 1
@@ -85,7 +87,9 @@ class CoverAnchors(anchors.Anchoring):
 
         repeated = np.zeros((len(ids), self.reach + 1), bool)
         for shift, (left, right) in enumerate(zip(reversed(leftward), rightward)):
-            _, earliest, match = np.unique(left << 32 | right, return_index=True, return_inverse=True)
+            _, earliest, match = np.unique(
+                left << 32 | right, return_index=True, return_inverse=True
+            )
             whole = (words[:, shift] > 0) & (words[:, shift + self.window - 1] > 0)
             repeated[:, shift] = whole & (ids > ids[earliest[match]])
 

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from askledger.llm import anchors, batches
-from askledger.llm.staging import stage, text_digest
-from askledger.operators.joins import lookup, stack
+from askledger.llm.staging import stage
+from askledger.operators.joins import lookup
 from askledger.sources.files import scratch_folder
 
 MIN_LENGTH = 100
@@ -54,7 +54,10 @@ class Minimizers(anchors.Anchoring):
         starts = np.union1d(batches.run_starts(ranked), bounds[:-1])
         owners = np.searchsorted(bounds, starts[:-1], "right") - 1
         n_windows = np.minimum(starts[1:], bounds[owners + 1] - self.window + 1) - starts[:-1]
-        owners, starts, n_windows = (each[n_windows > 0] for each in (owners, starts[:-1], n_windows))
+        owners, starts, n_windows = (
+            each[n_windows > 0]
+            for each in (owners, starts[:-1], n_windows)
+        )
         chosen = (ranked[starts] & _POSITION).astype(np.int64)
         return owners, hashes[chosen], starts - bounds[owners], chosen - starts, n_windows
 
@@ -122,7 +125,9 @@ def remove_repeated_bytes(
     with scratch_folder(docs.sparkSession) as scratch:
         contexts = anchors.gather_contexts(docs, anchoring, scratch, bucket_limit)
         later = contexts.by_bucket(
-            lambda variants: _later_occurrences(variants, min_length), anchors.SPANS, _VARIANTS_AT_ONCE
+            lambda variants: _later_occurrences(variants, min_length),
+            anchors.SPANS,
+            _VARIANTS_AT_ONCE,
         )
         spans = later.union(contexts.later_copies(min_length, ["first_id", "start"]))
         cuts = anchors.spans_by_text(spans, contexts)

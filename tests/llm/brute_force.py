@@ -61,7 +61,9 @@ def best_window(text: str | None, item: str | None) -> tuple[float, int]:
 
 def cosine_links(vectors: list) -> list[tuple[int, int]]:
     def is_usable(vector) -> bool:
-        return bool(vector) and all(x is not None and math.isfinite(x) for x in vector) and any(vector)
+        return bool(vector) and all(
+            x is not None and math.isfinite(x) for x in vector
+        ) and any(vector)
 
     links = []
     for length in {len(vector) for vector in filter(is_usable, vectors)}:

@@ -40,13 +40,17 @@ def prose(seed: int, count: int, letters: str = "abcdefghiklmnoprstuvé") -> str
     return " ".join(words(seed, count, letters))
 
 
-def patchwork(seed: int, count: int, alphabet: Sequence[str], joiner: str, size: int) -> list[tuple]:
+def patchwork(
+    seed: int, count: int, alphabet: Sequence[str], joiner: str, size: int
+) -> list[tuple]:
     """Rows under shuffled ids whose texts mix new stretches with stretches of earlier ones."""
     rng, texts = random.Random(seed), []
     for _ in range(count):
         units = []
         for _ in range(rng.randint(0, 4)):
-            source = rng.choice([rng.choices(alphabet, k=size), units, *rng.sample(texts, bool(texts))])
+            source = rng.choice(
+                [rng.choices(alphabet, k=size), units, *rng.sample(texts, bool(texts))]
+            )
             start = rng.randint(0, len(source) // 2)
             units = units + source[start : start + rng.randint(0, size)]
         texts.append(rng.choice(texts) if texts and rng.random() < 0.1 else units)

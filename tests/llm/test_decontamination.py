@@ -42,7 +42,11 @@ def test_matches_equal_brute_force(spark, shard_bytes):
         documents(spark, ROWS), benchmark(spark), shard_bytes=shard_bytes
     ).collect()
     found = {(row.doc_id, *match[:3]) for row in flagged for match in row.matches}
-    best = [(d, i, *brute_force.best_window(text, item)) for d, text in ROWS for i, item in ITEMS[1:]]
+    best = [
+        (d, i, *brute_force.best_window(text, item))
+        for d, text in ROWS
+        for i, item in ITEMS[1:]
+    ]
     assert found == {match for match in best if match[2] >= 0.8}
     assert {row.doc_id for row in flagged if row.contaminated} == {0, 1, 2, 3, 6, 9005}
     assert len(flagged) == len(ROWS)
@@ -60,9 +64,13 @@ def test_clean_rows_stay_whole_and_an_empty_benchmark_drops_nothing(spark):
 def test_blocks_give_every_fingerprint_within_the_radius(radius):
     rng = np.random.default_rng(radius)
     filed, *noise = rng.integers(2**64, size=(4, 200), dtype=np.uint64)
-    asked = np.concatenate([filed[:5], filed ^ (noise[0] & noise[1]), filed ^ np.bitwise_and.reduce(noise)])
+    asked = np.concatenate(
+        [filed[:5], filed ^ (noise[0] & noise[1]), filed ^ np.bitwise_and.reduce(noise)]
+    )
     expected = np.nonzero(np.bitwise_count(asked[:, None] ^ filed) <= radius)
-    assert np.array_equal(decontamination.HammingBlocks(filed, radius).within_radius(asked), expected)
+    assert np.array_equal(
+        decontamination.HammingBlocks(filed, radius).within_radius(asked), expected
+    )
 
 
 def test_the_query_flags_the_documents_that_quote_an_item(spark, medium_tables):

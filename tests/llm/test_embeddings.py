@@ -42,7 +42,9 @@ def test_recall_just_above_the_threshold_and_no_link_below_it(spark, offset):
     listed = np.concatenate((origins, turned(origins, cosines, rng))).tolist()
     expected = {row[0]: row for row in brute_force.embedding_classes([*enumerate(listed)])}
 
-    found = tuples(embeddings.embedding_classes(vectors(spark, [*enumerate(listed)]), sample_size=1000))
+    found = tuples(
+        embeddings.embedding_classes(vectors(spark, [*enumerate(listed)]), sample_size=1000)
+    )
     assert all(row in (expected[row[0]], (row[0], 0, row[0], True)) for row in found)
     assert sum(row[1] for row in found) >= 0.96 * sum(row[1] for row in expected.values()) > 1000
 
@@ -66,5 +68,7 @@ def test_the_rotation_is_orthogonal_and_finds_the_corners():
 
 
 def test_the_query_equals_brute_force(spark, small_tables):
-    expected = brute_force.embedding_classes(stored(small_tables, "embeddings", "vec_id", "embedding"))
+    expected = brute_force.embedding_classes(
+        stored(small_tables, "embeddings", "vec_id", "embedding")
+    )
     assert bag(queries.embedding_near_duplicates(spark, small_tables)) == Counter(expected)

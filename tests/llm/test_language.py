@@ -14,7 +14,11 @@ ALPHABETS = {"aa": "abcdeklmn", "bb": "klmnstuvé", "ko": "가나다라마바사
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(n, prose(n, 80, letters), name) for name, letters in ALPHABETS.items() for n in range(9)]
+    rows = [
+        (n, prose(n, 80, letters), name)
+        for name, letters in ALPHABETS.items()
+        for n in range(9)
+    ]
     rows += [(*row, None) for row in ODD_ROWS] + [(None, None, "never"), (1, "", "aa")]
     return language.train_language_model(documents(spark, rows, ", lang string"))
 

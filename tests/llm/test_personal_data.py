@@ -39,7 +39,10 @@ def test_entities_equal_their_plain_definition(spark):
 
 def test_very_long_runs_and_very_many_matches(spark):
     runs = ["1" * 300_000, "a" * 300_000, "1." * 100, "+1" + "(" * 100_000, "🙂"]
-    rows = [(1, " ".join([*runs[:2], *runs[3:], "b@c" + ".d" * 50_000])), (2, "é 1.2.3.4 " * 30_000)]
+    rows = [
+        (1, " ".join([*runs[:2], *runs[3:], "b@c" + ".d" * 50_000])),
+        (2, "é 1.2.3.4 " * 30_000),
+    ]
     found = dict(tuples(personal_data.sanitise(documents(spark, rows)), "doc_id", "text"))
     assert found == {1: " ".join([*runs[:2], *runs[3:], "[EMAIL]"]), 2: "é [IP] " * 30_000}
 
@@ -49,14 +52,19 @@ def corpus() -> list[tuple]:
     about_ann = [f"Zürbig of Harwick ward {n}: Ann@clinic.example" for n in ("one", "two", "six")]
     others = [f"the harbour ward of {prose(n, 5)} one two six" for n in range(200)]
     copied_once = [f"Quillon lives at 10.1.2.3, card {CARD}"] * 5
-    return [*enumerate(about_ann + copied_once + others + ["call +1 10.20.30.40 ann example clinic"])]
+    return [
+        *enumerate(about_ann + copied_once + others + ["call +1 10.20.30.40 ann example clinic"])
+    ]
 
 
 def test_telling_words_are_generalised_or_removed_and_nothing_else(spark, corpus):
     docs = documents(spark, corpus + ODD_ROWS)
     expected = dict(corpus) | {len(corpus) - 1: "call [PHONE] ann example clinic"}
     expected |= {n: "Quillon lives at [IP], card [CARD]" for n in range(3, 8)}
-    expected |= {n: f"[REMOVED] of har* ward {w}: [EMAIL]" for n, w in enumerate(("one", "two", "six"))}
+    expected |= {
+        n: f"[REMOVED] of har* ward {w}: [EMAIL]"
+        for n, w in enumerate(("one", "two", "six"))
+    }
 
     masked = personal_data.sanitise(docs)
     assert masked.dtypes == docs.dtypes
@@ -67,7 +75,9 @@ def test_a_word_that_the_corpus_also_uses_elsewhere_tells_nothing(spark, corpus)
     elsewhere = [(1000 + n, f"zürbig {prose(n, 3)}") for n in range(10)]
     masked = personal_data.sanitise(documents(spark, corpus + elsewhere))
     texts = dict(tuples(masked, "doc_id", "text"))
-    assert texts[0] == "Zürbig of har* ward one: [EMAIL]" and dict(elsewhere).items() <= texts.items()
+    assert texts[0] == "Zürbig of har* ward one: [EMAIL]" and dict(
+        elsewhere
+    ).items() <= texts.items()
 
 
 def test_the_query_reports_the_base_spans(spark, medium_tables):

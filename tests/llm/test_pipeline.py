@@ -71,7 +71,9 @@ def test_empty_tables_give_empty_results(spark, small_tables, tmp_path):
         schema = pq.read_schema(small_tables / f"{name}.parquet")
         pq.write_table(schema.empty_table(), tmp_path / f"{name}.parquet")
     with ThreadPoolExecutor(max_workers=4) as pool:
-        assert not any(pool.map(lambda query: query(spark.newSession(), tmp_path).collect(), QUERIES))
+        assert not any(
+            pool.map(lambda query: query(spark.newSession(), tmp_path).collect(), QUERIES)
+        )
 
 
 @pytest.mark.parametrize("query", [queries.personal_data_spans, queries.secret_spans])
@@ -85,4 +87,6 @@ def test_the_scans_run_no_python(spark, small_tables, query):
     settle()
     latest = executions().takeRight(executions().last().executionId() - before)
     plans = [latest.apply(n).physicalPlanDescription() for n in range(latest.size())]
-    assert len(plans) > 2 and not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", "".join(plans))
+    assert len(plans) > 2 and not re.search(
+        "Python|Pandas|Arrow|Cartesian|NestedLoop", "".join(plans)
+    )

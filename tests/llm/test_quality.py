@@ -67,9 +67,15 @@ def test_held_out_accuracy_owes_nothing_to_held_out_labels(spark, medium_tables,
     truth = dict(stored(medium_tables, "labels", "doc_id", "quality"))
     is_held_out = {i: zlib.crc32(str(i).encode()) % 3 == 1 for i in truth}
     misleading = [mark ^ is_held_out[i] for i, mark in truth.items()]
-    pq.write_table(pa.table({"doc_id": list(truth), "quality": misleading}), tmp_path / "labels.parquet")
+    pq.write_table(
+        pa.table({"doc_id": list(truth), "quality": misleading}), tmp_path / "labels.parquet"
+    )
     shutil.copy(medium_tables / "documents.parquet", tmp_path)
 
-    found = [row for row in queries.document_quality(spark, tmp_path).collect() if row.doc_id in truth]
+    found = [
+        row
+        for row in queries.document_quality(spark, tmp_path).collect()
+        if row.doc_id in truth
+    ]
     assert {row.doc_id: row.held_out for row in found} == is_held_out
     assert np.mean([row.predicted == truth[row.doc_id] for row in found if row.held_out]) > 0.97

@@ -23,12 +23,21 @@ def edited_family(seed: int, size: int) -> list[str]:
 
 
 def test_classes_equal_brute_force_on_odd_rows(spark):
-    texts = [*edited_family(1, 40), prose(2, 70_000), "SAME words\tHere", "same WORDS here", "É", "é"]
+    texts = [
+        *edited_family(1, 40),
+        prose(2, 70_000),
+        "SAME words\tHere",
+        "same WORDS here",
+        "É",
+        "é",
+    ]
     rows = [*enumerate(texts), *ODD_ROWS]
     found = tuples(simhash.near_duplicate_classes(documents(spark, rows)))
     expected = brute_force.simhash_classes(rows)
     assert Counter((i, bits % 2**64, first) for i, bits, first in found) == Counter(expected)
-    assert len({first for _, _, first in expected[:40]}) < len({bits for _, bits, _ in expected[:40]})
+    assert len({first for _, _, first in expected[:40]}) < len(
+        {bits for _, bits, _ in expected[:40]}
+    )
 
 
 def test_the_query_equals_brute_force(spark, small_tables):
@@ -57,7 +66,10 @@ def test_thresholds_are_the_cheapest_that_the_principle_allows():
     thresholds, totals = pigeonhole.allocate_thresholds(costs)
     allowed = [each for each in itertools.product(range(-1, 3), repeat=3) if sum(each) == 0]
     for row, chosen in enumerate(map(tuple, thresholds.T)):
-        cost = {each: sum(costs[p, row, t] for p, t in enumerate(each) if t >= 0) for each in allowed}
+        cost = {
+            each: sum(costs[p, row, t] for p, t in enumerate(each) if t >= 0)
+            for each in allowed
+        }
         assert cost[chosen] == pytest.approx(min(cost.values())) == totals[row]
     assert len(np.unique(thresholds, axis=1).T) == len(allowed)
 
