@@ -1,9 +1,9 @@
 """From raw documents to token ids for training, in five stages.
 
-Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the input tables, and works
-on all that the stage before it kept. All but the last return the columns of `docs`, whatever they
-are. The operators' docstrings say what becomes of nulls, ties and repeated rows. An empty table
-passes through every stage as an empty table.
+Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the input tables, and
+works on all that the stage before it kept. All but the last return the columns of `docs`, whatever
+they are. The operators' docstrings say what becomes of nulls, ties and repeated rows. An empty
+table passes through every stage as an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
