@@ -8,7 +8,7 @@ in Hamming Space", ICDE 2018.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -40,10 +40,6 @@ class Part:
     def bits(self) -> list[int]:
         return np.concatenate(self.blocks).tolist()
 
-    @property
-    def mask(self) -> np.int64:
-        return _mask(self.bits)
-
     def candidates(self, bits: np.ndarray, distance: int) -> np.ndarray:
         """For each row of `bits`, how many fingerprints lie within 0, 1, ... bits in this part.
 
@@ -60,7 +56,12 @@ class Part:
         return expected.cumsum(axis=1)
 
 
-def hamming_links(nodes: DataFrame, distance: int, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
+def hamming_links(
+    nodes: DataFrame,
+    distance: int,
+    bucket_limit: int = BUCKET_LIMIT,
+    probe_cost: float = PROBE_COST,
+) -> DataFrame:
     """The pairs (`a`, `b`) among the distinct fingerprints `node` that are within `distance` bits.
 
     A pair comes once for each part in which it is found. A bucket of more than `bucket_limit`
@@ -72,10 +73,10 @@ def hamming_links(nodes: DataFrame, distance: int, bucket_limit: int = BUCKET_LI
     if not parts:
         return nodes.select(F.col("node").alias("a"), F.col("node").alias("b"))
 
-    keys = F.array(*(F.col("node").bitwiseAND(int(part.mask)) for part in parts))
+    keys = F.array(*(F.col("node").bitwiseAND(int(_mask(bits))) for bits in _filed_bits(parts)))
     entries = nodes.select(F.col("node").alias("b"), F.posexplode(keys).alias("part", "key"))
     probes = nodes.mapInArrow(
-        lambda rows: _probe(rows, parts, distance), "a long, part int, key long"
+        lambda rows: _probe(rows, parts, distance, probe_cost), "a long, part int, key long"
     )
 
     bucket = ["part", "key"]
@@ -157,26 +158,39 @@ def _part_count(total: int, distance: int) -> int:
 
 
 def _probe(
-    rows: Iterator[pa.RecordBatch], parts: list[Part], distance: int
+    rows: Iterator[pa.RecordBatch], parts: list[Part], distance: int, probe_cost: float
 ) -> Iterator[pa.RecordBatch]:
-    """Every key within the allocated threshold of each part of each fingerprint."""
-    sending = [PROBE_COST * _ball_sizes(len(part.bits), distance) for part in parts]
+    """Every key within the allocated threshold of each part of each fingerprint.
+
+    Amid very many near-copies, every part is crowded. Such a fingerprint skips them all and asks
+    for each whole fingerprint within the distance, which bounds its work whatever the crowd.
+    """
+    sending = [probe_cost * _ball_sizes(len(part.bits), distance) for part in parts]
     for batch in rows:
         fingerprints = batch["node"].to_numpy()
         bits = batches.bits_of(fingerprints)
         costs = [part.candidates(bits, distance) + sent for part, sent in zip(parts, sending)]
-        thresholds, _ = allocate_thresholds(np.stack(costs))
-        for number, (part, threshold) in enumerate(zip(parts, thresholds)):
+        thresholds, totals = allocate_thresholds(np.stack(costs))
+        by_whole = totals > probe_cost * _ball_sizes(64, distance)[-1]
+        thresholds = [*np.where(by_whole, -1, thresholds), np.where(by_whole, distance, -1)]
+        for number, (positions, threshold) in enumerate(zip(_filed_bits(parts), thresholds)):
             for away in range(threshold.max(initial=-1) + 1):
-                askers, flips = fingerprints[threshold >= away], _flips(part.bits, away)
-                for some in np.array_split(
-                    askers, len(askers) * len(flips) // _PROBES_PER_BATCH + 1
-                ):
-                    keys = ((some & part.mask)[:, None] ^ flips).ravel()
-                    numbers = np.full(len(keys), number, np.int32)
-                    yield pa.record_batch(
-                        {"a": some.repeat(len(flips)), "part": numbers, "key": keys}
-                    )
+                yield from _keys_at(fingerprints[threshold >= away], number, positions, away)
+
+
+def _keys_at(
+    askers: np.ndarray, part: int, positions: list[int], away: int
+) -> Iterator[pa.RecordBatch]:
+    flips = _flips(positions, away)
+    for some in np.array_split(askers, len(askers) * len(flips) // _PROBES_PER_BATCH + 1):
+        keys = ((some & _mask(positions))[:, None] ^ flips).ravel()
+        numbers = np.full(len(keys), part, np.int32)
+        yield pa.record_batch({"a": some.repeat(len(flips)), "part": numbers, "key": keys})
+
+
+def _filed_bits(parts: list[Part]) -> list[list[int]]:
+    """A fingerprint is filed under each of its parts, and as a whole."""
+    return [*(part.bits for part in parts), list(range(64))]
 
 
 def _sum_over(
@@ -212,9 +226,9 @@ def _ball_sizes(width: int, distance: int) -> np.ndarray:
     return np.cumsum([float(math.comb(width, away)) for away in range(distance + 1)])
 
 
-def _flips(positions, count: int) -> np.ndarray:
+def _flips(positions: Iterable[int], count: int) -> np.ndarray:
     return np.array([_mask(chosen) for chosen in combinations(positions, count)], np.int64)
 
 
-def _mask(positions) -> np.int64:
+def _mask(positions: Iterable[int]) -> np.int64:
     return np.uint64(sum(1 << position for position in positions)).view(np.int64)

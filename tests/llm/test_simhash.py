@@ -46,8 +46,8 @@ def test_the_query_equals_brute_force(spark, small_tables):
     assert found == Counter((i, f"{bits:016x}", first) for i, bits, first in expected)
 
 
-@pytest.mark.parametrize("distance", [2, 4])
-def test_skewed_bits_and_crowded_buckets_lose_no_link(spark, distance):
+@pytest.mark.parametrize("distance, probe_cost", [(2, 20), (4, 1), (2, 0.05)])
+def test_skewed_bits_and_crowded_buckets_lose_no_link(spark, distance, probe_cost):
     rng = random.Random(distance)
     centres = [rng.getrandbits(64) & 0xFFFF_0000_00FF_FFFF for _ in range(40)] + [2**63] * 20
     values = {
@@ -58,7 +58,8 @@ def test_skewed_bits_and_crowded_buckets_lose_no_link(spark, distance):
     pairs = itertools.combinations(signed, 2)
     expected = {(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance}
     nodes = frame(spark, "node long", [(value,) for value in signed])
-    assert set(tuples(pigeonhole.hamming_links(nodes, distance, bucket_limit=16))) == expected
+    links = pigeonhole.hamming_links(nodes, distance, bucket_limit=16, probe_cost=probe_cost)
+    assert set(tuples(links)) == expected
 
 
 def test_thresholds_are_the_cheapest_that_the_principle_allows():
