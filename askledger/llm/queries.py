@@ -85,6 +85,20 @@ def secret_spans(spark: SparkSession, folder: Folder) -> DataFrame:
     return found.select("doc_id", *report)
 
 
+JOBS = (
+    simhash_near_duplicates,
+    benchmark_contamination,
+    embedding_near_duplicates,
+    personal_data_spans,
+    document_languages,
+    repeated_passages,
+    repeated_bytes,
+    document_quality,
+    document_tokens,
+    secret_spans,
+)
+
+
 def _kept_digest() -> Column:
     return F.sha2("kept", 256).alias("kept_sha256")
 

@@ -9,25 +9,12 @@ import pytest
 
 import corpus_pipeline
 from askledger.llm import lattice, queries
+from askledger.llm.__main__ import main
 from askledger.llm.pieces import PieceModel
 from askledger.llm.staging import stage
 from tests.llm.samples import documents, prose
 from tests.support import tuples
 
-QUERIES = [
-    queries.simhash_near_duplicates,
-    queries.benchmark_contamination,
-    queries.embedding_near_duplicates,
-    queries.personal_data_spans,
-    queries.document_languages,
-    queries.repeated_passages,
-    queries.repeated_bytes,
-    queries.document_quality,
-    queries.document_tokens,
-    queries.secret_spans,
-    corpus_pipeline.run,
-]
-
 
 def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
     item = prose(0, 20)
@@ -70,9 +57,10 @@ def test_empty_tables_give_empty_results(spark, small_tables, tmp_path):
     for name in "documents", "embeddings", "labels", "benchmark":
         schema = pq.read_schema(small_tables / f"{name}.parquet")
         pq.write_table(schema.empty_table(), tmp_path / f"{name}.parquet")
+    jobs = *queries.JOBS, corpus_pipeline.run
     with ThreadPoolExecutor(max_workers=4) as pool:
         assert not any(
-            pool.map(lambda query: query(spark.newSession(), tmp_path).collect(), QUERIES)
+            pool.map(lambda query: query(spark.newSession(), tmp_path).collect(), jobs)
         )
 
 
@@ -90,3 +78,9 @@ def test_the_scans_run_no_python(spark, small_tables, query):
     assert len(plans) > 2 and not re.search(
         "Python|Pandas|Arrow|Cartesian|NestedLoop", "".join(plans)
     )
+
+
+def test_the_command_line_saves_a_result(spark, small_tables, tmp_path):
+    main(["secret_spans", "--input", str(small_tables), "--save", f"{tmp_path}/found"])
+    total = pq.read_metadata(small_tables / "documents.parquet").num_rows
+    assert pq.read_table(tmp_path / "found").num_rows == total
