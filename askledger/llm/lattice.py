@@ -17,33 +17,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askledger.llm import batches
-from askledger.llm.pieces import MERGE_FIELD_BITS, PieceModel, WordSplitter
+from askledger.llm.pieces import MERGE_FIELD_BITS, PieceModel
 from askledger.llm.staging import stage, whole_text
 from askledger.operators.joins import lookup
 from askledger.sources.files import scratch_folder
 
-FREQUENT_WORDS = 400_000
+FREQUENT_WORDS = 100_000
 MAX_BROADCAST_PIECES = 1 << 20
 
 _CHUNK_BYTES = 2 << 20
-_CHARACTERS_PER_TASK = 250_000
+_BYTES_PER_TASK = 100_000
 # A task's words are few enough to group their edges by hashing, without a sort.
 _GROUP_BY_HASH = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "100000"}
 _AFTER_ALL_MERGES = 2**63 - 1
+_PLACE_BITS, _PREFERENCE_BITS, _ID_BITS = 9, 18, 24
+_ABOVE_SINGLES = 5
 
 
 def encode(docs: DataFrame, model: PieceModel, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
     """`doc_id`, `n_tokens`, `token_ids` and `round_trip` for every row, repeated or not.
 
     The ids are those of the SentencePiece library, without markers for begin and end. They can
-    differ only where a run of over `pieces.MAX_WORD_LENGTH` characters without any break is cut.
+    differ only where a run of over `pieces.MAX_WORD_BYTES` bytes without any break is cut.
     `round_trip` tells whether decoding gives the text back, which it does unless the model
     normalises it or it holds the model's own mark for a space. A null text is encoded like an empty
     one, as no tokens. Ids may be null, and other columns are ignored.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
-    text = whole_text()
+    text = F.make_valid_utf8(whole_text())
     texts = docs.select(
         F.col("doc_id").cast("long"), F.xxhash64(text).alias("version"), text.alias("text")
     )
@@ -52,88 +54,118 @@ def encode(docs: DataFrame, model: PieceModel, frequent_words: int = FREQUENT_WO
         lexicon = stage(encode_words(words, model), scratch, _GROUP_BY_HASH)
         frequent = lexicon.where(F.col("n") > _rare_up_to(words, frequent_words))
         frequent = spark.sparkContext.broadcast(frequent.select("word", "ids").toArrow())
-        places = stage(_rare_words(texts, shared, frequent).join(lexicon, "word").drop("word", "n"), scratch)
+        places = stage(
+            _rare_words(texts, shared, frequent).join(lexicon, "word").drop("word", "n"), scratch
+        )
         in_order = F.sort_array(F.collect_set(F.struct("slot", "ids")))["ids"]
         rare = stage(places.groupBy("doc_id", "version").agg(in_order.alias("rare")))
     return _assemble(lookup(_compressed(texts), rare, ["doc_id", "version"]), shared, frequent)
 
 
 def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
-    """`doc_id` and `text` for every row with `token_ids`; see `PieceModel.decode`."""
+    """`doc_id` and `text` for every row with `token_ids`.
+
+    A null list gives null, a null or stray id nothing, and bytes that are not UTF-8 give U+FFFD.
+    """
     shared = encoded.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf("string")
+    @F.arrow_udf("binary")
     def decoded(token_ids: pa.Array) -> pa.Array:
         runs = batches.runs_within(token_ids.value_lengths().fill_null(0).to_numpy(), _CHUNK_BYTES)
-        return pa.array([text for run in runs for text in shared.value.decode(token_ids[run])], pa.string())
+        return pa.array([text for run in runs for text in shared.value.decode(token_ids[run])])
 
-    return encoded.select("doc_id", decoded("token_ids").alias("text"))
+    text = F.when(F.isnotnull("token_ids"), F.make_valid_utf8(decoded("token_ids").cast("string")))
+    return encoded.select("doc_id", text.alias("text"))
 
 
 def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Add the `ids` of each distinct `word`, as `WordSplitter` cuts them."""
-    spark, carried = words.sparkSession, words.columns
-    characters = words.agg(F.sum(F.length("word"))).first()[0] or 0
-    tasks = max(math.ceil(characters / _CHARACTERS_PER_TASK), spark.sparkContext.defaultParallelism)
-    longest = pc.max(pc.utf8_length(model.pieces["piece"])).as_py()
+    """Add the `ids` of each distinct `word`, as `PieceModel.split` cuts them."""
+    spark = words.sparkSession
+    size = words.agg(F.sum(F.length("word"))).first()[0] or 0
+    tasks = max(math.ceil(size / _BYTES_PER_TASK), spark.sparkContext.defaultParallelism)
+    longest = pc.max(pc.binary_length(model.pieces["piece"])).as_py()
     pieces = spark.createDataFrame(model.pieces)
     if len(model.pieces) <= MAX_BROADCAST_PIECES:
         pieces = F.broadcast(pieces)
 
     start, end = F.col("start"), F.col("end")
-    substrings = (
+    edges = (
         words.repartition(tasks, "word")
         .withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
         .withColumn("start", F.explode(F.sequence(F.greatest(end - longest, F.lit(0)), end - 1)))
         .withColumn("piece", F.substr("word", start + 1, end - start))
+        .join(pieces, "piece")
+    )
+    # A whole character is preferred to its last byte.
+    single = F.when(F.isnull("cost"), _step(end, end - start, start, F.col("id")))
+    longer = F.when(F.isnotnull("cost"), F.struct("end", "start", "id", "cost"))
+    lattices = edges.groupBy(words.columns).agg(
+        F.collect_list(single).alias("singles"), F.sort_array(F.collect_list(longer)).alias("edges")
     )
-    # A word of unknown characters has no edge, and keeps one row without a piece.
-    edges = substrings.join(pieces, "piece", "left").where(F.isnotnull("id") | (end == 1))
-    edge = F.when(F.isnotnull("id"), F.struct("end", "start", "id", "cost"))
-    lattices = edges.groupBy(*carried).agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-    ids = F.when(F.size("edges") > 0, _viterbi(F.col("edges"), model.is_byte_pair))
-    return lattices.select(*carried, ids.otherwise(_fallback(model)).alias("ids"))
+    steps = F.concat("singles", _viterbi(F.col("edges"), model.is_byte_pair))
+    return lattices.select(*words.columns, _trace_back(steps).alias("ids"))
 
 
 def _viterbi(edges: Column, is_byte_pair: bool) -> Column:
-    """Fold edges, sorted by their end, into the cheapest path to each position of the word."""
+    """Fold edges, sorted by their end, into the steps that gave a cheaper path to that end.
+
+    Single characters are free, so the cheapest path to any place is that of the last step before
+    it.
+    """
 
     def add_cost(so_far: Column, edge: Column) -> Column:
         if not is_byte_pair:
             return so_far + edge["cost"]
         offset = F.shiftleft(edge["start"].cast("long"), MERGE_FIELD_BITS)
-        merges = F.concat(so_far, F.transform(edge["cost"], lambda merge: merge + offset))
-        return F.when(F.size(edge["cost"]) == 0, so_far).otherwise(F.sort_array(merges))
+        merges = F.transform(edge["cost"], lambda merge: merge + offset)
+        return F.sort_array(F.flatten(F.array(so_far, merges)))
 
-    def follow(paths: Column, edge: Column) -> Column:
-        before, end = paths[edge["start"]], edge["end"]
-        path = F.struct(
-            add_cost(before["cost"], edge).alias("cost"),
-            F.array_append(before["ids"], edge["id"]).alias("ids"),
+    def path(end: Column, start: Column, piece: Column, cost: Column) -> Column:
+        return F.array(
+            F.struct(end.alias("end"), start.alias("start"), piece.alias("id"), cost.alias("cost"))
         )
-        improved = F.array_append(F.slice(paths, 1, end), F.least(paths[end], path))
-        return F.when(F.size(paths) == end, F.array_append(paths, path)).otherwise(improved)
+
+    def follow(paths: Column, edge: Column) -> Column:
+        def keep_if_cheaper(paths: Column, cost: Column) -> Column:
+            extended = F.flatten(F.array(paths, path(edge["end"], edge["start"], edge["id"], cost)))
+            return F.when(cost < F.element_at(paths, -1)["cost"], extended).otherwise(paths)
+
+        before = F.element_at(F.filter(paths, lambda known: known["end"] <= edge["start"]), -1)
+        return F.aggregate(F.array(add_cost(before["cost"], edge)), paths, keep_if_cheaper)
 
     nothing = F.array(F.lit(_AFTER_ALL_MERGES)) if is_byte_pair else F.lit(0.0)
-    empty_path = F.struct(nothing.alias("cost"), F.array().cast("array<int>").alias("ids"))
-    return F.aggregate(edges, F.array(empty_path), follow, lambda paths: F.element_at(paths, -1)["ids"])
+    paths = F.aggregate(edges, path(F.lit(0), F.lit(0), F.lit(0).cast("long"), nothing), follow)
+    return F.transform(
+        F.filter(paths, lambda known: known["end"] > 0),
+        lambda known, n: _step(known["end"], n + _ABOVE_SINGLES, known["start"], known["id"]),
+    )
+
 
+def _step(end: Column, preference: Column, start: Column, piece: Column) -> Column:
+    """A piece at a place in a word, as one number that sorts by end and then preference."""
+    packed = end.cast("long")
+    for field, bits in (preference, _PREFERENCE_BITS), (start, _PLACE_BITS), (piece, _ID_BITS):
+        packed = F.shiftleft(packed, bits) + field
+    return packed
 
-def _fallback(model: PieceModel) -> Column:
-    """The ids of a word of unknown characters: its bytes, if the model has pieces for them."""
-    if not model.byte_ids:
-        return F.array(F.lit(model.processor.unk_id()))
-    byte_ids = F.lit(np.array(model.byte_ids, np.int32))
-    in_hex = F.regexp_extract_all(F.hex("word"), F.lit(".."), 0)
-    return F.transform(in_hex, lambda byte: byte_ids[F.conv(byte, 16, 10).cast("int")])
+
+def _trace_back(steps: Column) -> Column:
+    """The ids along the most preferred steps that lead from the end of the word to its start."""
+
+    def follow(taken: Column, step: Column) -> Column:
+        end = F.shiftright(step, _PREFERENCE_BITS + _PLACE_BITS + _ID_BITS)
+        reached = F.shiftright(F.get(taken, 0), _ID_BITS) % (1 << _PLACE_BITS)
+        return F.when(end != reached, taken).otherwise(F.array_prepend(taken, step))
+
+    taken = F.aggregate(F.sort_array(steps, asc=False), F.array().cast("array<long>"), follow)
+    return F.transform(taken, lambda step: (step % (1 << _ID_BITS)).cast("int"))
 
 
 def _split(
     rows: Iterator[pa.RecordBatch], model: PieceModel
 ) -> Iterator[tuple[pa.RecordBatch, pa.Array, np.ndarray]]:
-    splitter = WordSplitter(model)
     for chunk in batches.text_chunks(rows, _CHUNK_BYTES):
-        yield chunk, *splitter.split(batches.as_strings(chunk["text"]))
+        yield chunk, *model.split(batches.as_bytes(chunk["text"]))
 
 
 def _count_words(texts: DataFrame, model: Broadcast) -> DataFrame:
@@ -141,7 +173,7 @@ def _count_words(texts: DataFrame, model: Broadcast) -> DataFrame:
         for _, words, _ in _split(rows, model.value):
             yield pa.record_batch(words.value_counts().flatten(), ["word", "n"])
 
-    counted = texts.select("text").mapInArrow(count, "word string, n long")
+    counted = texts.select("text").mapInArrow(count, "word binary, n long")
     return counted.groupBy("word").agg(F.sum("n").alias("n"))
 
 
@@ -163,9 +195,11 @@ def _rare_words(texts: DataFrame, model: Broadcast, frequent: Broadcast) -> Data
             places = np.flatnonzero(pc.invert(pc.is_in(words, frequent.value["word"])))
             owners, slots = batches.unroll(np.diff(np.searchsorted(places, bounds)))
             keys = chunk.select(["doc_id", "version"]).take(owners)
-            yield keys.append_column("slot", pa.array(slots)).append_column("word", words.take(places))
+            yield keys.append_column("slot", pa.array(slots)).append_column(
+                "word", words.take(places)
+            )
 
-    return texts.mapInArrow(pick, "doc_id long, version long, slot long, word string")
+    return texts.mapInArrow(pick, "doc_id long, version long, slot long, word binary")
 
 
 def _compressed(texts: DataFrame) -> DataFrame:
@@ -175,21 +209,22 @@ def _compressed(texts: DataFrame) -> DataFrame:
     def compress(plain: pa.Array) -> pa.Array:
         compressor = zstandard.ZstdCompressor(level=1)
         chunks = (batches.as_bytes(plain[rows]) for rows in batches.chunks_of(plain))
-        return pa.array([compressor.compress(one) for chunk in chunks for one in chunk], pa.binary())
+        return pa.array(
+            [compressor.compress(one) for chunk in chunks for one in chunk], pa.binary()
+        )
 
     return texts.withColumns({"size": F.octet_length("text"), "text": compress("text")})
 
 
 def _assemble(rows: DataFrame, model: Broadcast, frequent: Broadcast) -> DataFrame:
     def assemble(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter, decompressor = WordSplitter(model.value), zstandard.ZstdDecompressor()
+        decompressor = zstandard.ZstdDecompressor()
         known = frequent.value["ids"].combine_chunks().cast(pa.list_(pa.int32()))
         for batch in rows:
             for run in batches.runs_within(batch["size"].to_numpy(), _CHUNK_BYTES):
                 chunk = batch[run]
-                plain = map(decompressor.decompress, batches.as_bytes(chunk["text"]))
-                texts = [text.decode(errors="replace") for text in plain]
-                words, bounds = splitter.split(texts)
+                texts = list(map(decompressor.decompress, batches.as_bytes(chunk["text"])))
+                words, bounds = model.value.split(texts)
 
                 entries = pc.index_in(words, frequent.value["word"]).fill_null(-1).to_numpy().copy()
                 rare = chunk["rare"].flatten().cast(known.type)

@@ -2,15 +2,15 @@
 
 Viterbi finds the cheapest way to cut a word into pieces. In a unigram model a piece costs minus its
 log-probability, and costs add up. A byte-pair model has no such sum: it applies the best-ranked
-merge again and again, the leftmost of equals. But each piece is always built by the same merges, and
-of all ways to cut a word, the model's own is the one whose merges, sorted by rank and place, come
-first in dictionary order. So there a piece costs the list of its merges, and costs are joined and
-sorted. Either way the cheapest path has the ids that the SentencePiece library gives.
+merge again and again, the leftmost of equals. But each piece is always built by the same merges,
+and of all ways to cut a word, the model's own is the one whose merges, sorted by rank and place,
+come first in dictionary order. So there a piece costs the list of its merges, and costs are joined
+and sorted. Either way the cheapest path has the ids that the SentencePiece library gives.
 """
 
 import os
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,125 +23,188 @@ SPACE = "▁"
 
 # A merge is one number that holds its rank, its start and its length, each in this many bits.
 MERGE_FIELD_BITS = 20
-# A run of characters that pieces could span throughout is cut into words of at most this length.
-MAX_WORD_LENGTH = 512
+# A run of text that pieces could span throughout is cut into words of about this many bytes.
+MAX_WORD_BYTES = 500
 
-_NORMALISATION_PROBE = " A  ﬁ１\té́​\n "
+# The top two bits of a byte that continues a character.
+_CONTINUATION = 0b10
+# Of four bytes around a place: the inner two, with the first, with the last, and all.
+_HELD_BYTES = np.array([0x00FFFF00, 0x00FFFFFF, 0xFFFFFF00, 0xFFFFFFFF], np.uint32)
+_SLOT_BITS = 21
+_UNCLAIMED = 2**30 + 1
+_BYTES_AT_ONCE = 1 << 15
+_NORMALISATION_PROBE = " A  \N{LATIN SMALL LIGATURE FI}\te\N{COMBINING ACUTE ACCENT}\n "
+
+
+class Breaks:
+    """Finds places in a text at which a token is certain to end.
+
+    A token that spans a place holds the bytes on both sides of it. In a byte-pair model it also
+    holds whatever those are *bound* to: two characters always merge if every other piece that could
+    take one of them ranks worse. Where no piece holds all these bytes, there is a break.
+    """
+
+    def __init__(self, pieces: list[bytes], ranks: dict[bytes, int]):
+        data, bounds = batches.flat_bytes(pieces)
+        inner = np.delete(self._surroundings(data), bounds[:-1])
+        self._in_no_piece = np.ones(1 << _SLOT_BITS, bool)
+        self._in_no_piece[self._slots(inner[:, None] & _HELD_BYTES)] = False
+
+        # For every two bytes, twice the best rank of a piece with them, plus 1 unless they are it.
+        is_pair = [len(piece) == 2 and piece.isascii() and piece in ranks for piece in pieces]
+        claims = np.array([2 * ranks.get(piece, 0) + 1 for piece in pieces]) - is_pair
+        self._claims = np.full(1 << 16, _UNCLAIMED, np.int32)
+        np.minimum.at(
+            self._claims, (inner >> 8).astype(np.uint16), claims.repeat(np.diff(bounds) - 1)
+        )
+
+    def before(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Whether there is a break before each byte, and at the end, of texts with these bounds."""
+        around = self._surroundings(np.append(data, np.uint8(0)))
+        claims = self._claims.take((around >> 8).astype(np.uint16))
+        claims[bounds] |= 1
+        bound = np.zeros(len(claims) + 2, np.uint8)
+        bound[2:-2] = (claims[1:-1] & 1 == 0) & (
+            claims[1:-1] + 1 < np.minimum(claims[:-2], claims[2:])
+        )
+        held = around & _HELD_BYTES.take(bound[:-2] + 2 * bound[2:])
+        breaks = self._in_no_piece.take(self._slots(held)) | (claims == _UNCLAIMED)
+        breaks[:-1] &= data >> 6 != _CONTINUATION
+        breaks[bounds] = True
+        return breaks
+
+    @staticmethod
+    def _surroundings(data: np.ndarray) -> np.ndarray:
+        """For the place before each byte, the two bytes on either side as one number."""
+        return np.ndarray(len(data), "<u4", np.pad(data, 2), strides=1).copy()
+
+    @staticmethod
+    def _slots(held: np.ndarray) -> np.ndarray:
+        """A slot that two values share can only hide a break, which does no harm."""
+        return (held * np.uint32(0x9E3779B1)) >> (32 - _SLOT_BITS)
 
 
 @dataclass(frozen=True)
 class PieceModel:
-    """What the tasks need of a model. `pieces` has `piece`, `id` and `cost`."""
+    """What the tasks need of a model.
+
+    `pieces` has each `piece` as UTF-8 with plain spaces, its `id` and its `cost`. Single characters
+    and bytes are what remains where no other piece is chosen. They have no cost, and the cost of
+    any other piece is counted against that of its characters.
+    """
 
     pieces: pa.Table
     is_byte_pair: bool
+    breaks: Breaks
+    surfaces: pa.Array
     processor: sentencepiece.SentencePieceProcessor
     keeps_text: bool
-    byte_ids: list[int]
-    surfaces: pa.Array
 
     @classmethod
     def load(cls, path: str | os.PathLike | None = None) -> "PieceModel":
-        """Read a model file; by default `DEFAULT_MODEL` in the folder that TOKENIZER_DIR names."""
+        """Read a model file; by default `DEFAULT_MODEL` in the folder that TOKENIZER_DIR names.
+
+        If the model has no pieces for bytes, each byte of an unknown character gets the unknown id.
+        """
         path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
         model = sentencepiece.SentencePieceProcessor(model_file=os.fspath(path))
         every_id = range(model.get_piece_size())
         special = model.is_control, model.is_unknown, model.is_byte, model.is_unused
         ids = {model.id_to_piece(i): i for i in every_id if not any(test(i) for test in special)}
         scores = {piece: model.get_score(i) for piece, i in ids.items() if set(piece) <= ids.keys()}
-
         is_byte_pair = all(score.is_integer() for score in scores.values())
-        if is_byte_pair:
-            ranks = {score: rank for rank, score in enumerate(sorted(set(scores.values()))[::-1])}
-            ranks = {piece: ranks[score] for piece, score in scores.items()}
-            costs = [_merges_of(piece, ranks) for piece in scores]
-        else:
-            costs = [-score for score in scores.values()]
-        pieces = {"piece": list(scores), "id": pa.array(map(ids.get, scores), pa.int32()), "cost": costs}
+        ranks = _ranks(scores) if is_byte_pair else {}
+        costs = _merge_costs(scores, ranks) if is_byte_pair else unigram_costs(scores)
+
+        surfaces = [_surface(model, i) for i in every_id]
+        rows = {bytes([n]): (model.piece_to_id(f"<0x{n:02X}>"), None) for n in range(256)}
+        rows |= {surfaces[ids[piece]]: (ids[piece], cost) for piece, cost in costs.items()}
+        own_ids, own_costs = zip(*rows.values())
+        probe = _NORMALISATION_PROBE
         return cls(
-            pieces=pa.table(pieces).drop_null(),
+            pieces=pa.table({"piece": list(rows), "id": own_ids, "cost": own_costs}),
             is_byte_pair=is_byte_pair,
+            breaks=Breaks(list(rows), ranks),
+            surfaces=pa.array(surfaces, pa.binary()),
             processor=model,
-            keeps_text=model.normalize(_NORMALISATION_PROBE) == _mark_spaces(_NORMALISATION_PROBE),
-            byte_ids=list(filter(model.is_byte, every_id)),
-            surfaces=pa.array([_surface(model, i) for i in every_id], pa.binary()),
+            keeps_text=model.normalize(probe) == f" {probe}".replace(" ", SPACE),
         )
 
-    def normalise(self, text: str) -> str:
-        """The text as the model sees it, with a mark for each space and mostly one in front."""
-        return _mark_spaces(text) if self.keeps_text else self.processor.normalize(text)
+    def normalise(self, text: bytes) -> bytes:
+        """The text as the model sees it, mostly with a space in front."""
+        seen = text and b" " + text if self.keeps_text else self.processor.normalize(text)
+        return seen.replace(SPACE.encode(), b" ")
+
+    def split(self, texts: list[bytes]) -> tuple[pa.BinaryArray, np.ndarray]:
+        """The words of all texts in order, and where those of each text begin.
+
+        A word ends at each of the `breaks`, so words can be encoded apart.
+        """
+        data, bounds = batches.flat_bytes([self.normalise(text) for text in texts])
+        begins = np.ones(len(data) + 1, bool)
+        for run in batches.runs_within(np.diff(bounds), _BYTES_AT_ONCE):
+            first, *_, last = own = bounds[run.start : run.stop + 1]
+            begins[first : last + 1] = self.breaks.before(data[first:last], own - first)
+        cuts = np.flatnonzero(begins)
+        if len(overlong := np.flatnonzero(np.diff(cuts) > MAX_WORD_BYTES)):
+            for start, end in zip(cuts[overlong], cuts[overlong + 1]):
+                characters = np.flatnonzero(data[start:end] >> 6 != _CONTINUATION)
+                begins[start + characters[batches.run_starts(characters // MAX_WORD_BYTES)]] = True
+            cuts = np.flatnonzero(begins)
+        buffers = [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)]
+        return pa.Array.from_buffers(
+            pa.binary(), len(cuts) - 1, buffers
+        ), np.searchsorted(cuts, bounds)
 
-    def decode(self, token_ids: pa.ListArray) -> list[str | None]:
-        """The text of each list of ids. A null list gives null, and a null or stray id nothing."""
+    def decode(self, token_ids: pa.ListArray) -> list[bytes]:
+        """The UTF-8 of each list of ids. A null list, a null id and a stray id give nothing."""
         ids = token_ids.flatten().fill_null(-1).to_numpy()
-        known = pa.array(ids, mask=(ids < 0) | (ids >= len(self.surfaces)))
+        is_stray = (ids < 0) | (ids >= len(self.surfaces))
+        known = pa.array(ids, mask=is_stray if is_stray.any() else None)
         _, offsets, data = self.surfaces.take(known).buffers()
         first_tokens = batches.bounds_of(token_ids.value_lengths().fill_null(0).to_numpy())
         bounds = np.frombuffer(offsets, np.int32, len(ids) + 1)[first_tokens].tolist()
-        prefix = " " if self.normalise("a").startswith(SPACE) else ""
-        texts = (str(data[start:end], "utf-8", "replace") for start, end in pairwise(bounds))
-        present = token_ids.is_valid().to_pylist()
-        return [text.removeprefix(prefix) if there else None for text, there in zip(texts, present)]
+        prefix = self.normalise(b"a").removesuffix(b"a")
+        return [
+            data[start:end].to_pybytes().removeprefix(prefix)
+            for start, end in pairwise(bounds)
+        ]
 
 
-class WordSplitter:
-    """Cuts texts between any two characters that are not neighbours in some piece.
+def unigram_costs(scores: dict[str, float]) -> dict[str, float | None]:
+    """How much less likely each piece is than its characters, from log-probabilities."""
+    return {
+        piece: sum(map(scores.get, piece)) - score if len(piece) > 1 else None
+        for piece, score in scores.items()
+    }
 
-    No piece spans such a cut, so the words can be encoded apart without changing the result.
-    """
 
-    def __init__(self, model: PieceModel):
-        self._model = model
-        points, bounds = batches.code_points(model.pieces["piece"].to_pylist())
-        alphabet, letters = np.unique(points, return_inverse=True)
-        self._letters = np.zeros(0x110000, np.int32)
-        self._letters[alphabet] = np.arange(len(alphabet)) + 1
-        inner = np.setdiff1d(np.arange(len(points)), bounds)
-        self._width = len(alphabet) + 1
-        self._parted = np.ones(self._width**2, bool)
-        self._parted[(letters[inner - 1] + 1) * self._width + letters[inner] + 1] = False
-        # Without byte fallback, a run of unknown characters is a single token.
-        self._parted[0] = bool(model.byte_ids)
-
-    def split(self, texts: list[str]) -> tuple[pa.StringArray, np.ndarray]:
-        """The words of all texts in order, and where those of each text begin."""
-        texts = [self._model.normalise(text) for text in texts]
-        points, bounds = batches.code_points(texts)
-        letters = self._letters[points]
-        begins = np.ones(len(points) + 1, bool)
-        begins[1:-1] = self._parted.take(letters[:-1] * self._width + letters[1:])
-        begins[bounds] = True
-        cuts = np.flatnonzero(begins)
-        if len(overlong := np.flatnonzero(np.diff(cuts) > MAX_WORD_LENGTH)):
-            for word in overlong:
-                begins[cuts[word] : cuts[word + 1] : MAX_WORD_LENGTH] = True
-            cuts = np.flatnonzero(begins)
+def _ranks(scores: dict[str, float]) -> dict[bytes, int]:
+    places = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
+    return {piece.replace(SPACE, " ").encode(): places[score] for piece, score in scores.items()}
+
+
+def _merge_costs(scores: dict[str, float], ranks: dict[bytes, int]) -> dict[str, list[int] | None]:
+    """Pieces that their own characters never merge into are left out."""
+    merges = {piece: _merges_of(piece.replace(SPACE, " "), ranks) for piece in scores}
+    return {piece: own or None for piece, own in merges.items() if len(own) == len(piece) - 1}
 
-        data = "".join([*texts, " "]).encode()
-        characters = np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)
-        offsets = pa.py_buffer(characters[cuts].astype(np.int32))
-        words = pa.StringArray.from_buffers(len(cuts) - 1, offsets, pa.py_buffer(data))
-        return words, np.searchsorted(cuts, bounds)
-
-
-def _merges_of(piece: str, ranks: dict[str, int]) -> list[int] | None:
-    """The merges that build a piece from its characters, or None if they lead elsewhere."""
-    cuts, merges = list(range(len(piece) + 1)), []
-    while len(cuts) > 2:
-        spans = zip(cuts, cuts[2:])
-        possible = [(ranks[piece[a:b]], a, b - a) for a, b in spans if piece[a:b] in ranks]
-        if not possible:
-            return None
+
+def _merges_of(text: str, ranks: dict[bytes, int]) -> list[int]:
+    """The merges that the model applies to a short text."""
+    data, merges = text.encode(), []
+    cuts = list(accumulate((len(character.encode()) for character in text), initial=0))
+    while possible := [
+        (ranks[data[a:b]], a, b - a)
+        for a, b in zip(cuts, cuts[2:])
+        if data[a:b] in ranks
+    ]:
         rank, start, length = min(possible)
         merges.append((rank << MERGE_FIELD_BITS | start) << MERGE_FIELD_BITS | length)
         del cuts[cuts.index(start) + 1]
     return merges
 
 
-def _mark_spaces(text: str) -> str:
-    return text and SPACE + text.replace(" ", SPACE)
-
-
 def _surface(model: sentencepiece.SentencePieceProcessor, token: int) -> bytes:
     piece = model.id_to_piece(token)
     if model.is_byte(token):

@@ -11,7 +11,7 @@ import pytest
 from askledger.llm import lattice, pieces, queries
 from askledger.llm.pieces import PieceModel
 from tests.llm.samples import ODD_ROWS, documents, prose, stored
-from tests.support import bag, frame, tuples
+from tests.support import frame, tuples
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +21,7 @@ def model() -> PieceModel:
 
 def test_ids_equal_the_librarys_whether_words_are_broadcast_or_joined(spark, model):
     rng, known = random.Random(0), model.pieces["piece"].to_pylist()
-    glued = ["".join(rng.choices(known, k=12)).replace(pieces.SPACE, " ") for _ in range(600)]
+    glued = [b"".join(rng.choices(known, k=12)).decode(errors="replace") for _ in range(600)]
     runs = [f"x{mark * n}y" for mark in (" ", "a", "=", "-", "ab", "\n", ".") for n in range(1, 40)]
     rows = [*enumerate([*glued, *runs, f"{prose(1, 300)} " * 1500]), *ODD_ROWS]
 
@@ -41,7 +41,13 @@ def test_an_endless_word_round_trips_and_the_space_mark_is_reported(spark, model
 
 def test_odd_ids_decode_to_something_defined(spark, model):
     hello = model.processor.encode("héllo 🙂")
-    lists = [None, [], [1, *hello, 2], [None, -7, 10**6, *hello], [model.byte_ids[0xFF]]]
+    lists = [
+        None,
+        [],
+        [1, *hello, 2],
+        [None, -7, 10**6, *hello],
+        [model.processor.piece_to_id("<0xFF>")],
+    ]
     encoded = frame(spark, "doc_id long, token_ids array<int>", [*enumerate(lists)])
     texts = [text for _, text in tuples(lattice.decode(encoded, model))]
     assert texts == [None, "", "héllo 🙂", "héllo 🙂", "\N{REPLACEMENT CHARACTER}"]
@@ -49,9 +55,18 @@ def test_odd_ids_decode_to_something_defined(spark, model):
 
 def test_unigram_costs_give_the_cheapest_cut(spark, model):
     rng = random.Random(1)
-    names = sorted({"a", "b", *("".join(rng.choices("ab", k=rng.randint(2, 4))) for _ in range(15))})
+    names = sorted(
+        {"a", "b", *("".join(rng.choices("ab", k=rng.randint(2, 4))) for _ in range(15))}
+    )
     costs = [rng.uniform(1, 4) for _ in names]
-    table = pa.table({"piece": names, "id": pa.array(range(len(names)), pa.int32()), "cost": costs})
+    relative = pieces.unigram_costs({name: -cost for name, cost in zip(names, costs)})
+    table = pa.table(
+        {
+            "piece": [name.encode() for name in names],
+            "id": range(len(names)),
+            "cost": relative.values(),
+        }
+    )
 
     @cache
     def cheapest(word: str) -> float:
@@ -60,11 +75,11 @@ def test_unigram_costs_give_the_cheapest_cut(spark, model):
 
     words = {("".join(rng.choices("ab", k=rng.randint(1, 14))),) for _ in range(200)}
     unigram = replace(model, pieces=table, is_byte_pair=False)
-    found = tuples(lattice.encode_words(frame(spark, "word string", list(words)), unigram))
+    found = tuples(lattice.encode_words(frame(spark, "word binary", list(words)), unigram))
     assert len(found) == len(words)
     for word, ids in found:
-        assert "".join(names[i] for i in ids) == word
-        assert sum(costs[i] for i in ids) == pytest.approx(cheapest(word))
+        assert "".join(names[i] for i in ids) == word.decode()
+        assert sum(costs[i] for i in ids) == pytest.approx(cheapest(word.decode()))
 
 
 def test_the_query_equals_the_library(spark, small_tables, model):
