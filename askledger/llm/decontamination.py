@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askledger.llm import batches
-from askledger.llm.staging import stage, text_digest, whole_row, whole_text
+from askledger.llm.staging import broadcast, stage, text_digest, whole_row, whole_text
 from askledger.operators.joins import lookup, new_rows_only, stack
 
 SHARD_BYTES = 8 << 20
@@ -242,7 +242,7 @@ def _find_leaks(
 
 
 def _scan(texts: DataFrame, index: ItemIndex) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(index)
+    shared = broadcast(texts.sparkSession, index)
 
     def search(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in batches.text_chunks(rows):

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askledger.llm import batches
+from askledger.llm.staging import broadcast
 
 UNDETERMINED = "und"
 MAX_MODEL_CELLS = 1 << 25
@@ -120,7 +121,7 @@ def language_of(spark: SparkSession, model: LanguageModel, text: Column) -> Colu
     A text that is null or has no letter is `und` with score 0, as is every text if the model has
     learned no language. Of equally likely languages the first by name wins.
     """
-    shared = spark.sparkContext.broadcast(model)
+    shared = broadcast(spark, model)
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from askledger.llm import batches
 from askledger.llm.pieces import MERGE_FIELD_BITS, PieceModel
-from askledger.llm.staging import stage, whole_text
+from askledger.llm.staging import broadcast, stage, whole_text
 from askledger.operators.joins import lookup
 from askledger.sources.files import scratch_folder
 
@@ -44,7 +44,7 @@ def encode(docs: DataFrame, model: PieceModel, frequent_words: int = FREQUENT_WO
     one, as no tokens. Ids may be null, and other columns are ignored.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(model)
+    shared = broadcast(spark, model)
     text = F.make_valid_utf8(whole_text())
     texts = docs.select(
         F.col("doc_id").cast("long"), F.xxhash64(text).alias("version"), text.alias("text")
@@ -67,7 +67,7 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
 
     A null list gives null, a null or stray id nothing, and bytes that are not UTF-8 give U+FFFD.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast(encoded.sparkSession, model)
 
     @F.arrow_udf("binary")
     def decoded(token_ids: pa.Array) -> pa.Array:

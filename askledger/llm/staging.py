@@ -1,9 +1,12 @@
-"""Intermediate tables in the cluster's shared folder, and the keys that lead back from them."""
+"""Tables and models that all executors share, and the keys that lead back from them."""
 
+import pickle
 import uuid
 from collections.abc import Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askledger.session import temporary_settings
@@ -33,6 +36,19 @@ def stage(
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def broadcast(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a model together with its code, since executors have no copy of this package."""
+    return spark.sparkContext.broadcast(_WithCode(model))
+
+
+@dataclass(frozen=True)
+class _WithCode:
+    model: object
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.model),)
+
+
 def whole_text() -> Column:
     """The column `text`, with null read as the empty text."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))

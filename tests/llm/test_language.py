@@ -1,11 +1,16 @@
 """Languages are learned from labelled texts and recognised in held-out ones."""
 
+import pickle
+import subprocess
+import sys
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 
 from askledger.llm import language, queries
+from askledger.llm.staging import broadcast
 from tests.llm.samples import ODD_ROWS, documents, prose, stored
 from tests.support import bag, tuples
 
@@ -71,3 +76,13 @@ def test_held_out_accuracy(spark, medium_tables):
     found = queries.document_languages(spark, medium_tables).collect()
     right = [row.lang_pred == truth[row.doc_id] for row in found if row.held_out]
     assert len(found) == len(truth) and len(right) > 250 and np.mean(right) > 0.98
+
+
+def test_a_broadcast_model_works_where_the_package_is_absent(model):
+    context = SimpleNamespace(sparkContext=SimpleNamespace(broadcast=pickle.dumps))
+    script = (
+        "import pickle, sys; sys.modules['askledger'] = None;"
+        "print(pickle.load(sys.stdin.buffer).predict(['abc'])[0]['lang_pred'])"
+    )
+    said = subprocess.check_output([sys.executable, "-c", script], input=broadcast(context, model))
+    assert said.split() == [b"aa"]
