@@ -31,12 +31,13 @@ _ACCESS_KEY = Pattern("access", r"AKIA[A-Z0-9]{14,}+", "AKIA")
 _ACCOUNT = Pattern(
     "account",
     rf"(?<![A-Za-z])(?i:user(?:_?name)?|login|(?:client|account|app|key)[_-]?id){_IS}[\w.@+-]++"
-    r"|ASIA[A-Z0-9]{16}",
+    r"|ASIA[A-Z0-9]{16}|(?<![\w.+-])[\w.+-]++@[\w-]++(?:\.[\w-]++)++",
 )
 _ENDPOINT = Pattern(
     "endpoint",
     r"""(?i)(?<![a-z])(?:(?:jdbc:)?[a-z][a-z0-9+]{1,15}+://[^\s"'<>,;?]++"""
-    rf"|(?:host(?:name)?|server|endpoint){_IS}[\w.-]++(?!://)(?::[0-9]++)?)",
+    rf"|(?:host(?:name)?|server|endpoint){_IS}[\w.-]++(?!://)(?::[0-9]++)?)"
+    r"|(?<![\w.])[0-9]{1,3}+(?:\.[0-9]{1,3}+){3}(?::[0-9]++)?(?![0-9])",
 )
 _SCOPE_END = Pattern("scope_end", r"\n[ \t\r]*+(?:\n\s*+|\[[^\]\n]{1,80}+\](?=[ \t\r]*+\n))")
 
@@ -52,10 +53,11 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
 
     - `assign`: a password, token or key and its value of 12 or more characters; `short_assign`
       (weak) has a shorter value;
-    - `access`: a cloud access key id; `account` (weak): a user name or client id and its value;
+    - `access`: a cloud access key id; `account` (weak): an e-mail address, or a user name or client
+      id and its value;
     - `hex`: 16 or more hexadecimal digits; `opaque` (weak): 32 to 128 characters of a token that
       mixes both cases and digits;
-    - `endpoint` (weak): a URL, or a host setting and its value.
+    - `endpoint` (weak): a URL, an IP address, or a host setting and its value.
 
     A null or empty text has no spans. Ids may be null, and other columns are ignored. Each
     distinct text with a possible secret is worked on once, however many copies it has.
@@ -117,6 +119,4 @@ def _nearest_partners(parts: DataFrame, reach: int) -> DataFrame:
     # Overlapping parts are two readings of the same characters, and no evidence for each other.
     linked = met.where((is_secret(own) != is_secret(other)) & gap.between(0, reach))
     nearest = F.min_by(other["start"], F.struct(gap, other["start"])).alias("partner_start")
-    return linked.groupBy(
-        "digest", own["kind"].alias("kind"), own["start"].alias("start")
-    ).agg(nearest)
+    return linked.groupBy("digest", "own.kind", "own.start").agg(nearest)
