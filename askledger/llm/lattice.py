@@ -27,9 +27,13 @@ MAX_BROADCAST_PIECES = 1 << 20
 
 _CHUNK_BYTES = 2 << 20
 _BYTES_PER_TASK = 100_000
-# A task's words are few enough to group their edges by hashing, without a sort.
-_GROUP_BY_HASH = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "100000"}
+_MAX_TASKS = 1 << 16
+# Edges are grouped by hashing, and by a sort that can spill once a task has this many words.
+_GROUP_BY_HASH = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "20000"}
+
+# Every list of merges ends in this, so that one more merge always makes it cheaper.
 _AFTER_ALL_MERGES = 2**63 - 1
+# The fields of a step. A single character's preference is its length in bytes.
 _PLACE_BITS, _PREFERENCE_BITS, _ID_BITS = 9, 18, 24
 _ABOVE_SINGLES = 5
 
@@ -54,9 +58,8 @@ def encode(docs: DataFrame, model: PieceModel, frequent_words: int = FREQUENT_WO
         lexicon = stage(encode_words(words, model), scratch, _GROUP_BY_HASH)
         frequent = lexicon.where(F.col("n") > _rare_up_to(words, frequent_words))
         frequent = spark.sparkContext.broadcast(frequent.select("word", "ids").toArrow())
-        places = stage(
-            _rare_words(texts, shared, frequent).join(lexicon, "word").drop("word", "n"), scratch
-        )
+        places = _rare_words(texts, shared, frequent).join(lexicon, "word")
+        places = stage(places.drop("word", "n"), scratch)
         in_order = F.sort_array(F.collect_set(F.struct("slot", "ids")))["ids"]
         rare = stage(places.groupBy("doc_id", "version").agg(in_order.alias("rare")))
     return _assemble(lookup(_compressed(texts), rare, ["doc_id", "version"]), shared, frequent)
@@ -82,7 +85,8 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """Add the `ids` of each distinct `word`, as `PieceModel.split` cuts them."""
     spark = words.sparkSession
     size = words.agg(F.sum(F.length("word"))).first()[0] or 0
-    tasks = max(math.ceil(size / _BYTES_PER_TASK), spark.sparkContext.defaultParallelism)
+    tasks = min(math.ceil(size / _BYTES_PER_TASK), _MAX_TASKS)
+    tasks = max(tasks, spark.sparkContext.defaultParallelism)
     longest = pc.max(pc.binary_length(model.pieces["piece"])).as_py()
     pieces = spark.createDataFrame(model.pieces)
     if len(model.pieces) <= MAX_BROADCAST_PIECES:
@@ -109,8 +113,7 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
 def _viterbi(edges: Column, is_byte_pair: bool) -> Column:
     """Fold edges, sorted by their end, into the steps that gave a cheaper path to that end.
 
-    Single characters are free, so the cheapest path to any place is that of the last step before
-    it.
+    Single characters are free, so the cheapest path to a place is that of the last step up to it.
     """
 
     def add_cost(so_far: Column, edge: Column) -> Column:
@@ -131,6 +134,7 @@ def _viterbi(edges: Column, is_byte_pair: bool) -> Column:
             return F.when(cost < F.element_at(paths, -1)["cost"], extended).otherwise(paths)
 
         before = F.element_at(F.filter(paths, lambda known: known["end"] <= edge["start"]), -1)
+        # A fold over one element computes the cost once, though it is used twice.
         return F.aggregate(F.array(add_cost(before["cost"], edge)), paths, keep_if_cheaper)
 
     nothing = F.array(F.lit(_AFTER_ALL_MERGES)) if is_byte_pair else F.lit(0.0)
@@ -194,10 +198,8 @@ def _rare_words(texts: DataFrame, model: Broadcast, frequent: Broadcast) -> Data
         for chunk, words, bounds in _split(rows, model.value):
             places = np.flatnonzero(pc.invert(pc.is_in(words, frequent.value["word"])))
             owners, slots = batches.unroll(np.diff(np.searchsorted(places, bounds)))
-            keys = chunk.select(["doc_id", "version"]).take(owners)
-            yield keys.append_column("slot", pa.array(slots)).append_column(
-                "word", words.take(places)
-            )
+            keys = {name: chunk[name].take(owners) for name in ("doc_id", "version")}
+            yield pa.record_batch({**keys, "slot": slots, "word": words.take(places)})
 
     return texts.mapInArrow(pick, "doc_id long, version long, slot long, word binary")
 

@@ -131,7 +131,7 @@ def _telling_terms(
         F.regexp_replace("value", "[^0-9]", "")
     )
     mentions = entities.select("digest", F.concat_ws(":", "kind", spelled_alike).alias("entity"))
-    mentions = _one_entity_per_company(mentions.distinct(), suspects, disclosure.min_texts)
+    mentions = _representative_mentions(mentions.distinct(), suspects, disclosure.min_texts)
 
     holders = known_rows_only(suspects, mentions, ["digest"])
     meetings = _terms(holders, disclosure, "digest").join(mentions, "digest")
@@ -149,22 +149,22 @@ def _telling_terms(
     ).distinct()
 
 
-def _one_entity_per_company(mentions: DataFrame, suspects: DataFrame, min_texts: int) -> DataFrame:
+def _representative_mentions(mentions: DataFrame, suspects: DataFrame, min_texts: int) -> DataFrame:
     """The mentions of entities that have `min_texts`, with the number of documents `with_entity`.
 
     Entities that occur in the very same texts are disclosed by the same terms, so one stands for
     all. That keeps a much-copied directory from pairing each of its entries with each word.
     """
     mentions = mentions.join(suspects.select("digest", "copies"), "digest")
-    companies = mentions.groupBy("entity").agg(
+    per_entity = mentions.groupBy("entity").agg(
         F.count("*").alias("n_texts"),
         F.sum("copies").alias("with_entity"),
-        F.bit_xor(F.xxhash64("digest")).alias("company"),
-        F.min(F.xxhash64("digest")).alias("member"),
+        F.bit_xor(F.xxhash64("digest")).alias("texts_xor"),
+        F.min(F.xxhash64("digest")).alias("texts_min"),
     )
     leaders = (
-        companies.where(F.col("n_texts") >= min_texts)
-        .groupBy("company", "member", "with_entity")
+        per_entity.where(F.col("n_texts") >= min_texts)
+        .groupBy("texts_xor", "texts_min", "with_entity")
         .agg(F.min("entity").alias("entity"))
     )
     return lookup(mentions, leaders.select("entity", "with_entity"), ["entity"], "inner")
@@ -183,9 +183,8 @@ def _spans(suspects: DataFrame, entities: DataFrame, telling: DataFrame) -> Data
         F.when(hopeless, REMOVED).otherwise(F.col("broader")).alias("replacement"),
     )
     words = locate(known_rows_only(suspects, telling, ["digest"]), [_WORDS])
-    words = words.withColumn("term", F.lower("value")).drop("kind").join(
-        remedies, ["digest", "term"]
-    )
+    words = words.withColumn("term", F.lower("value")).drop("kind")
+    words = words.join(remedies, ["digest", "term"])
     masks = entities.withColumn("replacement", F.format_string("[%s]", F.upper("kind")))
 
     in_order = Window.partitionBy("digest").orderBy(
@@ -201,10 +200,9 @@ def _rewrite(suspects: DataFrame, spans: DataFrame) -> DataFrame:
     edit = F.when(
         F.col("byte_start") >= F.col("covered"), F.struct("covered", "byte_start", "replacement")
     )
+    span = F.struct("start", "end", "kind", "replacement")
     per_text = spans.groupBy("digest").agg(
-        F.sort_array(
-            F.collect_list(F.struct("start", "end", "kind", "replacement"))
-        ).alias("spans"),
+        F.sort_array(F.collect_list(span)).alias("spans"),
         F.sort_array(F.collect_list(edit)).alias("edits"),
         F.max("byte_end").alias("rest"),
     )

@@ -64,9 +64,8 @@ class Breaks:
         claims = self._claims.take((around >> 8).astype(np.uint16))
         claims[bounds] |= 1
         bound = np.zeros(len(claims) + 2, np.uint8)
-        bound[2:-2] = (claims[1:-1] & 1 == 0) & (
-            claims[1:-1] + 1 < np.minimum(claims[:-2], claims[2:])
-        )
+        own, rival = claims[1:-1], np.minimum(claims[:-2], claims[2:])
+        bound[2:-2] = (own & 1 == 0) & (own + 1 < rival)
         held = around & _HELD_BYTES.take(bound[:-2] + 2 * bound[2:])
         breaks = self._in_no_piece.take(self._slots(held)) | (claims == _UNCLAIMED)
         breaks[:-1] &= data >> 6 != _CONTINUATION
@@ -152,9 +151,8 @@ class PieceModel:
                 begins[start + characters[batches.run_starts(characters // MAX_WORD_BYTES)]] = True
             cuts = np.flatnonzero(begins)
         buffers = [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)]
-        return pa.Array.from_buffers(
-            pa.binary(), len(cuts) - 1, buffers
-        ), np.searchsorted(cuts, bounds)
+        words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
+        return words, np.searchsorted(cuts, bounds)
 
     def decode(self, token_ids: pa.ListArray) -> list[bytes]:
         """The UTF-8 of each list of ids. A null list, a null id and a stray id give nothing."""
@@ -165,10 +163,7 @@ class PieceModel:
         first_tokens = batches.bounds_of(token_ids.value_lengths().fill_null(0).to_numpy())
         bounds = np.frombuffer(offsets, np.int32, len(ids) + 1)[first_tokens].tolist()
         prefix = self.normalise(b"a").removesuffix(b"a")
-        return [
-            data[start:end].to_pybytes().removeprefix(prefix)
-            for start, end in pairwise(bounds)
-        ]
+        return [data[a:b].to_pybytes().removeprefix(prefix) for a, b in pairwise(bounds)]
 
 
 def unigram_costs(scores: dict[str, float]) -> dict[str, float | None]:

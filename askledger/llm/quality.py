@@ -131,9 +131,8 @@ def score_by_labels(
     Labels that are null, contradict each other or belong to no document are skipped. Without a bad
     example nothing is rejected, and with only bad ones everything is.
     """
-    marks = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(
-        F.avg("quality").alias("good")
-    )
+    usable = labels.where(F.col("quality").isin(0, 1))
+    marks = usable.groupBy("doc_id").agg(F.avg("quality").alias("good"))
     marks = marks.where(F.col("good").isin(0, 1)).join(docs.select("doc_id"), "doc_id", "left_semi")
     examples = _features_of(docs, _draw(stage(marks), max_examples)).toArrow().sort_by("doc_id")
     features, good = _as_matrix(examples["features"]), examples["good"].to_numpy() == 1

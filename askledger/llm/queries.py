@@ -106,10 +106,9 @@ def _kept_digest() -> Column:
 def _span_report(base: tuple[str, ...], kinds: tuple[str, ...], by_start: bool) -> list[Column]:
     """Counts and a digest of the spans that patterns alone find, and a listing of all spans."""
     found = F.col("spans")
+    base_listing = spans.listing(spans.of_kinds(found, base), kinds, by_start)
     return [
         *(F.size(spans.of_kinds(found, [kind])).cast("long").alias(f"n_{kind}") for kind in base),
-        F.sha2(
-            spans.listing(spans.of_kinds(found, base), kinds, by_start), 256
-        ).alias("base_sha256"),
+        F.sha2(base_listing, 256).alias("base_sha256"),
         spans.listing(found, kinds, by_start).alias("spans"),
     ]
