@@ -87,6 +87,7 @@ def _subsets(subjects: DataFrame) -> DataFrame:
         ]
 
     answer_key = F.when(same_answer, F.col("answer")).otherwise(0)
+    subset = reduce(lambda a, b: a.bitwiseXOR(b), of_chosen_words("key"), answer_key)
     answer_share = F.when(same_answer, ANSWER_SHARE / F.col("askers")).otherwise(0)
     share = sum(of_chosen_words("weight")) / F.col("total") + answer_share
     return (
@@ -96,9 +97,7 @@ def _subsets(subjects: DataFrame) -> DataFrame:
         .select(
             "query",
             "entry",
-            reduce(
-                lambda a, b: a.bitwiseXOR(b), of_chosen_words("key"), answer_key
-            ).alias("subset"),
+            subset.alias("subset"),
             F.least(share, F.lit(1.0)).alias("share"),
             same_answer.alias("same_answer"),
         )

@@ -1,7 +1,7 @@
 """What the collection jobs return, stated in DuckDB SQL."""
 
 from askledger.schemas import JUDGEMENT_COLUMNS
-from askledger.sql_fragments import ATTEMPTS, COLLECTED, count, percent
+from askledger.sql_fragments import ATTEMPTS, COLLECTED, OUTCOME, count, percent
 
 _PLANNED = """planned AS (
     FROM test_plan WHERE test_id IS NOT NULL
@@ -61,3 +61,20 @@ SELECT batch_id, count(*) AS planned_count, {count("tried")} AS tried_count,
     {count("collected AND NOT exported AND NOT loaded")} AS unrecorded_count
 FROM stages GROUP BY batch_id
 """
+
+# The ids are those given while no other test's id has their prefix.
+PLANNED_RETESTS = f"""
+WITH dated AS (
+    SELECT *, {OUTCOME} AS outcome, try_strptime(batch_id, 'B%Y%m') AS month_start FROM test_results
+    WHERE strftime(month_start, 'B%Y%m') = batch_id AND batch_id >= 'B0001'),
+latest AS (
+    FROM dated WHERE outcome <> 'open'
+    QUALIFY row_number() OVER (PARTITION BY question ORDER BY batch_id DESC, test_id DESC) = 1),
+waiting AS (FROM test_plan ANTI JOIN test_results USING (test_id) WHERE test_id IS NOT NULL)
+SELECT latest.test_id AS retest_of_test_id,
+    strftime(due, 'R%y%m-') || row_number() OVER (ORDER BY latest.test_id) AS test_id,
+    strftime(due, 'B%Y%m') AS batch_id, source_type, category, question
+FROM latest ANTI JOIN waiting USING (question),
+    (SELECT max(month_start) + INTERVAL 1 MONTH AS due FROM dated)
+WHERE outcome <> 'pass'
+"""

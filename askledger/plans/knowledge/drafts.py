@@ -14,6 +14,7 @@ from askledger.sources.inputs import Data, read_corpus, read_optional_table, rea
 from askledger.sources.outputs import Folder, Outputs
 from askledger.workspace import materialize
 
+_CARRIED = ("source_type", "question", "answer_raw", "failure_type", "note")
 _FOR_PEOPLE = ("answer_clean", "confirm_status", "answer_final")
 
 
@@ -29,19 +30,8 @@ def draft_candidates_from_failures(
     """
     key, candidates = ["question_norm"], read_optional_table(spark, data, "qa_candidates")
     tests = with_key(read_table(spark, data, "test_results")).withColumn("outcome", outcome())
-    decided = tests.where(
-        "outcome != 'open' and batch_id is not null and question_norm != ''"
-    ).select(
-        *key,
-        "test_id",
-        "batch_id",
-        "outcome",
-        "source_type",
-        "question",
-        "answer_raw",
-        "failure_type",
-        "note",
-    )
+    decided = tests.where("outcome != 'open' and batch_id is not null and question_norm != ''")
+    decided = decided.select(*key, "test_id", "batch_id", "outcome", *_CARRIED)
     failing = keep_last(decided, key, ["batch_id", "test_id"]).where("outcome != 'pass'")
     unproposed = new_rows_only(failing, with_key(candidates, "question_raw"), key)
     entries = with_key(read_corpus(spark, data)).groupBy(key).agg(

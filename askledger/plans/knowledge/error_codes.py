@@ -80,19 +80,16 @@ def error_code_documentation(
     current = known_rows_only(citing, latest, latest.columns)
     distinct = materialize(keep_first(current, ["heading", "body"], ["passage_id"]))
 
+    in_heading = F.array_contains(error_codes("heading"), F.col("error_code")).eqNullSafe(True)
     citations = distinct.withColumn("error_code", F.explode("codes")).select(
         "passage_id",
         "error_code",
-        F.array_contains(
-            error_codes("heading"), F.col("error_code")
-        ).eqNullSafe(True).alias("in_heading"),
+        in_heading.alias("in_heading"),
         F.size("codes").alias("codes_cited"),
     )
     order = [F.desc("in_heading"), "codes_cited", "passage_id"]
-    best = top_k(
-        citations, ["error_code"], order, per_code, "evidence_rank"
-    ).join(distinct, "passage_id")
-    return weak.join(best, "error_code", "left").select(
+    best = top_k(citations, ["error_code"], order, per_code, "evidence_rank")
+    return weak.join(best.join(distinct, "passage_id"), "error_code", "left").select(
         *weak.columns,
         "evidence_rank",
         "passage_id",

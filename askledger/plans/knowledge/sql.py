@@ -6,6 +6,7 @@ from askledger.sql_fragments import (
     COLLECTED,
     CORPUS,
     COVERAGE,
+    OUTCOME,
     UNANSWERED,
     count,
     key,
@@ -117,3 +118,23 @@ SELECT least_id AS first_test_id, count(*) AS wording_count,
 FROM (SELECT node, min(other) AS least_id FROM reached GROUP BY node)
 JOIN gaps g ON node = g.first_test_id GROUP BY least_id
 """
+
+# The ids are those given while no candidate's id has their prefix.
+DRAFTED_CANDIDATES = f"""
+WITH {CORPUS},
+latest AS (
+    SELECT *, {key("question")} AS question_norm, {OUTCOME} AS outcome FROM test_results
+    WHERE outcome <> 'open' AND batch_id IS NOT NULL AND question_norm <> ''
+    QUALIFY row_number() OVER (
+        PARTITION BY question_norm ORDER BY batch_id DESC, test_id DESC) = 1),
+entries AS (
+    SELECT question_norm, source_db, row_ord AS corpus_row_ord FROM corpus
+    QUALIFY row_number() OVER (PARTITION BY question_norm ORDER BY source_db, row_ord) = 1)
+SELECT test_id AS source_id, 'DRAFT-' || test_id AS qa_id,
+    if(outcome = 'fail', 'REVISE', 'NEW') AS change_type, source_type, question AS question_raw,
+    if(outcome = 'fail', answer_raw, NULL) AS answer_raw, failure_type, note, source_db,
+    corpus_row_ord
+FROM latest LEFT JOIN entries USING (question_norm)
+WHERE (outcome = 'fail' OR outcome = 'gap' AND source_db IS NULL)
+    AND question_norm NOT IN (SELECT {key("question_raw")} FROM qa_candidates)
+"""

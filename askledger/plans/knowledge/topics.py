@@ -141,14 +141,10 @@ def _correlations(questions: DataFrame, words: DataFrame, total: int) -> DataFra
     """The phi coefficient of each `stem` and `partner` that are tied at all."""
     place = F.col("place")
     first = F.greatest(place - REACH_IN_WORDS, F.lit(0))
+    in_reach = F.slice("stems", first + 1, place - first + REACH_IN_WORDS + 1)
     pairs = (
         questions.select("stems", F.posexplode("stems").alias("place", "stem"))
-        .select(
-            "stem",
-            F.explode(
-                F.slice("stems", first + 1, place - first + REACH_IN_WORDS + 1)
-            ).alias("partner"),
-        )
+        .select("stem", F.explode(in_reach).alias("partner"))
         .where("stem != partner")
         .groupBy("stem", "partner")
         .count()

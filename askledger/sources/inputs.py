@@ -153,9 +153,8 @@ def _read_spreadsheets(spark: SparkSession, location: str, name: str) -> DataFra
         ".csv": decode_csv_files(uploads, columns),
     }
     suffixes = sorted({os.path.splitext(found)[1] for found in names})
-    decoded = Decoded(
-        stack(*(formats[suffix].lines for suffix in suffixes or formats))
-    ).materialized()
+    lines = stack(*(formats[suffix].lines for suffix in suffixes or formats))
+    decoded = Decoded(lines).materialized()
 
     refusals = decoded.refusals([column for column in _required(name) if column in columns])
     if refused := refusals.join(decoded.files, "file_id").first():
