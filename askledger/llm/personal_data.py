@@ -53,7 +53,7 @@ class Disclosure:
     """
 
     max_share: float = 0.9
-    min_texts: int = 3
+    min_texts: int = 2
     generalise: Callable[[Column], Column] = by_prefix
 
 

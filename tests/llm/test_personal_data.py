@@ -71,6 +71,17 @@ def test_telling_words_are_generalised_or_removed_and_nothing_else(spark, corpus
     assert bag(masked, "doc_id", "text") == Counter([*expected.items(), *ODD_ROWS])
 
 
+def test_two_different_texts_are_evidence_enough(spark, corpus):
+    found = personal_data.find_personal_data(
+        documents(spark, corpus[1:])
+    ).where("doc_id = 1").first()
+    assert [tuple(span) for span in found.spans] == [
+        (0, 6, "removed", "[REMOVED]"),
+        (10, 17, "generalised", "har*"),
+        (28, 46, "email", "[EMAIL]"),
+    ]
+
+
 def test_a_word_that_the_corpus_also_uses_elsewhere_tells_nothing(spark, corpus):
     elsewhere = [(1000 + n, f"zürbig {prose(n, 3)}") for n in range(10)]
     masked = personal_data.sanitise(documents(spark, corpus + elsewhere))
