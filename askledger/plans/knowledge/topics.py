@@ -47,8 +47,8 @@ def gap_topics(spark: SparkSession, data: Data, min_share: float = 0.02) -> Data
 
     A theme is named after its commonest word, and described by its category, related terms and
     most-tested question. Groups with less than `min_share` of the questions are too fine to plan
-    from, so those that gather in the same category are one theme. Questions without any subject
-    word share a row whose topic is null, so the counts cover them all.
+    from, so those that gather in the same category are one theme. All other questions
+    share a row whose topic is null, so the counts cover them all.
     """
     results = read_table(spark, data, "test_results")
     gaps = materialize(unanswered_questions(results))
@@ -59,7 +59,7 @@ def gap_topics(spark: SparkSession, data: Data, min_share: float = 0.02) -> Data
     most_telling = [F.isnull("category"), "is_suspect", -F.col("reach"), "stem"]
     chosen = keep_first(lookup(mentions, reach, ["group"]), ["first_test_id"], most_telling)
     chosen = materialize(chosen.select("first_test_id", "group", "category"))
-    stands_alone = (F.col("count") >= min_share * gaps.count()) | F.isnull("category")
+    stands_alone = F.col("count") >= min_share * gaps.count()
     themed = lookup(chosen, chosen.groupBy("group").count(), ["group"]).select(
         "first_test_id", "group", "category", F.when(stands_alone, F.col("group")).alias("theme")
     )
@@ -74,7 +74,9 @@ def gap_topics(spark: SparkSession, data: Data, min_share: float = 0.02) -> Data
             F.min_by("question", F.struct(-F.col("test_count"), "question")).alias("top_question"),
         )
     )
-    terms = themed.join(mentions.drop("category"), ["first_test_id", "group"])
+    terms = themed.dropna("all", subset=theme).join(
+        mentions.drop("category"), ["first_test_id", "group"]
+    )
     described = lookup(sizes, _descriptions(terms, theme), theme)
     ordered = described.orderBy(F.isnull("topic"), F.desc("test_count"), "topic")
     return ordered.select("topic", *sizes.drop("theme").columns, "related_terms")
