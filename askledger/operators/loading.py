@@ -1,5 +1,6 @@
 """From sheet rows to the rows that a load may add to the results table."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from askledger.operators.checks import Rule
 from askledger.operators.dedup import INPUT_ORDER, Order, keep_first_flagged
 from askledger.operators.joins import flag_present, new_rows_only, stack
 from askledger.schemas import LOAD_KEY, RESULT_COLUMNS, SHEET_COLUMNS
-from askledger.workspace import materialize
+from askledger.workspace import materialize, run_together
 
 
 def label_batches(sheet: DataFrame) -> DataFrame:
@@ -132,14 +133,18 @@ class ExportVerdicts:
 
 
 def judge_exports(
-    labelled: DataFrame, stored_pairs: DataFrame, stored_ids: DataFrame
+    labelled: DataFrame, read_keys: Callable[[], tuple[DataFrame, DataFrame]]
 ) -> ExportVerdicts:
-    """Judge exports against the stored keys.
+    """Judge exports against the stored pairs and ids, which `read_keys` gives.
 
     Only keys and the outcomes of the rules pass through the shuffles that decide. The other
     columns are fetched afterwards, once, for the rows to insert.
     """
-    invalid = materialize(checks.refusals(labelled, "export_id", identity_rules(), "test_id"))
+    (stored_pairs, stored_ids), invalid = run_together(
+        labelled.sparkSession,
+        read_keys,
+        lambda: materialize(checks.refusals(labelled, "export_id", identity_rules(), "test_id")),
+    )
     rules = {f"_breaks_{number}": rule for number, rule in enumerate(content_rules())}
     outcomes = (rule.broken.alias(name) for name, rule in rules.items())
     keys = labelled.select("row_ord", "export_id", "test_id", *LOAD_KEY, *outcomes)

@@ -13,6 +13,7 @@ from askledger.operators.joins import new_rows_only, stack
 from askledger.operators.kpi import RATES, kpi_summary
 from askledger.operators.loading import (
     Admission,
+    ExportVerdicts,
     admit,
     conform_results,
     judge_exports,
@@ -40,9 +41,8 @@ def load_results(
     Refused exports are reported; with `strict`, any refusal also stops the whole load.
     """
     outputs = Outputs(spark, output_dir)
-    table = store.continue_results_table(outputs, data)
-    sheet = store.read_labelled_sheet(spark, data)
-    verdicts = judge_exports(sheet, *store.read_loaded_keys(table, sheet))
+    table, sheet = store.results_table(outputs), store.read_labelled_sheet(spark, data)
+    verdicts = _judge_against_results(sheet, outputs, data)
     store.load_exports(outputs, table, verdicts, strict)
     return table.read()
 
@@ -54,9 +54,8 @@ def load_summary(spark: SparkSession, data: Data, output_dir: Folder = None) ->
     `loaded`. Its skipped rows are those whose pair is stored, or was offered on an earlier row.
     """
     outputs = Outputs(spark, output_dir)
-    table = store.continue_results_table(outputs, data)
-    sheet = store.read_labelled_sheet(spark, data)
-    verdicts = judge_exports(sheet, *store.read_loaded_keys(table, sheet))
+    table, sheet = store.results_table(outputs), store.read_labelled_sheet(spark, data)
+    verdicts = _judge_against_results(sheet, outputs, data)
     totals = store.load_exports(outputs, table, verdicts)
 
     stages = {
@@ -139,3 +138,9 @@ def load_rows(outputs: Outputs, table: Table, labelled: DataFrame) -> Admission:
     admission = admit(labelled, *store.read_loaded_keys(table, labelled))
     store.append_and_report(outputs, table, conform_results(admission.inserted), admission.offered)
     return admission
+
+
+def _judge_against_results(sheet: DataFrame, outputs: Outputs, data: Data) -> ExportVerdicts:
+    return judge_exports(
+        sheet, lambda: store.read_loaded_keys(store.continue_results_table(outputs, data), sheet)
+    )
