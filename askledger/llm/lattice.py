@@ -62,7 +62,9 @@ def encode(docs: DataFrame, model: PieceModel, frequent_words: int = FREQUENT_WO
         places = stage(places.drop("word", "n"), scratch)
         in_order = F.sort_array(F.collect_set(F.struct("slot", "ids")))["ids"]
         rare = stage(places.groupBy("doc_id", "version").agg(in_order.alias("rare")))
-    return _assemble(lookup(_compressed(texts), rare, ["doc_id", "version"]), shared, frequent)
+    # Without a shuffle between them, compressing and assembling would each keep a Python worker.
+    joined = lookup(_compressed(texts), rare.hint("merge"), ["doc_id", "version"])
+    return _assemble(joined, shared, frequent)
 
 
 def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
