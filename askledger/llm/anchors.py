@@ -37,6 +37,7 @@ MAX_REACH = (1 << _FIELD_BITS) - 1
 
 _SPLIT_FACTOR = 4
 _CONTEXTS_PER_BATCH = 8192
+_ANCHORS = "anchor long, text_id long, mark long"
 _CONTEXTS = (
     "variant binary, bucket long, text_id long, first_id long, start long, lead long,"
     " n_windows long, content binary"
@@ -94,15 +95,20 @@ class Contexts:
         together = self.variants.repartition("bucket").sortWithinPartitions("bucket")
         return together.mapInArrow(search_all, schema)
 
-    def later_copies(self, window: int, order: Sequence[str]) -> DataFrame:
-        """The spans of the contexts that come after the first of their variant in this order."""
+    def cuts(self, spans: DataFrame, window: int, order: Sequence[str]) -> DataFrame:
+        """A table, which outlives these, of each text's `digest`, `first_id` and `cuts`.
+
+        `spans` are those to cut in the first places of the variants. A context that comes after the
+        first of its variant, in this `order`, is cut whole.
+        """
         copied = self.variants.where(F.col("copies") > 1)
         firsts = copied.select("variant", F.struct(*order).alias("first"))
         places = lookup(self.places, firsts, ["variant"], "inner")
         end = F.col("start") + F.col("n_windows") + window - 1
-        return places.where(F.struct(*order) > F.col("first")).select(
-            "text_id", "start", end.alias("end")
-        )
+        later = places.where(F.struct(*order) > F.col("first")).select("text_id", "start", end)
+        cuts = F.collect_list(F.array("start", "end")).alias("cuts")
+        per_text = spans.union(later).groupBy("text_id").agg(cuts)
+        return stage(self.texts.join(per_text, "text_id", "left").drop("text_id"))
 
 
 def gather_contexts(
@@ -135,12 +141,6 @@ def gather_contexts(
         contexts = stage(_narrowed(contexts, anchoring, reach), scratch)
 
 
-def spans_by_text(spans: DataFrame, contexts: Contexts) -> DataFrame:
-    """A table of the `cuts` of each text that has any, which outlives the tables of `contexts`."""
-    cuts = spans.groupBy("text_id").agg(F.collect_list(F.array("start", "end")).alias("cuts"))
-    return stage(contexts.texts.join(cuts, "text_id", "left").drop("text_id"))
-
-
 def remove_spans(docs: DataFrame, cuts: DataFrame, anchoring: Anchoring) -> DataFrame:
     """`doc_id`, `n_units`, `n_removed`, the maximal removed `spans` and the bytes `kept`.
 
@@ -215,17 +215,12 @@ def _recurring_anchors(texts: DataFrame, anchoring: Anchoring, scratch: str) ->
             )
 
     with scratch_folder(texts.sparkSession) as bulky:
-        picked = texts.select("text_id", "text").mapInArrow(
-            pick, "anchor long, text_id long, mark long"
-        )
+        picked = texts.select("text_id", "text").mapInArrow(pick, _ANCHORS)
         anchors = stage(picked, bulky)
         recurring = stage(anchors.groupBy("anchor").count().where("count > 1").drop("count"), bulky)
-        marks = anchors.join(
-            recurring.hint("shuffle_hash"), "anchor", "left_semi"
-        ).groupBy("text_id")
-        return stage(
-            marks.agg(F.flatten(F.collect_list(F.array("anchor", "mark"))).alias("marks")), scratch
-        )
+        marks = F.flatten(F.collect_list(F.array("anchor", "mark"))).alias("marks")
+        per_text = anchors.join(recurring, "anchor", "left_semi").groupBy("text_id")
+        return stage(per_text.agg(marks), scratch)
 
 
 def _cut(rows: Iterator[pa.RecordBatch], anchoring: Anchoring) -> Iterator[pa.RecordBatch]:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askledger.llm import anchors, batches
+from askledger.llm.staging import stage
 from askledger.sources.files import scratch_folder
 
 WINDOW_WORDS = 50
@@ -130,8 +131,7 @@ def remove_repeated_passages(
     with scratch_folder(docs.sparkSession) as scratch:
         contexts = anchors.gather_contexts(docs, anchoring, scratch, bucket_limit)
         extended = contexts.by_bucket(anchoring.extend, anchors.SPANS, _VARIANTS_AT_ONCE)
-        spans = extended.union(contexts.later_copies(window, ["first_id"]))
-        cuts = anchors.spans_by_text(spans, contexts)
+        cuts = contexts.cuts(stage(extended, scratch), window, ["first_id"])
     removed = anchors.remove_spans(docs, cuts, anchoring).withColumnRenamed("n_units", "n_words")
     return removed.withColumn("kept", F.col("kept").cast("string"))
 

@@ -129,8 +129,7 @@ def remove_repeated_bytes(
             anchors.SPANS,
             _VARIANTS_AT_ONCE,
         )
-        spans = later.union(contexts.later_copies(min_length, ["first_id", "start"]))
-        cuts = anchors.spans_by_text(spans, contexts)
+        cuts = contexts.cuts(stage(later, scratch), min_length, ["first_id", "start"])
     return anchors.remove_spans(docs, cuts, anchoring).withColumnRenamed("n_units", "n_bytes")
 
 
