@@ -6,7 +6,7 @@ bytes have the same minimizer and meet in one task, and consecutive suffixes mos
 travel as one context. Each task sorts its suffixes, scans the common-prefix lengths with a stack,
 and keeps the intervals that cannot be extended to the left. Each is a repeat that is maximal within
 its contexts, with all its occurrences. See Abouelhoda et al., "Replacing suffix trees with enhanced
-suffix arrays", 2004.
+suffix arrays", 2004. That suffices for removal; `repeats` extends the groups beyond their contexts.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -14,17 +14,15 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from askledger.llm import anchors, batches
 from askledger.llm.staging import stage
-from askledger.operators.joins import lookup
 from askledger.sources.files import scratch_folder
 
 MIN_LENGTH = 100
 
-_VARIANTS_AT_ONCE = 256
+VARIANTS_AT_ONCE = 256
 _POSITION = np.uint64(0xFFFFFFFF)
 _NO_BYTE = -1
 
@@ -127,51 +125,13 @@ def remove_repeated_bytes(
         later = contexts.by_bucket(
             lambda variants: _later_occurrences(variants, min_length),
             anchors.SPANS,
-            _VARIANTS_AT_ONCE,
+            VARIANTS_AT_ONCE,
         )
         cuts = contexts.cuts(stage(later, scratch), min_length, ["first_id", "start"])
     return anchors.remove_spans(docs, cuts, anchoring).withColumnRenamed("n_units", "n_bytes")
 
 
-def repeat_groups(
-    docs: DataFrame, min_length: int = MIN_LENGTH, bucket_limit: int = anchors.BUCKET_LIMIT
-) -> DataFrame:
-    """`repeat_id`, `length`, `doc_id` and `start` for every occurrence of every repeat.
-
-    Copies of a text are one text, under their smallest id. A repeat that runs through several
-    contexts is put together again for as long as it has the same occurrences. So where further
-    texts share only its middle, it comes as the middle and the two ends, which overlap. Odd rows
-    count as in `remove_repeated_bytes`.
-    """
-
-    def list_groups(variants: pa.RecordBatch) -> pa.RecordBatch:
-        _, rows, offsets, lengths = _repeat_occurrences(variants, min_length)
-        data, bounds = batches.flat_bytes(batches.as_bytes(variants["content"]))
-        begins = bounds[rows] + offsets
-        return pa.record_batch(
-            {
-                "variant": variants["variant"].take(rows),
-                "piece": batches.span_hashes(data, begins, begins + lengths).view(np.int64),
-                "offset": offsets,
-                "length": lengths,
-            }
-        )
-
-    with scratch_folder(docs.sparkSession) as scratch:
-        contexts = anchors.gather_contexts(docs, Minimizers(min_length), scratch, bucket_limit)
-        schema = "variant binary, piece long, offset long, length long"
-        found = contexts.by_bucket(list_groups, schema, _VARIANTS_AT_ONCE)
-        pieces = contexts.places.join(found, "variant").select(
-            F.struct("bucket", "piece").alias("piece"),
-            "length",
-            "text_id",
-            "first_id",
-            (F.col("start") + F.col("offset")).alias("start"),
-        )
-        return stage(_put_together(stage(pieces, scratch)))
-
-
-def _repeat_occurrences(variants: pa.RecordBatch, min_length: int) -> tuple[np.ndarray, ...]:
+def repeat_occurrences(variants: pa.RecordBatch, min_length: int) -> tuple[np.ndarray, ...]:
     """The group, variant, offset and length of each occurrence of each maximal repeat, by group."""
     data, bounds = batches.flat_bytes(batches.as_bytes(variants["content"]))
     _, bucket, sizes = np.unique(variants["bucket"], return_inverse=True, return_counts=True)
@@ -196,7 +156,7 @@ def _repeat_occurrences(variants: pa.RecordBatch, min_length: int) -> tuple[np.n
 
 def _later_occurrences(variants: pa.RecordBatch, min_length: int) -> pa.RecordBatch:
     """The spans, in the first places of the variants, of all but the first of each group."""
-    groups, rows, offsets, lengths = _repeat_occurrences(variants, min_length)
+    groups, rows, offsets, lengths = repeat_occurrences(variants, min_length)
     context_starts = variants["start"].to_numpy()
     ids, starts = variants["first_id"].to_numpy()[rows], context_starts[rows] + offsets
     earliest = np.lexsort((starts, ids, groups))[batches.run_starts(groups)][groups]
@@ -209,25 +169,3 @@ def _later_occurrences(variants: pa.RecordBatch, min_length: int) -> pa.RecordBa
     return pa.record_batch(
         {"text_id": variants["text_id"].take(rows), "start": starts, "end": starts + ends - begins}
     )
-
-
-def _put_together(pieces: DataFrame) -> DataFrame:
-    """Join overlapping pieces whose occurrences lie in the same texts at the same distances."""
-    origins = pieces.groupBy("piece").agg(F.min(F.struct("text_id", "start")).alias("origin"))
-    pieces = lookup(pieces, origins, ["piece"]).withColumn("shift", F.expr("start - origin.start"))
-    layouts = pieces.groupBy("piece", "origin", "length").agg(
-        F.bit_xor(F.xxhash64("text_id", "shift")).alias("layout")
-    )
-
-    begin, end = F.col("origin.start"), F.col("origin.start") + F.col("length")
-    along = Window.partitionBy("origin.text_id", "layout").orderBy(begin, end)
-    reached = F.max(end).over(along.rowsBetween(Window.unboundedPreceding, -1))
-    runs = layouts.withColumn("opening", F.when(F.coalesce(begin > reached, F.lit(True)), begin))
-    runs = runs.withColumn("opening", F.max("opening").over(along))
-    repeats = runs.groupBy("origin.text_id", "layout", "opening").agg(
-        F.min_by("piece", begin).alias("piece"), (F.max(end) - F.min(begin)).alias("length")
-    )
-    repeats = repeats.select(F.xxhash64("piece").alias("repeat_id"), "length", "piece")
-    doc_id = F.nullif("first_id", F.lit(anchors.NO_ID)).alias("doc_id")
-    occurrences = lookup(pieces.drop("length"), repeats, ["piece"], "inner")
-    return occurrences.select("repeat_id", "length", doc_id, "start")
