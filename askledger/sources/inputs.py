@@ -18,6 +18,7 @@ from askledger.operators.corpus import stack_corpora
 from askledger.operators.joins import stack
 from askledger.sources import files
 from askledger.sources.csv_files import decode_csv_files
+from askledger.sources.footers import files_lacking
 from askledger.sources.tables import RESULTS_LAYOUT, Layout, Table, empty_frame
 from askledger.sources.uploads import Decoded, read_uploads
 from askledger.sources.workbooks import decode_workbooks
@@ -29,9 +30,6 @@ _SUFFIXES = ("", ".parquet", *_SPREADSHEETS)
 _CORPUS = re.compile(r"corpus_(\d{4})(\.parquet|\.xlsx|\.csv)?")
 _FROM_FILE = ("row_ord", "export_id", "exported_at")
 
-# Of a Parquet table with more files than this, evenly spaced ones stand for the rest.
-_FOOTERS_CHECKED = 256
-
 # The columns that an input may leave out; they then read as null.
 _OPTIONAL_COLUMNS = {
     "qa_candidates": set(schemas.MANAGED_COLUMNS) - {"qa_id", "question_raw"},
@@ -123,15 +121,9 @@ def _read_parquet(spark: SparkSession, location: str, name: str) -> DataFrame:
 
 
 def _checked(scan: DataFrame, name: str) -> DataFrame:
-    """Raise if the files lack a required column, which a declared schema would read as nulls.
-
-    A column may also come from the folder names of a partitioned table.
-    """
-    uris = sorted(scan.inputFiles())
-    for uri in uris[:: len(uris) // _FOOTERS_CHECKED + 1]:
-        present = files.parquet_columns(scan.sparkSession, uri)
-        if missing := [c for c in _required(name) if c not in present and f"/{c}=" not in uri]:
-            raise ValidationError(f"{uri} cannot be read as {name}: missing({', '.join(missing)})")
+    """Raise if any file lacks a required column, which a declared schema would read as nulls."""
+    for uri, missing in files_lacking(scan, _required(name)):
+        raise ValidationError(f"{uri} cannot be read as {name}: missing({', '.join(missing)})")
     return scan
 
 
