@@ -41,8 +41,7 @@ _ABOVE_SINGLES = 5
 def encode(docs: DataFrame, model: PieceModel, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
     """`doc_id`, `n_tokens`, `token_ids` and `round_trip` for every row, repeated or not.
 
-    The ids are those of the SentencePiece library, without markers for begin and end. They can
-    differ only where a run of over `pieces.MAX_WORD_BYTES` bytes without any break is cut.
+    The ids are those of the SentencePiece library, without markers for begin and end.
     `round_trip` tells whether decoding gives the text back, which it does unless the model
     normalises it or it holds the model's own mark for a space. A null text is encoded like an empty
     one, as no tokens. Ids may be null, and other columns are ignored.

@@ -23,8 +23,8 @@ SPACE = "▁"
 
 # A merge is one number that holds its rank, its start and its length, each in this many bits.
 MERGE_FIELD_BITS = 20
-# A run of text that pieces could span throughout is cut into words of about this many bytes.
-MAX_WORD_BYTES = 500
+# A longer run of text without a certain break is cut between some of its tokens.
+MAX_WORD_BYTES = 128
 
 # The top two bits of a byte that continues a character.
 _CONTINUATION = 0b10
@@ -34,6 +34,9 @@ _SLOT_BITS = 21
 _UNCLAIMED = 2**30 + 1
 _BYTES_AT_ONCE = 1 << 15
 _NORMALISATION_PROBE = " A  \N{LATIN SMALL LIGATURE FI}\te\N{COMBINING ACUTE ACCENT}\n "
+# Appended to a model, this protobuf field clears three settings of its `normalizer_spec`:
+# `precompiled_charsmap`, `add_dummy_prefix` and `remove_extra_whitespaces`.
+_WITHOUT_NORMALISATION = bytes.fromhex("1a06 1200 1800 2000")
 
 
 class Breaks:
@@ -89,7 +92,8 @@ class PieceModel:
 
     `pieces` has each `piece` as UTF-8 with plain spaces, its `id` and its `cost`. Single characters
     and bytes are what remains where no other piece is chosen. They have no cost, and the cost of
-    any other piece is counted against that of its characters.
+    any other piece is counted against that of its characters. `mid_text` is the `processor` for
+    a stretch from inside a text that is normalised already.
     """
 
     pieces: pa.Table
@@ -97,6 +101,7 @@ class PieceModel:
     breaks: Breaks
     surfaces: pa.Array
     processor: sentencepiece.SentencePieceProcessor
+    mid_text: sentencepiece.SentencePieceProcessor
     keeps_text: bool
 
     @classmethod
@@ -107,6 +112,7 @@ class PieceModel:
         """
         path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
         model = sentencepiece.SentencePieceProcessor(model_file=os.fspath(path))
+        verbatim = model.serialized_model_proto() + _WITHOUT_NORMALISATION
         every_id = range(model.get_piece_size())
         special = model.is_control, model.is_unknown, model.is_byte, model.is_unused
         ids = {model.id_to_piece(i): i for i in every_id if not any(test(i) for test in special)}
@@ -126,6 +132,7 @@ class PieceModel:
             breaks=Breaks(list(rows), ranks),
             surfaces=pa.array(surfaces, pa.binary()),
             processor=model,
+            mid_text=sentencepiece.SentencePieceProcessor(model_proto=verbatim),
             keeps_text=model.normalize(probe) == f" {probe}".replace(" ", SPACE),
         )
 
@@ -147,8 +154,7 @@ class PieceModel:
         cuts = np.flatnonzero(begins)
         if len(overlong := np.flatnonzero(np.diff(cuts) > MAX_WORD_BYTES)):
             for start, end in zip(cuts[overlong], cuts[overlong + 1]):
-                characters = np.flatnonzero(data[start:end] >> 6 != _CONTINUATION)
-                begins[start + characters[batches.run_starts(characters // MAX_WORD_BYTES)]] = True
+                begins[start + self._cuts_within(data[start:end])] = True
             cuts = np.flatnonzero(begins)
         buffers = [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
@@ -165,6 +171,19 @@ class PieceModel:
         prefix = self.normalise(b"a").removesuffix(b"a")
         return [data[a:b].to_pybytes().removeprefix(prefix) for a, b in pairwise(bounds)]
 
+    def _cuts_within(self, run: np.ndarray) -> np.ndarray:
+        """Places that divide an overlong run into words, without changing its tokens.
+
+        In a run such as `aaa…`, where a token ends can depend on text any distance away, so the
+        library is asked. Every stretch of a cheapest path is the cheapest path of its own text.
+        """
+        tokens = self.mid_text.encode(run.tobytes().decode(), out_type=str)
+        sizes = {token: _bytes_spanned(self.mid_text, token) for token in set(tokens)}
+        starts = batches.bounds_of([sizes[token] for token in tokens])
+        starts = starts[starts < len(run)]
+        starts = starts[run[starts] >> 6 != _CONTINUATION]
+        return starts[batches.run_starts(starts // (MAX_WORD_BYTES // 2))]
+
 
 def unigram_costs(scores: dict[str, float]) -> dict[str, float | None]:
     """How much less likely each piece is than its characters, from log-probabilities."""
@@ -200,6 +219,10 @@ def _merges_of(text: str, ranks: dict[bytes, int]) -> list[int]:
     return merges
 
 
+def _bytes_spanned(model: sentencepiece.SentencePieceProcessor, piece: str) -> int:
+    return 1 if model.is_byte(model.piece_to_id(piece)) else len(piece.replace(SPACE, " ").encode())
+
+
 def _surface(model: sentencepiece.SentencePieceProcessor, token: int) -> bytes:
     piece = model.id_to_piece(token)
     if model.is_byte(token):

@@ -39,6 +39,20 @@ def test_an_endless_word_round_trips_and_the_space_mark_is_reported(spark, model
     assert dict(tuples(lattice.decode(encoded, model))) == {1: rows[0][1], 2: "a b"}
 
 
+def test_runs_without_a_break_get_the_librarys_ids_at_any_length(spark, model):
+    units = " ", "a", "=", "-", ".", "ab", "ther", "ss", "é", "сто", "─", " \N{NO-BREAK SPACE}"
+    texts = [
+        f"{lead}{unit * n}y" for unit in units for lead in ("", "x ") for n in (499, 503, 1027, 4001)
+    ]
+    texts.append("".join(random.Random(2).choices("aeinrst", k=20_000)))
+    words, _ = model.split([text.encode() for text in texts])
+    assert max(map(len, words.to_pylist())) <= pieces.MAX_WORD_BYTES
+
+    encoded = lattice.encode(documents(spark, [*enumerate(texts)]), model)
+    found = dict(tuples(encoded, "doc_id", "token_ids"))
+    assert found == dict(enumerate(model.processor.encode(texts)))
+
+
 def test_odd_ids_decode_to_something_defined(spark, model):
     hello = model.processor.encode("héllo 🙂")
     lists = [
