@@ -21,14 +21,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askledger.llm import batches
+from askledger.llm.shingles import Shingled, ShingleFilter
 from askledger.llm.staging import broadcast, stage, text_digest, whole_row, whole_text
 from askledger.operators.joins import lookup, new_rows_only, stack
+from askledger.sources.files import scratch_folder
 
 SHARD_BYTES = 8 << 20
 
 _BLOCKS, _BLOCK_VALUES = 4, 1 << 16
 _FILTER_BITS = 23
 _WINDOWS_AT_ONCE = 64
+_BYTES_PER_SLOT = 16
 _LEAKS = "digest binary, item_id long, similarity double, start_word long, n_words long"
 
 
@@ -45,38 +48,6 @@ class Matching:
     radius: int = 19
 
 
-class Shingled:
-    """The shingles of some texts, end to end. A text with too few words is one shingle."""
-
-    def __init__(self, texts: list[str], width: int):
-        points, self._text_bounds = batches.code_points([f"{text} " for text in texts])
-        self._folded = batches.translate(points, _folded_character)
-        starts, ends = batches.true_runs(self._folded != ord(" "))
-        word_bounds = np.searchsorted(starts, self._text_bounds)
-        n_words = np.diff(word_bounds)
-        counts = np.maximum(n_words - width + 1, np.minimum(n_words, 1))
-
-        owners, offsets = batches.unroll(counts)
-        first = word_bounds[owners] + offsets
-        last = first + np.minimum(n_words, width)[owners]
-        characters = batches.bounds_of(ends - starts)
-        words = batches.span_hashes(self._folded, starts, ends)
-        self.bounds = batches.bounds_of(counts)
-        self.owners = owners
-        self.hashes = batches.span_hashes(words, first, last)
-        self.weights = characters[last] - characters[first]
-
-    def of_text(self, row: int) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes and weights of one text's shingles."""
-        own = slice(self.bounds[row], self.bounds[row + 1])
-        return self.hashes[own], self.weights[own]
-
-    def words(self, row: int) -> list[str]:
-        """The words of one text."""
-        folded = self._folded[self._text_bounds[row] : self._text_bounds[row + 1]]
-        return folded.tobytes().decode("utf-32-le").split()
-
-
 class HammingBlocks:
     """Fingerprints filed under each of their four 16-bit blocks.
 
@@ -228,19 +199,39 @@ def drop_contaminated(
 def _find_leaks(
     docs: DataFrame, benchmark: DataFrame, matching: Matching, shard_bytes: int
 ) -> DataFrame:
-    """Items are broadcast in shards of about `shard_bytes`, with one scan of the texts for each."""
+    """Items are broadcast in shards of about `shard_bytes`.
+
+    The corpus is searched once. If there are several shards, that search only picks out the texts
+    that may quote any item at all, and each shard then meets those.
+    """
     texts = docs.select(text_digest(), whole_text().alias("text"))
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
     shards = math.ceil(size / shard_bytes)
     leaks = [docs.sparkSession.createDataFrame([], _LEAKS).where(F.lit(False))]
-    for shard in range(shards):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).toArrow()
-        if len(own):
-            leaks.append(_scan(texts, ItemIndex(own, matching)))
+    with scratch_folder(docs.sparkSession) as scratch:
+        if shards > 1:
+            items = stage(items, scratch)
+            known = ShingleFilter.of(items, matching.shingle_words, size // _BYTES_PER_SLOT + 1)
+            texts = stage(_suspects(texts, known, matching.min_similarity), scratch)
+        shard_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(shards))
+        for shard in range(shards):
+            if len(own := items.where(shard_of_item == shard).toArrow()):
+                leaks.append(_scan(texts, ItemIndex(own, matching)))
     return stack(*leaks)
 
 
+def _suspects(texts: DataFrame, known: ShingleFilter, share: float) -> DataFrame:
+    """One copy of each text that passes the filter."""
+    shared = broadcast(texts.sparkSession, known)
+
+    def screen(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in batches.text_chunks(rows):
+            yield chunk.filter(shared.value.passes(batches.as_strings(chunk["text"]), share))
+
+    return texts.mapInArrow(screen, "digest binary, text string").dropDuplicates(["digest"])
+
+
 def _scan(texts: DataFrame, index: ItemIndex) -> DataFrame:
     shared = broadcast(texts.sparkSession, index)
 
@@ -267,7 +258,3 @@ def _weighted_shingles(words: list[str], width: int) -> Counter:
     width = min(width, len(words))
     counts = Counter(map(" ".join, zip(*(words[skip:] for skip in range(width)))))
     return Counter({shingle: n * (len(shingle) - width + 1) for shingle, n in counts.items()})
-
-
-def _folded_character(character: str) -> int:
-    return ord(character.lower()[0] if character.isalnum() else " ")

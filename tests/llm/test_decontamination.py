@@ -1,11 +1,13 @@
 """Benchmark items are found wherever they stand, and clean documents are left alone."""
 
+import random
 from collections import Counter
 
 import numpy as np
 import pytest
 
 from askledger.llm import decontamination, queries
+from askledger.llm.shingles import ShingleFilter
 from tests.llm import brute_force
 from tests.llm.samples import ODD_ROWS, documents, prose, stored, with_clashing_columns, words
 from tests.support import bag, frame, tuples
@@ -60,6 +62,30 @@ def test_clean_rows_stay_whole_and_an_empty_benchmark_drops_nothing(spark):
     assert bag(decontamination.drop_contaminated(docs, benchmark(spark, ITEMS[-2:]))) == bag(docs)
 
 
+@pytest.mark.parametrize("n_slots", [1, 4096])
+def test_the_filter_passes_every_match_however_full_it_is(spark, n_slots):
+    rng = random.Random(0)
+    items = [words(100 + n, rng.randint(8, 70)) for n in range(40)] + [["two", "words"]]
+    quoting = [("Two words!", "two words")]
+    for n in range(300):
+        item = rng.choice(items)
+        quote = [word if rng.random() > 0.01 else "x" for word in item[rng.randint(0, 4) :]]
+        text = " ".join([*words(n, rng.choice([0, 9])), *quote, *words(n, rng.choice([0, 5]))])
+        quoting.append((text, " ".join(item)))
+    matching = [text for text, item in quoting if brute_force.best_window(text, item)[0] >= 0.8]
+    clean = [prose(1000 + n, 500) for n in range(50)]
+
+    known = ShingleFilter.of(benchmark(spark, [*enumerate(map(" ".join, items))]), 5, n_slots)
+    assert len(matching) > 100 and known.passes(matching, 0.8).all()
+    assert all(known.passes([text], 0.8) for text in matching)
+    assert known.passes([*clean, "", "?!"], 0.8).sum() == (len(clean) if n_slots == 1 else 0)
+
+
+def test_a_large_benchmark_without_words_drops_nothing(spark):
+    docs, items = documents(spark, ROWS), benchmark(spark, ITEMS[-2:])
+    assert bag(decontamination.drop_contaminated(docs, items, shard_bytes=10)) == bag(docs)
+
+
 @pytest.mark.parametrize("radius", [0, 7, 19])
 def test_blocks_give_every_fingerprint_within_the_radius(radius):
     rng = np.random.default_rng(radius)
