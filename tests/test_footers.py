@@ -8,6 +8,7 @@ import pytest
 
 from askledger import schemas
 from askledger.errors import ValidationError
+from askledger.plans import loading
 from askledger.sources.footers import files_lacking
 from askledger.sources.inputs import read_table
 
@@ -56,3 +57,9 @@ def test_every_declared_table_can_be_searched(spark, small_tables):
     for name in schemas.TABLES:
         scan = read_table(spark, small_tables, name)
         assert not list(files_lacking(scan, scan.columns, few_files=0))
+
+
+def test_a_table_that_a_load_wrote_can_be_searched(spark, small_tables, tmp_path):
+    loading.load_results(spark, small_tables, tmp_path)
+    scan = read_table(spark, tmp_path, "test_results")
+    assert scan.inputFiles() and not list(files_lacking(scan, scan.columns, few_files=0))
