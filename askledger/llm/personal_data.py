@@ -23,10 +23,11 @@ from askledger.sources.files import scratch_folder
 # Possessive loops and look-behinds do not change what these patterns find. They keep Java's
 # matcher from recursing, or from starting anew at every character of a long run.
 _MAILBOX = "[A-Za-z0-9._%+-]"
+_EMAIL = Pattern(
+    "email", rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@"
+)
 ENTITIES = (
-    Pattern(
-        "email", rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@"
-    ),
+    _EMAIL,
     Pattern("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}"),
     Pattern("card", r"[0-9](?:[ -]?[0-9]){15,}+"),
     Pattern("phone", r"\+[0-9][ ().0-9-]+[0-9]", "+"),
@@ -43,17 +44,24 @@ def by_prefix(term: Column) -> Column:
     return F.concat(F.substring(term, 1, 3), F.lit("*"))
 
 
+def by_spelling(word: Column) -> Column:
+    """Whether a word may be a name or a code: it has a capital, a digit or a caseless letter."""
+    return word.rlike(r"[^\p{Ll}\p{M}]")
+
+
 @dataclass(frozen=True)
 class Disclosure:
     """When a term says too much about an entity.
 
-    That is when it gives away `max_share` of the entity's information or more, and occurs with it
-    in at least `min_texts` different texts; a word seen once goes with everything around it.
+    That is when it gives away `max_share` of the entity's information or more. Every entity is
+    scored, even that of a single text. But any rare word goes with everything around it, so one
+    that meets the entity in just one distinct text is put down to chance unless it is `name_like`
+    as written there, or is part of an e-mail address of that text.
     `generalise` maps a term in lower case to a broader one, or to null if there is none.
     """
 
     max_share: float = 0.9
-    min_texts: int = 2
+    name_like: Callable[[Column], Column] = by_spelling
     generalise: Callable[[Column], Column] = by_prefix
 
 
@@ -115,12 +123,38 @@ def _passes_luhn(digits: Column) -> Column:
     return F.aggregate(F.transform(from_right, worth), F.lit(0), lambda a, b: a + b) % 10 == 0
 
 
-def _terms(texts: DataFrame, disclosure: Disclosure, *carried: str) -> DataFrame:
+def _words(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(_WORDS.regex), 0))
+
+
+def _names(text: Column, disclosure: Disclosure) -> Column:
+    addresses = F.array_join(F.regexp_extract_all(text, F.lit(_EMAIL.regex), 0), " ")
+    return F.concat(F.filter(_words(text), disclosure.name_like), _words(addresses))
+
+
+def _with_broader(words: str, disclosure: Disclosure) -> Column:
+    return F.array_union(words, F.transform(words, disclosure.generalise))
+
+
+def _terms(texts: DataFrame, disclosure: Disclosure) -> DataFrame:
     """One row for each distinct `term` of each text: its words, and their broader terms."""
-    words = F.regexp_extract_all("text", F.lit(_WORDS.regex), 0)
-    worded = texts.select(*carried, F.transform(F.array_distinct(words), F.lower).alias("words"))
-    terms = F.array_union("words", F.transform("words", disclosure.generalise))
-    return worded.select(*carried, F.explode(terms).alias("term")).dropna(subset="term")
+    worded = texts.select(F.transform(_words(F.col("text")), F.lower).alias("words"))
+    return worded.select(F.explode(_with_broader("words", disclosure)).alias("term")).dropna()
+
+
+def _meetings(suspects: DataFrame, mentions: DataFrame, disclosure: Disclosure) -> DataFrame:
+    """Each mention with each distinct `term` of its text, and whether that `is_name` there."""
+    text = F.col("text")
+    worded = mentions.join(suspects.select("digest", "text"), "digest").select(
+        *mentions.columns,
+        F.transform(_words(text), F.lower).alias("words"),
+        F.transform(_names(text, disclosure), F.lower).alias("names"),
+    )
+    names = _with_broader("names", disclosure)
+    others = F.array_except(_with_broader("words", disclosure), names)
+    both = F.create_map(F.lit(True), names, F.lit(False), others)
+    sorted_out = worded.select(*mentions.columns, F.explode(both).alias("is_name", "term"))
+    return sorted_out.withColumn("term", F.explode("term")).dropna(subset="term")
 
 
 def _telling_terms(
@@ -131,15 +165,16 @@ def _telling_terms(
         F.regexp_replace("value", "[^0-9]", "")
     )
     mentions = entities.select("digest", F.concat_ws(":", "kind", spelled_alike).alias("entity"))
-    mentions = _representative_mentions(mentions.distinct(), suspects, disclosure.min_texts)
+    mentions = _representative_mentions(mentions.distinct(), suspects)
 
-    holders = known_rows_only(suspects, mentions, ["digest"])
-    meetings = _terms(holders, disclosure, "digest").join(mentions, "digest")
+    # No word can meet the entity of a single text twice, so only its names need to be shuffled.
+    meetings = _meetings(suspects, mentions, disclosure).where("is_name or entity_texts > 1")
     pairs = meetings.groupBy("entity", "with_entity", "term").agg(
-        F.sum("copies").alias("with_both"), F.count("*").alias("n_texts")
+        F.sum("copies").alias("with_both"),
+        ((F.count("*") > 1) | F.bool_or("is_name")).alias("beyond_chance"),
     )
     frequencies = _terms(texts, disclosure).groupBy("term").agg(F.count("*").alias("with_term"))
-    pairs = lookup(pairs.where(F.col("n_texts") >= disclosure.min_texts), frequencies, ["term"])
+    pairs = lookup(pairs.where("beyond_chance"), frequencies, ["term"])
 
     information = F.log(F.lit(texts.count()) / F.col("with_entity"))
     given_away = information + F.log(F.col("with_both") / F.col("with_term"))
@@ -149,25 +184,23 @@ def _telling_terms(
     ).distinct()
 
 
-def _representative_mentions(mentions: DataFrame, suspects: DataFrame, min_texts: int) -> DataFrame:
-    """The mentions of entities that have `min_texts`, with the number of documents `with_entity`.
+def _representative_mentions(mentions: DataFrame, suspects: DataFrame) -> DataFrame:
+    """The mentions of entities, with the number of documents `with_entity` and of `entity_texts`.
 
     Entities that occur in the very same texts are disclosed by the same terms, so one stands for
     all. That keeps a much-copied directory from pairing each of its entries with each word.
     """
     mentions = mentions.join(suspects.select("digest", "copies"), "digest")
     per_entity = mentions.groupBy("entity").agg(
-        F.count("*").alias("n_texts"),
+        F.count("*").alias("entity_texts"),
         F.sum("copies").alias("with_entity"),
         F.bit_xor(F.xxhash64("digest")).alias("texts_xor"),
         F.min(F.xxhash64("digest")).alias("texts_min"),
     )
-    leaders = (
-        per_entity.where(F.col("n_texts") >= min_texts)
-        .groupBy("texts_xor", "texts_min", "with_entity")
-        .agg(F.min("entity").alias("entity"))
+    leaders = per_entity.groupBy("texts_xor", "texts_min", "with_entity", "entity_texts").agg(
+        F.min("entity").alias("entity")
     )
-    return lookup(mentions, leaders.select("entity", "with_entity"), ["entity"], "inner")
+    return lookup(mentions, leaders.drop("texts_xor", "texts_min"), ["entity"], "inner")
 
 
 def _spans(suspects: DataFrame, entities: DataFrame, telling: DataFrame) -> DataFrame:

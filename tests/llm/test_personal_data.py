@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from askledger.llm import personal_data, queries
 from tests.llm import brute_force
@@ -44,7 +45,10 @@ def test_very_long_runs_and_very_many_matches(spark):
         (2, "é 1.2.3.4 " * 30_000),
     ]
     found = dict(tuples(personal_data.sanitise(documents(spark, rows)), "doc_id", "text"))
-    assert found == {1: " ".join([*runs[:2], *runs[3:], "[EMAIL]"]), 2: "é [IP] " * 30_000}
+    assert found == {
+        1: " ".join(["[REMOVED]", runs[1], *runs[3:], "[EMAIL]"]),
+        2: "é [IP] " * 30_000,
+    }
 
 
 @pytest.fixture(scope="module")
@@ -60,7 +64,7 @@ def corpus() -> list[tuple]:
 def test_telling_words_are_generalised_or_removed_and_nothing_else(spark, corpus):
     docs = documents(spark, corpus + ODD_ROWS)
     expected = dict(corpus) | {len(corpus) - 1: "call [PHONE] ann example clinic"}
-    expected |= {n: "Quillon lives at [IP], card [CARD]" for n in range(3, 8)}
+    expected |= {n: "[REMOVED] lives at [IP], card [CARD]" for n in range(3, 8)}
     expected |= {
         n: f"[REMOVED] of har* ward {w}: [EMAIL]"
         for n, w in enumerate(("one", "two", "six"))
@@ -82,6 +86,26 @@ def test_two_different_texts_are_evidence_enough(spark, corpus):
     ]
 
 
+def test_names_give_away_the_entity_of_a_single_text(spark, corpus):
+    cases = {
+        "ask Harlowe on +49 30 123456": "ask har* on [PHONE]",
+        "badge zx81k uses 10.9.9.9": "badge [REMOVED] uses [IP]",
+        "홍길동 owns 10.8.8.8": "[REMOVED] owns [IP]",
+        "wyxley wrote from wyxley@post.example": "[REMOVED] wrote from [EMAIL]",
+        "The Harbour has 10.7.7.7": "The Harbour has [IP]",
+        "Yzolde gave no address": "Yzolde gave no address",
+    }
+    rows = [*enumerate(cases, 1000)]
+    masked = dict(tuples(personal_data.sanitise(documents(spark, corpus + rows)), "doc_id", "text"))
+    assert {text: masked[n] for n, text in rows} == cases
+
+
+def test_every_word_can_be_taken_for_a_name(spark, corpus):
+    docs = documents(spark, [*corpus, (1000, "the wyxley ward: 10.9.9.9")])
+    masked = personal_data.sanitise(docs, personal_data.Disclosure(name_like=F.isnotnull))
+    assert masked.where("doc_id = 1000").first().text == "the [REMOVED] ward: [IP]"
+
+
 def test_a_word_that_the_corpus_also_uses_elsewhere_tells_nothing(spark, corpus):
     elsewhere = [(1000 + n, f"zürbig {prose(n, 3)}") for n in range(10)]
     masked = personal_data.sanitise(documents(spark, corpus + elsewhere))
