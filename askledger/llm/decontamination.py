@@ -2,16 +2,18 @@
 
 Texts are read as words of letters and digits in lower case, so case, punctuation and layout do not
 hide an item. A shingle weighs as much as it has characters, since long words say more than short
-ones. The similarity of a window and an item is the weighted Jaccard similarity of their shingles,
+ones. The similarity of a span and an item is the weighted Jaccard similarity of their shingles,
 repeats included.
 
 A window starts at every word and comes in every size that an item has. It is fingerprinted unless
-too little of its weight lies in shingles of items of that size, which loses no match. Hamming
-blocks then give all items whose fingerprint is within the radius, and the words decide.
+too little of its weight lies in shingles of items of that size, which loses no match. Only those
+shingles vote, so the words around a quote do not blur it. Hamming blocks then give all items whose
+fingerprint is within the radius, and the words decide: spans of every length around the window are
+compared with the item, since a quote may have gained or lost words.
 """
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askledger.llm import batches
-from askledger.llm.shingles import Shingled, ShingleFilter
+from askledger.llm.shingles import ROUNDING_MARGIN, Shingled, ShingleFilter
 from askledger.llm.staging import broadcast, stage, text_digest, whole_row, whole_text
 from askledger.operators.joins import lookup, new_rows_only, stack
 from askledger.sources.files import scratch_folder
@@ -37,7 +39,7 @@ _LEAKS = "digest binary, item_id long, similarity double, start_word long, n_wor
 
 @dataclass(frozen=True)
 class Matching:
-    """When a window counts as an item.
+    """When a span of words counts as an item.
 
     At a similarity of 0.8, fingerprints differ in about 10 bits, and in more than 19 for about one
     pair in a thousand. An unchanged item has the distance 0.
@@ -86,16 +88,20 @@ class ItemIndex:
     def __init__(self, items: pa.Table, matching: Matching):
         self._matching = matching
         self._ids = items["item_id"].to_pylist()
-        self._texts, hashes, fingerprints = [], [], []
+        self._texts, hashes, totals, fingerprints = [], [], [], []
         for chunk in batches.text_chunks(items.to_batches()):
             shingled = Shingled(batches.as_strings(chunk["text"]), matching.shingle_words)
             for row in range(len(chunk)):
                 own, weights = shingled.of_text(row)
                 self._texts.append(" ".join(shingled.words(row)))
                 hashes.append(own)
+                totals.append(weights.sum())
                 fingerprints.append(window_fingerprints(own, weights, np.array([0]), len(own)))
 
         self._sizes = np.array([len(own) for own in hashes])
+        self._weights = np.array(totals)
+        self._lightest = np.full(self._sizes.max() + 1, np.inf)
+        np.minimum.at(self._lightest, self._sizes, self._weights)
         self._blocks = HammingBlocks(np.concatenate(fingerprints), matching.radius)
         hashes, sizes = np.concatenate(hashes), np.repeat(self._sizes, self._sizes)
         order = np.lexsort((sizes, hashes))
@@ -105,24 +111,28 @@ class ItemIndex:
         self._maybe_known[hashes >> (64 - _FILTER_BITS)] = True
 
     def search(self, texts: list[str]) -> Iterator[tuple[int, int, float, int, int]]:
-        """(row, item id, similarity, first word, words) of each text's best window per item."""
+        """(row, item id, similarity, first word, words) of each text's best span per item."""
         shingled = Shingled(texts, self._matching.shingle_words)
         best, words = {}, {}
-        for row, size, starts in self._promising_windows(shingled):
+        for row, size, weights, starts in self._promising_windows(shingled):
             if row not in words:
                 words = {row: shingled.words(row)}
-            fingerprints = window_fingerprints(*shingled.of_text(row), starts, size)
-            windows, items = self._blocks.within_radius(fingerprints)
-            fitting = self._sizes[items] == size
-            for start, item in zip(starts[windows[fitting]].tolist(), items[fitting].tolist()):
-                window = words[row][start : start + size + self._matching.shingle_words - 1]
-                score = similarity(window, self._texts[item].split(), self._matching.shingle_words)
-                if score >= self._matching.min_similarity and score > best.get((row, item), [0])[0]:
-                    best[row, item] = score, start, len(window)
+            hashes, _ = shingled.of_text(row)
+            for item, first, end in self._stretches(hashes, weights, starts, size):
+                stretch, wanted = words[row][first:end], self._texts[item].split()
+                score, start, n_words = best_span(stretch, wanted, self._matching)
+                if score > best.get((row, item), [0])[0]:
+                    best[row, item] = score, first + start, n_words
         return ((row, self._ids[item], *match) for (row, item), match in best.items())
 
-    def _promising_windows(self, shingled: Shingled) -> Iterator[tuple[int, int, np.ndarray]]:
-        """(row, size, starts) of the windows with enough weight in shingles of such items."""
+    def _promising_windows(
+        self, shingled: Shingled
+    ) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """(row, size, weights of the shingles that such items have, starts of windows with enough).
+
+        A match of similarity s that fits into a window brings it s of the item's weight. A longer
+        one is covered by windows at most twice over, so one of them is known to s / (2 - s).
+        """
         places = np.flatnonzero(self._maybe_known[shingled.hashes >> (64 - _FILTER_BITS)])
         first = np.searchsorted(self._shingles, shingled.hashes[places], "left")
         last = np.searchsorted(self._shingles, shingled.hashes[places], "right")
@@ -131,16 +141,37 @@ class ItemIndex:
         order = np.lexsort((sizes, shingled.owners[places]))
         places, sizes, rows = places[order], sizes[order], shingled.owners[places[order]]
 
+        least = self._matching.min_similarity - ROUNDING_MARGIN
         groups = batches.run_starts(rows, sizes)
         for row, size, known in zip(rows[groups], sizes[groups], np.split(places, groups[1:])):
             weights, known = shingled.of_text(row)[1], known - shingled.bounds[row]
-            known_weights = np.bincount(known, weights[known], len(weights))
+            known_weights = np.bincount(known, weights[known], len(weights)).astype(np.int64)
             shared, total = batches.bounds_of(known_weights), batches.bounds_of(weights)
             span = min(size, len(weights))
-            share = (shared[span:] - shared[:-span]) / (total[span:] - total[:-span])
-            starts = np.flatnonzero(share >= self._matching.min_similarity)
-            for nearby in np.split(starts, batches.run_starts(starts // _WINDOWS_AT_ONCE))[1:]:
-                yield int(row), int(size), nearby
+            shared, total = shared[span:] - shared[:-span], total[span:] - total[:-span]
+            needed = least * np.minimum(self._lightest[size], total / (2 - least))
+            if len(starts := np.flatnonzero(shared >= needed)):
+                yield int(row), int(size), known_weights, starts
+
+    def _stretches(
+        self, hashes: np.ndarray, weights: np.ndarray, starts: np.ndarray, size: int
+    ) -> Iterator[tuple[int, int, int]]:
+        """(item, first word, end) of stretches that hold any match that overlaps a close window."""
+        close = defaultdict(list)
+        for nearby in np.split(starts, batches.run_starts(starts // _WINDOWS_AT_ONCE))[1:]:
+            fingerprints = window_fingerprints(hashes, weights, nearby, size)
+            windows, items = self._blocks.within_radius(fingerprints)
+            fitting = self._sizes[items] == size
+            for start, item in zip(nearby[windows[fitting]].tolist(), items[fitting].tolist()):
+                close[item].append(start)
+
+        width, least = self._matching.shingle_words, self._matching.min_similarity
+        for item, own in close.items():
+            # A match has only so much weight to spare, and a shingle weighs `width` at least.
+            spare = self._weights[item] * (1 / max(least, ROUNDING_MARGIN) - 1)
+            longest = size + width + int(spare / width)
+            for run in np.split(own, np.flatnonzero(np.diff(own) > size + 2 * longest) + 1):
+                yield item, max(int(run[0]) - longest, 0), int(run[-1]) + size + longest
 
 
 def window_fingerprints(
@@ -154,11 +185,34 @@ def window_fingerprints(
     return batches.from_bits(running[np.minimum(first + size, len(votes))] > running[first])
 
 
-def similarity(left: list[str], right: list[str], width: int) -> float:
-    """The weighted Jaccard similarity of the shingles of two sequences of words, neither empty."""
-    ours, theirs = _weighted_shingles(left, width), _weighted_shingles(right, width)
-    shared = (ours & theirs).total()
-    return shared / (ours.total() + theirs.total() - shared)
+def best_span(words: list[str], item: list[str], matching: Matching) -> tuple[float, int, int]:
+    """(similarity, first word, words) of the first best span that matches the item, or zeros."""
+    width, least, best = matching.shingle_words, matching.min_similarity, (0.0, 0, 0)
+    if min(len(words), len(item)) < width:
+        return (1.0, 0, len(words)) if words == item else best
+    wanted, shingles = Counter(_shingles(item, width)), _shingles(words, width)
+    total = sum(n * (len(shingle) - width + 1) for shingle, n in wanted.items())
+    weights = [len(shingle) - width + 1 for shingle in shingles]
+
+    # The best span begins and ends with shingles of the item.
+    starts = [place for place, shingle in enumerate(shingles) if shingle in wanted]
+    ahead = sum(weights[start] for start in starts)
+    for start in starts:
+        missing, shared, union = dict(wanted), 0, total
+        for end in range(start, starts[-1] + 1):
+            if missing.get(shingles[end]):
+                missing[shingles[end]] -= 1
+                shared += weights[end]
+                if (score := shared / union) >= least and score > best[0]:
+                    best = score, start, end - start + width
+            else:
+                union += weights[end]
+                if total / union < max(least, best[0]):
+                    break
+        ahead -= weights[start]
+        if best[0] == 1 or ahead / total < max(least, best[0]):
+            break
+    return best
 
 
 def flag_contaminated(
@@ -170,8 +224,8 @@ def flag_contaminated(
     """`doc_id`, `contaminated` and `matches` for every row of `docs`, repeated or not.
 
     `benchmark` has `item_id` and `text`. `matches` lists by item the `item_id`, `similarity`,
-    `start_word` and `n_words` of its most similar window, the first of equals. A document shorter
-    than an item is one window. An item shorter than a shingle is too common to count, except as a
+    `start_word` and `n_words` of its most similar span, the first of equals, which may be longer or
+    shorter than the item. An item shorter than a shingle is too common to count, except as a
     whole document. Texts that are null or have no word match nothing, on either side. Repeated
     items count once, ids may be null, and other columns are ignored.
     """
@@ -254,7 +308,5 @@ def _scan(texts: DataFrame, index: ItemIndex) -> DataFrame:
     return leaks
 
 
-def _weighted_shingles(words: list[str], width: int) -> Counter:
-    width = min(width, len(words))
-    counts = Counter(map(" ".join, zip(*(words[skip:] for skip in range(width)))))
-    return Counter({shingle: n * (len(shingle) - width + 1) for shingle, n in counts.items()})
+def _shingles(words: list[str], width: int) -> list[str]:
+    return list(map(" ".join, zip(*(words[skip:] for skip in range(width)))))

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from askledger.llm import batches
 
 MAX_FILTER_SLOTS = 1 << 23
+ROUNDING_MARGIN = 1e-6
 
 _BITS_PER_SHINGLE = 3
-_ROUNDING_MARGIN = 1e-6
-_NO_WINDOW = 2**31 - 1
+_NEVER_QUOTED = 1 << 62
 
 
 class Shingled:
@@ -44,6 +44,10 @@ class Shingled:
         own = slice(self.bounds[row], self.bounds[row + 1])
         return self.hashes[own], self.weights[own]
 
+    def totals(self) -> np.ndarray:
+        """The weight of all shingles of each text."""
+        return np.diff(batches.bounds_of(self.weights)[self.bounds])
+
     def words(self, row: int) -> list[str]:
         """The words of one text."""
         folded = self._folded[self._text_bounds[row] : self._text_bounds[row + 1]]
@@ -52,14 +56,14 @@ class Shingled:
 
 @dataclass(frozen=True)
 class ShingleFilter:
-    """A blocked Bloom filter of all items' shingles, and the `fewest` that a quoted item has.
+    """A blocked Bloom filter of all items' shingles, and the weight of the `lightest` item.
 
     More items make it pass more texts in vain, but never make it miss one.
     """
 
     slots: np.ndarray
     width: int
-    fewest: int
+    lightest: int
 
     @classmethod
     def of(cls, items: DataFrame, width: int, n_slots: int) -> "ShingleFilter":
@@ -70,27 +74,30 @@ class ShingleFilter:
             for chunk in batches.text_chunks(rows):
                 shingled = Shingled(batches.as_strings(chunk["text"]), width)
                 slot, bits = _filed_under(shingled.hashes, n_slots)
-                sizes = np.where(shingled.n_words >= width, np.diff(shingled.bounds), _NO_WINDOW)
-                size = sizes[shingled.owners].astype(np.int32)
-                yield pa.record_batch({"slot": slot, "bits": bits.view(np.int64), "size": size})
+                totals = np.where(shingled.n_words >= width, shingled.totals(), _NEVER_QUOTED)
+                total = totals[shingled.owners]
+                yield pa.record_batch({"slot": slot, "bits": bits.view(np.int64), "total": total})
 
-        filed = items.select("text").mapInArrow(fill, "slot int, bits long, size int")
-        merged = F.bit_or("bits").alias("bits"), F.min("size").alias("size")
+        filed = items.select("text").mapInArrow(fill, "slot int, bits long, total long")
+        merged = F.bit_or("bits").alias("bits"), F.min("total").alias("total")
         used = filed.groupBy("slot").agg(*merged).toArrow()
         slots = np.zeros(n_slots, np.uint64)
         slots[used["slot"].to_numpy()] = used["bits"].to_numpy().view(np.uint64)
-        return cls(slots, width, int(used["size"].to_numpy().min(initial=_NO_WINDOW)))
+        return cls(slots, width, int(used["total"].to_numpy().min(initial=_NEVER_QUOTED)))
 
     def passes(self, texts: list[str], share: float) -> np.ndarray:
-        """Whether known shingles weigh `share` of each text, or of `fewest` or more in a row."""
+        """Whether known shingles weigh `share` of each text, or of a run that may be a quote."""
         shingled = Shingled(texts, self.width)
         slot, bits = _filed_under(shingled.hashes, len(self.slots))
         is_known = (self.slots[slot] & bits) == bits
-        surplus = np.cumsum(np.append(0, (is_known - share + _ROUNDING_MARGIN) * shingled.weights))
+        surplus = np.cumsum(np.append(0, (is_known - share + ROUNDING_MARGIN) * shingled.weights))
 
         passed = np.diff(surplus[shingled.bounds]) > 0
-        ends_a_run = surplus[self.fewest :] > np.minimum.accumulate(surplus[: -self.fewest])
-        passed[shingled.owners[self.fewest - 1 :][ends_a_run]] = True
+        weight, last = batches.bounds_of(shingled.weights), np.flatnonzero(is_known)
+        needed = (share - ROUNDING_MARGIN) * self.lightest
+        first = np.searchsorted(weight, weight[last + 1] - needed, "right") - 1
+        ends_a_run = (first >= 0) & (surplus[last + 1] > np.minimum.accumulate(surplus)[first])
+        passed[shingled.owners[last[ends_a_run]]] = True
         return passed
 
 

@@ -59,6 +59,24 @@ def best_window(text: str | None, item: str | None) -> tuple[float, int]:
     return max(scores), scores.index(max(scores))
 
 
+def best_span(text: str, item: str) -> tuple[float, int, int]:
+    """The similarity, first word and length of the first best span of five words or more."""
+
+    def shingles(source: str) -> list[tuple]:
+        words = re.findall(r"[^\W_]+", source.lower())
+        return [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+
+    target = Counter({each: n * len("".join(each)) for each, n in Counter(shingles(item)).items()})
+    own, best = shingles(text), (0, 0, 0)
+    for start in range(len(own)):
+        span = Counter()
+        for length, shingle in enumerate(own[start:], 5):
+            span[shingle] += len("".join(shingle))
+            if (score := (span & target).total() / (span | target).total()) > best[0]:
+                best = score, start, length
+    return best
+
+
 def cosine_links(vectors: list) -> list[tuple[int, int]]:
     def is_usable(vector) -> bool:
         return bool(vector) and all(

@@ -54,6 +54,26 @@ def test_matches_equal_brute_force(spark, shard_bytes):
     assert len(flagged) == len(ROWS)
 
 
+@pytest.mark.parametrize("shard_bytes", [decontamination.SHARD_BYTES, 300])
+def test_quotes_that_gained_or_lost_words_are_matched_at_their_own_length(spark, shard_bytes):
+    # The quotes are altered on purpose, and made up for the test.
+    quotes = [
+        *([*LONG[:n], "added", *LONG[n:]] for n in range(2, 60, 6)),
+        *([*LONG[:n], *LONG[n + 1 :]] for n in range(2, 60, 6)),
+        *([*LONG[:30], *["a"] * n, *LONG[30:]] for n in (5, 15, 40)),
+        *(LONG[:n] for n in range(46, 54)),
+    ]
+    around = " ".join(["x" * 200] * 8)
+    rows = [(n, " ".join([around, *quote, around])) for n, quote in enumerate(quotes)]
+    flagged = decontamination.flag_contaminated(
+        documents(spark, rows), benchmark(spark, ITEMS[:1]), shard_bytes=shard_bytes
+    )
+    found = {row.doc_id: match[1:] for row in flagged.collect() for match in row.matches}
+    best = {n: brute_force.best_span(text, ITEMS[0][1]) for n, text in rows}
+    assert found == {n: match for n, match in best.items() if match[0] >= 0.8}
+    assert 24 < len(found) < len(rows)
+
+
 def test_clean_rows_stay_whole_and_an_empty_benchmark_drops_nothing(spark):
     docs = documents(spark, ROWS)
     clean = bag(docs.where("doc_id is null or doc_id not in (0, 1, 2, 3, 6, 9005)"))
