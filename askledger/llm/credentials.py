@@ -25,7 +25,7 @@ _TOKEN = "[A-Za-z0-9+/_-]"
 _SECRETS = (
     Pattern("assign", rf"{_SECRET_IS}[A-Za-z0-9+/_.=-]++"),
     Pattern("hex", r"[0-9a-f]{16,}+"),
-    Pattern("opaque", rf"(?<!{_TOKEN}){_TOKEN}{{32,128}}+(?!{_TOKEN})={{0,2}}"),
+    Pattern("opaque", rf"(?<!{_TOKEN}){_TOKEN}{{32,}}+={{0,2}}"),
 )
 _ACCESS_KEY = Pattern("access", r"AKIA[A-Z0-9]{14,}+", "AKIA")
 _ACCOUNT = Pattern(
@@ -55,7 +55,7 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
       (weak) has a shorter value;
     - `access`: a cloud access key id; `account` (weak): an e-mail address, or a user name or client
       id and its value;
-    - `hex`: 16 or more hexadecimal digits; `opaque` (weak): 32 to 128 characters of a token that
+    - `hex`: 16 or more hexadecimal digits; `opaque` (weak): 32 or more characters of a token that
       mixes both cases and digits;
     - `endpoint` (weak): a URL, an IP address, or a host setting and its value.
 
