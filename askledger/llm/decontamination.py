@@ -14,18 +14,20 @@ compared with the item, since a quote may have gained or lost words.
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askledger.llm import batches
 from askledger.llm.shingles import ROUNDING_MARGIN, Shingled, ShingleFilter
 from askledger.llm.staging import broadcast, stage, text_digest, whole_row, whole_text
-from askledger.operators.joins import lookup, new_rows_only, stack
+from askledger.operators.joins import lookup, new_rows_only
 from askledger.sources.files import scratch_folder
 
 SHARD_BYTES = 8 << 20
@@ -34,6 +36,7 @@ _BLOCKS, _BLOCK_VALUES = 4, 1 << 16
 _FILTER_BITS = 23
 _WINDOWS_AT_ONCE = 64
 _BYTES_PER_SLOT = 16
+_ITEMS = "item_id long, words string, hashes array<long>, weight long, fingerprint long"
 _LEAKS = "digest binary, item_id long, similarity double, start_word long, n_words long"
 
 
@@ -83,27 +86,22 @@ class HammingBlocks:
 
 
 class ItemIndex:
-    """One shard of the benchmark, as the tasks search it."""
+    """One shard of the rows of `fingerprint_items`, as the tasks search it."""
 
     def __init__(self, items: pa.Table, matching: Matching):
         self._matching = matching
         self._ids = items["item_id"].to_pylist()
-        self._texts, hashes, totals, fingerprints = [], [], [], []
-        for chunk in batches.text_chunks(items.to_batches()):
-            shingled = Shingled(batches.as_strings(chunk["text"]), matching.shingle_words)
-            for row in range(len(chunk)):
-                own, weights = shingled.of_text(row)
-                self._texts.append(" ".join(shingled.words(row)))
-                hashes.append(own)
-                totals.append(weights.sum())
-                fingerprints.append(window_fingerprints(own, weights, np.array([0]), len(own)))
-
-        self._sizes = np.array([len(own) for own in hashes])
-        self._weights = np.array(totals)
+        self._texts = items["words"].to_pylist()
+        self._weights = items["weight"].to_numpy()
+        fingerprints = items["fingerprint"].to_numpy().view(np.uint64)
+        self._blocks = HammingBlocks(fingerprints, matching.radius)
+
+        per_item = items["hashes"].combine_chunks()
+        self._sizes = per_item.value_lengths().to_numpy()
         self._lightest = np.full(self._sizes.max() + 1, np.inf)
         np.minimum.at(self._lightest, self._sizes, self._weights)
-        self._blocks = HammingBlocks(np.concatenate(fingerprints), matching.radius)
-        hashes, sizes = np.concatenate(hashes), np.repeat(self._sizes, self._sizes)
+        hashes = per_item.flatten().to_numpy().view(np.uint64)
+        sizes = np.repeat(self._sizes, self._sizes)
         order = np.lexsort((sizes, hashes))
         order = order[batches.run_starts(hashes[order], sizes[order])]
         self._shingles, self._shingle_sizes = hashes[order], sizes[order]
@@ -174,6 +172,25 @@ class ItemIndex:
                 yield item, max(int(run[0]) - longest, 0), int(run[-1]) + size + longest
 
 
+def fingerprint_items(items: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """The `words`, shingle `hashes`, `weight` and `fingerprint` of each item that has a word."""
+    for chunk in batches.text_chunks(items):
+        shingled, rows = Shingled(batches.as_strings(chunk["text"]), width), range(len(chunk))
+        fingerprints = [
+            window_fingerprints(hashes, weights, np.array([0]), len(hashes))
+            for hashes, weights in map(shingled.of_text, rows)
+        ]
+        yield pa.record_batch(
+            {
+                "item_id": chunk["item_id"],
+                "words": [" ".join(shingled.words(row)) for row in rows],
+                "hashes": pa.ListArray.from_arrays(shingled.bounds, shingled.hashes.view(np.int64)),
+                "weight": shingled.totals(),
+                "fingerprint": np.concatenate(fingerprints).view(np.int64),
+            }
+        ).filter(shingled.n_words > 0)
+
+
 def window_fingerprints(
     hashes: np.ndarray, weights: np.ndarray, starts: np.ndarray, size: int
 ) -> np.ndarray:
@@ -253,60 +270,108 @@ def drop_contaminated(
 def _find_leaks(
     docs: DataFrame, benchmark: DataFrame, matching: Matching, shard_bytes: int
 ) -> DataFrame:
-    """Items are broadcast in shards of about `shard_bytes`.
+    """The executors fingerprint the items, and the corpus is searched once.
 
-    The corpus is searched once. If there are several shards, that search only picks out the texts
-    that may quote any item at all, and each shard then meets those.
+    A benchmark of up to `shard_bytes` is broadcast. A larger one stays on the executors in shards
+    of about that size. The search then only picks out the texts that may quote any item at all,
+    and each of those meets the shards that it may quote.
     """
     texts = docs.select(text_digest(), whole_text().alias("text"))
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
-    shards = math.ceil(size / shard_bytes)
-    leaks = [docs.sparkSession.createDataFrame([], _LEAKS).where(F.lit(False))]
+    fingerprint = partial(fingerprint_items, width=matching.shingle_words)
+    if size <= shard_bytes:
+        if len(own := items.mapInArrow(fingerprint, _ITEMS).toArrow()):
+            return _scan(texts, ItemIndex(own, matching))
+        return docs.sparkSession.createDataFrame([], _LEAKS).where(F.lit(False))
+
+    shard = F.pmod(F.xxhash64("item_id", "words"), F.lit(math.ceil(size / shard_bytes)))
     with scratch_folder(docs.sparkSession) as scratch:
-        if shards > 1:
-            items = stage(items, scratch)
-            known = ShingleFilter.of(items, matching.shingle_words, size // _BYTES_PER_SLOT + 1)
-            texts = stage(_suspects(texts, known, matching.min_similarity), scratch)
-        shard_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(shards))
-        for shard in range(shards):
-            if len(own := items.where(shard_of_item == shard).toArrow()):
-                leaks.append(_scan(texts, ItemIndex(own, matching)))
-    return stack(*leaks)
-
-
-def _suspects(texts: DataFrame, known: ShingleFilter, share: float) -> DataFrame:
+        items = stage(items, scratch)
+        known = ShingleFilter.of(items, matching.shingle_words, size // _BYTES_PER_SLOT + 1)
+        known = broadcast(docs.sparkSession, known)
+        items = stage(items.mapInArrow(fingerprint, _ITEMS).withColumn("shard", shard), scratch)
+        texts = stage(_suspects(texts, known, matching.min_similarity), scratch)
+        routed = stage(_routed(texts, items, known, matching.min_similarity), scratch)
+        return stage(_search_shards(routed, items, matching, shard_bytes))
+
+
+def _suspects(texts: DataFrame, known: Broadcast, share: float) -> DataFrame:
     """One copy of each text that passes the filter."""
-    shared = broadcast(texts.sparkSession, known)
 
     def screen(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in batches.text_chunks(rows):
-            yield chunk.filter(shared.value.passes(batches.as_strings(chunk["text"]), share))
+            yield chunk.filter(known.value.passes(batches.as_strings(chunk["text"]), share))
 
     return texts.mapInArrow(screen, "digest binary, text string").dropDuplicates(["digest"])
 
 
-def _scan(texts: DataFrame, index: ItemIndex) -> DataFrame:
-    shared = broadcast(texts.sparkSession, index)
+def _routed(texts: DataFrame, items: DataFrame, known: Broadcast, share: float) -> DataFrame:
+    """Each text with each `shard` whose shingles in it weigh `share` of an item that has one."""
 
-    def search(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def known_shingles(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in batches.text_chunks(rows):
-            if found := list(shared.value.search(batches.as_strings(chunk["text"]))):
-                owners, items, scores, starts, lengths = zip(*found)
-                yield pa.record_batch(
-                    {
-                        "digest": chunk["digest"].take(list(owners)),
-                        "item_id": pa.array(items, pa.int64()),
-                        "similarity": scores,
-                        "start_word": starts,
-                        "n_words": lengths,
-                    }
-                )
-
-    leaks = stage(texts.mapInArrow(search, _LEAKS))
+            shingled = Shingled(batches.as_strings(chunk["text"]), known.value.width)
+            held = known.value.holds(shingled.hashes)
+            yield pa.record_batch(
+                {
+                    "digest": chunk["digest"].take(shingled.owners[held]),
+                    "hash": shingled.hashes[held].view(np.int64),
+                    "shared": shingled.weights[held],
+                }
+            )
+
+    lightest = F.min("weight").alias("weight")
+    filed = items.select(F.explode("hashes").alias("hash"), "shard", "weight")
+    asked = texts.mapInArrow(known_shingles, "digest binary, hash long, shared long")
+    met = asked.join(filed.groupBy("hash", "shard").agg(lightest), "hash")
+    routes = met.groupBy("digest", "shard").agg(F.sum("shared").alias("shared"), lightest)
+    routes = routes.where(F.col("shared") >= (share - ROUNDING_MARGIN) * F.col("weight"))
+    return lookup(routes.select("digest", "shard"), texts, ["digest"], "inner")
+
+
+def _search_shards(
+    routed: DataFrame, items: DataFrame, matching: Matching, tile_bytes: int
+) -> DataFrame:
+    """A shard meets its texts in tiles of about `tile_bytes`, which spreads a much-quoted one."""
+
+    def search(texts: pa.Table, own: pa.Table) -> pa.Table:
+        found = list(_leaks_in(texts.to_batches(), ItemIndex(own, matching)))
+        return pa.Table.from_batches(found) if found else pa.table({})
+
+    n_tiles = F.ceil(F.sum(F.octet_length("text")) / tile_bytes).alias("n_tiles")
+    tiles = routed.groupBy("shard").agg(n_tiles)
+    texts = lookup(routed, tiles, ["shard"], "inner").select(
+        "shard", F.pmod(F.xxhash64("digest"), F.col("n_tiles")).alias("tile"), "digest", "text"
+    )
+    copies = lookup(items, tiles, ["shard"], "inner").select(
+        *items.columns, F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)).alias("tile")
+    )
+    met = texts.groupBy("shard", "tile").cogroup(copies.groupBy("shard", "tile"))
+    return met.applyInArrow(search, _LEAKS)
+
+
+def _scan(texts: DataFrame, index: ItemIndex) -> DataFrame:
+    shared = broadcast(texts.sparkSession, index)
+    leaks = stage(texts.mapInArrow(lambda rows: _leaks_in(rows, shared.value), _LEAKS))
     shared.destroy()
     return leaks
 
 
+def _leaks_in(texts: Iterable[pa.RecordBatch], index: ItemIndex) -> Iterator[pa.RecordBatch]:
+    for chunk in batches.text_chunks(texts):
+        if found := list(index.search(batches.as_strings(chunk["text"]))):
+            owners, items, scores, starts, lengths = zip(*found)
+            yield pa.record_batch(
+                {
+                    "digest": chunk["digest"].take(list(owners)),
+                    "item_id": pa.array(items, pa.int64()),
+                    "similarity": scores,
+                    "start_word": starts,
+                    "n_words": lengths,
+                }
+            )
+
+
 def _shingles(words: list[str], width: int) -> list[str]:
     return list(map(" ".join, zip(*(words[skip:] for skip in range(width)))))

@@ -85,11 +85,15 @@ class ShingleFilter:
         slots[used["slot"].to_numpy()] = used["bits"].to_numpy().view(np.uint64)
         return cls(slots, width, int(used["total"].to_numpy().min(initial=_NEVER_QUOTED)))
 
+    def holds(self, hashes: np.ndarray) -> np.ndarray:
+        """Whether each shingle may be one of an item."""
+        slot, bits = _filed_under(hashes, len(self.slots))
+        return (self.slots[slot] & bits) == bits
+
     def passes(self, texts: list[str], share: float) -> np.ndarray:
         """Whether known shingles weigh `share` of each text, or of a run that may be a quote."""
         shingled = Shingled(texts, self.width)
-        slot, bits = _filed_under(shingled.hashes, len(self.slots))
-        is_known = (self.slots[slot] & bits) == bits
+        is_known = self.holds(shingled.hashes)
         surplus = np.cumsum(np.append(0, (is_known - share + ROUNDING_MARGIN) * shingled.weights))
 
         passed = np.diff(surplus[shingled.bounds]) > 0

@@ -101,6 +101,20 @@ def test_the_filter_passes_every_match_however_full_it_is(spark, n_slots):
     assert known.passes([*clean, "", "?!"], 0.8).sum() == (len(clean) if n_slots == 1 else 0)
 
 
+def test_the_items_of_a_large_benchmark_stay_on_the_executors(spark, monkeypatch):
+    items = [(n, prose(500 + n, 20)) for n in range(30)]
+    rows = [(n, f"{prose(n, 30)} {items[n % 3][1]} {items[3 + n % 20][1]}") for n in range(40)]
+    docs, fetched = documents(spark, rows), []
+    to_arrow = type(docs).toArrow
+    monkeypatch.setattr(
+        type(docs), "toArrow", lambda table: fetched.extend(table.columns) or to_arrow(table)
+    )
+    flagged = decontamination.flag_contaminated(docs, benchmark(spark, items), shard_bytes=600)
+    found = {row.doc_id: [match[:3] for match in row.matches] for row in flagged.collect()}
+    assert found == {n: [(n % 3, 1, 30), (3 + n % 20, 1, 50)] for n, _ in rows}
+    assert "item_id" not in fetched
+
+
 def test_a_large_benchmark_without_words_drops_nothing(spark):
     docs, items = documents(spark, ROWS), benchmark(spark, ITEMS[-2:])
     assert bag(decontamination.drop_contaminated(docs, items, shard_bytes=10)) == bag(docs)
