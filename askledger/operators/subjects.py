@@ -9,9 +9,12 @@ Two questions are as close as the geometric mean of the shares of their subjects
 common, which must be two pieces at least. Every question lists the subsets of its subject, and each
 subset keeps only the known question of which it is the largest share. One join on the subset then
 gives the exact best counterpart, at a cost linear in both sides however many share a subject.
+A subset is listed only if the other side has every two of its pieces together somewhere, which
+spares most of them and loses none that could meet (Agrawal and Srikant, 1994).
 """
 
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +28,14 @@ SUBJECT_WORDS = 6
 ECHO_FACTOR = 3
 ANSWER_SHARE = 0.3
 
+# Piece 0 is the answer, and the others are the words. Each choice of pieces holds some of the
+# couples, which are given by one bit each.
+_COUPLES = list(combinations(range(SUBJECT_WORDS + 1), 2))
+_COUPLES_OF_CHOICE = [
+    sum(1 << bit for bit, (a, b) in enumerate(_COUPLES) if chosen >> a & chosen >> b & 1)
+    for chosen in range(2 << SUBJECT_WORDS)
+]
+
 
 def best_by_subject(queries: DataFrame, entries: DataFrame, min_closeness: float) -> DataFrame:
     """For each `query`, the closest `entry`, if it reaches `min_closeness`; ties go to the least.
@@ -41,7 +52,8 @@ def best_by_subject(queries: DataFrame, entries: DataFrame, min_closeness: float
         F.array_intersect(stem_set("question"), stem_set("answer")).alias("echoed"),
         F.when(answer.isNotNull(), F.xxhash64(F.lit("answer"), answer)).alias("answer"),
     )
-    subsets = _subsets(materialize(_subjects(materialize(rows))))
+    subjects = _subjects(materialize(rows)).withColumn("id", F.monotonically_increasing_id())
+    subsets = _subsets(materialize(_with_mutual_couples(materialize(subjects))))
     subsets = subsets.where(F.col("share") >= min_closeness**2)
 
     offered = subsets.where(F.isnotnull("entry")).select(
@@ -75,6 +87,22 @@ def _subjects(rows: DataFrame) -> DataFrame:
     return lookup(subjects, known.agg(F.count_distinct("stems").alias("askers")), ["answer"])
 
 
+def _with_mutual_couples(subjects: DataFrame) -> DataFrame:
+    """The subjects with two pieces that the other side has together too; `mutual` says which."""
+    pieces = [
+        F.when(F.isnotnull("askers"), F.col("answer")),
+        *(F.get("subject", n)["key"] for n in range(SUBJECT_WORDS)),
+    ]
+    keys = F.array(*(pieces[a].bitwiseXOR(pieces[b]) for a, b in _COUPLES))
+    couples = subjects.select(
+        "id", F.isnotnull("entry").alias("is_entry"), F.posexplode(keys).alias("bit", "couple")
+    ).where(F.isnotnull("couple"))
+    sides = couples.groupBy("couple").agg((F.min("is_entry") != F.max("is_entry")).alias("on_both"))
+    mutual = sides.where("on_both").select("couple").hint("shuffle_hash")
+    per_subject = lookup(couples, mutual, ["couple"], "left_semi").groupBy("id")
+    return subjects.join(per_subject.agg(F.expr("bit_or(shiftleft(1, bit)) as mutual")), "id")
+
+
 def _subsets(subjects: DataFrame) -> DataFrame:
     """Bit 0 of `chosen` stands for the answer, and the bits above it for the words."""
     subject, chosen = F.col("subject"), F.col("chosen")
@@ -94,6 +122,7 @@ def _subsets(subjects: DataFrame) -> DataFrame:
         subjects.withColumn("total", F.aggregate(subject["weight"], F.lit(0.0), lambda a, b: a + b))
         .withColumn("chosen", F.explode(F.expr("sequence(3, shiftleft(2, size(subject)) - 1)")))
         .where((F.bit_count(chosen) > 1) & (~same_answer | F.isnotnull("askers")))
+        .where(F.lit(_COUPLES_OF_CHOICE)[chosen].bitwiseAND(F.bitwise_not("mutual")) == 0)
         .select(
             "query",
             "entry",
