@@ -10,7 +10,9 @@ common, which must be two pieces at least. Every question lists the subsets of i
 subset keeps only the known question of which it is the largest share. One join on the subset then
 gives the exact best counterpart, at a cost linear in both sides however many share a subject.
 A subset is listed only if the other side has every two of its pieces together somewhere, which
-spares most of them and loses none that could meet (Agrawal and Srikant, 1994).
+spares most of them and loses none that could meet (Agrawal and Srikant, 1994). Its two rarest
+pieces must also have enough *reach*: with all commoner pieces they must make up shares, here and in
+some subject of the other side, that would be close enough.
 """
 
 from functools import reduce
@@ -19,7 +21,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askledger.functions.text import normalize_strict, stem_set
+from askledger.functions.text import normalize_strict, stem_list, stem_set
 from askledger.operators.dedup import keep_first
 from askledger.operators.joins import lookup, stack
 from askledger.workspace import materialize, parallelism
@@ -36,6 +38,9 @@ _COUPLES_OF_CHOICE = [
     for chosen in range(2 << SUBJECT_WORDS)
 ]
 
+_QUERY, _ENTRY = 1, 2
+_ON_BOTH_SIDES = f"bit_or(side) = {_QUERY | _ENTRY}"
+
 
 def best_by_subject(queries: DataFrame, entries: DataFrame, min_closeness: float) -> DataFrame:
     """For each `query`, the closest `entry`, if it reaches `min_closeness`; ties go to the least.
@@ -45,21 +50,23 @@ def best_by_subject(queries: DataFrame, entries: DataFrame, min_closeness: float
     """
     answer = F.nullif(normalize_strict("answer"), F.lit(""))
     rows = stack(queries, entries).repartition(parallelism(queries.sparkSession), "query", "entry")
-    rows = rows.select(
+    stems = F.transform(stem_set("question"), lambda stem: F.xxhash64(stem))
+    taken_up = F.transform(stem_list("answer"), lambda stem: F.xxhash64(stem))
+    rows = rows.withColumn("stems", stems).select(
         "query",
         "entry",
-        stem_set("question").alias("stems"),
-        F.array_intersect(stem_set("question"), stem_set("answer")).alias("echoed"),
+        "stems",
+        F.array_intersect("stems", taken_up).alias("echoed"),
         F.when(answer.isNotNull(), F.xxhash64(F.lit("answer"), answer)).alias("answer"),
     )
     subjects = _subjects(materialize(rows)).withColumn("id", F.monotonically_increasing_id())
-    subsets = _subsets(materialize(_with_mutual_couples(materialize(subjects))))
-    subsets = subsets.where(F.col("share") >= min_closeness**2)
+    subsets = _subsets(_with_mutual_couples(materialize(subjects), min_closeness))
+    could_lead = F.col("couples").bitwiseAND(F.col("leading")) != 0
+    subsets = subsets.where((F.col("share") >= min_closeness**2) & could_lead)
 
-    offered = subsets.where(F.isnotnull("entry")).select(
-        "subset", "entry", F.col("share").alias("theirs")
-    )
-    best = keep_first(offered, ["subset"], [-F.col("theirs"), "entry"])
+    offer = F.min(F.struct((-F.col("share")).alias("rank"), "entry"))
+    best = subsets.where(F.isnotnull("entry")).groupBy("subset").agg(offer.alias("offer"))
+    best = best.select("subset", "offer.entry", (-F.col("offer.rank")).alias("theirs"))
     met = lookup(subsets.where(F.isnull("entry")).drop("entry"), best, ["subset"], "inner")
     closeness = F.sqrt(F.col("share") * F.col("theirs"))
     close = met.withColumn("closeness", closeness).where(F.col("closeness") >= min_closeness)
@@ -68,39 +75,82 @@ def best_by_subject(queries: DataFrame, entries: DataFrame, min_closeness: float
 
 
 def _subjects(rows: DataFrame) -> DataFrame:
-    """Each row's `subject`, and how many different known questions are `askers` of its answer."""
-    questions = rows.select("stems").distinct()
-    rarity = F.log(F.lit(questions.count() + 1) / F.count("*"))
-    rarities = questions.select(F.explode("stems").alias("stem")).groupBy("stem").agg(
-        rarity.alias("rarity")
-    )
-    emphasis = F.when(F.array_contains("echoed", F.col("stem")), ECHO_FACTOR).otherwise(1)
-    words = rows.withColumn("stem", F.explode("stems")).withColumn("emphasis", emphasis)
+    """Each row's `subject`, and how many different known questions are `askers` of its answer.
 
-    word = F.struct(
-        (F.col("rarity") * F.col("emphasis")).alias("weight"), F.xxhash64("stem").alias("key")
+    A word has its `holders`, and an answer its `askers`, only if both sides have it.
+    """
+    rows = rows.withColumn("side", F.when(F.isnull("entry"), _QUERY).otherwise(_ENTRY))
+    rows = rows.withColumn("owner", F.xxhash64("side", "query", "entry", "answer"))
+    on_both, question = F.expr(_ON_BOTH_SIDES), F.xxhash64("stems")
+    questions = rows.groupBy("stems").agg(F.bit_or("side").alias("side"))
+    rarity = F.log(F.lit(rows.select(question).distinct().count() + 1) / F.count("*"))
+    rarities = (
+        questions.select("side", F.explode("stems").alias("key"))
+        .groupBy("key")
+        .agg(rarity.alias("rarity"), F.when(on_both, F.count("*")).alias("holders"))
     )
+    emphasis = F.when(F.array_contains("echoed", F.col("key")), ECHO_FACTOR).otherwise(1)
+    words = rows.withColumn("key", F.explode("stems")).withColumn("emphasis", emphasis)
+
+    word = F.struct((F.col("rarity") * F.col("emphasis")).alias("weight"), "key", "holders")
     weightiest = F.slice(F.sort_array(F.collect_list(word), asc=False), 1, SUBJECT_WORDS)
-    weighed = lookup(words, rarities, ["stem"])
-    subjects = weighed.groupBy("query", "entry", "answer").agg(weightiest.alias("subject"))
-    known = rows.dropna(subset=["entry", "answer"]).groupBy("answer")
-    return lookup(subjects, known.agg(F.count_distinct("stems").alias("askers")), ["answer"])
-
-
-def _with_mutual_couples(subjects: DataFrame) -> DataFrame:
-    """The subjects with two pieces that the other side has together too; `mutual` says which."""
-    pieces = [
-        F.when(F.isnotnull("askers"), F.col("answer")),
-        *(F.get("subject", n)["key"] for n in range(SUBJECT_WORDS)),
-    ]
-    keys = F.array(*(pieces[a].bitwiseXOR(pieces[b]) for a, b in _COUPLES))
-    couples = subjects.select(
-        "id", F.isnotnull("entry").alias("is_entry"), F.posexplode(keys).alias("bit", "couple")
-    ).where(F.isnotnull("couple"))
-    sides = couples.groupBy("couple").agg((F.min("is_entry") != F.max("is_entry")).alias("on_both"))
-    mutual = sides.where("on_both").select("couple").hint("shuffle_hash")
-    per_subject = lookup(couples, mutual, ["couple"], "left_semi").groupBy("id")
-    return subjects.join(per_subject.agg(F.expr("bit_or(shiftleft(1, bit)) as mutual")), "id")
+    weighed = lookup(words, rarities, ["key"])
+    subjects = weighed.groupBy("owner").agg(weightiest.alias("subject"))
+
+    asked = rows.where(F.isnotnull("answer")).select("answer", "side", question).distinct()
+    askers = F.when(on_both, F.count_if(F.col("side") == _ENTRY)).alias("askers")
+    answers = asked.groupBy("answer").agg(askers).dropna()
+    owners = lookup(rows.select("owner", "query", "entry", "answer"), answers, ["answer"])
+    owners = owners.repartition("owner").distinct().hint("shuffle_hash")
+    total = F.aggregate("subject.weight", F.lit(0.0), lambda a, b: a + b)
+    return subjects.join(owners, "owner").drop("owner").withColumn("total", total)
+
+
+def _with_mutual_couples(subjects: DataFrame, min_closeness: float) -> DataFrame:
+    """The subjects that could have a counterpart.
+
+    `mutual` says which two pieces the other side has together too, and `leading` which of those
+    have the reach to be the rarest two that a close pair shares.
+    """
+    couples = _couples(subjects)
+    is_entry, reach = F.col("is_entry"), F.col("reach")
+    sides = couples.groupBy("couple").agg(
+        F.max(F.when(is_entry, reach)).alias("of_entries"),
+        F.max(F.when(~is_entry, reach)).alias("of_queries"),
+    )
+    mutual = lookup(couples, sides.dropna().hint("shuffle_hash"), ["couple"], "inner")
+    theirs = F.when(is_entry, F.col("of_queries")).otherwise(F.col("of_entries"))
+    leads, bit = reach * theirs >= (100 * min_closeness) ** 2, F.expr("shiftleft(1, bit)")
+    per_subject = mutual.groupBy("id").agg(
+        F.bit_or(bit).alias("mutual"), F.bit_or(F.when(leads, bit)).alias("leading")
+    )
+    return subjects.join(materialize(per_subject.dropna()).hint("shuffle_hash"), "id")
+
+
+def _couples(subjects: DataFrame) -> DataFrame:
+    """Every two pieces of a subject that are on both sides, and their `reach` in percent."""
+    words = [f"get(subject, {n})" for n in range(SUBJECT_WORDS)]
+    keys = ["nvl2(askers, answer, null)", *(f"nvl2({w}.holders, {w}.key, null)" for w in words)]
+    shares = [f"{ANSWER_SHARE}D / askers", *(f"{w}.weight / total" for w in words)]
+    # The answer counts as the rarest piece.
+    holders = ["0", *(f"{w}.holders" for w in words)]
+    commoner = "greatest(holders[a], holders[b])"
+    others = " + ".join(
+        f"if({n} not in (a, b) and holders[{n}] >= {commoner}, shares[{n}], 0)"
+        for n in range(1, SUBJECT_WORDS + 1)
+    )
+    firsts, seconds = (f"array{ends}[bit]" for ends in zip(*_COUPLES))
+    pieces = {"keys": keys, "shares": shares, "holders": holders}
+    return (
+        subjects.withColumns({name: F.array(*map(F.expr, each)) for name, each in pieces.items()})
+        .selectExpr("*", f"explode(sequence(0, {len(_COUPLES) - 1})) as bit")
+        .selectExpr("*", f"{firsts} as a", f"{seconds} as b", "keys[a] ^ keys[b] as couple")
+        .where("couple is not null")
+        .selectExpr(
+            *("id", "entry is not null as is_entry", "bit", "couple"),
+            f"int(100 * least(shares[a] + shares[b] + {others}, 1)) + 1 as reach",
+        )
+    )
 
 
 def _subsets(subjects: DataFrame) -> DataFrame:
@@ -119,13 +169,15 @@ def _subsets(subjects: DataFrame) -> DataFrame:
     answer_share = F.when(same_answer, ANSWER_SHARE / F.col("askers")).otherwise(0)
     share = sum(of_chosen_words("weight")) / F.col("total") + answer_share
     return (
-        subjects.withColumn("total", F.aggregate(subject["weight"], F.lit(0.0), lambda a, b: a + b))
-        .withColumn("chosen", F.explode(F.expr("sequence(3, shiftleft(2, size(subject)) - 1)")))
+        subjects.selectExpr("*", "explode(sequence(3, shiftleft(2, size(subject)) - 1)) as chosen")
+        .withColumn("couples", F.lit(_COUPLES_OF_CHOICE)[chosen])
         .where((F.bit_count(chosen) > 1) & (~same_answer | F.isnotnull("askers")))
-        .where(F.lit(_COUPLES_OF_CHOICE)[chosen].bitwiseAND(F.bitwise_not("mutual")) == 0)
+        .where(F.col("couples").bitwiseAND(F.bitwise_not("mutual")) == 0)
         .select(
             "query",
             "entry",
+            "couples",
+            "leading",
             subset.alias("subset"),
             F.least(share, F.lit(1.0)).alias("share"),
             same_answer.alias("same_answer"),
